@@ -1,0 +1,64 @@
+"""Strict reading of JSON bodies.
+
+Values are decoded as ``VARIANT``, which keeps apart what a typed schema would merge: an absent key
+and a JSON null, ``{}`` and an object with unknown keys, ``7`` and ``"7"``.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_KEY = "_end"
+
+
+def json_fields(body: Column, *names: str) -> Column:
+    """The named top-level values as a struct of variants; null unless ``body`` is one object."""
+    fields = ", ".join(f"{name}: variant" for name in (*names, _END_KEY))
+    return _one_object(body, f"struct<{fields}>")
+
+
+def json_entries(body: Column) -> Column:
+    """All top-level values as a map of variants; null unless ``body`` is one object."""
+    return _one_object(body, "map<string, variant>")
+
+
+def _one_object(body: Column, object_type: str) -> Column:
+    # Spark ignores whatever follows the first JSON value. So the body is parsed as the first
+    # element of an array whose second element carries the body's hash: the parser only gets there
+    # if the body is one complete value.
+    digest = F.xxhash64(body).cast("string")
+    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END_KEY}":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<{object_type}>", _STRICT)
+
+    def unframe(pair: Column) -> Column:
+        return F.when(json_text(F.get(pair, 1)[_END_KEY]) == digest, F.get(pair, 0))
+
+    # Binding the result to a lambda variable parses the body once, however often it is used.
+    return F.transform(F.array(parsed), unframe)[0]
+
+
+def json_at(value: Column, path: str) -> Column:
+    """The variant at ``path``. It is SQL null only if the path is absent."""
+    return F.try_variant_get(value, path, "variant")
+
+
+def json_text(value: Column, path: str = "$") -> Column:
+    """The value at ``path`` as text; null if it is absent or JSON null."""
+    return F.try_variant_get(value, path, "string")
+
+
+def json_elements(value: Column) -> Column:
+    """The elements of a JSON array as variants; none if ``value`` is anything else."""
+    return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array())
+
+
+def json_integer(value: Column, sql_type: str) -> Column:
+    """A JSON integer that fits ``sql_type``; null for all else, including ``"7"`` and ``7.0``."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
+
+
+def json_type(value: Column) -> Column:
+    """One of ``string``, ``number``, ``boolean``, ``array``, ``object`` and ``null``."""
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = F.regexp_replace(spark_type, r"^(BIGINT|DOUBLE|DECIMAL.*)$", "NUMBER")
+    return F.lower(F.replace(named, F.lit("VOID"), F.lit("NULL")))

@@ -1,0 +1,246 @@
+"""Artists with similar audiences and listeners with similar tastes, by Jaccard similarity.
+
+Comparing all artists of each listener, or all listeners of each artist, is quadratic in the size of
+the largest group. Both searches use the size and prefix filters of Bayardo et al., "Scaling Up All
+Pairs Similarity Search" (2007), so that the largest groups only ever confirm candidates found
+elsewhere. No group is cut short, and all reported figures are exact.
+
+An artist's ``audience`` is its number of listeners; a listener's ``breadth`` is their number of
+artists.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playledger.operators.charts import artist_plays
+from playledger.operators.joins import join_in_tiles, join_summary, tile_of
+from playledger.operators.ranking import top_k
+from playledger.sources.scratch import materialize
+
+# How many artists on either side in a listener's audience order are tried as first guesses.
+GUESS_REACH = 3
+
+# Above this many listeners, an artist's candidates are split further by MinHash. A pair with
+# similarity 0.5 shares at least one of 40 bands of 3 hashes with a probability of 99.5%.
+CROWD_SIZE = 5_000
+MINHASH_BANDS = 40
+MINHASH_ROWS = 3
+
+# A taste's fingerprint has one bit flipped per artist, in this many 64-bit words.
+FINGERPRINT_WORDS = 4
+
+
+def jaccard(shared: Column, size: str, other_size: str) -> Column:
+    """The similarity of two sets of the given sizes that have ``shared`` members in common."""
+    return shared / (F.col(size) + F.col(other_size) - shared)
+
+
+def _memberships(facts: DataFrame, tracks: DataFrame) -> DataFrame:
+    """One row per listener and artist they have played, with ``audience`` and ``breadth``."""
+    heard = materialize(artist_plays(facts, tracks, ["listener_id"]).drop("plays"))
+    audiences = heard.groupBy("artist_id").agg(F.count("*").alias("audience"))
+    breadths = heard.groupBy("listener_id").agg(F.count("*").alias("breadth"))
+    return join_summary(join_summary(heard, audiences, "artist_id"), breadths, "listener_id")
+
+
+def _as_other(*columns: str) -> list[Column]:
+    return [F.col(column).alias(f"other_{column}") for column in columns]
+
+
+def similar_artists(facts: DataFrame, tracks: DataFrame, k: int = 5) -> DataFrame:
+    """Each artist's ``k`` most similar others by audience. The result is exact.
+
+    A few guesses per membership give each artist a ``floor`` that its top ``k`` are known to reach.
+    Candidates are then sought only through listeners, and among audience sizes, that can reach it.
+    """
+    members = materialize(_memberships(facts, tracks))
+    guesses = materialize(_best_matches(_guess_matches(members, k), k))
+    limits = materialize(_search_limits(members, guesses))
+
+    is_spared = (F.col("listener_id") == F.col("broadest")) | (F.col("breadth") >= F.col("spare_from"))
+    searchers = members.join(limits, "artist_id")
+    others = members.select("listener_id", "breadth", *_as_other("artist_id", "audience"))
+    pair = ["artist_id", "other_artist_id", "audience", "other_audience"]
+
+    def can_reach_floor(shared: Column) -> Column:
+        most_shared = F.least(shared, "other_audience")
+        return jaccard(most_shared, "audience", "other_audience") >= F.col("floor")
+
+    found = (
+        join_in_tiles(searchers.where(~is_spared), others, ["listener_id"], "breadth", pair[1])
+        .where((F.col("artist_id") != F.col("other_artist_id")) & can_reach_floor(F.col("audience")))
+        .select(*pair, F.lit(1).alias("found"))
+    )
+    candidates = (
+        found.unionByName(guesses.select(*pair, F.lit(0).alias("found")))
+        .groupBy(*pair)
+        .agg(F.sum("found").alias("found"))
+        .join(limits, "artist_id")
+        .where(can_reach_floor(F.col("found") + F.col("spared")))
+    )
+    confirmed = (
+        candidates.join(searchers.where(is_spared).select("artist_id", "listener_id"), "artist_id")
+        .join(others.drop("other_audience"), ["listener_id", "other_artist_id"], "left")
+        .groupBy(*pair)
+        .agg((F.max("found") + F.count("breadth")).alias("shared_listeners"))
+    )
+    return _best_matches(confirmed, k).select(
+        "artist_id",
+        "rank",
+        F.col("other_artist_id").alias("similar_artist_id"),
+        "shared_listeners",
+        "similarity",
+    )
+
+
+def _best_matches(pairs: DataFrame, k: int) -> DataFrame:
+    similarity = jaccard(F.col("shared_listeners"), "audience", "other_audience")
+    order = [F.desc("similarity"), "other_artist_id"]
+    return top_k(pairs.withColumn("similarity", similarity), ["artist_id"], order, k)
+
+
+def _guess_matches(members: DataFrame, k: int) -> DataFrame:
+    """Likely matches, with a lower bound on their ``shared_listeners``.
+
+    Each artist is paired with its neighbours by audience among a listener's artists, and with that
+    listener's ``k + 1`` smallest artists. The latter outrank every other artist with which it
+    shares this listener alone, so matches that rest on a single listener are all among the guesses.
+    """
+    artist = F.struct(*_as_other("audience", "artist_id"))
+    by_audience = ["audience", "artist_id"]
+    smallest = (
+        top_k(members, ["listener_id"], by_audience, k + 1)
+        .groupBy("listener_id")
+        .agg(F.collect_list(artist).alias("smallest"))
+    )
+    in_tile = Window.partitionBy("listener_id", tile_of("artist_id", "breadth")).orderBy(*by_audience)
+    neighbours = F.collect_list(artist).over(in_tile.rowsBetween(-GUESS_REACH, GUESS_REACH))
+    return (
+        join_summary(members.withColumn("neighbours", neighbours), smallest, "listener_id")
+        .select("artist_id", "audience", F.inline(F.array_union("smallest", "neighbours")))
+        .where(F.col("artist_id") != F.col("other_artist_id"))
+        .groupBy("artist_id", "other_artist_id", "audience", "other_audience")
+        .agg(F.count("*").alias("shared_listeners"))
+    )
+
+
+def _search_limits(members: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Per artist, its ``floor`` and which of its listeners the search can spare.
+
+    Listeners with a breadth of ``spare_from`` or more are too few to lift a match to the floor on
+    their own. The ``broadest`` is always spared, because the guesses cover any single listener.
+    ``spared`` counts them all.
+    """
+    floors = guesses.groupBy("artist_id").agg(F.min("similarity").alias("floor"))
+    levels = members.groupBy("artist_id", "audience", "breadth").agg(
+        F.count("*").alias("listeners"), F.max("listener_id").alias("listener_id")
+    )
+    at_least = F.sum("listeners").over(Window.partitionBy("artist_id").orderBy(F.desc("breadth")))
+    too_few = F.col("at_least") / F.col("audience") < F.col("floor")
+    return (
+        levels.withColumn("at_least", at_least)
+        .join(floors, "artist_id")
+        .groupBy("artist_id", "floor")
+        .agg(
+            (F.max(F.when(~too_few, F.col("breadth"))) + 1).alias("spare_from"),
+            F.max_by("listener_id", "breadth").alias("broadest"),
+            F.max(F.when(too_few, F.col("at_least")).otherwise(1)).alias("spared"),
+        )
+    )
+
+
+def similar_listeners(
+    facts: DataFrame,
+    tracks: DataFrame,
+    threshold: float = 0.5,
+    min_artists: int = 10,
+    crowd_size: int = CROWD_SIZE,
+) -> DataFrame:
+    """Pairs of listeners with at least ``min_artists`` each whose tastes reach ``threshold``.
+
+    Two such tastes must share one of their rarer artists, so candidates meet only there. A pair can
+    be missed only if all of these are crowded, and then with the small odds of MinHash.
+    """
+    members = _memberships(facts, tracks).where(F.col("breadth") >= min_artists)
+    tastes = materialize(_describe_tastes(members))
+    buckets = _bucket_rare_artists(tastes, threshold, crowd_size)
+
+    # The listener with the smaller taste needs a shorter prefix, and takes the "other" side.
+    others = buckets.where(jaccard(F.col("remaining"), "breadth", "breadth") >= threshold).select(
+        "bucket", "bucket_size", *_as_other("listener_id", "breadth", "remaining", "fingerprint")
+    )
+    differing_bits = sum(
+        F.bit_count(F.col("fingerprint")[word].bitwiseXOR(F.col("other_fingerprint")[word]))
+        for word in range(FINGERPRINT_WORDS)
+    )
+    most_shared = F.least(
+        "remaining", "other_remaining", (F.col("breadth") + F.col("other_breadth") - differing_bits) / 2
+    )
+    pair = ["listener_id", "other_listener_id", "breadth", "other_breadth"]
+    candidates = (
+        join_in_tiles(buckets, others, ["bucket"], "bucket_size", "other_listener_id")
+        .where(F.struct("other_breadth", "other_listener_id") < F.struct("breadth", "listener_id"))
+        .where(jaccard(most_shared, "breadth", "other_breadth") >= threshold)
+        .select(*pair)
+        .distinct()
+    )
+    heard = tastes.select("listener_id", "artist_id")
+    return (
+        candidates.join(heard, "listener_id")
+        .join(heard.toDF("other_listener_id", "artist_id"), ["other_listener_id", "artist_id"])
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared_artists"))
+        .select(
+            F.least("listener_id", "other_listener_id").alias("listener_id"),
+            F.greatest("listener_id", "other_listener_id").alias("other_listener_id"),
+            "shared_artists",
+            jaccard(F.col("shared_artists"), "breadth", "other_breadth").alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _describe_tastes(members: DataFrame) -> DataFrame:
+    """Add the listener's ``fingerprint``, and as ``remaining`` their artists from this one on.
+
+    Artists go from rare to popular. Two fingerprints differ in at most as many bits as the tastes
+    differ in artists (Sandes et al., "Bitmap Filter", 2017).
+    """
+    taste = Window.partitionBy("listener_id").orderBy(F.desc("audience"), "artist_id")
+    whole_taste = taste.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = F.pmod(F.hash("artist_id"), F.lit(64 * FINGERPRINT_WORDS))
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    words = [
+        F.bit_xor(F.when(F.floor(bit / 64) == word, flip).otherwise(0)).over(whole_taste)
+        for word in range(FINGERPRINT_WORDS)
+    ]
+    return members.withColumns(
+        {"remaining": F.row_number().over(taste), "fingerprint": F.array(*words)}
+    )
+
+
+def _bucket_rare_artists(tastes: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+    """The memberships in each taste's prefix, with their ``bucket`` and its ``bucket_size``.
+
+    A bucket is an artist or, for a crowded one, an artist together with one MinHash band.
+    """
+    prefixes = tastes.where(F.col("remaining") / F.col("breadth") >= threshold)
+    buckets = _with_bucket_size(prefixes.withColumn("bucket", F.xxhash64("artist_id")))
+    crowded = buckets.where(F.col("bucket_size") > crowd_size).drop("bucket_size")
+    if crowded.isEmpty():
+        return buckets
+    minima = [F.min(F.xxhash64("band", F.lit(row), "artist_id")) for row in range(MINHASH_ROWS)]
+    bands = (
+        tastes.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
+        .groupBy("listener_id", "band")
+        .agg(F.xxhash64(*minima).alias("signature"))
+    )
+    split = crowded.join(bands, "listener_id").withColumn("bucket", F.xxhash64("bucket", "signature"))
+    roomy = buckets.where(F.col("bucket_size") <= crowd_size)
+    return roomy.unionByName(_with_bucket_size(split.drop("band", "signature")))
+
+
+def _with_bucket_size(entries: DataFrame) -> DataFrame:
+    """Add ``bucket_size``, leaving out entries that are alone in their bucket."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    return materialize(join_summary(entries, sizes.where(F.col("bucket_size") > 1), "bucket"))

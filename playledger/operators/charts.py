@@ -6,7 +6,7 @@ one row per group. Charts group by name, not by id: namesakes merge, and so do r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.ranking import top_k
@@ -40,12 +40,16 @@ def artist_plays(facts: DataFrame, tracks: DataFrame, by: Sequence[str]) -> Data
     return plays_by(track_plays(facts, by), credited, ["artist_id"], by)
 
 
+def chart_order(names: Sequence[str]) -> list[Column]:
+    """Most plays first. Ties go by name, with nulls last."""
+    return [F.desc("plays"), *(F.asc_nulls_last(name) for name in names)]
+
+
 def rank_entries(
     entries: DataFrame, names: Sequence[str], by: Sequence[str] = (), k: int = CHART_LENGTH
 ) -> DataFrame:
-    """The ``k`` entries with most plays per group. Ties go by name, with nulls last."""
-    order = [F.desc("plays"), *(F.asc_nulls_last(name) for name in names)]
-    return top_k(entries, by, order, k).select(*by, "rank", *names, "plays")
+    """The first ``k`` entries of each group in chart order."""
+    return top_k(entries, by, chart_order(names), k).select(*by, "rank", *names, "plays")
 
 
 def top_chart(

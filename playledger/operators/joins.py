@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TILE_SIZE = 1_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -16,3 +18,29 @@ def join_summary(
     restores the split. A summary that turns out to be small is still broadcast.
     """
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def tile_of(member: str, group_size: str) -> Column:
+    """Which tile of its group a member falls into, for tiles of about ``TILE_SIZE`` members."""
+    return F.pmod(F.xxhash64(member), _tile_count(group_size))
+
+
+def join_in_tiles(
+    probes: DataFrame, members: DataFrame, group: Sequence[str], group_size: str, member: str
+) -> DataFrame:
+    """Join ``probes`` to the ``members`` of their group, spreading a large group over many tasks.
+
+    Both sides carry the column ``group_size``. Filter the result right away: Spark evaluates the
+    filter inside the join, so rows that fail it are never produced.
+    """
+    keys = [*group, "_tile"]
+    every_tile = F.explode(F.sequence(F.lit(0), _tile_count(group_size) - 1))
+    # The work grows faster than the input, so the number of tasks must not follow the input's size.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = probes.withColumn("_tile", every_tile).repartition(tasks, *keys)
+    tiled = members.withColumn("_tile", tile_of(member, group_size)).drop(group_size)
+    return spread.join(tiled, keys).drop("_tile")
+
+
+def _tile_count(group_size: str) -> Column:
+    return F.ceil(F.col(group_size) / TILE_SIZE)

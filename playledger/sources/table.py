@@ -68,6 +68,15 @@ class Table:
         self._root = Folder(self.spark, self.path)
         self._declaration = self._root / "_schema"
 
+    @property
+    def full_key(self) -> list[str]:
+        """The key together with the partition column."""
+        return list(dict.fromkeys(filter(None, [*self.key, self.partition_by])))
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self.initial_rows is None and not self.last_commit()
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self.initial_rows is not None or self._declaration.exists()
@@ -124,16 +133,20 @@ class Table:
         wanted = column.isin([value for value in partitions if value is not None])
         return self.read().where(wanted | column.isNull() if None in partitions else wanted)
 
-    def without_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with ``rows``: those in the same partitions.
 
-        Only the partitions that ``rows`` fall into are searched, so the cost follows the size of
-        the batch and not that of the history.
+        This keeps the cost of a merge in line with the batch rather than with the history.
         """
-        if self.initial_rows is None and not self.last_commit():
+        if self.partition_by and not self.is_new():
+            return self.read_partitions(self.partitions_of(rows))
+        return self.read()
+
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not stored."""
+        if self.is_new():
             return rows
-        stored = self.read_partitions(self.partitions_of(rows)) if self.partition_by else self.read()
-        return rows.join(stored.select(*self.key), list(self.key), "left_anti")
+        return rows.join(self.read_near(rows).select(*self.key), list(self.key), "left_anti")
 
     def append(self, change: Change, position: int | None = None) -> DataFrame:
         """Add rows and return them as read back. No rows means no commit."""
@@ -174,17 +187,16 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _reader(self):
-        options = FORMAT_OPTIONS[self.file_format]
-        return self.spark.read.format(self.file_format).schema(self.schema).options(**options)
+    def _load(self, paths: list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format], **options)
+        return reader.load(paths, self.file_format, record(self.schema, commit=LONG))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows under some of the table's folders, with the number of their ``commit``."""
         if not folders:
-            return self.spark.range(0).toDF("commit").limit(0).to(_with_commit(self.schema))
+            return self.spark.range(0).toDF("commit").limit(0).to(record(self.schema, commit=LONG))
         paths = [(self._root / folder).path for folder in folders]
-        rows = self._reader().option("basePath", self._root.path).load(paths)
-        return rows.select(*self.schema.names, "commit")
+        return self._load(paths, basePath=self._root.path).select(*self.schema.names, "commit")
 
     def _combine(self, commit_folders: Sequence[str]) -> DataFrame:
         """The rows that these commits amount to."""
@@ -225,7 +237,7 @@ class Table:
     def _is_empty(self, written: Folder) -> bool:
         if self.partition_by:
             return not written.glob(f"{self.partition_by}=*")
-        return self._reader().load(written.path).isEmpty()
+        return self._load([written.path]).isEmpty()
 
 
 class KeyedTable(Table):
@@ -240,8 +252,7 @@ class KeyedTable(Table):
         if len(commit_folders) < 2:
             return rows
         # With the partition column in the key, filters on it still reach the scan.
-        key = dict.fromkeys(filter(None, [self.partition_by, *self.key]))
-        return first_per_key(rows, list(key), [F.desc("commit")])
+        return first_per_key(rows, self.full_key, [F.desc("commit")])
 
 
 class PartitionedTable(Table):
@@ -267,7 +278,3 @@ def _number(commit_folder: str) -> int:
 
 def _paths(commits: Sequence[tuple[int, str]]) -> list[str]:
     return [f"commit={number}/{mode}" for number, mode in commits]
-
-
-def _with_commit(schema: StructType) -> StructType:
-    return record(schema, commit=LONG)

@@ -88,6 +88,11 @@ class Warehouse:
         """Store the unknown ones among ``facts``, one per key, and return them as read back."""
         return self.facts.append(lambda: self.unknown_facts(facts))
 
+    def compact(self) -> None:
+        """Merge the many small commits that frequent loads leave in each table."""
+        for table in self.tables:
+            table.compact()
+
     def register_views(self) -> None:
         """Make the current facts and tracks available to ``spark.sql`` under their table names."""
         self.facts.read().createOrReplaceTempView(FACT_TABLE)

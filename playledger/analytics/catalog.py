@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.durations import sum_or_zero
+from playledger.functions.evaluation import once
 from playledger.functions.json_values import json_elements, json_entries, json_text, json_type
 from playledger.functions.times import utc_date
 from playledger.operators.charts import track_plays
 from playledger.operators.graphs import connected_components
+from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_summary
-from playledger.operators.sequences import LOOKUPS
+from playledger.operators.sequences import Sequences
 from playledger.operators.tracks import HTTP_OK, RESPONSE_ORDER, decode_responses, latest_usable
 from playledger.sources.scratch import materialize
 
@@ -22,20 +24,17 @@ def track_metadata_history(responses: DataFrame) -> DataFrame:
     exclusive, and null for the current version.
     """
     metadata = F.struct(*schemas.TRACK_METADATA.names).alias("metadata")
-    usable = decode_responses(responses).where("usable")
-    seen = materialize(usable.select("track_id", *RESPONSE_ORDER, metadata))
-    changed_at = F.when(F.col("next.metadata") != F.col("metadata"), F.col("next.fetched_at"))
-    marked = materialize(
-        LOOKUPS.with_next(seen, ["metadata"]).withColumn("changed_at", changed_at).drop("next")
-    )
-    ends_version = F.col("changed_at").isNotNull().cast("long")
-    version = (F.zeroifnull("versions_before") + 1).cast("int")
+    seen = decode_responses(responses).where("usable").select("track_id", *RESPONSE_ORDER, metadata)
+    change_follows = F.col("next.metadata") != F.col("metadata")
     return (
-        LOOKUPS.with_running(marked, "versions_before", F.sum, ends_version)
-        .groupBy("track_id", version.alias("version"), "metadata")
+        Sequences.of(seen, HotKeys.find(responses, "track_id"), RESPONSE_ORDER)
+        .with_next("fetched_at", "metadata")
+        .with_sum_before("changes", change_follows.cast("int"))
+        .rows()
+        .groupBy("track_id", (F.col("changes") + 1).cast("int").alias("version"), "metadata")
         .agg(
             F.min("fetched_at").alias("valid_from"),
-            F.max("changed_at").alias("valid_to"),
+            F.max(F.when(change_follows, F.col("next.fetched_at"))).alias("valid_to"),
             F.count("*").alias("responses"),
         )
         .select("track_id", "version", "metadata.*", "valid_from", "valid_to", "responses")
@@ -44,7 +43,7 @@ def track_metadata_history(responses: DataFrame) -> DataFrame:
 
 def response_schema_drift(responses: DataFrame) -> DataFrame:
     """Per day, how many track documents hold each top-level field with each JSON type."""
-    entries = F.explode(F.array(json_entries(F.col("body")))).alias("entries")
+    entries = once(json_entries(F.col("body"))).alias("entries")
     documents = (
         responses.where(F.col("http_status") == HTTP_OK)
         .select(utc_date("fetched_at").alias("fetch_date"), entries)

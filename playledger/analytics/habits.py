@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.durations import merged_totals, play_totals
-from playledger.functions.times import millis_between, utc_date, utc_hour, week_start
+from playledger.functions.times import utc_date, utc_hour, week_start
 from playledger.operators.facts import readable
-from playledger.operators.sequences import PLAYS
+from playledger.operators.sessions import with_time_heard
 
 
 def listening_time_rollup(facts: DataFrame) -> DataFrame:
@@ -31,21 +31,15 @@ def listening_time_rollup(facts: DataFrame) -> DataFrame:
 
 
 def time_heard_weekly(facts: DataFrame) -> DataFrame:
-    """Per listener and week, the listed track lengths beside the time that can have been heard.
-
-    A play is heard until it ends or the listener's next play begins, whichever comes first.
-    """
-    length = F.greatest("duration_ms", F.lit(0)).alias("length")
-    plays = readable(facts).select("listener_id", "played_ts", "played_at", length)
+    """Per listener and week, the listed track lengths beside the time that can have been heard."""
     return (
-        PLAYS.with_next(plays)
-        .withColumn("heard", F.least("length", millis_between("played_ts", "next.played_ts")))
+        with_time_heard(facts)
         .groupBy("listener_id", week_start(utc_date("played_ts")).alias("week_start"))
         .agg(
             F.count("*").alias("plays"),
-            F.sum("length").alias("listed_ms"),
-            F.sum("heard").alias("heard_ms"),
-            F.count_if(F.col("heard") < F.col("length")).alias("cut_short"),
+            F.sum("listed_ms").alias("listed_ms"),
+            F.sum("heard_ms").alias("heard_ms"),
+            F.count_if(F.col("heard_ms") < F.col("listed_ms")).alias("cut_short"),
         )
     )
 

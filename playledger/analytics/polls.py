@@ -1,22 +1,17 @@
 """Audits of the raw pages against the warehouse: what each poll brought, and what got lost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions.times import millis_between, play_time
+from playledger.functions.times import millis_between
 from playledger.operators.contract import is_valid
 from playledger.operators.cursor import cursor_ms, is_after_cursor, with_cursor
-from playledger.operators.facts import PAGE_SIZE
+from playledger.operators.facts import PAGE_ARRIVAL, PAGE_SIZE
+from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_summary
-from playledger.operators.pages import PAGE_COLUMNS, decode_pages, judge_pages
-from playledger.operators.sequences import POLLS
-from playledger.sources.scratch import materialize
-
-
-def _page_times() -> Column:
-    """One time per distinct ``played_at`` text on a decoded page; null where it is unreadable."""
-    return F.transform(F.array_distinct("plays.played_at"), play_time)
+from playledger.operators.pages import PAGE_COLUMNS, judge_pages
+from playledger.operators.sequences import Sequences
 
 
 def replay_scheduled_runs(pages: DataFrame, facts: DataFrame) -> DataFrame:
@@ -25,48 +20,48 @@ def replay_scheduled_runs(pages: DataFrame, facts: DataFrame) -> DataFrame:
     No run has to wait for the one before it: whatever a page adds, it leaves the cursor at the
     newest time seen so far, which is a running maximum.
     """
-    times = F.when(F.col("accepted"), _page_times()).otherwise(F.array()).alias("times")
-    runs = materialize(judge_pages(pages).select(*PAGE_COLUMNS, "accepted", times).distinct())
+    spellings = F.array_distinct(F.arrays_zip("plays.played_at", "plays.played_ts"))
+    times = F.when(F.col("accepted"), spellings["played_ts"]).otherwise(F.array())
+    polls = judge_pages(pages).select(*PAGE_COLUMNS, "accepted", times.alias("times")).distinct()
     start = facts.groupBy("listener_id").agg(cursor_ms(), F.count("*").alias("stored_at_start"))
+    runs = join_summary(polls, start, "listener_id", "left")
 
-    polled = POLLS.with_running(runs, "polled_ms", F.max, F.unix_millis(F.array_max("times")))
-    loads = materialize(
-        join_summary(polled, start, "listener_id", "left")
-        .withColumn("cursor_ms", F.greatest("cursor_ms", "polled_ms"))
-        .withColumn("plays_added", F.size(F.filter("times", is_after_cursor)).cast("long"))
-        .drop("times")
-    )
-    status = (
-        F.when(~F.col("accepted"), "rejected")
-        .when(F.col("plays_added") > 0, "loaded")
-        .otherwise("nothing_new")
-    )
-    stored = F.zeroifnull("stored_at_start") + F.zeroifnull("added_before") + F.col("plays_added")
-    return POLLS.with_running(loads, "added_before", F.sum, F.col("plays_added")).select(
-        "page_id",
-        "listener_id",
-        "cursor_ms",
-        status.alias("status"),
-        "plays_added",
-        stored.alias("plays_stored"),
+    cursor = F.greatest("cursor_ms", "polled_ms")
+    added = F.size(F.filter("times", lambda time: is_after_cursor(time, cursor))).cast("long")
+    status = F.when(~F.col("accepted"), "rejected").when(added > 0, "loaded")
+    return (
+        Sequences.of(runs, HotKeys.find(pages, "listener_id"), PAGE_ARRIVAL)
+        .with_max_before("polled_ms", F.unix_millis(F.array_max("times")))
+        .with_sum_before("added_before", added)
+        .rows()
+        .select(
+            "page_id",
+            "listener_id",
+            cursor.alias("cursor_ms"),
+            status.otherwise("nothing_new").alias("status"),
+            added.alias("plays_added"),
+            (F.zeroifnull("stored_at_start") + F.col("added_before") + added).alias("plays_stored"),
+        )
     )
 
 
 def page_overflow_gaps(pages: DataFrame, facts: DataFrame) -> DataFrame:
     """Full pages whose oldest play is later than all that was known: plays may lie in between."""
-    spans = decode_pages(pages).withColumn("times", _page_times())
-    polls = materialize(
-        spans.select(
-            *PAGE_COLUMNS,
-            "item_count",
-            F.array_min("times").alias("oldest_ts"),
-            F.array_max("times").alias("newest_ts"),
-        ).distinct()
+    polls = judge_pages(pages).select(
+        *PAGE_COLUMNS,
+        "item_count",
+        F.array_min("plays.played_ts").alias("oldest_ts"),
+        F.array_max("plays.played_ts").alias("newest_ts"),
+    )
+    full_pages = (
+        Sequences.of(polls.distinct(), HotKeys.find(pages, "listener_id"), PAGE_ARRIVAL)
+        .with_max_before("polled_until", F.col("newest_ts"))
+        .rows()
+        .where(F.col("item_count") >= PAGE_SIZE)
     )
-    polled = POLLS.with_running(polls, "polled_until", F.max, F.col("newest_ts"))
     stored = facts.groupBy("listener_id").agg(F.max("played_ts").alias("stored_until"))
     return (
-        join_summary(polled.where(F.col("item_count") >= PAGE_SIZE), stored, "listener_id", "left")
+        join_summary(full_pages, stored, "listener_id", "left")
         .withColumn("known_until", F.greatest("polled_until", "stored_until"))
         .where(F.col("oldest_ts") > F.col("known_until"))
         .withColumn("gap_ms", millis_between("known_until", "oldest_ts"))
@@ -80,11 +75,11 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
     Its ``status`` is ``stored``, ``conflict`` (stored with other values), ``missed`` (behind the
     cursor) or ``pending``. It is ``loadable`` if at least one of its ``pages`` is accepted.
     """
+    valid = F.filter("plays", lambda play: is_valid(play))
     plays = (
         judge_pages(pages)
-        .select("page_id", "listener_id", "accepted", F.inline("plays"))
-        .where(F.col("accepted") | is_valid())
-        .groupBy(*schemas.HISTORY.names)
+        .select("page_id", "listener_id", "accepted", F.inline(valid))
+        .groupBy(*schemas.HISTORY.names, "played_ts")
         .agg(F.count_distinct("page_id").alias("pages"), F.bool_or("accepted").alias("loadable"))
     )
     values = F.struct("track_id", "duration_ms")
@@ -92,7 +87,7 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("stored") == values, "stored")
         .when(F.col("stored").isNotNull(), "conflict")
-        .when(is_after_cursor(play_time(F.col("played_at"))), "pending")
+        .when(is_after_cursor("played_ts"), "pending")
         .otherwise("missed")
     )
     return with_cursor(plays.join(stored, schemas.FACT_KEY, "left"), facts).select(

@@ -1,6 +1,6 @@
 """Audits of the stored tables: where the reports count too much, too little or the wrong thing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.durations import sum_or_zero
@@ -15,12 +15,12 @@ def duplicate_instant_audit(facts: DataFrame) -> DataFrame:
 
     The groups are small by construction: one microsecond has only so many spellings.
     """
-    plays = readable(facts)
     instant = ["listener_id", "played_ts"]
-    repeated = plays.groupBy(*instant).count().where(F.col("count") > 1)
     duration = F.coalesce("duration_ms", F.lit(0))
     return (
-        plays.join(repeated, instant, "left_semi")
+        readable(facts)
+        .withColumn("copies", F.count("*").over(Window.partitionBy(*instant)))
+        .where(F.col("copies") > 1)
         .groupBy(*instant)
         .agg(
             F.sort_array(F.collect_list("played_at")).alias("spellings"),

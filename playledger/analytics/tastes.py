@@ -1,68 +1,81 @@
 """What each listener plays, and how that changes over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.durations import sum_or_zero
 from playledger.functions.times import WEEK
 from playledger.operators.charts import (
     CHART_LENGTH,
-    artist_plays,
     chart_order,
     plays_by,
     rank_entries,
     track_plays,
 )
 from playledger.operators.facts import readable
-from playledger.operators.numbering import with_rows_before
+from playledger.operators.hot_keys import HotKeys
+from playledger.operators.sequences import Sequences, with_rows_before
 from playledger.sources.scratch import materialize
 
 
+def _plays_per(period: str, artist: str, facts: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``plays`` per listener, ``period`` and the dimension column ``artist``."""
+    named = readable(facts).join(tracks.select("track_id", artist), "track_id")
+    return named.groupBy("listener_id", period, artist).agg(F.count("*").alias("plays"))
+
+
 def rolling_artist_chart(facts: DataFrame, tracks: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """Each listener's top artists over the seven days before every UTC midnight."""
-    by = ["listener_id", "play_date"]
-    daily = plays_by(track_plays(readable(facts), by), tracks, ["artist_name"], by)
-    days_ahead = F.explode(F.sequence(F.lit(1), F.lit(WEEK.days)))
-    rolling = (
-        daily.withColumn("days_ahead", days_ahead)
-        .withColumn("chart_date", F.date_add("play_date", "days_ahead"))
-        .groupBy("listener_id", "chart_date", "artist_name")
-        .agg(F.sum("plays").alias("plays"))
-    )
-    return rank_entries(rolling, ["artist_name"], ["listener_id", "chart_date"], k)
+
+    def chart(daily: DataFrame) -> DataFrame:
+        rolling = (
+            daily.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEK.days))))
+            .withColumn("chart_date", F.date_add("play_date", "days_ahead"))
+            .groupBy("listener_id", "chart_date", "artist_name")
+            .agg(F.sum("plays").alias("plays"))
+        )
+        return rank_entries(rolling, ["artist_name"], ["listener_id", "chart_date"], k)
+
+    hot = HotKeys.find(facts, "listener_id")
+    return hot.per_key(_plays_per("play_date", "artist_name", facts, tracks), chart)
 
 
 def weekly_chart_movers(facts: DataFrame, tracks: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """Each listener's weekly top artists, with where they stood in the week before."""
-    by = ["listener_id", "week_start"]
-    weekly = plays_by(track_plays(readable(facts), by), tracks, ["artist_name"], by)
-    in_week = Window.partitionBy(*by).orderBy(*chart_order(["artist_name"]))
+    weekly = _plays_per("week_start", "artist_name", facts, tracks)
+    hot = HotKeys.find(facts, "listener_id")
+    ranked = (
+        Sequences.of(weekly, hot, chart_order(["artist_name"]), per=["week_start"])
+        .with_sum_before("ahead", F.lit(1))
+        .rows()
+        .withColumn("rank", (F.col("ahead") + 1).cast("int"))
+    )
     over_weeks = Window.partitionBy("listener_id", "artist_name").orderBy("week_start")
-    played_week_before = F.lag("week_start").over(over_weeks) == F.date_sub("week_start", WEEK.days)
-    previous_rank = F.when(played_week_before, F.lag("rank").over(over_weeks))
-    previous_plays = F.when(played_week_before, F.lag("plays").over(over_weeks)).otherwise(0)
+    is_consecutive = F.lag("week_start").over(over_weeks) == F.date_sub("week_start", WEEK.days)
+
+    def previous(column: str) -> Column:
+        return F.when(is_consecutive, F.lag(column).over(over_weeks))
+
     in_top = F.col("rank") <= k
-    return (
-        weekly.select(*by, F.row_number().over(in_week).alias("rank"), "artist_name", "plays")
-        .withColumns(
-            {
-                "previous_rank": previous_rank,
-                "previous_plays": previous_plays,
-                "weeks_in_top": F.count_if(in_top).over(over_weeks),
-            }
-        )
-        .where(in_top)
-    )
+    return ranked.select(
+        "listener_id",
+        "week_start",
+        "rank",
+        "artist_name",
+        "plays",
+        previous("rank").alias("previous_rank"),
+        previous("plays").otherwise(0).alias("previous_plays"),
+        F.count_if(in_top).over(over_weeks).alias("weeks_in_top"),
+    ).where(in_top)
 
 
 def artist_discovery_weekly(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per listener and week, the artists heard for the first time and the plays they got."""
-    by = ["listener_id", "week_start"]
     first_week = F.min("week_start").over(Window.partitionBy("listener_id", "artist_id"))
     return (
-        artist_plays(readable(facts), tracks, by)
+        _plays_per("week_start", "artist_id", facts, tracks.where(F.isnotnull("artist_id")))
         .withColumn("is_new", F.col("week_start") == first_week)
-        .groupBy(*by)
+        .groupBy("listener_id", "week_start")
         .agg(
             F.sum("plays").alias("plays"),
             F.count("*").alias("artists"),
@@ -75,7 +88,8 @@ def artist_discovery_weekly(facts: DataFrame, tracks: DataFrame) -> DataFrame:
 def popularity_profile(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each listener's mean and median track popularity, and the share of listeners below them."""
     rated = tracks.where(F.col("popularity").isNotNull())
-    histogram = plays_by(track_plays(facts, ["listener_id"]), rated, ["popularity"], ["listener_id"])
+    by = ["listener_id"]
+    histogram = plays_by(track_plays(facts, by), rated, ["popularity"], by)
     profiles = materialize(
         histogram.groupBy("listener_id").agg(
             F.sum("plays").alias("rated_plays"),

@@ -42,7 +42,7 @@ def json_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def json_text(value: Column, path: str = "$") -> Column:
+def json_text(value: Column, path: Column | str = "$") -> Column:
     """The value at ``path`` as text; null if it is absent or JSON null."""
     return F.try_variant_get(value, path, "string")
 

@@ -1,6 +1,6 @@
 """Play times and the UTC calendar. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +57,12 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def midnight(day: date) -> datetime:
+    """00:00 UTC of a date."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def start_of_week(moment: datetime) -> datetime:
     """Monday 00:00 UTC of the ISO week that holds ``moment``."""
     day = as_utc(moment).date()
-    return datetime.combine(day - timedelta(days=day.weekday()), time.min, UTC)
+    return midnight(day - timedelta(days=day.weekday()))

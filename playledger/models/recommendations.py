@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.charts import artist_plays
 from playledger.operators.facts import played_before, played_from, readable
-from playledger.operators.numbering import with_rows_before
+from playledger.operators.sequences import with_rows_before
 from playledger.operators.ranking import top_k
 from playledger.operators.sessions import artist_steps, track_steps
 from playledger.sources.scratch import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import DAY, WEEK, as_utc
 from playledger.operators.facts import played_before, readable
-from playledger.operators.numbering import with_rows_before
+from playledger.operators.sequences import with_rows_before
 from playledger.sources.scratch import materialize
 
 # The model learns from this many weeks before the cutoff, each predicted from its own past.

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.hot_keys import HotKeys
 from playledger.operators.ranking import top_k
 
 CHART_LENGTH = 5
@@ -61,12 +62,17 @@ def top_chart(
 
 
 def all_charts(
-    counts: DataFrame, tracks: DataFrame, by: Sequence[str], k: int = CHART_LENGTH
+    facts: DataFrame,
+    tracks: DataFrame,
+    hot: HotKeys,
+    per: Sequence[str] = (),
+    k: int = CHART_LENGTH,
 ) -> DataFrame:
-    """All three charts from one join of ``track_plays`` rows with the dimension.
+    """All three charts for each value of ``hot.key`` and ``per``, from one join with the dimension.
 
     Rows are told apart by ``chart``. ``title`` is the track or album name, and null for artists.
     """
+    by = [hot.key, *per]
     titles = [
         F.struct(
             F.lit(chart).alias("chart"),
@@ -74,10 +80,13 @@ def all_charts(
         )
         for chart, names in CHARTS.items()
     ]
-    entries = (
-        counts.join(tracks, "track_id")
-        .select(*by, "artist_name", "plays", F.inline(F.array(*titles)))
-        .groupBy(*by, "chart", "title", "artist_name")
-        .agg(F.sum("plays").alias("plays"))
-    )
-    return rank_entries(entries, ["title", "artist_name"], [*by, "chart"], k)
+
+    def rank(named: DataFrame) -> DataFrame:
+        entries = (
+            named.select(*by, "artist_name", "plays", F.inline(F.array(*titles)))
+            .groupBy(*by, "chart", "title", "artist_name")
+            .agg(F.sum("plays").alias("plays"))
+        )
+        return rank_entries(entries, ["title", "artist_name"], [*by, "chart"], k)
+
+    return hot.per_key(track_plays(facts, by).join(tracks, "track_id"), rank)

@@ -44,13 +44,14 @@ def rules() -> list[Rule]:
 def faults(play: Column | None = None) -> dict[str, Column]:
     """For each field of a play, whether it breaks any rule; never null.
 
-    The fields are those of the struct ``play``, or else the columns of the row.
+    The fields are the columns of the row, or those of a struct ``play`` that has its ``played_ts``.
     """
-    fields = {name: F.col(name) if play is None else play[name] for name in schemas.PLAY.names}
+    field = F.col if play is None else play.getField
+    played_ts = play_time(field("played_at")) if play is None else field("played_ts")
     return {
-        **{name: value.isNull() for name, value in fields.items()},
-        "played_at": play_time(fields["played_at"]).isNull(),
-        "duration_ms": F.coalesce(fields["duration_ms"], F.lit(0)) <= 0,
+        "played_at": F.isnull(played_ts),
+        **{name: F.isnull(field(name)) for name in ("track_id", "track_name", "artist_name")},
+        "duration_ms": F.zeroifnull(field("duration_ms")) <= 0,
     }
 
 

@@ -24,9 +24,10 @@ def with_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:
     return join_summary(plays, high_watermark(facts), "listener_id", "left")
 
 
-def is_after_cursor(played_ts: Column | str) -> Column:
-    """Whether a time is strictly newer than ``cursor_ms``. Without a cursor, everything is."""
-    return F.col("cursor_ms").isNull() | (F.unix_millis(played_ts) > F.col("cursor_ms"))
+def is_after_cursor(played_ts: Column | str, cursor: Column | None = None) -> Column:
+    """Whether a time is strictly newer than the cursor. Without a cursor, everything is."""
+    cursor = F.col("cursor_ms") if cursor is None else cursor
+    return F.isnull(cursor) | (F.unix_millis(played_ts) > cursor)
 
 
 def plays_after_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:

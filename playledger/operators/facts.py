@@ -1,13 +1,14 @@
 """Facts: typed times, time ranges, the join to track metadata, and totals."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.durations import duration_label, sum_or_zero
+from playledger.functions.evaluation import once
 from playledger.functions.times import WEEK, as_utc, play_time, start_of_week, utc_date, week_start
 from playledger.operators.ranking import first_per_key, top_k
 
@@ -32,10 +33,9 @@ def project_facts(plays: DataFrame) -> DataFrame:
 
 def readable(facts: DataFrame) -> DataFrame:
     """The facts that have a time, with the ``week_start`` of their ISO week."""
-    # A plain filter would be pushed below the projection and parse every time twice.
-    timed = facts.withColumn("played_ts", F.explode(F.array("played_ts")))
     return (
-        timed.where(F.col("played_ts").isNotNull())
+        facts.withColumn("played_ts", once("played_ts"))
+        .where(F.isnotnull("played_ts"))
         .withColumn("play_date", utc_date("played_ts"))
         .withColumn("week_start", week_start("play_date"))
     )
@@ -44,26 +44,21 @@ def readable(facts: DataFrame) -> DataFrame:
 def played_from(start: datetime) -> Column:
     """Whether a fact was played at or after ``start``.
 
-    The bounds on the text and the date add nothing to the meaning. They let Spark skip row groups
-    of exported history and partitions of the fact table.
+    The bound on the text lets Spark skip row groups of exported history and spares it parsing old
+    times. The bound on the date lets it skip partitions of the fact table.
     """
     start = as_utc(start)
-    return (
-        (F.col("played_at") >= start.date().isoformat())
-        & (F.col("play_date") >= start.date())
-        & (F.col("played_ts") >= start)
-    )
+    first_day = start.date()
+    in_days = (F.col("played_at") >= first_day.isoformat()) & (F.col("play_date") >= first_day)
+    return in_days if start.time() == time.min else in_days & (F.col("played_ts") >= start)
 
 
 def played_before(end: datetime) -> Column:
     """Whether a fact was played strictly before ``end``, with the same help for the scan."""
     end = as_utc(end)
-    last_day = (end - timedelta(microseconds=1)).date()
-    return (
-        (F.col("played_at") < (last_day + timedelta(days=1)).isoformat())
-        & (F.col("play_date") <= last_day)
-        & (F.col("played_ts") < end)
-    )
+    next_day = (end - timedelta(microseconds=1)).date() + timedelta(days=1)
+    in_days = (F.col("played_at") < next_day.isoformat()) & (F.col("play_date") < next_day)
+    return in_days if end.time() == time.min else in_days & (F.col("played_ts") < end)
 
 
 def rolling_window(facts: DataFrame, as_of: datetime, length: timedelta = WEEK) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.session import shuffle_tasks
+
 TILE_SIZE = 1_000
 
 
@@ -36,7 +38,7 @@ def join_in_tiles(
     keys = [*group, "_tile"]
     every_tile = F.explode(F.sequence(F.lit(0), _tile_count(group_size) - 1))
     # The work grows faster than the input, so the number of tasks must not follow the input's size.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(probes.sparkSession)
     spread = probes.withColumn("_tile", every_tile).repartition(tasks, *keys)
     tiled = members.withColumn("_tile", tile_of(member, group_size)).drop(group_size)
     return spread.join(tiled, keys).drop("_tile")

@@ -7,37 +7,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions.json_values import (
-    json_at,
-    json_elements,
-    json_fields,
-    json_integer,
-    json_text,
-)
+from playledger.functions.evaluation import once
+from playledger.functions.json_values import json_fields, json_integer, json_text
+from playledger.functions.times import play_time, utc_date
 from playledger.operators.contract import is_valid
-from playledger.operators.facts import with_play_time
 
 # Stands in for the artist of a track that lists none.
 UNKNOWN_ARTIST = "Unknown"
 
 PAGE_COLUMNS = ("page_id", "listener_id", "fetched_at")
 
-
-def _play_of(item: Column, index: Column) -> Column:
-    """The flat play in an item; null unless the item's track is an object with at least one key."""
-    track_id = json_text(item, "$.track.id")
-    track_keys = F.size(F.try_variant_get(item, "$.track", "map<string, variant>"))
-    no_artist = F.when(json_at(item, "$.track.artists[0]").isNull(), UNKNOWN_ARTIST)
-    play = F.struct(
-        index.alias("item_index"),
-        json_text(item, "$.played_at").alias("played_at"),
-        track_id.alias("track_id"),
-        json_text(item, "$.track.name").alias("track_name"),
-        F.coalesce(json_text(item, "$.track.artists[0].name"), no_artist).alias("artist_name"),
-        json_integer(json_at(item, "$.track.duration_ms"), "bigint").alias("duration_ms"),
-    )
-    # Nearly every track has an id, which saves listing its keys.
-    return F.when(track_id.isNotNull() | (track_keys > 0), play)
+# What is read of a page's items. A value of another shape becomes null and spoils nothing else.
+ITEMS_TYPE = """array<struct<
+    played_at: string,
+    track: struct<
+        id: string, name: string, duration_ms: variant, artists: array<struct<name: string>>
+    >
+>>"""
+
+
+def _plays_of(items: Column, raw_items: Column) -> Column:
+    """The flat plays of the items whose track is an object with at least one key."""
+
+    def play_of(item: Column, index: Column) -> Column:
+        track = item["track"]
+        track_id, artists = track["id"], track["artists"]
+        artist = F.when(F.size(artists) > 0, F.get(artists, 0)["name"]).otherwise(UNKNOWN_ARTIST)
+        play = F.struct(
+            index.alias("item_index"),
+            item["played_at"].alias("played_at"),
+            track_id.alias("track_id"),
+            track["name"].alias("track_name"),
+            artist.alias("artist_name"),
+            json_integer(track["duration_ms"], "bigint").alias("duration_ms"),
+        )
+        # Only the raw text tells an empty track from one with unknown keys. An id settles it first.
+        raw_track = json_text(raw_items, F.format_string("$[%s].track", index))
+        return F.when(F.isnotnull(track_id) | (F.isnotnull(track) & (raw_track != "{}")), play)
+
+    return F.array_compact(F.transform(items, play_of))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -46,27 +54,27 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     A page is broken if its body is not one JSON object. Items without a track are counted but give
     no play. Repeated pages stay repeated.
     """
-    # As the output of a generator the document is parsed once, whatever later filters refer to.
-    document = F.explode(F.array(json_fields(F.col("body"), "items")))
-    parsed = pages.select(*PAGE_COLUMNS, document.alias("document")).select(
-        *PAGE_COLUMNS,
-        F.col("document").isNull().alias("broken"),
-        json_elements(F.col("document.items")).alias("items"),
-    )
-    return parsed.select(
-        *PAGE_COLUMNS,
-        "broken",
-        F.size("items").cast("long").alias("item_count"),
-        F.explode(F.array(F.array_compact(F.transform("items", _play_of)))).alias("plays"),
+    raw_items = F.col("document.items")
+    items = F.coalesce(F.try_variant_get(raw_items, "$", ITEMS_TYPE), F.array())
+    return (
+        pages.select(*PAGE_COLUMNS, once(json_fields(F.col("body"), "items")).alias("document"))
+        .withColumn("items", items)
+        .select(
+            *PAGE_COLUMNS,
+            F.isnull("document").alias("broken"),
+            F.size("items").cast("long").alias("item_count"),
+            once(_plays_of(F.col("items"), raw_items)).alias("plays"),
+        )
     )
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
-    """Decode pages and add ``invalid_plays``, ``verdict`` and ``accepted``.
+    """Decode pages, give each play its ``played_ts``, and add a verdict.
 
-    The verdict is ``broken``, ``rejected`` (some play is invalid), ``empty`` or ``passed``. Only
-    the last two are accepted: one bad play refuses its whole page.
+    The ``verdict`` is ``broken``, ``rejected`` (there are ``invalid_plays``), ``empty`` or
+    ``passed``. Only the last two are ``accepted``: one bad play refuses its whole page.
     """
+    timed = F.transform("plays", lambda play: play.withField("played_ts", play_time(play.played_at)))
     invalid = F.size(F.filter("plays", lambda play: ~is_valid(play))).cast("long")
     verdict = (
         F.when(F.col("broken"), "broken")
@@ -74,9 +82,13 @@ def judge_pages(pages: DataFrame) -> DataFrame:
         .when(F.size("plays") == 0, "empty")
         .otherwise("passed")
     )
-    accepted = ~F.col("broken") & (F.col("invalid_plays") == 0)
-    counted = decode_pages(pages).withColumn("invalid_plays", invalid)
-    return counted.withColumns({"verdict": verdict, "accepted": accepted}).drop("broken")
+    return (
+        decode_pages(pages)
+        .withColumn("plays", once(timed))
+        .withColumn("invalid_plays", invalid)
+        .withColumns({"verdict": verdict, "accepted": verdict.isin("empty", "passed")})
+        .drop("broken")
+    )
 
 
 def flatten_plays(pages: DataFrame) -> DataFrame:
@@ -111,7 +123,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 def accepted_plays(judged: DataFrame) -> DataFrame:
     """The plays of the accepted pages among ``judge_pages`` rows, with their typed times."""
     plays = F.inline(F.when(F.col("accepted"), F.col("plays")))
-    return with_play_time(judged.select(*PAGE_COLUMNS, plays))
+    return judged.select(*PAGE_COLUMNS, plays).withColumn("play_date", utc_date("played_ts"))
 
 
 def rejected_pages(judged: DataFrame) -> DataFrame:

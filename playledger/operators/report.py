@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playledger.functions.times import as_utc
-from playledger.operators.charts import CHARTS, all_charts, track_plays
+from playledger.operators.charts import CHARTS, all_charts
 from playledger.operators.facts import iso_week_scope, listening_time, rolling_window
+from playledger.operators.hot_keys import HotKeys
 from playledger.schemas import INT, LONG, TEXT, record
 
 LIST_COLUMNS = {chart: f"top_{chart}_weekly" for chart in CHARTS}
@@ -26,8 +27,8 @@ WEEK_DOCUMENT = record(record(listener_id=LONG, iso_year=INT, iso_week=INT), _BO
 
 def stats_documents(facts: DataFrame, tracks: DataFrame, as_of: datetime) -> DataFrame:
     """Each listener's all-time listening time, and their charts of the last seven days."""
-    counts = track_plays(rolling_window(facts, as_of), ["listener_id"])
-    return assemble_documents(listening_time(facts), counts, tracks, last_updated(as_of))
+    recent = rolling_window(facts, as_of)
+    return assemble_documents(listening_time(facts), recent, tracks, last_updated(as_of))
 
 
 def week_documents(facts: DataFrame, tracks: DataFrame, as_of: datetime) -> DataFrame:
@@ -42,7 +43,7 @@ def week_documents(facts: DataFrame, tracks: DataFrame, as_of: datetime) -> Data
     calendar = as_utc(as_of).isocalendar()
     return assemble_documents(
         listening_time(durations),
-        track_plays(week, ["listener_id"]),
+        week,
         tracks,
         F.lit(calendar.year).alias("iso_year"),
         F.lit(calendar.week).alias("iso_week"),
@@ -56,11 +57,11 @@ def last_updated(as_of: datetime) -> Column:
 
 
 def assemble_documents(
-    totals: DataFrame, counts: DataFrame, tracks: DataFrame, *heading: Column
+    totals: DataFrame, facts: DataFrame, tracks: DataFrame, *heading: Column
 ) -> DataFrame:
-    """One document per row of ``totals``, with charts from the listener's ``track_plays`` rows."""
+    """One document per row of ``totals``, with charts of that listener's ``facts``."""
     lists = (
-        all_charts(counts, tracks, ["listener_id"])
+        all_charts(facts, tracks, HotKeys.find(facts, "listener_id"))
         .groupBy("listener_id")
         .agg(*(_chart_as_list(chart).alias(column) for chart, column in LIST_COLUMNS.items()))
     )

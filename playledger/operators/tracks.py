@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.evaluation import once
 from playledger.functions.json_values import json_at, json_fields, json_integer, json_text
 from playledger.operators.joins import join_summary
 from playledger.operators.ranking import first_per_key
@@ -44,9 +45,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     the document's own id and its full artist list stay available in the ``document`` struct.
     """
     fields = json_fields(F.col("body"), "id", "name", "popularity", "artists", "album")
-    # As the output of a generator the document is parsed once, whatever later filters refer to.
     parsed = responses.where(F.col("http_status") == HTTP_OK).select(
-        "response_id", "track_id", "fetched_at", F.explode(F.array(fields)).alias("document")
+        "response_id", "track_id", "fetched_at", once(fields).alias("document")
     )
     document = F.col("document")
     required = {

@@ -5,22 +5,33 @@ from pyspark.sql import SparkSession
 
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-DEFAULTS = {
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording where each column expression was written takes most of the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied unless the cluster or the caller has chosen otherwise.
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet keeps no statistics for Spark's default timestamp type, so filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON bodies compress tenfold and are slow to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     ALLOW_REPEATED_JSON_KEYS: "true",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``DEFAULTS`` applied and ``settings`` on top of them."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("playledger").config(conf=conf).getOrCreate()
+    """A session tuned for these jobs, with ``settings`` on top."""
+    conf = SparkConf().setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
+    spark = SparkSession.builder.appName("playledger").config(conf=conf).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def accept_repeated_json_keys(spark: SparkSession) -> None:
@@ -30,3 +41,8 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
     whatever the session's time zone is.
     """
     spark.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

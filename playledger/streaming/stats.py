@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.durations import duration_label
-from playledger.operators.charts import track_plays
 from playledger.operators.facts import listening_time, project_facts, rolling_window
 from playledger.operators.report import STATS_DOCUMENT, assemble_documents, last_updated
 from playledger.schemas import LONG, record
@@ -46,8 +45,7 @@ class StatsStream(StreamJob):
 
         week = rolling_window(self.recent.read(), as_of).join(totals, "listener_id", "left_semi")
         labelled = totals.withColumn("total_listening_time", duration_label(F.col("total_ms")))
-        counts = track_plays(week, ["listener_id"])
-        documents = assemble_documents(labelled, counts, self.tracks, last_updated(as_of))
+        documents = assemble_documents(labelled, week, self.tracks, last_updated(as_of))
         self.documents.append(documents, batch_id)
 
     def read(self) -> DataFrame:

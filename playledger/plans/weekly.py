@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from playledger.functions.durations import merged_totals, play_totals
 from playledger.functions.times import WEEK, start_of_week
-from playledger.operators.charts import all_charts, track_plays
+from playledger.operators.charts import all_charts
 from playledger.operators.facts import played_before, played_from, readable
+from playledger.operators.hot_keys import HotKeys
 from playledger.schemas import DATE, INT, LONG, TEXT, record
 from playledger.sources.table import PartitionedTable
 from playledger.sources.warehouse import Warehouse
@@ -44,8 +45,8 @@ def rebuild_weekly_charts(warehouse: Warehouse, path: str, days: Sequence[date]
     table = weekly_charts_table(warehouse.spark, path)
 
     def charts_of(facts: DataFrame) -> DataFrame:
-        by = ["listener_id", "week_start"]
-        return all_charts(track_plays(facts, by), warehouse.tracks.read(), by)
+        hot = HotKeys.find(facts, "listener_id")
+        return all_charts(facts, warehouse.tracks.read(), hot, per=["week_start"])
 
     if days:
         mondays = {start_of_week(datetime.combine(day, time.min, UTC)) for day in days}

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.times import utc_date, week_start
+from playledger.functions.times import more_than_apart, time_slot, utc_date, week_start
 from playledger.operators.joins import join_summary
-from playledger.operators.sessions import number_sessions, play_spans
+from playledger.operators.sessions import SESSION_GAP
 from playledger.schemas import DATE, FACT_KEY, LONG, TEXT, TIMESTAMP, record
 from playledger.sources.scratch import Scratch
 from playledger.sources.table import KeyedTable, Table
@@ -62,6 +62,24 @@ class SessionStream(StreamJob):
         return self.sessions.read().where(F.col("plays") > 0)
 
 
+def play_spans(plays: DataFrame) -> DataFrame:
+    """One span per listener and half hour, within which no session can end."""
+    return plays.groupBy("listener_id", time_slot("played_ts", SESSION_GAP).alias("slot")).agg(
+        F.min("played_ts").alias("first_ts"),
+        F.max("played_ts").alias("last_ts"),
+        F.count("*").alias("plays"),
+    )
+
+
+def number_sessions(spans: DataFrame) -> DataFrame:
+    """Add the ``session_no``, from 1 per listener, to spans, which may overlap."""
+    in_order = Window.partitionBy("listener_id").orderBy("first_ts", "last_ts")
+    reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(more_than_apart(reach, "first_ts", SESSION_GAP), F.lit(True))
+    number = F.count_if("_opens").over(in_order).cast("int")
+    return spans.withColumn("_opens", opens).withColumn("session_no", number).drop("_opens")
+
+
 def _merge_into(sessions: DataFrame, plays: DataFrame) -> DataFrame:
     """The sessions that ``plays`` start or change, and with 0 plays those that they absorb."""
     spans = play_spans(plays).select(*SESSION.names, F.lit(True).alias("changed"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions.durations import sum_or_zero
 from playledger.functions.evaluation import once
-from playledger.functions.json_values import json_elements, json_entries, json_text, json_type
+from playledger.functions.json_sql import json_elements, json_entries, json_text, json_type
 from playledger.functions.times import utc_date
 from playledger.operators.charts import track_plays
 from playledger.operators.graphs import connected_components
@@ -43,35 +43,34 @@ def track_metadata_history(responses: DataFrame) -> DataFrame:
 
 def response_schema_drift(responses: DataFrame) -> DataFrame:
     """Per day, how many track documents hold each top-level field with each JSON type."""
-    entries = once(json_entries(F.col("body"))).alias("entries")
-    documents = (
+    # Few documents differ in shape, so shapes are counted first and only they are taken apart.
+    shapes = materialize(
         responses.where(F.col("http_status") == HTTP_OK)
-        .select(utc_date("fetched_at").alias("fetch_date"), entries)
-        .where(F.col("entries").isNotNull())
-    )
-    # A null field stands for the document as a whole, so that one pass yields both counts.
-    fields = F.array_union(F.map_keys("entries"), F.array(F.lit(None).cast("string")))
-    counts = materialize(
-        documents.withColumn("field", F.explode(fields))
-        .withColumn("json_type", json_type(F.try_element_at("entries", F.col("field"))))
-        .groupBy("fetch_date", "field", "json_type")
-        .agg(F.count("*").alias("responses"))
+        .withColumn("entries", once(F.expr(json_entries("body"))))
+        .where(F.isnotnull("entries"))
+        .groupBy(
+            utc_date("fetched_at").alias("fetch_date"),
+            F.map_keys("entries").alias("fields"),
+            F.expr(f"transform(map_values(entries), v -> {json_type('v')})").alias("types"),
+        )
+        .agg(F.count("*").alias("documents"))
     )
-    is_total = F.col("field").isNull()
-    totals = counts.where(is_total).select("fetch_date", F.col("responses").alias("documents"))
+    totals = shapes.groupBy("fetch_date").agg(F.sum("documents").alias("total"))
+    first_type = F.get("types", F.array_position("fields", F.col("field")).cast("int") - 1)
     return (
-        counts.where(~is_total)
-        .join(totals, "fetch_date")
-        .withColumn("share", F.col("responses") / F.col("documents"))
-        .drop("documents")
+        shapes.withColumn("field", F.explode(F.array_distinct("fields")))
+        .groupBy("fetch_date", "field", first_type.alias("json_type"))
+        .agg(F.sum("documents").alias("responses"))
+        .transform(join_summary, totals, "fetch_date")
+        .withColumn("share", F.col("responses") / F.col("total"))
+        .drop("total")
     )
 
 
 def credited_artist_plays(facts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Plays per artist as lead and as guest, by the credits of each track's latest usable response."""
-    artist_ids = F.transform(
-        json_elements(F.col("document.artists")), lambda artist: json_text(artist, "$.id")
-    )
+    """Plays per artist as lead and as guest, going by each track's latest usable response."""
+    artists = json_elements("document.artists")
+    artist_ids = F.expr(f"transform({artists}, artist -> {json_text('artist', '$.id')})")
     line_ups = decode_responses(responses).select(
         "track_id", "usable", *RESPONSE_ORDER, artist_ids.alias("artist_ids")
     )
@@ -120,11 +119,10 @@ def track_identity_groups(facts: DataFrame, tracks: DataFrame, responses: DataFr
 
 def _answered_as(responses: DataFrame) -> DataFrame:
     """Links from each requested id to the id in the document that came back."""
-    own_id = F.col("document.id")
     return (
         decode_responses(responses)
-        .where(F.col("usable") & (json_type(own_id) == "string"))
-        .select("track_id", json_text(own_id).alias("other_id"))
+        .where(f"usable AND {json_type('document.id')} = 'string'")
+        .selectExpr("track_id", f"{json_text('document.id')} AS other_id")
     )
 
 

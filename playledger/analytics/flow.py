@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from playledger.operators.graphs import page_rank
 from playledger.operators.ranking import top_k
-from playledger.operators.sessions import artist_steps, track_steps
+from playledger.operators.sessions import artist_steps, track_steps, with_time_heard
+
+# A play counts as skipped if less than this share of its track can have been heard.
+SKIP_SHARE = 0.5
 
 
 def transition_counts(facts: DataFrame) -> DataFrame:
@@ -26,6 +29,22 @@ def next_track_transitions(facts: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def track_skip_rates(facts: DataFrame) -> DataFrame:
+    """How often listeners move on early from each track, over the plays that have a length."""
+    heard, listed = F.col("heard_ms"), F.col("listed_ms")
+    return (
+        with_time_heard(facts)
+        .where(F.isnotnull("track_id") & (listed > 0))
+        .groupBy("track_id")
+        .agg(
+            F.count("*").alias("plays"),
+            F.count_if(heard < listed * SKIP_SHARE).alias("skips"),
+            (F.sum(heard) / F.sum(listed)).alias("heard_share"),
+        )
+        .withColumn("skip_rate", F.col("skips") / F.col("plays"))
+    )
+
+
 def artist_flow_rank(
     facts: DataFrame, tracks: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:

@@ -47,16 +47,19 @@ def time_heard_weekly(facts: DataFrame) -> DataFrame:
 def listening_clock(facts: DataFrame) -> DataFrame:
     """Each listener's plays by UTC ``weekday`` (1 is Monday) and ``hour``, with their share."""
     weekday = (F.weekday("play_date") + 1).alias("weekday")
+    # A listener has at most 168 cells, however many plays they have.
+    all_cells = Window.partitionBy("listener_id")
     return (
         readable(facts)
         .groupBy("listener_id", weekday, utc_hour("played_ts").alias("hour"))
         .agg(*play_totals())
-        .withColumn("share", F.col("plays") / F.sum("plays").over(Window.partitionBy("listener_id")))
+        .withColumn("share", F.col("plays") / F.sum("plays").over(all_cells))
     )
 
 
 def listening_streaks(facts: DataFrame) -> DataFrame:
     """Each listener's longest and most recent run of consecutive listening days."""
+    # Reduced to days, even the busiest listener has few enough rows for one window.
     days = readable(facts).select("listener_id", "play_date").distinct()
     # Date and row number advance together within a streak, so their difference identifies it.
     place = F.row_number().over(Window.partitionBy("listener_id").orderBy("play_date"))
@@ -82,11 +85,12 @@ def listening_streaks(facts: DataFrame) -> DataFrame:
 def listener_retention(facts: DataFrame) -> DataFrame:
     """For each cohort, named after its first active week, who is active in the weeks since."""
     active = readable(facts).select("listener_id", "week_start").distinct()
+    first_week = F.min("week_start").over(Window.partitionBy("listener_id"))
     weeks_since = (F.datediff("week_start", "cohort_week") / 7).cast("int")
     # Every member is active in the cohort's first week, so the largest count is its size.
     cohort_size = F.max("active_listeners").over(Window.partitionBy("cohort_week"))
     return (
-        active.withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("listener_id")))
+        active.withColumn("cohort_week", first_week)
         .groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("active_listeners"))
         .select("cohort_week", "weeks_since", cohort_size.alias("cohort_size"), "active_listeners")

@@ -12,6 +12,7 @@ from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_summary
 from playledger.operators.pages import PAGE_COLUMNS, judge_pages
 from playledger.operators.sequences import Sequences
+from playledger.sources.scratch import materialize
 
 
 def replay_scheduled_runs(pages: DataFrame, facts: DataFrame) -> DataFrame:
@@ -69,6 +70,28 @@ def page_overflow_gaps(pages: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def stalled_listeners(pages: DataFrame) -> DataFrame:
+    """Listeners whose newest pages were all refused, so that their history has stopped growing.
+
+    One bad play comes back in every poll until it drops out of the service's window, because the
+    cursor cannot move past it. ``held_plays`` counts the valid plays on the refused pages.
+    """
+    valid_plays = (F.size("plays") - F.col("invalid_plays")).alias("valid_plays")
+    polls = judge_pages(pages).select(*PAGE_COLUMNS, "accepted", valid_plays)
+    polls = materialize(polls.distinct()).withColumn("arrival", F.struct(*PAGE_ARRIVAL))
+    newest = polls.where("accepted").groupBy("listener_id").agg(F.max("arrival").alias("last"))
+    return (
+        join_summary(polls.where("NOT accepted"), newest, "listener_id", "left")
+        .where(F.isnull("last") | (F.col("arrival") > F.col("last")))
+        .groupBy("listener_id", F.col("last.fetched_at").alias("last_accepted_at"))
+        .agg(
+            F.min("fetched_at").alias("stalled_since"),
+            F.count("*").alias("refused_pages"),
+            F.sum("valid_plays").alias("held_plays"),
+        )
+    )
+
+
 def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
     """What became of each distinct valid play on any page.
 

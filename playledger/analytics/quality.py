@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.durations import sum_or_zero
+from playledger.functions.durations import play_totals, sum_or_zero
 from playledger.functions.times import week_start
 from playledger.operators.charts import track_plays
 from playledger.operators.facts import readable
@@ -36,16 +36,20 @@ def metadata_coverage_weekly(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     Facts without a readable time form one row with a null ``week_start``.
     """
     cached = tracks.select("track_id", F.lit(True).alias("cached"))
-    unmatched = F.col("cached").isNull()
+    unmatched = F.isnull("cached")
+    # All of a week's matched facts become one row before anything is counted distinctly.
+    details = [F.when(unmatched, F.col(name)).alias(name) for name in ("track_id", "listener_id")]
     return (
         facts.join(cached, "track_id", "left")
-        .groupBy(week_start("play_date").alias("week_start"))
+        .groupBy(week_start("play_date").alias("week_start"), "cached", *details)
+        .agg(*play_totals())
+        .groupBy("week_start")
         .agg(
-            F.count("*").alias("plays"),
-            F.count_if(unmatched).alias("unmatched_plays"),
-            F.count_distinct(F.when(unmatched, F.col("track_id"))).alias("unmatched_tracks"),
-            F.count_distinct(F.when(unmatched, F.col("listener_id"))).alias("affected_listeners"),
-            sum_or_zero(F.when(unmatched, F.col("duration_ms"))).alias("unmatched_ms"),
+            F.sum("plays").alias("plays"),
+            sum_or_zero(F.when(unmatched, F.col("plays"))).alias("unmatched_plays"),
+            F.count_distinct("track_id").alias("unmatched_tracks"),
+            F.count_distinct("listener_id").alias("affected_listeners"),
+            sum_or_zero(F.when(unmatched, F.col("total_ms"))).alias("unmatched_ms"),
         )
         .withColumn("coverage", (F.col("plays") - F.col("unmatched_plays")) / F.col("plays"))
     )

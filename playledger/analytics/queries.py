@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.analytics import catalog, flow, habits, polls, quality, similarity, sketches, tastes
+from playledger.analytics import catalog, flow, habits, lookups, polls, quality, sketches, tastes
+from playledger.analytics.similar_artists import closest_artists
+from playledger.analytics.similar_listeners import similar_listeners
 from playledger.operators import sessions
 from playledger.sources.dataset import Dataset
 from playledger.sources.scratch import Scratch
@@ -26,6 +28,21 @@ def reconcile_pages_with_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return polls.reconcile_pages_with_facts(data.pages(), data.facts())
 
 
+def stalled_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listeners whose newest pages were all refused."""
+    return polls.stalled_listeners(Dataset(spark, sf_dir).pages())
+
+
+def lookup_outcomes_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each day's attempts to look up a track ended."""
+    return lookups.lookup_outcomes_daily(Dataset(spark, sf_dir).responses())
+
+
+def lookup_retry_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Track lookups whose first attempt failed, and what retrying them achieved."""
+    return lookups.lookup_retry_audit(Dataset(spark, sf_dir).responses())
+
+
 def duplicate_instant_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plays that are stored more than once, under different spellings of their time."""
     return quality.duplicate_instant_audit(Dataset(spark, sf_dir).facts())
@@ -124,6 +141,11 @@ def next_track_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flow.next_track_transitions(Dataset(spark, sf_dir).facts())
 
 
+def track_skip_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each track is left before half of it has played."""
+    return flow.track_skip_rates(Dataset(spark, sf_dir).facts())
+
+
 def artist_flow_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Artists scored by how listening flows to them within sessions."""
     data = Dataset(spark, sf_dir)
@@ -133,13 +155,13 @@ def artist_flow_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five artists whose audiences overlap most with each artist's."""
     data = Dataset(spark, sf_dir)
-    return similarity.similar_artists(data.facts(), data.tracks())
+    return closest_artists(data.facts(), data.tracks())
 
 
 def approx_similar_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of listeners with largely the same artists."""
     data = Dataset(spark, sf_dir)
-    return similarity.similar_listeners(data.facts(), data.tracks())
+    return similar_listeners(data.facts(), data.tracks())
 
 
 def approx_artist_audience(spark: SparkSession, sf_dir: str) -> DataFrame:

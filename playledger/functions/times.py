@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # The cast checks the calendar and the clock; this pattern rules out the looser forms it accepts.
 READABLE_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?Z\z"
 
-MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)

@@ -21,7 +21,7 @@ def recommend_artists(
     """Five unheard artists for each listener. Hits on later plays are logged."""
     data = Dataset(spark, sf_dir)
     suggestions, quality = recommendations.recommend_artists(data.facts(), data.tracks(), cutoff)
-    logger.info("Artist suggestions: %s", quality.first().asDict())
+    logger.info("Artist suggestions: %s", quality)
     return suggestions
 
 
@@ -35,7 +35,7 @@ def predict_listener_return(
 ) -> DataFrame:
     """Each listener's chance of playing anything in the coming week. Its quality is logged."""
     predictions, quality = returns.predict_listener_return(Dataset(spark, sf_dir).facts(), cutoff)
-    logger.info("Return forecast: %s", quality.first().asDict())
+    logger.info("Return forecast: %s", quality)
     return predictions
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.charts import artist_plays
-from playledger.operators.facts import played_before, played_from, readable
-from playledger.operators.sequences import with_rows_before
+from playledger.operators.facts import played_before, played_from
 from playledger.operators.ranking import top_k
-from playledger.operators.sessions import artist_steps, track_steps
+from playledger.operators.sequences import with_rows_before
+from playledger.operators.sessions import artist_steps, mutual_links, track_steps
 from playledger.sources.scratch import materialize
 
 PAIR = ["listener_id", "artist_id"]
@@ -33,7 +33,7 @@ class Recommendations(NamedTuple):
     """Ranked ``suggestions``, and their ``quality``: hits on later plays beside the baseline's."""
 
     suggestions: DataFrame
-    quality: DataFrame
+    quality: dict[str, int]
 
 
 def artist_neighbours(facts: DataFrame, tracks: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -41,19 +41,13 @@ def artist_neighbours(facts: DataFrame, tracks: DataFrame, k: int = NEIGHBOURS)
 
     ``affinity`` is the neighbour's share of all such links of the artist.
     """
-    ends = ["artist_id", "next_artist_id"]
-    steps = artist_steps(track_steps(facts), tracks).select("listener_id", *ends).distinct()
-    both_ways = F.explode(F.array(F.array(*ends), F.array(*reversed(ends))))
-    links = materialize(
-        steps.select(both_ways.alias("link"))
-        .groupBy(F.col("link")[0].alias("artist_id"), F.col("link")[1].alias("neighbour_id"))
-        .agg(F.count("*").alias("links"))
-    )
-    totals = links.groupBy("artist_id").agg(F.sum("links").alias("total"))
+    steps = artist_steps(track_steps(facts), tracks)
+    links = materialize(mutual_links(steps, "artist_id", "next_artist_id"))
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     return (
-        top_k(links, ["artist_id"], [F.desc("links"), "neighbour_id"], k)
-        .join(totals, "artist_id")
-        .select("artist_id", "neighbour_id", (F.col("links") / F.col("total")).alias("affinity"))
+        top_k(links, ["source"], [F.desc("weight"), "target"], k)
+        .join(totals, "source")
+        .selectExpr("source AS artist_id", "target AS neighbour_id", "weight / total AS affinity")
     )
 
 
@@ -82,7 +76,7 @@ def recommend_artists(
 
     Later plays serve only to count hits, for the model and for suggesting the most popular artists.
     """
-    training = readable(facts).where(played_before(cutoff))
+    training = facts.where(played_before(cutoff))
     heard = materialize(artist_plays(training, tracks, ["listener_id"]))
 
     def best_unheard(scores: DataFrame) -> DataFrame:
@@ -107,4 +101,4 @@ def recommend_artists(
     quality = offered.join(later, PAIR, "left_semi").agg(
         F.count_if("by_model").alias("hits"), F.count_if(~F.col("by_model")).alias("baseline_hits")
     )
-    return Recommendations(suggestions, quality)
+    return Recommendations(suggestions, quality.first().asDict())

@@ -4,13 +4,13 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.times import DAY, WEEK, as_utc
 from playledger.operators.facts import played_before, readable
-from playledger.operators.sequences import with_rows_before
 from playledger.sources.scratch import materialize
 
 # The model learns from this many weeks before the cutoff, each predicted from its own past.
@@ -19,10 +19,10 @@ REGULARISATION = 0.01
 
 
 class Forecast(NamedTuple):
-    """The ``predictions``, and one row on their ``quality`` beside that of two simple baselines."""
+    """The ``predictions``, and their ``quality`` beside that of two simple baselines."""
 
     predictions: DataFrame
-    quality: DataFrame
+    quality: dict[str, float | None]
 
 
 def weekly_snapshots(facts: DataFrame, cutoff: datetime, weeks: int = TRAINING_WEEKS) -> DataFrame:
@@ -37,8 +37,7 @@ def weekly_snapshots(facts: DataFrame, cutoff: datetime, weeks: int = TRAINING_W
         return (F.unix_micros(instant) - F.unix_micros(F.lit(cutoff))) / (DAY.total_seconds() * 1e6)
 
     daily = (
-        readable(facts)
-        .where(played_before(cutoff + WEEK))
+        readable(facts.where(played_before(cutoff + WEEK)))
         .groupBy("listener_id", F.floor(days_after_cutoff("played_ts")).alias("day"))
         .agg(F.count("*").alias("plays"), F.max("played_ts").alias("last_ts"))
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
@@ -85,7 +84,8 @@ def predict_listener_return(facts: DataFrame, cutoff: datetime) -> Forecast:
     examples, returners = training.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returners < examples:
         model = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(current).withColumn("probability", vector_to_array("probability")[1])
+        of_returning = vector_to_array("probability")[1]
+        scored = model.transform(current).withColumn("probability", of_returning)
     else:
         # With a single outcome there is nothing to tell apart; use the smoothed base rate.
         scored = current.withColumn("probability", F.lit((returners + 1) / (examples + 2)))
@@ -95,25 +95,23 @@ def predict_listener_return(facts: DataFrame, cutoff: datetime) -> Forecast:
     return Forecast(predictions, forecast_quality(predictions))
 
 
-def forecast_quality(predictions: DataFrame) -> DataFrame:
+def forecast_quality(predictions: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve and the mean squared error, each beside a baseline's.
 
     The baselines are ranking by the last play, and always predicting the true share of returners.
+    There is no area unless both outcomes occur.
     """
-    outcome = F.col("returned").cast("double")
-    return predictions.agg(
-        F.lit(area_under_roc(predictions, "probability")).cast("double").alias("auc"),
-        F.lit(area_under_roc(predictions, "last_ts")).cast("double").alias("baseline_auc"),
-        F.avg((F.col("probability") - outcome) ** 2).alias("mean_squared_error"),
-        F.var_pop(outcome).alias("baseline_mean_squared_error"),
-    )
-
-
-def area_under_roc(predictions: DataFrame, score: str) -> float | None:
-    """The exact chance that a returner outscores a non-returner, with ties counting half."""
-    levels = predictions.groupBy(score).agg(
-        F.count_if("returned").alias("stayed"), F.count_if(~F.col("returned")).alias("left")
-    )
-    ranked, leavers = with_rows_before(levels, [score], "left_below", F.col("left"))
-    wins = F.sum(F.col("stayed") * (F.col("left_below") + F.col("left") / 2))
-    return ranked.agg(F.try_divide(F.try_divide(wins, F.sum("stayed")), F.lit(leavers))).first()[0]
+    labelled = predictions.withColumn("label", F.col("returned").cast("double"))
+    squared_error = (F.col("probability") - F.col("label")) ** 2
+    error, variance = labelled.agg(F.avg(squared_error), F.var_pop("label")).first()
+
+    def area_under_roc(score: str) -> float | None:
+        scored = labelled.withColumn("rawPrediction", F.col(score).cast("double"))
+        return BinaryClassificationEvaluator(numBins=0).evaluate(scored) if variance else None
+
+    return {
+        "auc": area_under_roc("probability"),
+        "baseline_auc": area_under_roc("last_ts"),
+        "mean_squared_error": error,
+        "baseline_mean_squared_error": variance,
+    }

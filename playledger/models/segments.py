@@ -67,7 +67,8 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     some = sorted(row.profile for row in profiles.select("profile").distinct().take(k + 1))
     if len(some) <= k:
         known = F.lit(some).cast("array<array<double>>")
-        return profiles.withColumn("cluster", (F.array_position(known, F.col("profile")) - 1).cast("int"))
+        place = F.array_position(known, F.col("profile")) - 1
+        return profiles.withColumn("cluster", place.cast("int"))
 
     def empty_clusters_then_cost(model: KMeansModel) -> tuple[int, float]:
         return k - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

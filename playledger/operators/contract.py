@@ -22,23 +22,22 @@ class ContractError(ValueError):
 
 
 class Rule(NamedTuple):
-    """A check on one column. ``broken`` is true for offending rows, and false or null otherwise."""
+    """A check on one column. The SQL condition ``broken`` is true for the offending rows."""
 
     column: str
     name: str
-    broken: Column
-
-
-def rules() -> list[Rule]:
-    """All rules of the contract. A value breaks at most one, and empty text breaks none."""
-    played_at = F.col("played_at")
-    well_formed = played_at.rlike(TIMESTAMP_FORMAT)
-    return [
-        *(Rule(column, "not_null", F.col(column).isNull()) for column in schemas.PLAY.names),
-        Rule("played_at", "timestamp_format", ~well_formed),
-        Rule("played_at", "timestamp_readable", well_formed & play_time(played_at).isNull()),
-        Rule("duration_ms", "positive_duration", F.col("duration_ms") <= 0),
-    ]
+    broken: str
+
+
+_WELL_FORMED = f"played_at RLIKE r'{TIMESTAMP_FORMAT}'"
+
+# A value breaks at most one rule, and an empty name or id breaks none.
+RULES = (
+    *(Rule(column, "not_null", f"{column} IS NULL") for column in schemas.PLAY.names),
+    Rule("played_at", "timestamp_format", f"NOT {_WELL_FORMED}"),
+    Rule("played_at", "timestamp_readable", f"played_ts IS NULL AND {_WELL_FORMED}"),
+    Rule("duration_ms", "positive_duration", "duration_ms <= 0"),
+)
 
 
 def faults(play: Column | None = None) -> dict[str, Column]:
@@ -73,29 +72,22 @@ def check_schema(plays: DataFrame, expected: StructType = schemas.PLAY) -> None:
         raise ContractError("; ".join(problems))
 
 
-def violations(
-    plays: DataFrame, carry: Sequence[str], only: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per play and broken rule: the ``carry`` columns, ``column_name``, ``rule``, ``value``.
+def violations(plays: DataFrame, carry: Sequence[str], only: str | None = None) -> DataFrame:
+    """One row per play and broken rule: ``carry`` columns, ``column_name``, ``rule``, ``value``.
 
-    ``only`` limits the check to the rules with these names.
+    ``only`` limits the check to the rule of that name.
     """
-    unknown = set(only or ()) - {rule.name for rule in rules()}
-    if unknown:
-        raise ValueError(f"Unknown rules: {', '.join(sorted(unknown))}")
     findings = [
-        F.when(
-            rule.broken,
-            F.struct(
-                F.lit(rule.column).alias("column_name"),
-                F.lit(rule.name).alias("rule"),
-                F.col(rule.column).cast("string").alias("value"),
-            ),
-        )
-        for rule in rules()
-        if only is None or rule.name in only
+        f"""CASE WHEN {rule.broken} THEN struct(
+            '{rule.column}' AS column_name, '{rule.name}' AS rule, string({rule.column}) AS value
+        ) END"""
+        for rule in RULES
+        if only in (None, rule.name)
     ]
-    return plays.select(*carry, F.inline(F.array(*findings))).where(F.col("rule").isNotNull())
+    if not findings:
+        raise ValueError(f"Unknown rule: {only}")
+    timed = plays.withColumn("played_ts", play_time(F.col("played_at")))
+    return timed.selectExpr(*carry, f"inline(array_compact(array({', '.join(findings)})))")
 
 
 def refused_batches(staged: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def enrich_plays(facts: DataFrame, tracks: DataFrame, how: str = "inner") -> Dat
 
 def first_arrivals(plays: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """One play per fact key: the earliest to arrive, then the smallest track and duration."""
-    return first_per_key(plays, schemas.FACT_KEY, [*arrival, "track_id", "duration_ms"])
+    # The date follows from the key. As part of it, it can be read without merging the plays first.
+    key = [*schemas.FACT_KEY, "play_date"]
+    return first_per_key(plays, key, [*arrival, "track_id", "duration_ms"])
 
 
 def latest_plays(facts: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:

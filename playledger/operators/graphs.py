@@ -47,8 +47,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether no node that has a smaller neighbour has any other neighbour."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper_end", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_upper_end").alias("upper"), F.count("*").alias("n"))
-    return degrees.where((F.col("upper") == 1) & (F.col("n") > 1)).isEmpty()
+    is_unsettled = (F.max("is_upper_end") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -59,10 +59,10 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges)
-    no_weight = F.lit(0)
-    ends = edges.select("target", "weight", no_weight).union(edges.select("source", no_weight, "weight"))
     nodes = scratch.save(
-        ends.toDF("node", "weight_in", "weight_out")
+        edges.select("target", "weight", F.lit(0))
+        .union(edges.select("source", F.lit(0), "weight"))
+        .toDF("node", "weight_in", "weight_out")
         .groupBy("node")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
     )

@@ -3,12 +3,18 @@
 A page is decoded and judged inside its own row, so bodies are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.evaluation import once
-from playledger.functions.json_values import json_fields, json_integer, json_text
+from playledger.functions.json_sql import (
+    json_at,
+    json_elements,
+    json_fields,
+    json_integer,
+    json_text,
+)
 from playledger.functions.times import play_time, utc_date
 from playledger.operators.contract import is_valid
 
@@ -17,54 +23,60 @@ UNKNOWN_ARTIST = "Unknown"
 
 PAGE_COLUMNS = ("page_id", "listener_id", "fetched_at")
 
-# What is read of a page's items. A value of another shape becomes null and spoils nothing else.
-ITEMS_TYPE = """array<struct<
+_ARTISTS_TYPE = "array<struct<name: string>>"
+_ITEMS_TYPE = f"""array<struct<
     played_at: string,
-    track: struct<
-        id: string, name: string, duration_ms: variant, artists: array<struct<name: string>>
-    >
+    track: struct<id: string, name: string, duration_ms: bigint, artists: {_ARTISTS_TYPE}>
 >>"""
 
-
-def _plays_of(items: Column, raw_items: Column) -> Column:
-    """The flat plays of the items whose track is an object with at least one key."""
-
-    def play_of(item: Column, index: Column) -> Column:
-        track = item["track"]
-        track_id, artists = track["id"], track["artists"]
-        artist = F.when(F.size(artists) > 0, F.get(artists, 0)["name"]).otherwise(UNKNOWN_ARTIST)
-        play = F.struct(
-            index.alias("item_index"),
-            item["played_at"].alias("played_at"),
-            track_id.alias("track_id"),
-            track["name"].alias("track_name"),
-            artist.alias("artist_name"),
-            json_integer(track["duration_ms"], "bigint").alias("duration_ms"),
-        )
-        # Only the raw text tells an empty track from one with unknown keys. An id settles it first.
-        raw_track = json_text(raw_items, F.format_string("$[%s].track", index))
-        return F.when(F.isnotnull(track_id) | (F.isnotnull(track) & (raw_track != "{}")), play)
-
-    return F.array_compact(F.transform(items, play_of))
+# Nearly all pages fit the declared type, which is the fast way to read them. But it cannot tell an
+# empty track from one with only unknown keys, so it is trusted only if every track has an id.
+_DECLARED = f"{json_fields('body', items=_ITEMS_TYPE)}.items"
+_IS_REGULAR = "forall(declared, item -> item.track IS NULL OR item.track.id IS NOT NULL) IS TRUE"
+
+# The other pages are read again, value by value, so that a mistyped value spoils nothing else.
+_LOOSE = f"if(is_regular, NULL, {json_fields('body', items='variant')})"
+_LOOSE_ITEMS = f"""transform({json_elements("loose.items")}, item -> struct(
+    {json_text("item", "$.played_at")} AS played_at,
+    CASE WHEN size({json_at("item", "$.track", "map<string, variant>")}) > 0 THEN struct(
+        {json_text("item", "$.track.id")} AS id,
+        {json_text("item", "$.track.name")} AS name,
+        {json_integer(json_at("item", "$.track.duration_ms"), "bigint")} AS duration_ms,
+        {json_at("item", "$.track.artists", _ARTISTS_TYPE)} AS artists
+    ) END AS track
+))"""
+
+_PLAYS = f"""array_compact(transform(items, (item, item_index) -> CASE
+    WHEN item.track IS NOT NULL THEN struct(
+        item_index AS item_index,
+        item.played_at AS played_at,
+        item.track.id AS track_id,
+        item.track.name AS track_name,
+        if(size(item.track.artists) > 0, get(item.track.artists, 0).name, '{UNKNOWN_ARTIST}')
+            AS artist_name,
+        item.track.duration_ms AS duration_ms
+    )
+END))"""
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's body by ``broken``, ``item_count`` and the array of its ``plays``.
 
-    A page is broken if its body is not one JSON object. Items without a track are counted but give
-    no play. Repeated pages stay repeated.
+    A page is broken if its body is not one JSON object. An item gives a play if its track is an
+    object with at least one key; the others are only counted. Repeated pages stay repeated.
     """
-    raw_items = F.col("document.items")
-    items = F.coalesce(F.try_variant_get(raw_items, "$", ITEMS_TYPE), F.array())
+    decoded = f"""struct(
+        NOT is_regular AND loose IS NULL AS broken,
+        bigint(size(items)) AS item_count,
+        {_PLAYS} AS plays
+    )"""
     return (
-        pages.select(*PAGE_COLUMNS, once(json_fields(F.col("body"), "items")).alias("document"))
-        .withColumn("items", items)
-        .select(
-            *PAGE_COLUMNS,
-            F.isnull("document").alias("broken"),
-            F.size("items").cast("long").alias("item_count"),
-            once(_plays_of(F.col("items"), raw_items)).alias("plays"),
-        )
+        pages.withColumn("declared", F.expr(_DECLARED))
+        .withColumn("is_regular", F.expr(_IS_REGULAR))
+        .withColumn("loose", F.expr(_LOOSE))
+        .withColumn("items", F.expr(f"if(is_regular, declared, {_LOOSE_ITEMS})"))
+        .withColumn("decoded", once(F.expr(decoded)))
+        .select(*PAGE_COLUMNS, "decoded.*")
     )
 
 
@@ -74,19 +86,22 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     The ``verdict`` is ``broken``, ``rejected`` (there are ``invalid_plays``), ``empty`` or
     ``passed``. Only the last two are ``accepted``: one bad play refuses its whole page.
     """
-    timed = F.transform("plays", lambda play: play.withField("played_ts", play_time(play.played_at)))
-    invalid = F.size(F.filter("plays", lambda play: ~is_valid(play))).cast("long")
-    verdict = (
-        F.when(F.col("broken"), "broken")
-        .when(F.col("invalid_plays") > 0, "rejected")
-        .when(F.size("plays") == 0, "empty")
-        .otherwise("passed")
+    timed = F.transform(
+        "plays", lambda play: play.withField("played_ts", play_time(play["played_at"]))
     )
+    invalid = F.size(F.filter("plays", lambda play: ~is_valid(play))).cast("long")
+    verdict = """CASE
+        WHEN broken THEN 'broken'
+        WHEN invalid_plays > 0 THEN 'rejected'
+        WHEN size(plays) = 0 THEN 'empty'
+        ELSE 'passed'
+    END"""
+    accepted = "NOT broken AND invalid_plays = 0"
     return (
         decode_pages(pages)
         .withColumn("plays", once(timed))
         .withColumn("invalid_plays", invalid)
-        .withColumns({"verdict": verdict, "accepted": verdict.isin("empty", "passed")})
+        .withColumns({"verdict": F.expr(verdict), "accepted": F.expr(accepted)})
         .drop("broken")
     )
 
@@ -122,10 +137,10 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 
 def accepted_plays(judged: DataFrame) -> DataFrame:
     """The plays of the accepted pages among ``judge_pages`` rows, with their typed times."""
-    plays = F.inline(F.when(F.col("accepted"), F.col("plays")))
-    return judged.select(*PAGE_COLUMNS, plays).withColumn("play_date", utc_date("played_ts"))
+    plays = judged.where("accepted").select(*PAGE_COLUMNS, F.inline("plays"))
+    return plays.withColumn("play_date", utc_date("played_ts"))
 
 
 def rejected_pages(judged: DataFrame) -> DataFrame:
     """One row per page among ``judge_pages`` rows that was not accepted."""
-    return judged.where(~F.col("accepted")).select(*schemas.REJECTED_PAGE.names).distinct()
+    return judged.where("NOT accepted").select(*schemas.REJECTED_PAGE.names).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.operators import charts, contract, cursor, facts, pages, report, tracks
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
+from playledger.sources.scratch import materialize
 
 _VIOLATION_CONTEXT = ("batch_id", "listener_id", "played_at")
 
@@ -57,19 +58,19 @@ def contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nulls in the five fields of staged plays."""
-    return contract.violations(Dataset(spark, sf_dir).staged(), _VIOLATION_CONTEXT, ["not_null"])
+    return contract.violations(Dataset(spark, sf_dir).staged(), _VIOLATION_CONTEXT, "not_null")
 
 
 def check_timestamp_format(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The times of staged plays that do not have the service's format."""
     staged = Dataset(spark, sf_dir).staged()
-    return contract.violations(staged, _VIOLATION_CONTEXT, ["timestamp_format"])
+    return contract.violations(staged, _VIOLATION_CONTEXT, "timestamp_format")
 
 
 def check_positive_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The durations of staged plays that are 0 or less."""
     staged = Dataset(spark, sf_dir).staged()
-    return contract.violations(staged, _VIOLATION_CONTEXT, ["positive_duration"])
+    return contract.violations(staged, _VIOLATION_CONTEXT, "positive_duration")
 
 
 def high_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,8 +99,9 @@ def uncached_track_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lookup_track_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first usable answer for each uncached track of the staged plays."""
-    lookups = tracks.look_up(uncached_track_ids(spark, sf_dir), Dataset(spark, sf_dir).responses())
-    return tracks.first_usable(lookups).select(*schemas.TRACK.names, "response_id")
+    track_ids = materialize(uncached_track_ids(spark, sf_dir))
+    answers = tracks.look_up(track_ids, Dataset(spark, sf_dir).responses())
+    return tracks.first_usable(answers).select(*schemas.TRACK.names, "response_id")
 
 
 def enrich_plays(spark: SparkSession, sf_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,6 +1,6 @@
 """Deterministic ranking that never gathers a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,22 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Ordering, k: int) -> DataFr
     if not by:
         rows = rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Ordering) -> DataFrame:
-    """One row per key: the first by ``order``. Repeats are thinned out before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest by ``order``. Repeats are merged before the shuffle."""
+    return _one_per_key(rows, key, order, F.min_by)
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the largest by ``order``. Repeats are merged before the shuffle."""
+    return _one_per_key(rows, key, order, F.max_by)
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    others = F.struct(*(column for column in rows.columns if column not in key))
+    picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("picked"))
+    return picked.select(*key, "picked.*")

@@ -1,40 +1,40 @@
 """Tracks: which ones need a lookup, and what the answers say about them."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.evaluation import once
-from playledger.functions.json_values import json_at, json_fields, json_integer, json_text
-from playledger.operators.joins import join_summary
-from playledger.operators.ranking import first_per_key
+from playledger.functions.json_sql import json_at, json_fields, json_integer, json_text
+from playledger.operators.ranking import first_per_key, last_per_key
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
+HTTP_TOO_MANY_REQUESTS = 429
 
 # Stored for a document that has no popularity key at all. An explicit null stays null.
 DEFAULT_POPULARITY = 0
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
+_DOCUMENT_KEYS = ("id", "name", "popularity", "artists", "album")
+
+# The dimension columns that a document must hold, and where it holds them.
+_REQUIRED = {
+    "track_name": ("document.name", "$"),
+    "artist_name": ("document.artists", "$[0].name"),
+    "artist_id": ("document.artists", "$[0].id"),
+    "album_name": ("document.album", "$.name"),
+}
+
 
 def distinct_track_ids(plays: DataFrame) -> DataFrame:
     """The distinct non-null track ids of some plays."""
-    return plays.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+    return plays.select("track_id").where(F.isnotnull("track_id")).distinct()
 
 
 def uncached_track_ids(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """The lookup work list: distinct track ids of ``plays`` that the dimension lacks."""
-    return without_cached(distinct_track_ids(plays), tracks)
-
-
-def without_cached(per_track: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The rows of a per-track aggregate whose track the dimension lacks."""
-    # Spark would move an anti join below the aggregation, onto every play of a popular track.
-    cached = tracks.select("track_id", F.lit(True).alias("_cached"))
-    return per_track.join(cached, "track_id", "left").where(F.isnull("_cached")).drop("_cached")
+    return distinct_track_ids(plays).join(tracks, "track_id", "left_anti")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -44,34 +44,27 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     null. Otherwise the dimension columns are null. The key is always the id that was asked for;
     the document's own id and its full artist list stay available in the ``document`` struct.
     """
-    fields = json_fields(F.col("body"), "id", "name", "popularity", "artists", "album")
-    parsed = responses.where(F.col("http_status") == HTTP_OK).select(
-        "response_id", "track_id", "fetched_at", once(fields).alias("document")
-    )
-    document = F.col("document")
-    required = {
-        "track_name": (document["name"], "$"),
-        "artist_name": (document["artists"], "$[0].name"),
-        "artist_id": (document["artists"], "$[0].id"),
-        "album_name": (document["album"], "$.name"),
-    }
-    popularity = document["popularity"]
-    values = {
-        **{column: json_text(*place) for column, place in required.items()},
-        "popularity": F.when(popularity.isNull(), DEFAULT_POPULARITY).otherwise(
-            json_integer(popularity, "int")
-        ),
+    document = json_fields("body", **dict.fromkeys(_DOCUMENT_KEYS, "variant"))
+    usable = " AND ".join(f"{json_at(*place)} IS NOT NULL" for place in _REQUIRED.values())
+    stated_popularity = json_integer("document.popularity", "int")
+    values = {column: json_text(*place) for column, place in _REQUIRED.items()} | {
+        "popularity": f"if(document.popularity IS NULL, {DEFAULT_POPULARITY}, {stated_popularity})"
     }
-    usable = reduce(and_, (json_at(*place).isNotNull() for place in required.values()))
-    return parsed.withColumn("usable", usable).withColumns(
-        {column: F.when(F.col("usable"), value) for column, value in values.items()}
+    return (
+        responses.where(f"http_status = {HTTP_OK}")
+        .select("response_id", "track_id", "fetched_at", once(F.expr(document)).alias("document"))
+        .withColumn("usable", once(F.expr(usable)))
+        .withColumns({name: F.expr(f"if(usable, {value}, NULL)") for name, value in values.items()})
     )
 
 
 def look_up(track_ids: DataFrame, responses: DataFrame) -> DataFrame:
-    """The decoded responses for ``track_ids``. Other responses are not parsed."""
-    wanted = join_summary(responses, track_ids.select("track_id"), "track_id", "left_semi")
-    return decode_responses(wanted).drop("document")
+    """The decoded responses for ``track_ids``. Other responses are not parsed.
+
+    Pass ids that have been saved. Spark then knows how many there are, and for a short list it
+    filters the log where it lies instead of shuffling all its bodies.
+    """
+    return decode_responses(responses.join(track_ids, "track_id", "left_semi")).drop("document")
 
 
 def first_usable(decoded: DataFrame) -> DataFrame:
@@ -81,4 +74,4 @@ def first_usable(decoded: DataFrame) -> DataFrame:
 
 def latest_usable(decoded: DataFrame) -> DataFrame:
     """Each track's newest usable response."""
-    return first_per_key(decoded.where("usable"), ["track_id"], [F.desc(c) for c in RESPONSE_ORDER])
+    return last_per_key(decoded.where("usable"), ["track_id"], RESPONSE_ORDER)

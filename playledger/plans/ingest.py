@@ -1,54 +1,36 @@
-"""The ingest job: from raw pages to stored facts and cached tracks.
+"""The ingest job: from raw pages to stored facts and cached tracks."""
 
-All kinds of load share one flow and differ only in their ``Selection``, which says which of the
-valid plays to take.
-"""
-
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, time
+from enum import StrEnum
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.durations import sum_or_zero
+from playledger.functions.times import midnight
 from playledger.operators.cursor import plays_after_cursor, plays_behind_cursor
 from playledger.operators.facts import PAGE_ARRIVAL, first_arrivals, latest_plays, played_from
 from playledger.operators.pages import accepted_plays, judge_pages, rejected_pages
-from playledger.operators.tracks import distinct_track_ids, look_up, uncached_track_ids
-from playledger.plans.metadata import store_lookups
+from playledger.operators.tracks import distinct_track_ids
+from playledger.plans.metadata import Lookups
 from playledger.sources.scratch import Scratch
 from playledger.sources.warehouse import Warehouse
 
-# Takes the valid plays and the stored facts from the oldest play's day on; returns plays to load.
-Selection = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def new_plays(plays: DataFrame, facts: DataFrame) -> DataFrame:
-    """The regular run: plays after their listener's cursor."""
-    return plays_after_cursor(plays, facts)
-
-
-def first_page_of_plays(plays: DataFrame, facts: DataFrame) -> DataFrame:
-    """The first run: as ``new_plays``, but a new listener starts with their 50 latest plays."""
-    fresh = plays_after_cursor(plays, facts)
-    has_cursor = F.col("cursor_ms").isNotNull()
-    starters = latest_plays(first_arrivals(fresh.where(~has_cursor), PAGE_ARRIVAL))
-    return fresh.where(has_cursor).unionByName(starters.drop("rank"))
 
+class Mode(StrEnum):
+    """Which plays of the accepted pages a load takes."""
 
-def late_plays(plays: DataFrame, facts: DataFrame) -> DataFrame:
-    """The backfill: plays that the cursor has passed without their being stored."""
-    skipped = first_arrivals(plays_behind_cursor(plays, facts), PAGE_ARRIVAL)
-    return skipped.join(facts, schemas.FACT_KEY, "left_anti")
-
-
-def all_plays(plays: DataFrame, _facts: DataFrame) -> DataFrame:
-    """No cursor: every play, however late. Those already stored are skipped when writing."""
-    return plays
+    # The regular run: plays after their listener's cursor.
+    NEW = "new"
+    # The first run: each listener's 50 latest plays.
+    FIRST = "first"
+    # The backfill: plays that the cursor has passed without their being stored.
+    LATE = "late"
+    # Every play, however late.
+    ALL = "all"
 
 
 class Added(NamedTuple):
@@ -60,12 +42,16 @@ class Added(NamedTuple):
 
 @dataclass(frozen=True)
 class Load:
-    """A load that is validated and worked out in full, but not written yet."""
+    """A load that is validated and worked out in full, but not written yet.
+
+    ``absent_at`` is a commit of the fact table that holds none of the ``plays``, if one is known.
+    """
 
     warehouse: Warehouse
     pages: DataFrame
     plays: DataFrame
-    lookups: DataFrame
+    absent_at: int | None
+    lookups: Lookups
 
     @classmethod
     def prepare(
@@ -74,31 +60,27 @@ class Load:
         pages: DataFrame,
         responses: DataFrame,
         scratch: Scratch,
-        select: Selection = new_plays,
-    ) -> "Load":
+        mode: Mode = Mode.NEW,
+    ) -> Self:
         """Decode and judge the pages, select their plays and look up the uncached tracks."""
         judged = scratch.save(judge_pages(pages))
-        offered = accepted_plays(judged).select(*schemas.FACT.names, *PAGE_ARRIVAL)
-        # Older facts can neither equal an offered play nor put a cursor ahead of one, so a run
-        # reads only the recent partitions, however long the history is.
-        oldest_day = offered.agg(F.min("play_date")).first()[0]
-        if oldest_day is None:
-            plays = offered.limit(0)
-        else:
-            recent = played_from(datetime.combine(oldest_day, time.min, UTC))
-            plays = scratch.save(select(offered, warehouse.facts.read().where(recent)))
-        lookups = look_up(uncached_track_ids(plays, warehouse.tracks.read()), responses)
-        return cls(warehouse, judged, plays, scratch.save(lookups))
+        commit = warehouse.facts.last_commit().number
+        plays = accepted_plays(judged).drop("item_index", "track_name", "artist_name")
+        if mode != Mode.ALL:
+            plays = scratch.save(_select(plays, warehouse.facts.read(commit), mode))
+        absent_at = commit if mode in (Mode.NEW, Mode.LATE) else None
+        lookups = Lookups.prepare(warehouse, plays, responses, scratch)
+        return cls(warehouse, judged, plays, absent_at, lookups)
 
     def store_tracks(self) -> DataFrame:
         """The first write: record what was refused, and cache the new tracks."""
         self.warehouse.create()
         self.warehouse.rejected_pages.insert_new(rejected_pages(self.pages))
-        return store_lookups(self.warehouse, self.lookups)
+        return self.lookups.store()
 
     def store_facts(self) -> DataFrame:
         """The second write: add one fact per new key."""
-        return self.warehouse.add_facts(first_arrivals(self.plays, PAGE_ARRIVAL))
+        return self.warehouse.add_facts(first_arrivals(self.plays, PAGE_ARRIVAL), self.absent_at)
 
     def store(self) -> Added:
         """Write tracks, then facts.
@@ -114,48 +96,62 @@ class Load:
 
         Call this before ``store``: it compares the load with the warehouse as it is now.
         """
-        pages = self.pages.select(
-            "page_id", "accepted", "item_count", F.size("plays").alias("plays")
-        ).distinct()
-        keys = self.plays.select(*schemas.FACT_KEY, "play_date").distinct()
-        tracks = self.warehouse.tracks.read()
-        rows = F.count("*")
+        warehouse, rows = self.warehouse, F.count("*")
+        pages = self.pages.selectExpr("page_id", "accepted", "item_count", "size(plays) AS plays")
+        facts = warehouse.unknown_facts(first_arrivals(self.plays, PAGE_ARRIVAL), self.absent_at)
+        found = distinct_track_ids(self.lookups.answers.where("usable"))
         parts = [
             _metrics(
-                pages,
+                pages.distinct(),
                 pages_received=rows,
                 pages_rejected=F.count_if(~F.col("accepted")),
                 items_received=sum_or_zero("item_count"),
                 rows_validated=sum_or_zero(F.when(F.col("accepted"), F.col("plays"))),
             ),
-            _metrics(self.warehouse.unknown_facts(keys), plays_added=rows, stored_plays=rows),
-            _metrics(uncached_track_ids(self.plays, tracks), uncached_ids=rows),
-            _metrics(
-                distinct_track_ids(self.lookups.where("usable")),
-                tracks_added=rows,
-                stored_tracks=rows,
-            ),
-            _metrics(self.warehouse.facts.read(), stored_plays=rows),
-            _metrics(tracks, stored_tracks=rows),
+            _metrics(facts, plays_added=rows, stored_plays=rows),
+            _metrics(self.lookups.track_ids, uncached_ids=rows),
+            _metrics(found, tracks_added=rows, stored_tracks=rows),
+            _metrics(warehouse.facts.read(), stored_plays=rows),
+            _metrics(warehouse.tracks.read(), stored_tracks=rows),
         ]
         return reduce(DataFrame.unionByName, parts).groupBy("metric").agg(F.sum("n").alias("n"))
 
 
+def _select(plays: DataFrame, facts: DataFrame, mode: Mode) -> DataFrame:
+    if mode == Mode.FIRST:
+        return latest_plays(first_arrivals(plays, PAGE_ARRIVAL)).drop("rank")
+    recent = _facts_in_reach(plays, facts)
+    if mode == Mode.NEW:
+        return plays_after_cursor(plays, recent).drop("cursor_ms")
+    skipped = plays_behind_cursor(plays, recent).drop("cursor_ms", "behind_ms")
+    return first_arrivals(skipped, PAGE_ARRIVAL).join(recent, schemas.FACT_KEY, "left_anti")
+
+
+def _facts_in_reach(plays: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts from the day of the oldest play on.
+
+    Older ones can neither equal a play nor put a cursor ahead of one, so a run reads only the
+    recent partitions, however long the history is.
+    """
+    oldest = plays.select("play_date").orderBy("play_date").first()
+    return facts.where(played_from(midnight(oldest.play_date))) if oldest else facts.limit(0)
+
+
 def _metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:
     totals = rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return totals.unpivot([], list(aggregates), "metric", "n")
 
 
 def ingest(
-    warehouse: Warehouse, pages: DataFrame, responses: DataFrame, select: Selection = new_plays
+    warehouse: Warehouse, pages: DataFrame, responses: DataFrame, mode: Mode = Mode.NEW
 ) -> Added:
-    """Load the selected plays of accepted ``pages``, and cache their tracks from ``responses``.
+    """Load plays of the accepted ``pages``, and cache their tracks from ``responses``.
 
     The tables are created if absent. Refused pages and unusable documents are recorded in the
     warehouse. Stored rows never change, so running the same load again adds nothing.
     """
     with Scratch(warehouse.spark) as scratch:
-        return Load.prepare(warehouse, pages, responses, scratch, select).store()
+        return Load.prepare(warehouse, pages, responses, scratch, mode).store()
 
 
 def backfill_late_plays(warehouse: Warehouse, pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -163,10 +159,10 @@ def backfill_late_plays(warehouse: Warehouse, pages: DataFrame, responses: DataF
 
     Returns the added facts with ``behind_ms`` and whether their track ``has_metadata``.
     """
-    added = ingest(warehouse, pages, responses, late_plays).facts
+    added = ingest(warehouse, pages, responses, Mode.LATE).facts
     cached = warehouse.tracks.read().select("track_id", F.lit(True).alias("has_metadata"))
     return (
-        plays_behind_cursor(added, warehouse.facts.read())
+        plays_behind_cursor(added, _facts_in_reach(added, warehouse.facts.read()))
         .join(cached, "track_id", "left")
         .fillna({"has_metadata": False})
         .select(*schemas.HISTORY.names, "behind_ms", "has_metadata")

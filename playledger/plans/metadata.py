@@ -1,10 +1,14 @@
 """Jobs that fill and renew the track dimension from the log of lookups."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.operators.charts import track_plays
+from playledger.operators.ranking import last_per_key
 from playledger.operators.tracks import (
     HTTP_NOT_FOUND,
     HTTP_OK,
@@ -14,26 +18,42 @@ from playledger.operators.tracks import (
     latest_usable,
     look_up,
     uncached_track_ids,
-    without_cached,
 )
 from playledger.sources.scratch import Scratch, materialize
 from playledger.sources.warehouse import Warehouse
 
 
-def store_lookups(warehouse: Warehouse, lookups: DataFrame) -> DataFrame:
-    """Cache each looked-up track's first usable response, and record the unusable documents.
+@dataclass(frozen=True)
+class Lookups:
+    """The ``track_ids`` that the dimension lacked at commit ``absent_at``, and their answers."""
 
-    Returns the added tracks as read back. A stored track is never updated.
-    """
-    warehouse.unusable_documents.insert_new(lookups.where(~F.col("usable")))
-    return warehouse.tracks.insert_new(first_usable(lookups))
+    warehouse: Warehouse
+    track_ids: DataFrame
+    absent_at: int
+    answers: DataFrame
+
+    @classmethod
+    def prepare(
+        cls, warehouse: Warehouse, plays: DataFrame, responses: DataFrame, scratch: Scratch
+    ) -> Self:
+        """Find the uncached tracks of ``plays`` and decode the responses for them."""
+        commit = warehouse.tracks.last_commit().number
+        track_ids = scratch.save(uncached_track_ids(plays, warehouse.tracks.read(commit)))
+        return cls(warehouse, track_ids, commit, scratch.save(look_up(track_ids, responses)))
+
+    def store(self) -> DataFrame:
+        """Cache each track's first usable response, and record the unusable documents.
+
+        Returns the added tracks as read back. A stored track is never updated.
+        """
+        self.warehouse.unusable_documents.insert_new(self.answers.where("NOT usable"))
+        return self.warehouse.tracks.insert_new(first_usable(self.answers), self.absent_at)
 
 
 def cache_tracks(warehouse: Warehouse, plays: DataFrame, responses: DataFrame) -> DataFrame:
     """Look up the uncached tracks of ``plays`` and store them; return the added tracks."""
-    lookups = look_up(uncached_track_ids(plays, warehouse.tracks.read()), responses)
     with Scratch(warehouse.spark) as scratch:
-        return store_lookups(warehouse, scratch.save(lookups))
+        return Lookups.prepare(warehouse, plays, responses, scratch).store()
 
 
 def repair_missing_metadata(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -42,22 +62,25 @@ def repair_missing_metadata(warehouse: Warehouse, responses: DataFrame) -> DataF
     Returns one row per such track with its ``plays`` and the ``outcome``: ``repaired``, or else
     what its latest response says went wrong.
     """
-    played = track_plays(warehouse.facts.read().where(F.col("track_id").isNotNull()))
-    missing = materialize(without_cached(played, warehouse.tracks.read()))
-    repaired = cache_tracks(warehouse, missing, responses).withColumn("repaired", F.lit(True))
-    latest_status = responses.groupBy("track_id").agg(
-        F.max_by("http_status", F.struct(*RESPONSE_ORDER)).alias("status")
-    )
+    commit = warehouse.tracks.last_commit().number
+    played = track_plays(warehouse.history().where(F.isnotnull("track_id")))
+    missing = materialize(played.join(warehouse.tracks.read(commit), "track_id", "left_anti"))
+    with Scratch(warehouse.spark) as scratch:
+        answers = scratch.save(look_up(missing, responses))
+        repaired = Lookups(warehouse, missing, commit, answers).store()
+
+    attempts = responses.drop("body").join(missing, "track_id", "left_semi")
+    status = F.col("http_status")
     outcome = (
         F.when(F.col("repaired"), "repaired")
-        .when(F.col("status").isNull(), "never_asked")
-        .when(F.col("status") == HTTP_NOT_FOUND, "not_found")
-        .when(F.col("status") == HTTP_OK, "bad_document")
+        .when(status.isNull(), "never_asked")
+        .when(status == HTTP_NOT_FOUND, "not_found")
+        .when(status == HTTP_OK, "bad_document")
         .otherwise("failed")
     )
     return (
-        missing.join(repaired, "track_id", "left")
-        .join(latest_status, "track_id", "left")
+        missing.join(repaired.withColumn("repaired", F.lit(True)), "track_id", "left")
+        .join(last_per_key(attempts, ["track_id"], RESPONSE_ORDER), "track_id", "left")
         .select("track_id", "plays", outcome.alias("outcome"), *schemas.TRACK_METADATA.names)
     )
 
@@ -70,9 +93,9 @@ def refresh_track_metadata(warehouse: Warehouse, responses: DataFrame) -> DataFr
     """
     metadata = F.struct(*schemas.TRACK_METADATA.names)
     stored = warehouse.tracks.read().select("track_id", metadata.alias("stored"))
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     changes = materialize(
-        latest_usable(decode_responses(responses))
+        latest_usable(decode_responses(responses).drop("document"))
         .join(stored, "track_id", "left")
         .where(~metadata.eqNullSafe(F.col("stored")))
         .select(*schemas.TRACK.names, action.alias("action"))

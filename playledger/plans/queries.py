@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.durations import play_totals
+from playledger.operators.contract import accepted_rows
 from playledger.operators.facts import enrich_plays
 from playledger.operators.pages import page_verdicts
 from playledger.plans import history, ingest, metadata, publish, staging, weekly
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.scratch import Scratch
-from playledger.sources.warehouse import FACT_TABLE, Warehouse
+from playledger.sources.warehouse import Warehouse
 
 
 def init_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import the history into a new warehouse, create that again, and count what it holds."""
     data = Dataset(spark, sf_dir)
     warehouse = Warehouse(spark, Scratch(spark).path)
-    history.import_history(warehouse, data.read(FACT_TABLE), data.tracks())
+    history.import_history(warehouse, data.facts(), data.tracks())
     warehouse.create()
     return history.census(warehouse)
 
@@ -51,7 +52,7 @@ def initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start a warehouse with each listener's 50 latest plays; return them with their metadata."""
     data = Dataset(spark, sf_dir)
     warehouse = Warehouse(spark, Scratch(spark).path)
-    ingest.ingest(warehouse, data.pages(), data.responses(), ingest.first_page_of_plays)
+    ingest.ingest(warehouse, data.pages(), data.responses(), ingest.Mode.FIRST)
     return enrich_plays(warehouse.facts.read(), warehouse.tracks.read(), "left")
 
 
@@ -103,7 +104,7 @@ def append_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the new plays of accepted staged batches; return the whole fact table."""
     data = Dataset(spark, sf_dir)
     warehouse = data.warehouse()
-    staging.append_staged_plays(warehouse, data.staged())
+    staging.append_plays(warehouse, accepted_rows(data.staged()))
     return warehouse.facts.read()
 
 
@@ -166,7 +167,7 @@ def merge_weekly_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     warehouse, path = data.warehouse(), Scratch(spark).path
     weekly.update_weekly_counts(warehouse, path)
-    added = weekly.weekly_play_counts(staging.append_staged_plays(warehouse, data.staged()))
+    added = weekly.weekly_play_counts(staging.append_plays(warehouse, accepted_rows(data.staged())))
     key = ["week_start", "track_id"]
     return (
         weekly.update_weekly_counts(warehouse, path)

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from playledger.operators.contract import (
-    ContractError,
-    accepted_rows,
-    check_schema,
-    refused_batches,
-    refused_rows,
-)
+from playledger.operators.contract import ContractError, check_schema, refused_batches, refused_rows
 from playledger.operators.facts import BATCH_ARRIVAL, first_arrivals, with_play_time
 from playledger.operators.joins import join_summary
 from playledger.schemas import LONG, STAGED_PLAY, TEXT, record
@@ -43,12 +37,12 @@ def enforce_contract(staged: DataFrame, refusals_path: str, strict: bool = False
     return staged.join(refused, "batch_id", "left_anti").select(*staged.columns)
 
 
-def append_staged_plays(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Store the plays of accepted batches whose key is new, and return them as read back."""
-    plays = first_arrivals(accepted_rows(staged).drop("track_name", "artist_name"), BATCH_ARRIVAL)
+def append_plays(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
+    """Store the staged plays, already past the gate, whose key is new; return them as read back."""
+    plays = with_play_time(accepted.drop("track_name", "artist_name"))
     with Scratch(warehouse.spark) as scratch:
         warehouse.create()
-        return warehouse.add_facts(scratch.save(with_play_time(plays)))
+        return warehouse.add_facts(scratch.save(first_arrivals(plays, BATCH_ARRIVAL)))
 
 
 class Quarantine:
@@ -73,7 +67,8 @@ class Quarantine:
         released = self.released.read().withColumns(
             {"destination": F.lit("released"), "faulty_columns": F.array()}
         )
-        return held.unionByName(released).select(*STAGED_PLAY.names, "destination", "faulty_columns")
+        columns = [*STAGED_PLAY.names, "destination", "faulty_columns"]
+        return held.unionByName(released).select(*columns)
 
 
 def _append_new_batches(table: Table, rows: DataFrame) -> None:

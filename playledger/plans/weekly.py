@@ -1,13 +1,13 @@
 """Stored weekly tables: past charts, and play counts that are kept current without rescanning."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.durations import merged_totals, play_totals
-from playledger.functions.times import WEEK, start_of_week
+from playledger.functions.times import WEEK, midnight, start_of_week, week_start
 from playledger.operators.charts import all_charts
 from playledger.operators.facts import played_before, played_from, readable
 from playledger.operators.hot_keys import HotKeys
@@ -46,16 +46,16 @@ def rebuild_weekly_charts(warehouse: Warehouse, path: str, days: Sequence[date]
 
     def charts_of(facts: DataFrame) -> DataFrame:
         hot = HotKeys.find(facts, "listener_id")
-        return all_charts(facts, warehouse.tracks.read(), hot, per=["week_start"])
+        return all_charts(readable(facts), warehouse.tracks.read(), hot, per=["week_start"])
 
     if days:
-        mondays = {start_of_week(datetime.combine(day, time.min, UTC)) for day in days}
+        mondays = {start_of_week(midnight(day)) for day in days}
         weeks = [monday.date() for monday in mondays]
         span = played_from(min(mondays)) & played_before(max(mondays) + WEEK)
-        facts = readable(warehouse.history().where(span)).where(F.col("week_start").isin(weeks))
+        facts = warehouse.history().where(span & week_start("play_date").isin(weeks))
         table.replace_partitions(weeks, charts_of(facts))
     else:
-        table.replace(charts_of(readable(warehouse.history())))
+        table.replace(charts_of(warehouse.history()))
     return table.read()
 
 
@@ -73,10 +73,10 @@ def update_weekly_counts(warehouse: Warehouse, path: str) -> DataFrame:
     write as the counts, so no play is counted twice or missed, wherever a run stops.
     """
     summary = weekly_counts_table(warehouse.spark, path)
-    newest = warehouse.facts.last_commit()
+    newest = warehouse.facts.last_commit().number
 
     def merged() -> DataFrame:
-        included = summary.position()
+        included = summary.last_commit().position
         if included is None:
             return weekly_play_counts(warehouse.history(until=newest))
         fresh = weekly_play_counts(warehouse.facts.appended_between(included, newest))

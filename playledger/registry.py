@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,16 @@ from playledger.streaming import queries as streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def dataset_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to use, in their order there."""
     return {
-        name: function
-        for module in (operators, plans, streaming, analytics, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def dataset_queries() -> dict[str, Query]:
+    """The public functions of every package's ``queries`` module."""
+    modules = (operators, plans, streaming, analytics, models)
+    return {name: query for module in modules for name, query in public_functions(module).items()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playledger import schemas
-from playledger.operators.facts import project_facts
+from playledger.operators.facts import with_play_time
 from playledger.session import accept_repeated_json_keys
 from playledger.sources.folders import Folder
 from playledger.sources.scratch import Scratch
@@ -40,12 +40,16 @@ def stream_parquet(
 
 
 class Dataset:
-    """The tables ``<folder>/<name>.parquet`` for the names in ``TABLE_SCHEMAS``."""
+    """The tables ``<folder>/<name>.parquet`` for the names in ``TABLE_SCHEMAS``.
+
+    If the folder is a warehouse, facts and tracks are read from its tables instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         accept_repeated_json_keys(spark)
         self.spark = spark
         self.folder = folder
+        self._own = Warehouse(spark, folder)
 
     def path(self, name: str) -> str:
         """The location of a table."""
@@ -57,15 +61,17 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream."""
+        if name == FACT_TABLE and self._own.exists():
+            return self._own.facts.stream()
         return stream_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def facts(self) -> DataFrame:
-        """Stored plays, with ``played_ts`` and ``play_date`` derived from their text."""
-        return project_facts(self.read(FACT_TABLE))
+        """All stored plays, with ``played_ts`` and ``play_date``."""
+        return self._own.history() if self._own.exists() else with_play_time(self.read(FACT_TABLE))
 
     def tracks(self) -> DataFrame:
         """Cached track metadata."""
-        return self.read(TRACK_TABLE)
+        return self._own.tracks.read() if self._own.exists() else self.read(TRACK_TABLE)
 
     def pages(self) -> DataFrame:
         """Raw answers to "recently played" polls."""
@@ -92,4 +98,4 @@ class Dataset:
         )
 
     def _has(self, name: str) -> bool:
-        return Folder(self.spark, self.path(name)).exists()
+        return Folder(self.spark, self.path(name)).exists() or self._own.exists()

@@ -2,32 +2,32 @@
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A location on any file system that Spark can reach."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
-    @property
-    def name(self) -> str:
-        """The last component of the path."""
-        return self.path.rsplit("/", 1)[-1]
-
-    @property
-    def _hadoop_path(self):
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
-    def _file_system(self):
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -63,7 +63,8 @@ class OwnFolder(Folder):
     """A folder under a fresh random name. Only such folders are ever removed by this library."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self._name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self._name}", parent)
 
     def __enter__(self) -> Self:
         return self
@@ -85,8 +86,8 @@ class OwnFolder(Folder):
                 return False
             raise OSError(f"Cannot rename {self.path} to {target.path}")
         # When the target appears between the check and the rename, Hadoop moves the folder into it.
-        stray = target / self.name
+        stray = target / self._name
         if stray.exists():
-            self.path = stray.path
+            self._file_system.rename(stray._hadoop_path, self._hadoop_path)
             return False
         return True

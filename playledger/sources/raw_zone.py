@@ -23,14 +23,18 @@ class RawZone:
             spark, path, LANDED_PAGE, key=["page_id"], partition_by="fetch_date", file_format="json"
         )
 
+    def exists(self) -> bool:
+        """Whether pages have ever been landed here."""
+        return self.table.exists()
+
     def land(self, pages: DataFrame) -> DataFrame:
         """Store the pages that have not landed before, and return them as read back."""
         dated = pages.withColumn("fetch_date", utc_date("fetched_at"))
-        return self.table.insert_new(dated.dropDuplicates(["page_id", "fetch_date"]))
+        return self.table.insert_new(dated.distinct())
 
     def pages(self) -> DataFrame:
         """All landed pages. Filter on ``fetch_date`` to read only some days."""
-        if not self.table.exists():
+        if not self.exists():
             raise FileNotFoundError(f"No raw zone at {self.table.path}: land some pages first")
         return self.table.read()
 

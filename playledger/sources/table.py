@@ -13,17 +13,19 @@ Nothing is deleted: ``superseded`` lists the folders that a retention policy may
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.operators.ranking import first_per_key
+from playledger.operators.ranking import last_per_key
 from playledger.schemas import LONG, record
 from playledger.sources.folders import Folder, OwnFolder
 
-APPEND = "mode=append"
-REPLACE = "mode=replace"
+APPEND = "append"
+REPLACE = "replace"
+POSITION_MARKER = "_position-"
 MAX_ATTEMPTS = 10
 
 FORMAT_OPTIONS = {
@@ -45,6 +47,19 @@ class WriteConflictError(RuntimeError):
     """Other writers kept committing first."""
 
 
+class Commit(NamedTuple):
+    """One finished write. It repeats the ``position`` of the one before unless it has its own."""
+
+    number: int = 0
+    mode: str = APPEND
+    position: int | None = None
+
+    @property
+    def folder(self) -> str:
+        """Where its rows lie within the table."""
+        return f"commit={self.number}/mode={self.mode}"
+
+
 @dataclass
 class Table:
     """A table with a declared schema at ``path``.
@@ -67,51 +82,53 @@ class Table:
     def __post_init__(self) -> None:
         self._root = Folder(self.spark, self.path)
         self._declaration = self._root / "_schema"
+        self._partitioning = [self.partition_by] if self.partition_by else []
 
     @property
     def full_key(self) -> list[str]:
         """The key together with the partition column."""
-        return list(dict.fromkeys(filter(None, [*self.key, self.partition_by])))
-
-    def is_new(self) -> bool:
-        """Whether nothing has been stored yet."""
-        return self.initial_rows is None and not self.last_commit()
+        return list(dict.fromkeys([*self.key, *self._partitioning]))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self.initial_rows is not None or self._declaration.exists()
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self.initial_rows is None and not self._commits()
+
     def create(self) -> None:
         """Create the table if it is absent, and fail if it was created with other columns."""
         declared = self.schema.simpleString()
         if not self._declaration.exists():
             with OwnFolder(self._root, "_staging") as staging:
                 staging.write_text("columns.txt", declared)
-                staging.publish_as(self._declaration)
+                if staging.publish_as(self._declaration):
+                    return
         stored = self._declaration.read_text("columns.txt")
         if stored != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
-    def last_commit(self) -> int:
-        """The number of the newest commit; 0 if there is none."""
-        return max((number for number, _ in self._commits()), default=0)
+    def last_commit(self) -> Commit:
+        """The newest commit, or one with the number 0 if there is none."""
+        return max(self._commits(), default=Commit())
 
-    def position(self) -> int | None:
-        """The highest position that has been written, if any."""
-        return max(self._positions(), default=None)
+    def newest_folder(self) -> str:
+        """Where the newest commit's files lie. After ``replace``, they are the whole table."""
+        return (self._root / self.last_commit().folder).path
 
     def read(self, until: int | None = None) -> DataFrame:
         """The current rows, or those as of commit ``until``. A missing table has none."""
         commits = self._live_commits(until)
-        rows = self._combine(_paths(commits)).drop("commit")
-        if self.initial_rows is None or any(mode == REPLACE for _, mode in commits):
-            return rows
-        return self._conform(self.initial_rows).unionByName(rows)
+        if self.initial_rows is None or any(commit.mode == REPLACE for commit in commits):
+            return self._combine(commits)
+        initial = self.initial_rows
+        return initial.unionByName(self._combine(commits)) if commits else initial
 
     def appended_between(self, after: int, until: int) -> DataFrame:
         """The rows appended by the commits above ``after``, up to and including ``until``."""
-        commits = [(n, mode) for n, mode in self._commits() if after < n <= until]
-        return self._scan(_paths([c for c in commits if c[1] == APPEND])).drop("commit")
+        appends = [commit for commit in self._commits() if commit.mode == APPEND]
+        return self._scan([commit.folder for commit in appends if after < commit.number <= until])
 
     def stream(self, **options: str | int) -> DataFrame:
         """Appended rows as a stream, without the partition column. Rewrites are not repeated."""
@@ -120,17 +137,17 @@ class Table:
             self.spark.readStream.format(self.file_format)
             .schema(columns)
             .options(recursiveFileLookup=True, **FORMAT_OPTIONS[self.file_format], **options)
-            .load((self._root / f"commit=*/{APPEND}").path)
+            .load((self._root / f"commit=*/mode={APPEND}").path)
         )
 
     def partitions_of(self, rows: DataFrame) -> list[date | None]:
-        """The partition values in ``rows``: at most one per folder that writing them would make."""
+        """The partition values in ``rows``: one per folder that writing them would make."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def read_partitions(self, partitions: Sequence[date | None]) -> DataFrame:
         """The current rows of some partitions. The others are not read."""
         column = F.col(self.partition_by)
-        wanted = column.isin([value for value in partitions if value is not None])
+        wanted = column.isin([F.expr(f"DATE '{day}'") for day in partitions if day])
         return self.read().where(wanted | column.isNull() if None in partitions else wanted)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
@@ -142,23 +159,27 @@ class Table:
             return self.read_partitions(self.partitions_of(rows))
         return self.read()
 
-    def without_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        if self.is_new():
+    def without_stored(self, rows: DataFrame, absent_at: int | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored.
+
+        If the caller knows that all keys were ``absent_at`` some commit, and that is still the
+        newest, the table need not be read.
+        """
+        if self.is_new() or self.last_commit().number == absent_at:
             return rows
-        return rows.join(self.read_near(rows).select(*self.key), list(self.key), "left_anti")
+        return rows.join(self.read_near(rows), list(self.key), "left_anti")
 
     def append(self, change: Change, position: int | None = None) -> DataFrame:
         """Add rows and return them as read back. No rows means no commit."""
         return self._commit(change, APPEND, position)
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
+    def insert_new(self, rows: DataFrame, absent_at: int | None = None) -> DataFrame:
         """Add those of ``rows``, one per key, whose key is not stored; return them as read back."""
-        return self.append(lambda: self.without_stored(rows))
+        return self.append(lambda: self.without_stored(rows, absent_at))
 
-    def replace(self, change: Change, position: int | None = None) -> DataFrame:
+    def replace(self, change: Change) -> DataFrame:
         """Swap the whole contents for new rows and return them as read back."""
-        return self._commit(change, REPLACE, position)
+        return self._commit(change, REPLACE)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reads open fewer and larger files."""
@@ -168,76 +189,77 @@ class Table:
     def superseded(self) -> list[str]:
         """The commit folders that reads no longer use."""
         outdated = sorted(set(self._commits()) - set(self._live_commits()))
-        return [(self._root / f"commit={number}").path for number, _ in outdated]
-
-    def _commits(self) -> list[tuple[int, str]]:
-        return sorted((_number(name), mode) for name, mode in self._root.glob("commit=*/mode=*"))
-
-    def _live_commits(self, until: int | None = None) -> list[tuple[int, str]]:
-        commits = [commit for commit in self._commits() if until is None or commit[0] <= until]
-        start = max((number for number, mode in commits if mode == REPLACE), default=0)
-        return [(number, mode) for number, mode in commits if number >= start]
-
-    def _positions(self) -> dict[int, int]:
-        """The first commit that recorded each position."""
-        markers = self._root.glob("commit=*/_position-*")
-        found = [(_number(name), int(marker.removeprefix("_position-"))) for name, marker in markers]
-        return {position: number for number, position in sorted(found, reverse=True)}
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _load(self, paths: list[str], **options: str) -> DataFrame:
-        reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format], **options)
-        return reader.load(paths, self.file_format, record(self.schema, commit=LONG))
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows under some of the table's folders, with the number of their ``commit``."""
-        if not folders:
-            return self.spark.range(0).toDF("commit").limit(0).to(record(self.schema, commit=LONG))
-        paths = [(self._root / folder).path for folder in folders]
-        return self._load(paths, basePath=self._root.path).select(*self.schema.names, "commit")
+        return [(self._root / f"commit={commit.number}").path for commit in outdated]
+
+    def _commits(self) -> list[Commit]:
+        modes, positions = {}, {}
+        for folder, entry in self._root.glob(f"commit=*/{{mode=,{POSITION_MARKER}}}*"):
+            number = int(folder.removeprefix("commit="))
+            if entry.startswith(POSITION_MARKER):
+                positions[number] = int(entry.removeprefix(POSITION_MARKER))
+            else:
+                modes[number] = entry.removeprefix("mode=")
+        return [Commit(number, modes[number], positions.get(number)) for number in sorted(modes)]
+
+    def _live_commits(self, until: int | None = None) -> list[Commit]:
+        commits = [commit for commit in self._commits() if until is None or commit.number <= until]
+        start = max((commit.number for commit in commits if commit.mode == REPLACE), default=0)
+        return [commit for commit in commits if commit.number >= start]
+
+    def _scan(self, folders: Sequence[str], *extra: str) -> DataFrame:
+        """The rows under some of the table's folders. ``commit`` can be had as an extra column."""
+        reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format])
+        if folders:
+            reader = reader.option("basePath", self._root.path)
+            paths = [(self._root / folder).path for folder in folders]
+            rows = reader.load(paths, self.file_format, record(self.schema, commit=LONG))
+        else:
+            rows = self.spark.createDataFrame([], record(self.schema, commit=LONG)).limit(0)
+        return rows.selectExpr(*self.schema.names, *extra)
 
-    def _combine(self, commit_folders: Sequence[str]) -> DataFrame:
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits amount to."""
-        return self._scan(commit_folders)
+        return self._scan([commit.folder for commit in commits])
 
     def _commit(
-        self, change: Change, mode: str, position: int | None, cleared: Sequence[date] = ()
+        self, change: Change, mode: str, position: int | None = None, cleared: Sequence[date] = ()
     ) -> DataFrame:
         self.create()
         for _ in range(MAX_ATTEMPTS):
-            number = self.last_commit() + 1
-            positions = self._positions()
-            if position in positions:
-                return self._scan([f"commit={positions[position]}"]).drop("commit")
-            # Every commit repeats the position reached, so that it survives superseded commits.
-            reached = max(positions, default=None) if position is None else position
+            commits = self._commits()
+            for earlier in commits:
+                if position is not None and earlier.position == position:
+                    return self._scan([earlier.folder])
+            last = max(commits, default=Commit())
+            commit = Commit(last.number + 1, mode, last.position if position is None else position)
             with OwnFolder(self._root, "_staging") as staging:
-                self._write(change() if callable(change) else change, staging / mode)
-                for value in cleared:
-                    (staging / mode / f"{self.partition_by}={value}").create()
-                if mode == APPEND and self._is_empty(staging / mode):
-                    return self._scan([]).drop("commit")
-                if reached is not None:
-                    staging.write_text(f"_position-{reached}")
-                if staging.publish_as(self._root / f"commit={number}"):
-                    return self._scan([f"commit={number}"]).drop("commit")
+                rows = change() if callable(change) else change
+                if not self._stage(rows, commit, cleared, staging):
+                    return self._scan([])
+                if staging.publish_as(self._root / f"commit={commit.number}"):
+                    return self._scan([commit.folder])
         raise WriteConflictError(f"Gave up writing {self.path} after {MAX_ATTEMPTS} attempts")
 
-    def _write(self, rows: DataFrame, target: Folder) -> None:
-        rows = self._conform(rows)
+    def _stage(
+        self, rows: DataFrame, commit: Commit, cleared: Sequence[date], staging: Folder
+    ) -> bool:
+        """Write the files of a commit; false if it would change nothing."""
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.options(**FORMAT_OPTIONS[self.file_format]).save(target.path, self.file_format)
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.withColumn("mode", F.lit(commit.mode)).write.format(self.file_format)
+        writer.options(**FORMAT_OPTIONS[self.file_format])
+        writer.partitionBy("mode", *self._partitioning).save(staging.path)
 
-    def _is_empty(self, written: Folder) -> bool:
-        if self.partition_by:
-            return not written.glob(f"{self.partition_by}=*")
-        return self._load([written.path]).isEmpty()
+        contents = staging / f"mode={commit.mode}"
+        if commit.mode == REPLACE:
+            contents.create()
+        for value in cleared:
+            (contents / f"{self.partition_by}={value}").create()
+        if commit.position is not None:
+            staging.write_text(f"{POSITION_MARKER}{commit.position}")
+        return contents.exists()
 
 
 class KeyedTable(Table):
@@ -247,34 +269,31 @@ class KeyedTable(Table):
     is run.
     """
 
-    def _combine(self, commit_folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(commit_folders)
-        if len(commit_folders) < 2:
-            return rows
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``rows``. If these are few, no others are shuffled."""
+        return self.read_near(rows).join(rows, self.full_key, "left_semi")
+
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        if len(commits) < 2:
+            return super()._combine(commits)
+        versions = self._scan([commit.folder for commit in commits], "commit")
         # With the partition column in the key, filters on it still reach the scan.
-        return first_per_key(rows, self.full_key, [F.desc("commit")])
+        return last_per_key(versions, self.full_key, ["commit"]).select(*self.schema.names)
 
 
 class PartitionedTable(Table):
     """A table in which a written partition takes the place of that partition's earlier rows."""
 
-    def _combine(self, commit_folders: Sequence[str]) -> DataFrame:
-        newest = {}
-        for folder in commit_folders:
-            for (partition,) in (self._root / folder).glob(f"{self.partition_by}=*"):
-                newest[partition] = f"{folder}/{partition}"
-        return self._scan(list(newest.values()))
-
     def replace_partitions(
         self, partitions: Sequence[date], change: Change, position: int | None = None
     ) -> DataFrame:
         """Swap the rows of ``partitions``, emptying those for which there are no new rows."""
         return self._commit(change, APPEND, position, cleared=partitions)
 
-
-def _number(commit_folder: str) -> int:
-    return int(commit_folder.removeprefix("commit="))
-
-
-def _paths(commits: Sequence[tuple[int, str]]) -> list[str]:
-    return [f"commit={number}/{mode}" for number, mode in commits]
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        newest = {
+            partition: f"{commit.folder}/{partition}"
+            for commit in commits
+            for (partition,) in (self._root / commit.folder).glob(f"{self.partition_by}=*")
+        }
+        return self._scan(list(newest.values()))

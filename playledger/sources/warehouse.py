@@ -72,21 +72,25 @@ class Warehouse:
     def history(self, until: int | None = None) -> DataFrame:
         """All facts, live or archived, each once. ``until`` pins the live table to a commit."""
         live = self.facts.read(until)
-        if not self.archive.last_commit():
+        if self.archive.is_new():
             return live
         # While a week is being archived, its facts are in both tables.
         dated = live.withColumn("week_start", week_start("play_date"))
         both = self.archive.read().unionByName(self.archive.without_stored(dated))
         return both.drop("week_start")
 
-    def unknown_facts(self, facts: DataFrame) -> DataFrame:
-        """Those of ``facts`` whose key is neither live nor archived."""
-        dated = facts.withColumn("week_start", week_start("play_date"))
-        return self.archive.without_stored(self.facts.without_stored(dated))
+    def unknown_facts(self, facts: DataFrame, absent_at: int | None = None) -> DataFrame:
+        """Those of ``facts`` whose key is neither live nor archived.
 
-    def add_facts(self, facts: DataFrame) -> DataFrame:
+        ``absent_at`` is a commit of the live table that is known to hold none of them.
+        """
+        not_live = self.facts.without_stored(facts, absent_at)
+        dated = not_live.withColumn("week_start", week_start("play_date"))
+        return self.archive.without_stored(dated)
+
+    def add_facts(self, facts: DataFrame, absent_at: int | None = None) -> DataFrame:
         """Store the unknown ones among ``facts``, one per key, and return them as read back."""
-        return self.facts.append(lambda: self.unknown_facts(facts))
+        return self.facts.append(lambda: self.unknown_facts(facts, absent_at))
 
     def compact(self) -> None:
         """Merge the many small commits that frequent loads leave in each table."""

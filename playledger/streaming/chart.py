@@ -9,7 +9,7 @@ from playledger.operators.ranking import first_per_key
 from playledger.schemas import DATE, FACT_KEY, INT, LONG, TEXT, TIMESTAMP, record
 from playledger.sources.scratch import Scratch
 from playledger.sources.table import KeyedTable, PartitionedTable
-from playledger.streaming.job import StreamJob, accumulate, earlier_than_stored, valid_plays
+from playledger.streaming.job import Reader, StreamJob, accumulate, earlier_than_stored, valid_plays
 
 # Of all reports of one play, the first in this order decides which track it counts for.
 PRECEDENCE = (*BATCH_ARRIVAL, "track_id")
@@ -30,12 +30,12 @@ CHART_ENTRY = record(week_start=DATE, rank=INT, track_name=TEXT, artist_name=TEX
 class TrackChartStream(StreamJob):
     """Counts each play of a staged stream once, and re-ranks the weeks that a batch touches."""
 
-    def __init__(self, spark: SparkSession, path: str, tracks: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, tracks: Reader) -> None:
         super().__init__(spark, path)
         self.tracks = tracks
         self.plays = KeyedTable(spark, f"{path}/plays", COUNTED_PLAY, FACT_KEY, "week_start")
         self.counts = KeyedTable(spark, f"{path}/counts", TRACK_COUNT, ["track_id"], "week_start")
-        self.chart = PartitionedTable(spark, f"{path}/chart", CHART_ENTRY, partition_by="week_start")
+        self.chart = PartitionedTable(spark, f"{path}/chart", CHART_ENTRY, ["rank"], "week_start")
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Drop invalid rows and the columns that the chart does not need."""
@@ -57,7 +57,7 @@ class TrackChartStream(StreamJob):
         weeks = self.counts.partitions_of(changed)
         counts = self.counts.read_partitions(weeks).where(F.col("plays") > 0)
         names, by = CHARTS["tracks"], ["week_start"]
-        entries = rank_entries(plays_by(counts, self.tracks, names, by), names, by)
+        entries = rank_entries(plays_by(counts, self.tracks(), names, by), names, by)
         self.chart.replace_partitions(weeks, entries, batch_id)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from playledger.operators.tracks import RESPONSE_ORDER, decode_responses
 from playledger.schemas import LONG, TEXT, TIMESTAMP, record
 from playledger.sources.scratch import Scratch
 from playledger.sources.table import KeyedTable
-from playledger.streaming.job import StreamJob, earlier_than_stored
+from playledger.streaming.job import Reader, StreamJob, earlier_than_stored
 
 PLAY_KEY = ["listener_id", "played_at", "track_id"]
 
@@ -34,7 +34,7 @@ class LateMetadataStream(StreamJob):
     A play is stored at once, without metadata if need be, and again when its track's answer comes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tracks: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, tracks: Reader) -> None:
         super().__init__(spark, path)
         self.tracks = tracks
         self.answers = KeyedTable(spark, f"{path}/answers", FIRST_ANSWER, ["track_id"])
@@ -43,15 +43,17 @@ class LateMetadataStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Keep each track's first answer, then rewrite the plays that either side has touched."""
         with Scratch(self.spark) as scratch:
-            arrived = scratch.save(batch.join(self.tracks, "track_id", "left_anti"))
+            arrived = scratch.save(batch)
             is_answer = F.col("response_id").isNotNull()
             firsts = first_per_key(arrived.where(is_answer), ["track_id"], RESPONSE_ORDER)
             answered = self.answers.append(
                 earlier_than_stored(self.answers, firsts, RESPONSE_ORDER), batch_id
             )
-            touched = self._touched_plays(arrived.where(~is_answer), answered)
+            uncached = arrived.where(~is_answer).join(self.tracks(), "track_id", "left_anti")
+            touched = scratch.save(self._touched_plays(uncached, answered))
+            answers = self.answers.read_matching(touched.select("track_id").distinct())
             wait = F.greatest(millis_between("received_at", "fetched_at"), F.lit(0))
-            enriched = join_summary(touched, self.answers.read(), "track_id", "left")
+            enriched = join_summary(touched, answers, "track_id", "left")
             self.plays.append(enriched.withColumn("wait_ms", F.when(is_answer, wait)), batch_id)
 
     def read(self) -> DataFrame:
@@ -60,12 +62,11 @@ class LateMetadataStream(StreamJob):
 
     def _touched_plays(self, arrived: DataFrame, answered: DataFrame) -> DataFrame:
         """The plays that have just arrived or been answered, as they were first received."""
-        stored = self.plays.read().select(*_WAITING.names)
-        repeated = stored.join(arrived.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
+        repeated = self.plays.read_matching(arrived.select(*PLAY_KEY).distinct())
+        released = self.plays.read().join(answered, "track_id", "left_semi")
         return (
             arrived.select(*_WAITING.names)
-            .unionByName(repeated)
-            .unionByName(stored.join(answered, "track_id", "left_semi"))
+            .unionByName(repeated.unionByName(released).select(*_WAITING.names))
             .groupBy(*PLAY_KEY)
             .agg(F.min("received_at").alias("received_at"))
         )

@@ -6,7 +6,7 @@ touches, and each write carries the batch's number, so that a repeated batch cha
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from playledger.operators.contract import is_valid
 from playledger.operators.facts import readable, with_play_time
 from playledger.sources.table import KeyedTable, Table
 
+# Reads a table that is not streamed. It is called for every batch, so later additions are seen.
+Reader = Callable[[], DataFrame]
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its saved progress under ``path``."""
@@ -40,7 +43,7 @@ class StreamJob(ABC):
         """The job's current result."""
 
     def start(self, source: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Resume from the saved progress, and poll ``every`` so often or else stop when caught up."""
+        """Resume from the saved progress. Poll ``every`` so often, or else stop when caught up."""
         writer = (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
@@ -78,9 +81,8 @@ def accumulate(table: KeyedTable, deltas: DataFrame, batch_id: int) -> DataFrame
     def updated() -> DataFrame:
         if table.is_new():
             return deltas
-        stored = table.read_near(deltas).join(deltas, table.full_key, "left_semi")
         sums = [F.sum(name).alias(name) for name in figures]
-        return stored.unionByName(deltas).groupBy(*table.full_key).agg(*sums)
+        return table.read_matching(deltas).unionByName(deltas).groupBy(*table.full_key).agg(*sums)
 
     return table.append(updated, batch_id)
 
@@ -91,6 +93,6 @@ def earlier_than_stored(table: KeyedTable, rows: DataFrame, order: Sequence[str]
     The struct ``displaced`` holds the ``order`` columns of that stored row, if there is one.
     """
     place = F.struct(*order)
-    stored = table.read_near(rows).select(*table.key, place.alias("displaced"))
-    displaced = F.col("displaced")
-    return rows.join(stored, list(table.key), "left").where(displaced.isNull() | (place < displaced))
+    stored = table.read_matching(rows).select(*table.full_key, place.alias("displaced"))
+    is_earlier = F.isnull("displaced") | (place < F.col("displaced"))
+    return rows.join(stored, table.full_key, "left").where(is_earlier)

@@ -1,32 +1,28 @@
 """Keep the warehouse current as pages arrive."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from playledger.plans.ingest import all_plays, ingest
+from playledger.plans.ingest import Mode, ingest
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming.job import StreamJob
+from playledger.streaming.job import Reader, StreamJob
 
 
 class LoadStream(StreamJob):
-    """Loads a stream of pages. It follows files rather than a cursor, so late plays get in too.
-
-    ``responses`` is called for every batch, so that lookups logged in the meantime are seen.
-    """
+    """Loads a stream of pages. It follows files rather than a cursor, so late plays get in too."""
 
-    def __init__(self, warehouse: Warehouse, responses: Callable[[], DataFrame]) -> None:
+    def __init__(self, warehouse: Warehouse, responses: Reader) -> None:
         super().__init__(warehouse.spark, f"{warehouse.path}/page_stream")
         self.warehouse = warehouse
         self.responses = responses
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Run the ingest job. It adds only unknown keys, so it needs no batch number."""
-        ingest(self.warehouse, batch, self.responses(), all_plays)
+        ingest(self.warehouse, batch, self.responses(), Mode.ALL)
 
     def read(self) -> DataFrame:
         """The facts that have been appended to the warehouse."""
-        return self.warehouse.facts.appended_between(0, self.warehouse.facts.last_commit())
+        facts = self.warehouse.facts
+        return facts.appended_between(0, facts.last_commit().number)
 
     def compact(self) -> None:
         """Merge the commits of the warehouse's tables."""

@@ -1,11 +1,9 @@
 """Live listening sessions, which late plays may extend or join."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.times import more_than_apart, time_slot, utc_date, week_start
+from playledger.functions.times import WEEK, more_than_apart, time_slot, utc_date, week_start
 from playledger.operators.joins import join_summary
 from playledger.operators.sessions import SESSION_GAP
 from playledger.schemas import DATE, FACT_KEY, LONG, TEXT, TIMESTAMP, record
@@ -47,9 +45,9 @@ class SessionStream(StreamJob):
         weeks = self.plays.partitions_of(fresh)
         if not weeks:
             return
-        in_reach = F.col("end_week") >= F.lit(min(weeks)) - timedelta(weeks=1)
+        in_reach = self._current().where(F.col("end_week") >= F.lit(min(weeks)) - WEEK.days)
         listeners = fresh.select("listener_id").distinct()
-        stored = join_summary(self._current().where(in_reach), listeners, "listener_id", "left_semi")
+        stored = join_summary(in_reach, listeners, "listener_id", "left_semi")
         changes = _merge_into(stored.select(*SESSION.names), fresh)
         dated = changes.withColumn("end_week", week_start(utc_date("last_ts")))
         self.sessions.append(dated, batch_id)
@@ -62,8 +60,12 @@ class SessionStream(StreamJob):
         return self.sessions.read().where(F.col("plays") > 0)
 
 
-def play_spans(plays: DataFrame) -> DataFrame:
-    """One span per listener and half hour, within which no session can end."""
+def _play_spans(plays: DataFrame) -> DataFrame:
+    """Reduce plays to one span per listener and half hour.
+
+    No session can end within a half hour, so sessions can be cut from the spans, of which even the
+    busiest listener has only 48 a day.
+    """
     return plays.groupBy("listener_id", time_slot("played_ts", SESSION_GAP).alias("slot")).agg(
         F.min("played_ts").alias("first_ts"),
         F.max("played_ts").alias("last_ts"),
@@ -71,7 +73,7 @@ def play_spans(plays: DataFrame) -> DataFrame:
     )
 
 
-def number_sessions(spans: DataFrame) -> DataFrame:
+def _number_sessions(spans: DataFrame) -> DataFrame:
     """Add the ``session_no``, from 1 per listener, to spans, which may overlap."""
     in_order = Window.partitionBy("listener_id").orderBy("first_ts", "last_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -82,9 +84,9 @@ def number_sessions(spans: DataFrame) -> DataFrame:
 
 def _merge_into(sessions: DataFrame, plays: DataFrame) -> DataFrame:
     """The sessions that ``plays`` start or change, and with 0 plays those that they absorb."""
-    spans = play_spans(plays).select(*SESSION.names, F.lit(True).alias("changed"))
+    spans = _play_spans(plays).select(*SESSION.names, F.lit(True).alias("changed"))
     merged = (
-        number_sessions(spans.unionByName(sessions, allowMissingColumns=True))
+        _number_sessions(spans.unionByName(sessions, allowMissingColumns=True))
         .groupBy("listener_id", "session_no")
         .agg(
             F.min("first_ts").alias("first_ts"),

@@ -11,7 +11,7 @@ from playledger.operators.facts import listening_time, project_facts, rolling_wi
 from playledger.operators.report import STATS_DOCUMENT, assemble_documents, last_updated
 from playledger.schemas import LONG, record
 from playledger.sources.table import KeyedTable, Table
-from playledger.streaming.job import StreamJob, accumulate
+from playledger.streaming.job import Reader, StreamJob, accumulate
 
 LISTENER_TOTAL = record(listener_id=LONG, total_ms=LONG)
 
@@ -24,7 +24,7 @@ class StatsStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, tracks: DataFrame, as_of: datetime | None = None
+        self, spark: SparkSession, path: str, tracks: Reader, as_of: datetime | None = None
     ) -> None:
         super().__init__(spark, path)
         self.tracks = tracks
@@ -45,7 +45,7 @@ class StatsStream(StreamJob):
 
         week = rolling_window(self.recent.read(), as_of).join(totals, "listener_id", "left_semi")
         labelled = totals.withColumn("total_listening_time", duration_label(F.col("total_ms")))
-        documents = assemble_documents(labelled, week, self.tracks, last_updated(as_of))
+        documents = assemble_documents(labelled, week, self.tracks(), last_updated(as_of))
         self.documents.append(documents, batch_id)
 
     def read(self) -> DataFrame:

@@ -85,7 +85,8 @@ def _track_id(chance):
 def _facts(chance):
     keys = {(1, text) for text in BAD_TIMES} | {(5, BAD_TIMES[1]), (4, FAR_TIMES[0])}
     keys |= {(0, text) for text in FAR_TIMES}
-    for listener, count, weeks in [(1, 300, 5), (2, 120, 7), (3, 80, 4), (-1, 4, 2), (2**62, 90, 6)]:
+    histories = [(1, 300, 5), (2, 120, 7), (3, 80, 4), (-1, 4, 2), (2**62, 90, 6)]
+    for listener, count, weeks in histories:
         keys |= {(listener, _played_at(chance, ANCHORS[:weeks])) for _ in range(count)}
     durations = [None, 0, -5_000_000, 1, 180_000, 240_000, 2**33]
     return [

@@ -1,13 +1,18 @@
-"""One local Spark session, and the folders with sample data."""
+"""One local Spark session, the folders with sample data, and ways to disturb a job."""
 
 import os
+import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from playledger.plans.history import import_history
 from playledger.session import build_session
+from playledger.sources.dataset import Dataset
+from playledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.support import Stopped, stop_after_commit, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -15,19 +20,74 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the time that the optimising compiler takes.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.ui.explainMode": "simple",
+            # Makes any join without a key fail.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that any result that depends on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Sets options of the session until the end of the test."""
+    changed = set()
+
+    def apply(settings):
+        for name, value in settings.items():
+            changed.add(name)
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def interrupted():
+    """A context whose job is stopped after its first commit."""
+
+    @contextmanager
+    def context():
+        with stop_after_commit(), pytest.raises(Stopped):
+            yield
+
+    return context
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def imported_once(spark, tmp_path_factory, awkward_data):
+    folder, data = tmp_path_factory.mktemp("imported"), Dataset(spark, awkward_data)
+    import_history(Warehouse(spark, folder), data.facts(), data.tracks())
+    return folder
+
+
+@pytest.fixture
+def imported(warehouse, imported_once):
+    """A warehouse that holds the facts and tracks of the awkward dataset."""
+    shutil.copytree(imported_once, warehouse.path)
+    return warehouse
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -49,8 +109,13 @@ def large_data(data_root):
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def awkward_rows():
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, awkward_rows):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
 @pytest.fixture(scope="session")

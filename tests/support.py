@@ -1,8 +1,8 @@
 """Builders for small inputs, and the comparison of results."""
 
 import json
-import math
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +13,24 @@ from playledger import schemas
 from playledger.operators.facts import project_facts
 from playledger.plain_sql import plain_sql
 from playledger.sources.dataset import TABLE_SCHEMAS
+from playledger.sources.folders import OwnFolder
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_after_commit():
+    """A context in which a job is stopped as soon as it has committed to any table."""
+    publish_as = OwnFolder.publish_as
+
+    def publish_and_stop(folder, target):
+        published = publish_as(folder, target)
+        if "/commit=" in target.path:
+            raise Stopped
+        return published
+
+    return patch.object(OwnFolder, "publish_as", publish_and_stop)
 
 
 def utc(text):
@@ -32,6 +50,18 @@ def facts_of(spark, rows):
     return project_facts(frame(spark, rows, schemas.HISTORY))
 
 
+def pages_of(spark, *rows):
+    return frame(spark, rows, schemas.PAGE)
+
+
+def responses_of(spark, *rows):
+    return frame(spark, rows, schemas.TRACK_RESPONSE)
+
+
+def staged_of(spark, *rows):
+    return frame(spark, rows, schemas.STAGED_PLAY)
+
+
 def write_dataset(folder, **tables):
     """Write a dataset folder. Tables that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -59,6 +89,10 @@ def response(response_id, track_id, fetched_at="2025-01-01T00:00:00", status=200
     return response_id, track_id, utc(fetched_at), status, json.dumps(document(**keys))
 
 
+def staged(batch_id, played_at, track_id="t1", duration_ms=180_000):
+    return batch_id, 1, utc("2025-01-04T06:00:00"), played_at, track_id, "Dawn", "Zoé", duration_ms
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
@@ -105,10 +139,16 @@ def _type_name(arrow_type):
     return str(arrow_type)
 
 
-def _same(one, other):
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-12)
-    return one == other
+def _comparable(table):
+    """The table without time zones, and with doubles cut to the digits that must agree."""
+    columns = {}
+    for name, column in zip(table.column_names, table.columns, strict=True):
+        if pa.types.is_timestamp(column.type):
+            column = column.cast(pa.timestamp("us"))
+        elif pa.types.is_floating(column.type):
+            column = pa.array([v if v is None else f"{v:.12e}" for v in column.to_pylist()], "str")
+        columns[name] = column
+    return pa.table(columns)
 
 
 def assert_matches_sql(result, folder, name):
@@ -116,6 +156,10 @@ def assert_matches_sql(result, folder, name):
     actual, expected = result.toArrow(), run_sql(folder, plain_sql(name))
     columns = [_type_name(pa.struct(table.schema)) for table in (actual, expected)]
     assert columns[0] == columns[1], columns
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
-        assert all(map(_same, got, wanted)), f"got {got}, wanted {wanted}"
-    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    with duckdb.connect() as connection:
+        connection.register("actual", _comparable(actual))
+        connection.register("expected", _comparable(expected))
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").to_arrow_table()
+        missing = connection.sql("FROM expected EXCEPT ALL FROM actual").to_arrow_table()
+    examples = f"got {surplus[:3].to_pylist()}, wanted {missing[:3].to_pylist()}"
+    assert (surplus.num_rows, missing.num_rows) == (0, 0), examples

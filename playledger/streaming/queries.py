@@ -33,14 +33,14 @@ def stream_publish_stats(
 ) -> DataFrame:
     """Stream the facts into each listener's JSON report; return the current documents."""
     data = Dataset(spark, sf_dir)
-    job = StatsStream(spark, Scratch(spark).path, data.tracks(), as_of)
+    job = StatsStream(spark, Scratch(spark).path, data.tracks, as_of)
     return job.catch_up(data.stream(FACT_TABLE))
 
 
 def stream_weekly_track_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the staged plays into a top five of tracks per week."""
     data = Dataset(spark, sf_dir)
-    job = TrackChartStream(spark, Scratch(spark).path, data.tracks())
+    job = TrackChartStream(spark, Scratch(spark).path, data.tracks)
     return job.catch_up(data.stream("staged_plays"))
 
 
@@ -66,4 +66,4 @@ def stream_enrich_late_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream staged plays and lookups; return plays of uncached tracks with metadata and wait."""
     data = Dataset(spark, sf_dir)
     source = plays_and_answers(data.stream("staged_plays"), data.stream("track_responses"))
-    return LateMetadataStream(spark, Scratch(spark).path, data.tracks()).catch_up(source)
+    return LateMetadataStream(spark, Scratch(spark).path, data.tracks).catch_up(source)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.charts import artist_plays
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.sources.scratch import materialize
 
 
@@ -22,7 +22,8 @@ def memberships(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     heard = materialize(artist_plays(facts, tracks, ["listener_id"]).drop("plays"))
     audiences = heard.groupBy("artist_id").agg(F.count("*").alias("audience"))
     breadths = heard.groupBy("listener_id").agg(F.count("*").alias("breadth"))
-    return join_summary(join_summary(heard, audiences, "artist_id"), breadths, "listener_id")
+    with_audience = join_balanced(heard, audiences, "artist_id")
+    return join_balanced(with_audience, breadths, "listener_id", like=heard)
 
 
 def as_other(*columns: str) -> list[Column]:

@@ -11,7 +11,7 @@ from playledger.functions.times import utc_date
 from playledger.operators.charts import track_plays
 from playledger.operators.graphs import connected_components
 from playledger.operators.hot_keys import HotKeys
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.operators.sequences import Sequences
 from playledger.operators.tracks import HTTP_OK, RESPONSE_ORDER, decode_responses, latest_usable
 from playledger.sources.scratch import materialize
@@ -61,7 +61,7 @@ def response_schema_drift(responses: DataFrame) -> DataFrame:
         shapes.withColumn("field", F.explode(F.array_distinct("fields")))
         .groupBy("fetch_date", "field", first_type.alias("json_type"))
         .agg(F.sum("documents").alias("responses"))
-        .transform(join_summary, totals, "fetch_date")
+        .transform(join_balanced, totals, "fetch_date")
         .withColumn("share", F.col("responses") / F.col("total"))
         .drop("total")
     )
@@ -81,7 +81,7 @@ def credited_artist_plays(facts: DataFrame, responses: DataFrame) -> DataFrame:
     )
     is_lead = F.col("artist_id").eqNullSafe(F.col("lead_id"))
     return (
-        join_summary(track_plays(facts, ["listener_id"]), credits, "track_id")
+        join_balanced(track_plays(facts, ["listener_id"]), credits, "track_id", like=facts)
         .groupBy("artist_id")
         .agg(
             sum_or_zero(F.when(is_lead, F.col("plays"))).alias("lead_plays"),
@@ -101,7 +101,7 @@ def track_identity_groups(facts: DataFrame, tracks: DataFrame, responses: DataFr
     links = materialize(_answered_as(responses).union(_same_song(tracks)).distinct())
     ids = links.select(F.explode(F.array(*links.columns)).alias("track_id"))
     roots = connected_components(links).toDF("track_id", "root")
-    members = (
+    members = materialize(
         ids.union(tracks.select("track_id"))
         .distinct()
         .join(roots, "track_id", "left")
@@ -112,7 +112,7 @@ def track_identity_groups(facts: DataFrame, tracks: DataFrame, responses: DataFr
         .groupBy("canonical_track_id")
         .agg(F.count("*").alias("group_size"), sum_or_zero("plays").alias("group_plays"))
     )
-    return join_summary(members, groups, "canonical_track_id").select(
+    return join_balanced(members, groups, "canonical_track_id").select(
         "track_id", "canonical_track_id", "group_size", "group_plays"
     )
 
@@ -135,4 +135,4 @@ def _same_song(tracks: DataFrame) -> DataFrame:
         .agg(F.min("track_id").alias("other_id"), F.count("*").alias("releases"))
         .where(F.col("releases") > 1)
     )
-    return join_summary(named, first_releases, song).select("track_id", "other_id")
+    return join_balanced(named, first_releases, song).select("track_id", "other_id")

@@ -11,21 +11,19 @@ from playledger.operators.sessions import artist_steps, track_steps, with_time_h
 SKIP_SHARE = 0.5
 
 
-def transition_counts(facts: DataFrame) -> DataFrame:
-    """How often each ``next_track_id`` directly follows each ``track_id`` within a session."""
-    steps = track_steps(facts)
-    return steps.groupBy("track_id", "next_track_id").agg(F.count("*").alias("transitions"))
+def _counted(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def next_track_transitions(facts: DataFrame, k: int = 5) -> DataFrame:
     """Each track's ``k`` most frequent followers, with their share of all its transitions."""
-    counts = transition_counts(facts)
-    totals = counts.groupBy("track_id").agg(F.sum("transitions").alias("total"))
-    share = (F.col("transitions") / F.col("total")).alias("share")
+    counts = _counted(track_steps(facts))
+    totals = counts.groupBy("source").agg(F.sum("weight").alias("total"))
     return (
-        top_k(counts, ["track_id"], [F.desc("transitions"), "next_track_id"], k)
-        .join(totals, "track_id")
-        .select("track_id", "rank", "next_track_id", "transitions", share)
+        top_k(counts, ["source"], [F.desc("weight"), "target"], k)
+        .join(totals, "source")
+        .selectExpr("source", "rank", "target", "weight", "weight / total")
+        .toDF("track_id", "rank", "next_track_id", "transitions", "share")
     )
 
 
@@ -49,9 +47,5 @@ def artist_flow_rank(
     facts: DataFrame, tracks: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """PageRank of artists, weighted by how often listeners move from one to another."""
-    moves = (
-        artist_steps(transition_counts(facts), tracks)
-        .groupBy(F.col("artist_id").alias("source"), F.col("next_artist_id").alias("target"))
-        .agg(F.sum("transitions").alias("weight"))
-    )
+    moves = _counted(artist_steps(facts, tracks))
     return page_rank(moves, damping, iterations).toDF("artist_id", "moves_in", "moves_out", "score")

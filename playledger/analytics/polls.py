@@ -9,7 +9,7 @@ from playledger.operators.contract import is_valid
 from playledger.operators.cursor import cursor_ms, is_after_cursor, with_cursor
 from playledger.operators.facts import PAGE_ARRIVAL, PAGE_SIZE
 from playledger.operators.hot_keys import HotKeys
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.operators.pages import PAGE_COLUMNS, judge_pages
 from playledger.operators.sequences import Sequences
 from playledger.sources.scratch import materialize
@@ -25,7 +25,7 @@ def replay_scheduled_runs(pages: DataFrame, facts: DataFrame) -> DataFrame:
     times = F.when(F.col("accepted"), spellings["played_ts"]).otherwise(F.array())
     polls = judge_pages(pages).select(*PAGE_COLUMNS, "accepted", times.alias("times")).distinct()
     start = facts.groupBy("listener_id").agg(cursor_ms(), F.count("*").alias("stored_at_start"))
-    runs = join_summary(polls, start, "listener_id", "left")
+    runs = join_balanced(polls, start, "listener_id", "left", like=pages)
 
     cursor = F.greatest("cursor_ms", "polled_ms")
     added = F.size(F.filter("times", lambda time: is_after_cursor(time, cursor))).cast("long")
@@ -62,7 +62,7 @@ def page_overflow_gaps(pages: DataFrame, facts: DataFrame) -> DataFrame:
     )
     stored = facts.groupBy("listener_id").agg(F.max("played_ts").alias("stored_until"))
     return (
-        join_summary(full_pages, stored, "listener_id", "left")
+        join_balanced(full_pages, stored, "listener_id", "left", like=pages)
         .withColumn("known_until", F.greatest("polled_until", "stored_until"))
         .where(F.col("oldest_ts") > F.col("known_until"))
         .withColumn("gap_ms", millis_between("known_until", "oldest_ts"))
@@ -81,7 +81,7 @@ def stalled_listeners(pages: DataFrame) -> DataFrame:
     polls = materialize(polls.distinct()).withColumn("arrival", F.struct(*PAGE_ARRIVAL))
     newest = polls.where("accepted").groupBy("listener_id").agg(F.max("arrival").alias("last"))
     return (
-        join_summary(polls.where("NOT accepted"), newest, "listener_id", "left")
+        join_balanced(polls.where("NOT accepted"), newest, "listener_id", "left")
         .where(F.isnull("last") | (F.col("arrival") > F.col("last")))
         .groupBy("listener_id", F.col("last.fetched_at").alias("last_accepted_at"))
         .agg(
@@ -99,7 +99,7 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
     cursor) or ``pending``. It is ``loadable`` if at least one of its ``pages`` is accepted.
     """
     valid = F.filter("plays", lambda play: is_valid(play))
-    plays = (
+    plays = materialize(
         judge_pages(pages)
         .select("page_id", "listener_id", "accepted", F.inline(valid))
         .groupBy(*schemas.HISTORY.names, "played_ts")
@@ -113,6 +113,8 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
         .when(is_after_cursor("played_ts"), "pending")
         .otherwise("missed")
     )
-    return with_cursor(plays.join(stored, schemas.FACT_KEY, "left"), facts).select(
-        *schemas.HISTORY.names, "pages", "loadable", status.alias("status")
+    return (
+        with_cursor(plays, facts)
+        .join(stored, schemas.FACT_KEY, "left")
+        .select(*schemas.HISTORY.names, "pages", "loadable", status.alias("status"))
     )

@@ -7,7 +7,7 @@ from playledger.functions.durations import play_totals, sum_or_zero
 from playledger.functions.times import week_start
 from playledger.operators.charts import track_plays
 from playledger.operators.facts import readable
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 
 
 def duplicate_instant_audit(facts: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def metadata_coverage_weekly(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     # All of a week's matched facts become one row before anything is counted distinctly.
     details = [F.when(unmatched, F.col(name)).alias(name) for name in ("track_id", "listener_id")]
     return (
-        facts.join(cached, "track_id", "left")
+        join_balanced(facts, cached, "track_id", "left")
         .groupBy(week_start("play_date").alias("week_start"), "cached", *details)
         .agg(*play_totals())
         .groupBy("week_start")
@@ -71,7 +71,8 @@ def artist_name_conflicts(facts: DataFrame, tracks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tracks"), sum_or_zero("plays").alias("plays"))
     )
     return (
-        join_summary(join_summary(totals, ids_per_name, "artist_name"), names_per_id, "artist_id")
+        totals.transform(join_balanced, ids_per_name, "artist_name", like=named)
+        .transform(join_balanced, names_per_id, "artist_id", like=named)
         .where(F.greatest("ids_with_name", "names_with_id") > 1)
         .select(*artist, "ids_with_name", "names_with_id", "tracks", "plays")
     )

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.analytics.audiences import as_other, jaccard, memberships
-from playledger.operators.joins import join_in_tiles, join_summary, tile_of
+from playledger.operators.joins import join_balanced, join_in_tiles, tile_of
 from playledger.operators.ranking import top_k
 from playledger.sources.scratch import materialize
 
 # How many artists on either side in a listener's audience order are tried as first guesses.
 GUESS_REACH = 3
 
+_PAIR = ["artist_id", "other_artist_id", "audience", "other_audience"]
+
 
 def closest_artists(facts: DataFrame, tracks: DataFrame, k: int = 5) -> DataFrame:
     """Each artist's ``k`` most similar others by audience. The result is exact.
@@ -27,37 +29,15 @@ def closest_artists(facts: DataFrame, tracks: DataFrame, k: int = 5) -> DataFram
     guesses = materialize(_best_matches(_guess_matches(members, k), k))
     limits = materialize(_search_limits(members, guesses))
 
-    is_spared = (F.col("listener_id") == F.col("broadest")) | (F.col("breadth") >= F.col("spare_from"))
-    searchers = members.join(limits, "artist_id")
+    own = join_balanced(members, limits, "artist_id")
     others = members.select("listener_id", "breadth", *as_other("artist_id", "audience"))
-    pair = ["artist_id", "other_artist_id", "audience", "other_audience"]
-
-    def can_reach_floor(shared: Column) -> Column:
-        most_shared = F.least(shared, "other_audience")
-        return jaccard(most_shared, "audience", "other_audience") >= F.col("floor")
-
-    found = (
-        join_in_tiles(searchers.where(~is_spared), others, ["listener_id"], "breadth", pair[1])
-        .where((F.col("artist_id") != F.col("other_artist_id")) & can_reach_floor(F.col("audience")))
-        .select(*pair, F.lit(1).alias("found"))
-    )
-    candidates = (
-        found.unionByName(guesses.select(*pair, F.lit(0).alias("found")))
-        .groupBy(*pair)
-        .agg(F.sum("found").alias("found"))
-        .join(limits, "artist_id")
-        .where(can_reach_floor(F.col("found") + F.col("spared")))
-    )
-    confirmed = (
-        candidates.join(searchers.where(is_spared).select("artist_id", "listener_id"), "artist_id")
-        .join(others.drop("other_audience"), ["listener_id", "other_artist_id"], "left")
-        .groupBy(*pair)
-        .agg((F.max("found") + F.count("breadth")).alias("shared_listeners"))
-    )
-    return _best_matches(confirmed, k).select(
+    is_spared = F.expr("listener_id = broadest OR breadth >= spare_from")
+    candidates = _search(own.where(~is_spared), others, guesses, limits)
+    matches = _confirm(candidates, own.where(is_spared), others)
+    return _best_matches(matches, k).selectExpr(
         "artist_id",
         "rank",
-        F.col("other_artist_id").alias("similar_artist_id"),
+        "other_artist_id AS similar_artist_id",
         "shared_listeners",
         "similarity",
     )
@@ -83,37 +63,78 @@ def _guess_matches(members: DataFrame, k: int) -> DataFrame:
         .groupBy("listener_id")
         .agg(F.collect_list(artist).alias("smallest"))
     )
-    in_tile = Window.partitionBy("listener_id", tile_of("artist_id", "breadth")).orderBy(*by_audience)
-    neighbours = F.collect_list(artist).over(in_tile.rowsBetween(-GUESS_REACH, GUESS_REACH))
+    nearby = (
+        Window.partitionBy("listener_id", tile_of("artist_id", "breadth"))
+        .orderBy(*by_audience)
+        .rowsBetween(-GUESS_REACH, GUESS_REACH)
+    )
+    with_neighbours = members.withColumn("neighbours", F.collect_list(artist).over(nearby))
     return (
-        join_summary(members.withColumn("neighbours", neighbours), smallest, "listener_id")
+        join_balanced(with_neighbours, smallest, "listener_id", like=members)
         .select("artist_id", "audience", F.inline(F.array_union("smallest", "neighbours")))
-        .where(F.col("artist_id") != F.col("other_artist_id"))
-        .groupBy("artist_id", "other_artist_id", "audience", "other_audience")
+        .where("artist_id != other_artist_id")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_listeners"))
     )
 
 
 def _search_limits(members: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Per artist, its ``floor`` and which of its listeners the search can spare.
+    """Per artist, the ``floor`` set by its ``last_guess``, and whom the search can spare.
 
     Listeners with a breadth of ``spare_from`` or more are too few to lift a match to the floor on
     their own. The ``broadest`` is always spared, because the guesses cover any single listener.
     ``spared`` counts them all.
     """
-    floors = guesses.groupBy("artist_id").agg(F.min("similarity").alias("floor"))
+    floors = guesses.groupBy("artist_id").agg(
+        F.min("similarity").alias("floor"), F.max_by("other_artist_id", "rank").alias("last_guess")
+    )
     levels = members.groupBy("artist_id", "audience", "breadth").agg(
         F.count("*").alias("listeners"), F.max("listener_id").alias("listener_id")
     )
     at_least = F.sum("listeners").over(Window.partitionBy("artist_id").orderBy(F.desc("breadth")))
-    too_few = F.col("at_least") / F.col("audience") < F.col("floor")
+    too_few = F.expr("at_least / audience < floor")
     return (
         levels.withColumn("at_least", at_least)
         .join(floors, "artist_id")
-        .groupBy("artist_id", "floor")
+        .groupBy("artist_id", "floor", "last_guess")
         .agg(
             (F.max(F.when(~too_few, F.col("breadth"))) + 1).alias("spare_from"),
             F.max_by("listener_id", "breadth").alias("broadest"),
             F.max(F.when(too_few, F.col("at_least")).otherwise(1)).alias("spared"),
         )
     )
+
+
+def _could_rank(shared: Column) -> Column:
+    """Whether a pair with so many shared listeners would do at least as well as the last guess."""
+    best = jaccard(F.least(shared, "other_audience"), "audience", "other_audience")
+    wins_tie = F.expr("other_artist_id <= last_guess")
+    return (best > F.col("floor")) | ((best == F.col("floor")) & wins_tie)
+
+
+def _search(own: DataFrame, others: DataFrame, guesses: DataFrame, limits: DataFrame) -> DataFrame:
+    """The pairs that could rank, with the shared listeners ``found`` among those not spared."""
+    found = (
+        join_in_tiles(own, others, "listener_id", "breadth", "other_artist_id")
+        .where(_could_rank(F.col("audience")) & F.expr("artist_id != other_artist_id"))
+        .selectExpr(*_PAIR, "1 AS found")
+    )
+    return (
+        found.unionByName(guesses.selectExpr(*_PAIR, "0 AS found"))
+        .groupBy(*_PAIR)
+        .agg(F.sum("found").alias("found"))
+        .join(limits, "artist_id")
+        .where(_could_rank(F.expr("found + spared")))
+    )
+
+
+def _confirm(candidates: DataFrame, spared: DataFrame, others: DataFrame) -> DataFrame:
+    """Complete each candidate's count by looking up the spared listeners in the other audience."""
+    listeners = spared.select("artist_id", "listener_id", "spared")
+    also_heard = others.selectExpr("listener_id", "other_artist_id", "true AS also_heard")
+    return (
+        join_in_tiles(candidates, listeners, "artist_id", "spared", "listener_id")
+        .join(also_heard, ["listener_id", "other_artist_id"], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("found") + F.count("also_heard")).alias("shared_listeners"))
+    )

@@ -5,11 +5,13 @@ of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007), popular arti
 candidates found through rare ones. All reported figures are exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.audiences import as_other, jaccard, memberships
-from playledger.operators.joins import join_in_tiles, join_summary
+from playledger.operators.hot_keys import HotKeys
+from playledger.operators.joins import join_balanced, join_in_tiles
+from playledger.operators.sequences import Sequences
 from playledger.sources.scratch import materialize
 
 # Above this many listeners, an artist's candidates are split further by MinHash. A pair with
@@ -21,6 +23,8 @@ MINHASH_ROWS = 3
 # A taste's fingerprint has one bit flipped per artist, in this many 64-bit words.
 FINGERPRINT_WORDS = 4
 
+_PAIR = ["listener_id", "other_listener_id", "breadth", "other_breadth"]
+
 
 def similar_listeners(
     facts: DataFrame,
@@ -34,34 +38,14 @@ def similar_listeners(
     Two such tastes must share one of their rarer artists, so candidates meet only there. A pair can
     be missed only if all of these are crowded, and then with the small odds of MinHash.
     """
-    members = memberships(facts, tracks).where(F.col("breadth") >= min_artists)
-    tastes = materialize(_describe_tastes(members))
-    buckets = _bucket_rare_artists(tastes, threshold, crowd_size)
-
-    # The listener with the smaller taste needs a shorter prefix, and takes the "other" side.
-    others = buckets.where(jaccard(F.col("remaining"), "breadth", "breadth") >= threshold).select(
-        "bucket", "bucket_size", *as_other("listener_id", "breadth", "remaining", "fingerprint")
-    )
-    differing_bits = sum(
-        F.bit_count(F.col("fingerprint")[word].bitwiseXOR(F.col("other_fingerprint")[word]))
-        for word in range(FINGERPRINT_WORDS)
-    )
-    most_shared = F.least(
-        "remaining", "other_remaining", (F.col("breadth") + F.col("other_breadth") - differing_bits) / 2
-    )
-    pair = ["listener_id", "other_listener_id", "breadth", "other_breadth"]
-    candidates = (
-        join_in_tiles(buckets, others, ["bucket"], "bucket_size", "other_listener_id")
-        .where(F.struct("other_breadth", "other_listener_id") < F.struct("breadth", "listener_id"))
-        .where(jaccard(most_shared, "breadth", "other_breadth") >= threshold)
-        .select(*pair)
-        .distinct()
-    )
-    heard = tastes.select("listener_id", "artist_id")
+    members = materialize(memberships(facts, tracks).where(F.col("breadth") >= min_artists))
+    buckets = _into_buckets(_prefixes(members, threshold), members, crowd_size)
+    heard = members.select("listener_id", "artist_id", "breadth")
+    also_heard = members.select(*as_other("listener_id"), "artist_id")
     return (
-        candidates.join(heard, "listener_id")
-        .join(heard.toDF("other_listener_id", "artist_id"), ["other_listener_id", "artist_id"])
-        .groupBy(*pair)
+        join_in_tiles(_candidates(buckets, threshold), heard, "listener_id", "breadth", "artist_id")
+        .join(also_heard, ["other_listener_id", "artist_id"])
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_artists"))
         .select(
             F.least("listener_id", "other_listener_id").alias("listener_id"),
@@ -73,47 +57,79 @@ def similar_listeners(
     )
 
 
-def _describe_tastes(members: DataFrame) -> DataFrame:
-    """Add the listener's ``fingerprint``, and as ``remaining`` their artists from this one on.
+def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
+    """The rarer artists of each taste, with its ``fingerprint``.
 
-    Artists go from rare to popular. Two fingerprints differ in at most as many bits as the tastes
-    differ in artists (Sandes et al., "Bitmap Filter", 2017).
+    Going from rare to popular, ``remaining`` counts a listener's artists from this one on. A taste
+    that shares none of the prefix has too few left to reach the threshold.
     """
-    taste = Window.partitionBy("listener_id").orderBy(F.desc("audience"), "artist_id")
-    whole_taste = taste.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bit = F.pmod(F.hash("artist_id"), F.lit(64 * FINGERPRINT_WORDS))
-    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    hot = HotKeys.find(members, "listener_id")
+    prefixes = (
+        Sequences.of(members, hot, [F.desc("audience"), "artist_id"])
+        .with_sum_before("more_popular", F.lit(1))
+        .rows()
+        .selectExpr("listener_id", "artist_id", "breadth", "more_popular + 1 AS remaining")
+        .where(F.col("remaining") / F.col("breadth") >= threshold)
+    )
+    bit = f"pmod(hash(artist_id), {64 * FINGERPRINT_WORDS})"
     words = [
-        F.bit_xor(F.when(F.floor(bit / 64) == word, flip).otherwise(0)).over(whole_taste)
+        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))")
         for word in range(FINGERPRINT_WORDS)
     ]
-    return members.withColumns(
-        {"remaining": F.row_number().over(taste), "fingerprint": F.array(*words)}
-    )
+    fingerprints = members.groupBy("listener_id").agg(F.array(*words).alias("fingerprint"))
+    return materialize(join_balanced(prefixes, fingerprints, "listener_id", like=members))
 
 
-def _bucket_rare_artists(tastes: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
-    """The memberships in each taste's prefix, with their ``bucket`` and its ``bucket_size``.
+def _into_buckets(prefixes: DataFrame, members: DataFrame, crowd_size: int) -> DataFrame:
+    """Add the ``bucket`` in which listeners meet, and its ``bucket_size``.
 
     A bucket is an artist or, for a crowded one, an artist together with one MinHash band.
     """
-    prefixes = tastes.where(F.col("remaining") / F.col("breadth") >= threshold)
     buckets = _with_bucket_size(prefixes.withColumn("bucket", F.xxhash64("artist_id")))
-    crowded = buckets.where(F.col("bucket_size") > crowd_size).drop("bucket_size")
-    if crowded.isEmpty():
+    is_crowded = F.col("bucket_size") > crowd_size
+    if buckets.where(is_crowded).isEmpty():
         return buckets
     minima = [F.min(F.xxhash64("band", F.lit(row), "artist_id")) for row in range(MINHASH_ROWS)]
     bands = (
-        tastes.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
         .groupBy("listener_id", "band")
         .agg(F.xxhash64(*minima).alias("signature"))
     )
-    split = crowded.join(bands, "listener_id").withColumn("bucket", F.xxhash64("bucket", "signature"))
-    roomy = buckets.where(F.col("bucket_size") <= crowd_size)
-    return roomy.unionByName(_with_bucket_size(split.drop("band", "signature")))
+    split = materialize(
+        join_balanced(buckets.where(is_crowded), bands, "listener_id", like=prefixes)
+        .withColumn("bucket", F.xxhash64("bucket", "signature"))
+        .drop("bucket_size", "band", "signature")
+    )
+    return buckets.where(~is_crowded).unionByName(_with_bucket_size(split))
 
 
 def _with_bucket_size(entries: DataFrame) -> DataFrame:
     """Add ``bucket_size``, leaving out entries that are alone in their bucket."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return materialize(join_summary(entries, sizes.where(F.col("bucket_size") > 1), "bucket"))
+    return join_balanced(entries, sizes.where("bucket_size > 1"), "bucket")
+
+
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet in a bucket and that neither their sizes nor fingerprints rule out.
+
+    Two fingerprints differ in at most as many bits as the tastes differ in artists (Sandes et al.,
+    "Bitmap Filter", 2017).
+    """
+    # The listener with the smaller taste needs a shorter prefix, and takes the "other" side.
+    others = buckets.where(jaccard(F.col("remaining"), "breadth", "breadth") >= threshold).select(
+        "bucket", "bucket_size", *as_other("listener_id", "breadth", "remaining", "fingerprint")
+    )
+    differing_bits = " + ".join(
+        f"bit_count(fingerprint[{word}] ^ other_fingerprint[{word}])"
+        for word in range(FINGERPRINT_WORDS)
+    )
+    most_shared = F.expr(
+        f"least(remaining, other_remaining, (breadth + other_breadth - ({differing_bits})) / 2)"
+    )
+    return (
+        join_in_tiles(buckets, others, "bucket", "bucket_size", "other_listener_id")
+        .where(F.struct("other_breadth", "other_listener_id") < F.struct("breadth", "listener_id"))
+        .where(jaccard(most_shared, "breadth", "other_breadth") >= threshold)
+        .select(*_PAIR)
+        .distinct()
+    )

@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 
 from playledger.functions.durations import sum_or_zero
 from playledger.operators.facts import readable
+from playledger.operators.joins import join_balanced
 from playledger.schemas import DATE, LONG, TEXT, record
 from playledger.sources.table import PartitionedTable
 
@@ -36,8 +37,7 @@ class AudienceSummaries:
         """Summarise ``facts``, which must hold whole weeks, and replace those weeks."""
         artists = tracks.select("track_id", "artist_id").dropna()
         self.table.append(
-            readable(facts)
-            .join(artists, "track_id")
+            join_balanced(readable(facts), artists, "track_id", like=facts)
             .groupBy("artist_id", "week_start")
             .agg(
                 F.count("*").alias("plays"),

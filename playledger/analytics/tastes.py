@@ -5,23 +5,17 @@ from pyspark.sql import functions as F
 
 from playledger.functions.durations import sum_or_zero
 from playledger.functions.times import WEEK
-from playledger.operators.charts import (
-    CHART_LENGTH,
-    chart_order,
-    plays_by,
-    rank_entries,
-    track_plays,
-)
+from playledger.operators.charts import CHART_LENGTH, chart_order, plays_by, rank_entries
 from playledger.operators.facts import readable
 from playledger.operators.hot_keys import HotKeys
+from playledger.operators.joins import join_balanced
 from playledger.operators.sequences import Sequences, with_rows_before
 from playledger.sources.scratch import materialize
 
 
 def _plays_per(period: str, artist: str, facts: DataFrame, tracks: DataFrame) -> DataFrame:
     """``plays`` per listener, ``period`` and the dimension column ``artist``."""
-    named = readable(facts).join(tracks.select("track_id", artist), "track_id")
-    return named.groupBy("listener_id", period, artist).agg(F.count("*").alias("plays"))
+    return plays_by(readable(facts), tracks, [artist], ["listener_id", period])
 
 
 def rolling_artist_chart(facts: DataFrame, tracks: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
@@ -88,8 +82,7 @@ def artist_discovery_weekly(facts: DataFrame, tracks: DataFrame) -> DataFrame:
 def popularity_profile(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each listener's mean and median track popularity, and the share of listeners below them."""
     rated = tracks.where(F.col("popularity").isNotNull())
-    by = ["listener_id"]
-    histogram = plays_by(track_plays(facts, by), rated, ["popularity"], by)
+    histogram = plays_by(facts, rated, ["popularity"], ["listener_id"])
     profiles = materialize(
         histogram.groupBy("listener_id").agg(
             F.sum("plays").alias("rated_plays"),
@@ -100,6 +93,6 @@ def popularity_profile(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     means, listeners = with_rows_before(
         profiles.groupBy("mean_popularity").count(), ["mean_popularity"], "below", F.col("count")
     )
-    return profiles.join(means, "mean_popularity").select(
+    return join_balanced(profiles, means, "mean_popularity").select(
         *profiles.columns, (F.col("below") / listeners).alias("mainstream_share")
     )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from playledger.operators.charts import artist_plays
 from playledger.operators.facts import played_before, played_from
+from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import top_k
 from playledger.operators.sequences import with_rows_before
-from playledger.operators.sessions import artist_steps, mutual_links, track_steps
+from playledger.operators.sessions import artist_steps, mutual_links
 from playledger.sources.scratch import materialize
 
 PAIR = ["listener_id", "artist_id"]
@@ -41,8 +42,7 @@ def artist_neighbours(facts: DataFrame, tracks: DataFrame, k: int = NEIGHBOURS)
 
     ``affinity`` is the neighbour's share of all such links of the artist.
     """
-    steps = artist_steps(track_steps(facts), tracks)
-    links = materialize(mutual_links(steps, "artist_id", "next_artist_id"))
+    links = materialize(mutual_links(artist_steps(facts, tracks)))
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     return (
         top_k(links, ["source"], [F.desc("weight"), "target"], k)
@@ -64,7 +64,7 @@ def popular_artists(heard: DataFrame, k: int) -> DataFrame:
         .agg((F.count("*") + k - 1).alias("last"))
         .withColumn("run", F.explode(F.sequence(F.lit(0), "last", F.lit(_RUN))))
         .select("listener_id", F.explode(F.sequence("run", run_end)).alias("position"))
-        .join(chart, "position")
+        .transform(join_balanced, chart, "position")
         .select(*PAIR, (POPULARITY_WEIGHT / (F.col("position") + 1)).alias("score"))
     )
 
@@ -86,7 +86,8 @@ def recommend_artists(
         return best.select("listener_id", "rank", "artist_id", "score")
 
     popular = popular_artists(heard, k)
-    nearby = heard.join(materialize(artist_neighbours(training, tracks)), "artist_id").select(
+    neighbours = materialize(artist_neighbours(training, tracks))
+    nearby = join_balanced(heard, neighbours, "artist_id").select(
         "listener_id",
         F.col("neighbour_id").alias("artist_id"),
         (F.log1p("plays") * F.col("affinity")).alias("score"),

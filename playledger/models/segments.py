@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from playledger.functions.times import utc_hour
 from playledger.operators.facts import readable
+from playledger.operators.joins import join_balanced
 from playledger.schemas import DOUBLE, INT, LONG, record
 from playledger.sources.scratch import materialize
 from playledger.sources.table import Table
@@ -57,7 +58,7 @@ def habit_clusters(facts: DataFrame, model_path: str, k: int = 4, seed: int = 1)
     )
     gaps = F.zip_with("profile", "mean_profile", lambda share, mean: share - mean)
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    return assigned.join(means, "cluster").select(
+    return join_balanced(assigned, means, "cluster").select(
         "listener_id", "plays", "peak_hour", "cluster", distance.alias("distance")
     )
 

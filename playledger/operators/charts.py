@@ -1,7 +1,6 @@
 """Charts: the most played artists, tracks and albums.
 
-Plays are counted per track before they meet the dimension, so a popular track enters the join as
-one row per group. Charts group by name, not by id: namesakes merge, and so do re-releases.
+Charts group by name, not by id: namesakes merge, and so do re-releases.
 """
 
 from collections.abc import Sequence
@@ -10,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.hot_keys import HotKeys
+from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import top_k
+from playledger.session import fits_broadcast
 
 CHART_LENGTH = 5
 
@@ -28,17 +29,29 @@ def track_plays(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def plays_by(
-    counts: DataFrame, tracks: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    facts: DataFrame, tracks: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up ``track_plays`` rows by dimension ``columns``. Tracks without metadata drop out."""
-    named = counts.join(tracks.select("track_id", *columns), "track_id")
-    return named.groupBy(*by, *columns).agg(F.sum("plays").alias("plays"))
+    """``plays`` per group and value of the dimension's ``columns``."""
+    described = _described_plays(facts, tracks.select("track_id", *columns), by)
+    return described.groupBy(*by, *columns).agg(F.sum("plays").alias("plays"))
+
+
+def _described_plays(facts: DataFrame, tracks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts of ``plays`` with their group and metadata. Tracks without metadata drop out.
+
+    If the join has to shuffle, plays are counted per track first, so that a popular track enters it
+    as one row per group.
+    """
+    if fits_broadcast(tracks):
+        return facts.selectExpr(*by, "track_id", "1L AS plays").join(tracks, "track_id")
+    if not by:
+        return track_plays(facts).join(tracks, "track_id")
+    return join_balanced(track_plays(facts, by), tracks, "track_id", like=facts)
 
 
 def artist_plays(facts: DataFrame, tracks: DataFrame, by: Sequence[str]) -> DataFrame:
     """``plays`` per group and non-null ``artist_id``."""
-    credited = tracks.where(F.col("artist_id").isNotNull())
-    return plays_by(track_plays(facts, by), credited, ["artist_id"], by)
+    return plays_by(facts, tracks.where(F.isnotnull("artist_id")), ["artist_id"], by)
 
 
 def chart_order(names: Sequence[str]) -> list[Column]:
@@ -58,7 +71,7 @@ def top_chart(
 ) -> DataFrame:
     """One of the ``CHARTS`` over ``facts``, for each ``by`` group or over all of them."""
     names = CHARTS[chart]
-    return rank_entries(plays_by(track_plays(facts, by), tracks, names, by), names, by, k)
+    return rank_entries(plays_by(facts, tracks, names, by), names, by, k)
 
 
 def all_charts(
@@ -72,7 +85,7 @@ def all_charts(
 
     Rows are told apart by ``chart``. ``title`` is the track or album name, and null for artists.
     """
-    by = [hot.key, *per]
+    by = [*hot.key, *per]
     titles = [
         F.struct(
             F.lit(chart).alias("chart"),
@@ -89,4 +102,5 @@ def all_charts(
         )
         return rank_entries(entries, ["title", "artist_name"], [*by, "chart"], k)
 
-    return hot.per_key(track_plays(facts, by).join(tracks, "track_id"), rank)
+    names = tracks.select("track_id", "track_name", "artist_name", "album_name")
+    return hot.per_key(_described_plays(facts, names, by), rank)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from playledger import schemas
 from playledger.functions.times import play_time
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 
 # The outline of a time from the service. Whether it names a real instant is a rule of its own.
 TIMESTAMP_FORMAT = r"\A\d{4}-\d{2}-\d{2}T[^\n]*Z\z"
@@ -118,4 +118,4 @@ def refused_rows(staged: DataFrame) -> DataFrame:
 def _join_refused_ids(staged: DataFrame, how: str) -> DataFrame:
     check_schema(staged, schemas.STAGED_PLAY)
     refused = staged.where(~is_valid()).select("batch_id").distinct()
-    return join_summary(staged, refused, "batch_id", how).select(*staged.columns)
+    return join_balanced(staged, refused, "batch_id", how).select(*staged.columns)

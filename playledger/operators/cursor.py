@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 
 
 def cursor_ms() -> Column:
@@ -21,7 +21,7 @@ def high_watermark(facts: DataFrame, listeners: DataFrame | None = None) -> Data
 
 def with_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the ``cursor_ms`` that ``facts`` give each play's listener."""
-    return join_summary(plays, high_watermark(facts), "listener_id", "left")
+    return join_balanced(plays, high_watermark(facts), "listener_id", "left")
 
 
 def is_after_cursor(played_ts: Column | str, cursor: Column | None = None) -> Column:

@@ -10,6 +10,7 @@ from playledger import schemas
 from playledger.functions.durations import duration_label, sum_or_zero
 from playledger.functions.evaluation import once
 from playledger.functions.times import WEEK, as_utc, play_time, start_of_week, utc_date, week_start
+from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import first_per_key, top_k
 
 # The most items that the service returns for one poll.
@@ -75,7 +76,7 @@ def iso_week_scope(facts: DataFrame, as_of: datetime) -> DataFrame:
 def enrich_plays(facts: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
     """Facts with their track's metadata. Pass ``how="left"`` to keep plays that have none."""
     columns = [*schemas.HISTORY.names, "played_ts", *schemas.TRACK_METADATA.names]
-    return facts.join(tracks, "track_id", how).select(*columns)
+    return join_balanced(facts, tracks, "track_id", how).select(*columns)
 
 
 def first_arrivals(plays: DataFrame, arrival: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.sources.scratch import Scratch, materialize
 
 # How many PageRank iterations run as one plan before the scores are saved.
@@ -33,14 +33,14 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's own smallest neighbour."""
     of_root = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = join_summary(edges, of_root, "root", "left")
+    moved = join_balanced(edges, of_root, "root", "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     other_end = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    linked = join_summary(edges, _smallest_neighbours(edges), "node")
+    linked = join_balanced(edges, _smallest_neighbours(edges), "node")
     return linked.select(other_end.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

@@ -2,49 +2,69 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.session import shuffle_tasks
 
 # A key with no more rows than this is never worth splitting, however small the table is.
 MIN_ROWS_SETTING = "spark.playledger.hotKey.minRows"
-DEFAULT_MIN_ROWS = 20_000
+DEFAULT_MIN_ROWS = 10_000
+
+# Sizes are estimated so finely that a key at that minimum is seen about this often.
+SIGHTINGS = 100
+
+# A hot key is cut into pieces of which this many make up one task's fair share of the rows.
+PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``values`` of a ``key`` column that would overload a task. They never affect results."""
+    """The values of a ``key`` that would overload a task, and their ``shares`` of all rows.
 
-    key: str
-    values: tuple = ()
+    They are known by their hash. They only decide how work is spread, never what is computed.
+    """
+
+    key: tuple[str, ...]
+    shares: dict[int, float]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> Self:
-        """Count the rows per key, and list the keys with more than half of a task's fair share.
+    def find(cls, rows: DataFrame, *key: str) -> Self:
+        """Estimate which keys hold more than half of a task's fair share of ``rows``.
 
         There cannot be more of those than twice the number of tasks, whatever the data.
         """
         spark = rows.sparkSession
         most = 2 * shuffle_tasks(spark)
         min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        large = rows.rollup(key).count().where(F.col("count") > min_rows)
-        sizes = large.orderBy(F.desc("count")).take(most + 1)
-        total = max((size for _, size in sizes), default=0)
-        hot = [value for value, size in sizes if value is not None and size * most > total]
-        return cls(key, tuple(hot))
+        rate = min(1.0, SIGHTINGS / min_rows)
+        seen = rows.select(*key).sample(rate, seed=0).selectExpr(f"{_hash(key)} AS hash")
+        large = seen.rollup("hash").count().where(f"count > {min_rows * rate}")
+        sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
+        total = sizes.pop(None, 0)
+        return cls(key, {code: size / total for code, size in sizes.items() if size * most > total})
+
+    def __bool__(self) -> bool:
+        return bool(self.shares)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return rows.where(F.col(self.key).isin(*self.values))
+        return rows.where(self._is_hot)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        if not self.values:
-            return rows
-        return rows.where(~F.col(self.key).isin(*self.values) | F.isnull(self.key))
+        return rows.where(f"NOT {self._is_hot}")
+
+    def pieces(self, tasks: int) -> Column:
+        """Into how many pieces a row's key should be cut: one, unless it is hot."""
+        counts = ", ".join(
+            f"{code}L, {ceil(share * tasks * PIECES_PER_TASK)}"
+            for code, share in self.shares.items()
+        )
+        return F.expr(f"if({self._is_hot}, map({counts})[{_hash(self.key)}], 1)" if self else "1")
 
     def per_key(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run ``compute``, a chain of aggregations and rankings that all group by the key and more.
@@ -52,5 +72,15 @@ class HotKeys:
         Ordinary keys are shuffled once, by the key, and the whole chain then runs in place. Hot
         keys are shuffled at every step by its finer grouping, which spreads them over all tasks.
         """
-        ordinary = compute(self.without(rows).repartition(self.key))
-        return ordinary.unionByName(compute(self.only(rows))) if self.values else ordinary
+        ordinary = compute(self.without(rows).repartition(*self.key))
+        return ordinary.unionByName(compute(self.only(rows))) if self else ordinary
+
+    @property
+    def _is_hot(self) -> str:
+        codes = ", ".join(f"{code}L" for code in self.shares)
+        return f"{_hash(self.key)} IN ({codes})" if self else "false"
+
+
+def _hash(key: tuple[str, ...]) -> str:
+    # As text, a value has one hash whichever integer type a table holds it in.
+    return f"xxhash64({', '.join(f'string({column})' for column in key)})"

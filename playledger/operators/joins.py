@@ -5,21 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.session import shuffle_tasks
+from playledger.operators.hot_keys import HotKeys
+from playledger.session import fits_broadcast, shuffle_tasks
 
 TILE_SIZE = 1_000
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+def join_balanced(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``summary`` that was grouped by the join key.
+    """An inner or left join of ``rows``, which may have hot keys, to a ``lookup`` that has none.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
-    summary does not, because Spark reuses the partitioning of its aggregation; rebalancing it
-    restores the split. A summary that turns out to be small is still broadcast.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the hot keys are salted,
+    and only their lookup rows are copied. Adaptive execution alone would miss them whenever they
+    compress well, or an aggregation on either side of the join shares its key.
+
+    If ``rows`` are costly to compute, name a table ``like`` them in which to look for hot keys.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*key)
+    elif how not in ("inner", "left"):
+        raise ValueError(f"A {how} join would keep the copies of lookup rows")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = HotKeys.find(rows if like is None else like, *key)
+    if not hot:
+        return rows.join(lookup, key, how)
+
+    pieces = hot.pieces(shuffle_tasks(rows.sparkSession))
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def tile_of(member: str, group_size: str) -> Column:
@@ -28,14 +50,14 @@ def tile_of(member: str, group_size: str) -> Column:
 
 
 def join_in_tiles(
-    probes: DataFrame, members: DataFrame, group: Sequence[str], group_size: str, member: str
+    probes: DataFrame, members: DataFrame, group: str, group_size: str, member: str
 ) -> DataFrame:
     """Join ``probes`` to the ``members`` of their group, spreading a large group over many tasks.
 
     Both sides carry the column ``group_size``. Filter the result right away: Spark evaluates the
     filter inside the join, so rows that fail it are never produced.
     """
-    keys = [*group, "_tile"]
+    keys = [group, "_tile"]
     every_tile = F.explode(F.sequence(F.lit(0), _tile_count(group_size) - 1))
     # The work grows faster than the input, so the number of tasks must not follow the input's size.
     tasks = shuffle_tasks(probes.sparkSession)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.evaluation import once
 from playledger.functions.json_sql import json_at, json_fields, json_integer, json_text
+from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import first_per_key, last_per_key
 
 HTTP_OK = 200
@@ -64,7 +65,8 @@ def look_up(track_ids: DataFrame, responses: DataFrame) -> DataFrame:
     Pass ids that have been saved. Spark then knows how many there are, and for a short list it
     filters the log where it lies instead of shuffling all its bodies.
     """
-    return decode_responses(responses.join(track_ids, "track_id", "left_semi")).drop("document")
+    wanted = join_balanced(responses, track_ids, "track_id", "left_semi")
+    return decode_responses(wanted).drop("document")
 
 
 def first_usable(decoded: DataFrame) -> DataFrame:

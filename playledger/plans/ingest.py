@@ -13,6 +13,7 @@ from playledger.functions.durations import sum_or_zero
 from playledger.functions.times import midnight
 from playledger.operators.cursor import plays_after_cursor, plays_behind_cursor
 from playledger.operators.facts import PAGE_ARRIVAL, first_arrivals, latest_plays, played_from
+from playledger.operators.joins import join_balanced
 from playledger.operators.pages import accepted_plays, judge_pages, rejected_pages
 from playledger.operators.tracks import distinct_track_ids
 from playledger.plans.metadata import Lookups
@@ -163,7 +164,7 @@ def backfill_late_plays(warehouse: Warehouse, pages: DataFrame, responses: DataF
     cached = warehouse.tracks.read().select("track_id", F.lit(True).alias("has_metadata"))
     return (
         plays_behind_cursor(added, _facts_in_reach(added, warehouse.facts.read()))
-        .join(cached, "track_id", "left")
+        .transform(join_balanced, cached, "track_id", "left", like=added)
         .fillna({"has_metadata": False})
         .select(*schemas.HISTORY.names, "behind_ms", "has_metadata")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.operators.charts import track_plays
+from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import last_per_key
 from playledger.operators.tracks import (
     HTTP_NOT_FOUND,
@@ -69,7 +70,7 @@ def repair_missing_metadata(warehouse: Warehouse, responses: DataFrame) -> DataF
         answers = scratch.save(look_up(missing, responses))
         repaired = Lookups(warehouse, missing, commit, answers).store()
 
-    attempts = responses.drop("body").join(missing, "track_id", "left_semi")
+    attempts = join_balanced(responses.drop("body"), missing, "track_id", "left_semi")
     status = F.col("http_status")
     outcome = (
         F.when(F.col("repaired"), "repaired")

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from playledger.operators.contract import ContractError, check_schema, refused_batches, refused_rows
 from playledger.operators.facts import BATCH_ARRIVAL, first_arrivals, with_play_time
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.schemas import LONG, STAGED_PLAY, TEXT, record
 from playledger.sources.scratch import Scratch
 from playledger.sources.table import Table
@@ -34,7 +34,7 @@ def enforce_contract(staged: DataFrame, refusals_path: str, strict: bool = False
             f"Refused batches: {refused.count()}, listed in {refusals_path}. "
             f"Batch {example.batch_id} breaks {', '.join(example.broken_rules)}"
         )
-    return staged.join(refused, "batch_id", "left_anti").select(*staged.columns)
+    return join_balanced(staged, refused, "batch_id", "left_anti").select(*staged.columns)
 
 
 def append_plays(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
@@ -75,6 +75,6 @@ def _append_new_batches(table: Table, rows: DataFrame) -> None:
     # Rows may repeat within a batch, so it is the batch and not the row that is stored once.
     def unseen() -> DataFrame:
         seen = table.read().select("batch_id").distinct()
-        return join_summary(rows, seen, "batch_id", "left_anti")
+        return join_balanced(rows, seen, "batch_id", "left_anti")
 
     table.append(unseen)

@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -46,3 +46,9 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

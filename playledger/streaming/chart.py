@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.charts import CHARTS, plays_by, rank_entries
+from playledger.operators.charts import CHARTS, rank_entries
 from playledger.operators.facts import BATCH_ARRIVAL
 from playledger.operators.ranking import first_per_key
 from playledger.schemas import DATE, FACT_KEY, INT, LONG, TEXT, TIMESTAMP, record
@@ -56,8 +56,9 @@ class TrackChartStream(StreamJob):
 
         weeks = self.counts.partitions_of(changed)
         counts = self.counts.read_partitions(weeks).where(F.col("plays") > 0)
-        names, by = CHARTS["tracks"], ["week_start"]
-        entries = rank_entries(plays_by(counts, self.tracks(), names, by), names, by)
+        names = CHARTS["tracks"]
+        songs = counts.join(self.tracks(), "track_id").groupBy("week_start", *names)
+        entries = rank_entries(songs.agg(F.sum("plays").alias("plays")), names, ["week_start"])
         self.chart.replace_partitions(weeks, entries, batch_id)
 
     def read(self) -> DataFrame:

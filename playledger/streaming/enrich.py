@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import millis_between
 from playledger.operators.contract import is_valid
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import first_per_key
 from playledger.operators.tracks import RESPONSE_ORDER, decode_responses
 from playledger.schemas import LONG, TEXT, TIMESTAMP, record
@@ -43,18 +43,17 @@ class LateMetadataStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Keep each track's first answer, then rewrite the plays that either side has touched."""
         with Scratch(self.spark) as scratch:
-            arrived = scratch.save(batch)
-            is_answer = F.col("response_id").isNotNull()
-            firsts = first_per_key(arrived.where(is_answer), ["track_id"], RESPONSE_ORDER)
+            arrived, has_answer = scratch.save(batch), F.isnotnull("response_id")
+            firsts = first_per_key(arrived.where(has_answer), ["track_id"], RESPONSE_ORDER)
             answered = self.answers.append(
                 earlier_than_stored(self.answers, firsts, RESPONSE_ORDER), batch_id
             )
-            uncached = arrived.where(~is_answer).join(self.tracks(), "track_id", "left_anti")
-            touched = scratch.save(self._touched_plays(uncached, answered))
+
+            touched = scratch.save(self._touched_plays(arrived.where(~has_answer), answered))
             answers = self.answers.read_matching(touched.select("track_id").distinct())
             wait = F.greatest(millis_between("received_at", "fetched_at"), F.lit(0))
-            enriched = join_summary(touched, answers, "track_id", "left")
-            self.plays.append(enriched.withColumn("wait_ms", F.when(is_answer, wait)), batch_id)
+            enriched = join_balanced(touched, answers, "track_id", "left")
+            self.plays.append(enriched.withColumn("wait_ms", F.when(has_answer, wait)), batch_id)
 
     def read(self) -> DataFrame:
         """All plays of uncached tracks. Those still waiting have nulls for metadata and wait."""
@@ -62,10 +61,11 @@ class LateMetadataStream(StreamJob):
 
     def _touched_plays(self, arrived: DataFrame, answered: DataFrame) -> DataFrame:
         """The plays that have just arrived or been answered, as they were first received."""
+        uncached = join_balanced(arrived, self.tracks(), "track_id", "left_anti")
         repeated = self.plays.read_matching(arrived.select(*PLAY_KEY).distinct())
-        released = self.plays.read().join(answered, "track_id", "left_semi")
+        released = join_balanced(self.plays.read(), answered, "track_id", "left_semi")
         return (
-            arrived.select(*_WAITING.names)
+            uncached.select(*_WAITING.names)
             .unionByName(repeated.unionByName(released).select(*_WAITING.names))
             .groupBy(*PLAY_KEY)
             .agg(F.min("received_at").alias("received_at"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import WEEK, more_than_apart, time_slot, utc_date, week_start
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_balanced
 from playledger.operators.sessions import SESSION_GAP
 from playledger.schemas import DATE, FACT_KEY, LONG, TEXT, TIMESTAMP, record
 from playledger.sources.scratch import Scratch
@@ -47,7 +47,7 @@ class SessionStream(StreamJob):
             return
         in_reach = self._current().where(F.col("end_week") >= F.lit(min(weeks)) - WEEK.days)
         listeners = fresh.select("listener_id").distinct()
-        stored = join_summary(in_reach, listeners, "listener_id", "left_semi")
+        stored = join_balanced(in_reach, listeners, "listener_id", "left_semi")
         changes = _merge_into(stored.select(*SESSION.names), fresh)
         dated = changes.withColumn("end_week", week_start(utc_date("last_ts")))
         self.sessions.append(dated, batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions.durations import duration_label
 from playledger.operators.facts import listening_time, project_facts, rolling_window
+from playledger.operators.joins import join_balanced
 from playledger.operators.report import STATS_DOCUMENT, assemble_documents, last_updated
 from playledger.schemas import LONG, record
 from playledger.sources.table import KeyedTable, Table
@@ -43,9 +44,10 @@ class StatsStream(StreamJob):
         totals = accumulate(self.totals, added_time, batch_id)
         self.recent.append(rolling_window(project_facts(batch), as_of), batch_id)
 
-        week = rolling_window(self.recent.read(), as_of).join(totals, "listener_id", "left_semi")
+        week = rolling_window(self.recent.read(), as_of)
+        charted = join_balanced(week, totals, "listener_id", "left_semi")
         labelled = totals.withColumn("total_listening_time", duration_label(F.col("total_ms")))
-        documents = assemble_documents(labelled, week, self.tracks(), last_updated(as_of))
+        documents = assemble_documents(labelled, charted, self.tracks(), last_updated(as_of))
         self.documents.append(documents, batch_id)
 
     def read(self) -> DataFrame:

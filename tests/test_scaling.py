@@ -1,35 +1,39 @@
 """What matters on a cluster: hot keys are split, scans are pruned, and bodies stay in place."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators.cursor import with_cursor
-from playledger.operators.facts import enrich_plays, latest_plays, rolling_window
+from playledger.operators.facts import latest_plays, rolling_window
 from playledger.operators.hot_keys import MIN_ROWS_SETTING, HotKeys
+from playledger.operators.joins import join_balanced
 from playledger.operators.queries import lookup_track_metadata, top_artists_weekly
 from playledger.operators.sequences import Sequences, with_rows_before
 from playledger.registry import dataset_queries
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
 from tests.support import assert_matches_sql, rows
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-# The thresholds of adaptive execution, shrunk to the size of the tests' tables.
-TINY_PARTITIONS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+# Makes the tests' tables behave like large ones: nothing is broadcast, and small keys count as hot.
+AS_ON_A_CLUSTER = {
+    MIN_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 SPLIT_HOT_KEYS = [
+    "credited_artist_plays",
+    "enforce_contract",
+    "incremental_load",
     "listening_sessions",
     "lookup_retry_audit",
+    "metadata_coverage_weekly",
     "next_track_transitions",
     "page_overflow_gaps",
     "replay_scheduled_runs",
     "rolling_artist_chart",
+    "similar_artists",
     "stats_document",
     "time_heard_weekly",
     "track_metadata_history",
@@ -47,49 +51,46 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def skewed_facts(spark):
-    """Facts of which one listener holds a third, and one track another third."""
-    return spark.range(30_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS listener_id",
-        "md5(string(id)) AS played_at",
-        "string(if(id % 3 = 1, 0, id)) AS track_id",
-        "id AS duration_ms",
-        "timestamp_seconds(id) AS played_ts",
-    )
-
-
 @pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
 def test_splitting_hot_keys_changes_no_result(spark, configure, awkward_data, name):
-    configure({MIN_ROWS_SETTING: "1", **NO_BROADCAST, **TINY_PARTITIONS})
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_ON_A_CLUSTER)
     assert_matches_sql(dataset_queries()[name](spark, awkward_data), awkward_data, name)
 
 
-def test_a_hot_listener_is_sequenced_by_many_tasks(configure, skewed_facts):
-    configure({MIN_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    hot = HotKeys.find(skewed_facts, "listener_id")
-    assert hot.values == (0,)
-    numbered = Sequences.of(skewed_facts, hot, ["played_ts"]).with_sum_before("before", F.lit(1))
-    placed = rows(numbered.rows(), "listener_id", "played_ts", "before", F.spark_partition_id())
+def test_a_hot_listener_is_sequenced_by_many_tasks(spark, configure):
+    configure(AS_ON_A_CLUSTER | {MIN_ROWS_SETTING: "1000"})
+    plays = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS listener_id", "id")
+    hot = HotKeys.find(plays, "listener_id")
+    assert list(hot.shares.values()) == [pytest.approx(1 / 3, abs=0.05)]
+    numbered = Sequences.of(plays, hot, ["id"]).with_sum_before("before", F.lit(1))
+    placed = rows(numbered.rows(), "listener_id", "id", "before", F.spark_partition_id())
     of_hot = [(before, task) for listener, _, before, task in placed if listener == 0]
     assert [before for before, _ in of_hot] == list(range(10_000))
     assert len({task for _, task in of_hot}) >= 4
 
 
 def test_rows_are_numbered_across_ranges(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_ON_A_CLUSTER)
     numbered, total = with_rows_before(spark.range(100), [F.desc("id")], "before", F.lit(2))
     assert (rows(numbered), total) == ([(n, 2 * (99 - n)) for n in range(100)], 200)
 
 
-def test_joins_split_a_hot_track_and_a_hot_listener(spark, configure, plan_of, skewed_facts):
-    configure(NO_BROADCAST | TINY_PARTITIONS)
-    names = ["track_id", "track_name", "artist_name", "artist_id", "album_name", "popularity"]
-    tracks = spark.range(30_000).select(*(F.col("id").cast("string").alias(n) for n in names))
-    for joined in (enrich_plays(skewed_facts, tracks), with_cursor(skewed_facts, skewed_facts)):
-        assert joined.toArrow().num_rows == 30_000
-        assert "skew=true" in plan_of(joined, "simple")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_spreads_hot_keys_and_loses_no_row(spark, configure, how):
+    configure(AS_ON_A_CLUSTER)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    plays = spark.range(9_000, numPartitions=16).selectExpr("id", key)
+    lookup = spark.range(0, 9_000, 2).selectExpr("int(id) AS key", "-id AS value")
+    placed = rows(join_balanced(plays, lookup, "key", how), "*", F.spark_partition_id())
+    assert [row[:-1] for row in placed] == rows(plays.join(lookup, "key", how))
+    assert max(Counter(row[-1] for row in placed).values()) < 2_400
+
+
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    plays = spark.range(10_000)
+    assert "BroadcastHashJoin" in plan_of(join_balanced(plays, spark.range(100), "id"))
+    assert "BroadcastHashJoin" not in plan_of(join_balanced(plays, spark.range(1_000), "id"))
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, plan_of, small_data):

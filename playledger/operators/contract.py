@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playledger import schemas
 from playledger.functions.times import play_time
@@ -16,6 +15,8 @@ from playledger.operators.joins import join_balanced
 # The outline of a time from the service. Whether it names a real instant is a rule of its own.
 TIMESTAMP_FORMAT = r"\A\d{4}-\d{2}-\d{2}T[^\n]*Z\z"
 
+REQUIRED_COLUMNS = schemas.record(schemas.PLAY, batch_id=schemas.LONG, listener_id=schemas.LONG)
+
 
 class ContractError(ValueError):
     """Plays do not have the agreed columns, or a strict gate refused some of them."""
@@ -59,13 +60,13 @@ def is_valid(play: Column | None = None) -> Column:
     return ~reduce(or_, faults(play).values())
 
 
-def check_schema(plays: DataFrame, expected: StructType = schemas.PLAY) -> None:
-    """Raise ``ContractError`` if an expected column is missing or has another type."""
-    actual = dict(plays.dtypes)
+def check_schema(staged: DataFrame) -> None:
+    """Raise ``ContractError`` if a required column is missing or has another type."""
+    actual = dict(staged.dtypes)
     problems = [
         f"{column.name} must be {column.dataType.simpleString()} "
         f"but is {actual.get(column.name, 'missing')}"
-        for column in expected
+        for column in REQUIRED_COLUMNS
         if actual.get(column.name) != column.dataType.simpleString()
     ]
     if problems:
@@ -116,6 +117,6 @@ def refused_rows(staged: DataFrame) -> DataFrame:
 
 
 def _join_refused_ids(staged: DataFrame, how: str) -> DataFrame:
-    check_schema(staged, schemas.STAGED_PLAY)
+    check_schema(staged)
     refused = staged.where(~is_valid()).select("batch_id").distinct()
     return join_balanced(staged, refused, "batch_id", how).select(*staged.columns)

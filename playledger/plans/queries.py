@@ -90,7 +90,9 @@ def backfill_late_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enforce_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged plays of the batches that pass the all-or-nothing gate."""
-    return staging.enforce_contract(Dataset(spark, sf_dir).staged(), Scratch(spark).path)
+    # A declared schema would turn a missing column into nulls and hide it from the gate.
+    staged = spark.read.parquet(Dataset(spark, sf_dir).path("staged_plays"))
+    return staging.enforce_contract(staged, Scratch(spark).path)
 
 
 def quarantine_invalid_plays(spark: SparkSession, sf_dir: str) -> DataFrame:

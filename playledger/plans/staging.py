@@ -27,7 +27,7 @@ def enforce_contract(staged: DataFrame, refusals_path: str, strict: bool = False
     Raises ``ContractError`` if a column is missing or mistyped, and with ``strict`` also if any
     batch is refused.
     """
-    check_schema(staged, STAGED_PLAY)
+    check_schema(staged)
     refused = refusals_table(staged.sparkSession, refusals_path).replace(refused_batches(staged))
     if strict and (example := refused.orderBy("batch_id").first()):
         raise ContractError(

@@ -208,13 +208,13 @@ class Table:
 
     def _scan(self, folders: Sequence[str], *extra: str) -> DataFrame:
         """The rows under some of the table's folders. ``commit`` can be had as an extra column."""
-        reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format])
+        schema = record(self.schema, commit=LONG)
         if folders:
-            reader = reader.option("basePath", self._root.path)
+            options = {"basePath": self._root.path, **FORMAT_OPTIONS[self.file_format]}
             paths = [(self._root / folder).path for folder in folders]
-            rows = reader.load(paths, self.file_format, record(self.schema, commit=LONG))
+            rows = self.spark.read.load(paths, self.file_format, schema, **options)
         else:
-            rows = self.spark.createDataFrame([], record(self.schema, commit=LONG)).limit(0)
+            rows = self.spark.sql("SELECT 0L AS commit LIMIT 0").to(schema)
         return rows.selectExpr(*self.schema.names, *extra)
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:

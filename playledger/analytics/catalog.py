@@ -30,9 +30,8 @@ def track_metadata_history(responses: DataFrame) -> DataFrame:
         Sequences.of(seen, HotKeys.find(responses, "track_id"), RESPONSE_ORDER)
         .with_next("fetched_at", "metadata")
         .with_sum_before("changes", change_follows.cast("int"))
-        .rows()
-        .groupBy("track_id", (F.col("changes") + 1).cast("int").alias("version"), "metadata")
-        .agg(
+        .aggregate(
+            [(F.col("changes") + 1).cast("int").alias("version"), "metadata"],
             F.min("fetched_at").alias("valid_from"),
             F.max(F.when(change_follows, F.col("next.fetched_at"))).alias("valid_to"),
             F.count("*").alias("responses"),
@@ -61,7 +60,7 @@ def response_schema_drift(responses: DataFrame) -> DataFrame:
         shapes.withColumn("field", F.explode(F.array_distinct("fields")))
         .groupBy("fetch_date", "field", first_type.alias("json_type"))
         .agg(F.sum("documents").alias("responses"))
-        .transform(join_balanced, totals, "fetch_date")
+        .transform(join_balanced, totals, "fetch_date", like=shapes)
         .withColumn("share", F.col("responses") / F.col("total"))
         .drop("total")
     )

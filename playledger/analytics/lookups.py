@@ -45,9 +45,8 @@ def lookup_retry_audit(responses: DataFrame) -> DataFrame:
     return (
         Sequences.of(responses.drop("body"), HotKeys.find(responses, "track_id"), RESPONSE_ORDER)
         .with_sum_before("answers", answer.isNotNull().cast("int"))
-        .rows()
-        .groupBy("track_id", (F.col("answers") + 1).alias("lookup_no"))
-        .agg(
+        .aggregate(
+            [(F.col("answers") + 1).alias("lookup_no")],
             F.min("fetched_at").alias("first_attempt_at"),
             F.count("*").alias("attempts"),
             F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),

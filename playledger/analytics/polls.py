@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions.times import millis_between
+from playledger.functions.times import millis_between, utc_date
 from playledger.operators.contract import is_valid
-from playledger.operators.cursor import cursor_ms, is_after_cursor, with_cursor
+from playledger.operators.cursor import cursor_ms, facts_in_reach, is_after_cursor, with_cursor
 from playledger.operators.facts import PAGE_ARRIVAL, PAGE_SIZE
 from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_balanced
@@ -106,7 +106,8 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("page_id").alias("pages"), F.bool_or("accepted").alias("loadable"))
     )
     values = F.struct("track_id", "duration_ms")
-    stored = facts.select(*schemas.FACT_KEY, values.alias("stored"))
+    recent = facts_in_reach(plays.withColumn("play_date", utc_date("played_ts")), facts)
+    stored = recent.select(*schemas.FACT_KEY, values.alias("stored"))
     status = (
         F.when(F.col("stored") == values, "stored")
         .when(F.col("stored").isNotNull(), "conflict")
@@ -114,7 +115,7 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
         .otherwise("missed")
     )
     return (
-        with_cursor(plays, facts)
+        with_cursor(plays, recent)
         .join(stored, schemas.FACT_KEY, "left")
         .select(*schemas.HISTORY.names, "pages", "loadable", status.alias("status"))
     )

@@ -1,4 +1,4 @@
--- Each listener's distinct artists, with the sizes of the artist's audience and the listener's taste.
+-- Each listener's distinct artists, with the sizes of their audience and of that taste.
 SELECT *, count(*) OVER (PARTITION BY artist_id) AS audience,
     count(*) OVER (PARTITION BY listener_id) AS breadth
 FROM (

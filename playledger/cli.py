@@ -8,6 +8,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
+
 from playledger import commands
 from playledger.plans.ingest import Mode
 from playledger.registry import dataset_queries, public_functions
@@ -23,6 +25,7 @@ def seconds(text: str) -> timedelta:
 OPTIONS = {
     "warehouse": {"help": "location of the warehouse"},
     "raw_zone": {"help": "location of the raw zone"},
+    "report": {"help": "location of a published report"},
     "output": {"help": "where to store the result"},
     "pages": {"help": "Parquet files of pages; loads also accept a raw zone"},
     "responses": {"help": "Parquet files with the log of track lookups"},
@@ -31,7 +34,7 @@ OPTIONS = {
     "tracks": {"help": "Parquet files of exported track metadata"},
     "data": {"help": "a dataset folder or a warehouse; it is only read"},
     "name": {"choices": sorted(dataset_queries()), "metavar": "NAME", "help": "see 'queries'"},
-    "listener": {"type": int, "help": "read JSON files that each hold one page of this listener"},
+    "listener": {"type": int, "help": "the id of the one listener whose data this is"},
     "mode": {"type": Mode, "choices": list(Mode), "help": "which plays to take (default: new)"},
     "since": {"type": date.fromisoformat, "help": "skip pages fetched before this UTC date"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to take as now"},
@@ -53,8 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
     subcommands.add_parser("queries", help="List the named queries.").set_defaults(command=None)
     for name, command in public_functions(commands).items():
-        purpose = _purpose(command)
-        options = subcommands.add_parser(name.replace("_", "-"), help=purpose, description=purpose)
+        options = subcommands.add_parser(
+            name.replace("_", "-"), help=_purpose(command), description=inspect.getdoc(command)
+        )
         options.set_defaults(command=command)
         _spark, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
@@ -80,8 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("playledger").setLevel(logging.INFO)
     try:
         summary = command(build_session(), **options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"playledger: {error}", file=sys.stderr)
         return 1
-    print(json.dumps(summary, sort_keys=True))
+    print(json.dumps(summary))
     return 0

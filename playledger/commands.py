@@ -4,6 +4,7 @@ Each returns a small summary of what it did.
 """
 
 import inspect
+import json
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +42,23 @@ def init(spark: SparkSession, warehouse: str) -> Summary:
     return {"warehouse": warehouse}
 
 
-def import_history(spark: SparkSession, facts: str, tracks: str, warehouse: str) -> Summary:
+def import_history(
+    spark: SparkSession, facts: str, tracks: str, warehouse: str, listener: int | None = None
+) -> Summary:
     """Copy exported plays and tracks into the warehouse."""
-    store = Warehouse(spark, warehouse)
-    plays = read_parquet(spark, facts, schemas.HISTORY)
-    history.import_history(store, plays, read_parquet(spark, tracks, schemas.TRACK))
+    # The files are read with their own schema, so that a missing column is an error.
+    store, plays = Warehouse(spark, warehouse), spark.read.parquet(facts)
+    if listener is not None:
+        plays = plays.withColumn("listener_id", F.lit(listener))
+    history.import_history(store, plays, spark.read.parquet(tracks))
     return {"plays": store.facts.read().count(), "tracks": store.tracks.read().count()}
 
 
 def land(spark: SparkSession, pages: str, raw_zone: str, listener: int | None = None) -> Summary:
-    """Save pages to the raw zone exactly as they came."""
+    """Save pages to the raw zone exactly as they came.
+
+    They are read from Parquet or, for a single listener, from JSON files that each hold one page.
+    """
     if listener is None:
         source = read_parquet(spark, pages, schemas.PAGE)
     else:
@@ -105,6 +113,18 @@ def publish(
     return {"documents": documents.count(), "report": report_table(spark, output).newest_folder()}
 
 
+def document(spark: SparkSession, report: str, listener: int) -> Summary:
+    """Give one listener's document from the current report, as a front end would show it."""
+    published = report_table(spark, report)
+    if published.is_new():
+        raise FileNotFoundError(f"No report at {report}")
+    lines = spark.read.text(published.newest_folder())
+    line = lines.where(F.get_json_object("value", "$.listener_id") == str(listener)).first()
+    if line is None:
+        raise ValueError(f"The report has no document for listener {listener}")
+    return json.loads(line.value)
+
+
 def run(
     spark: SparkSession,
     pages: str,

@@ -1,7 +1,9 @@
-"""Suggest artists from where other listeners go within their sessions.
+"""Suggest artists from the scenes that a listener already moves in.
 
-The model is item-based: each artist keeps its closest neighbours, and a listener's suggestions are
-the neighbours of what they play. No listener is ever scored against the whole catalog.
+Artists that people play back to back form a scene, and the whole catalog counts as one more. An
+artist's score is its share of a scene's audience, times the number of artists that the listener has
+heard in that scene. Each scene thus has one chart for everybody, so the best suggestions are found
+exactly, without scoring any listener against the whole catalog.
 """
 
 from datetime import datetime
@@ -12,21 +14,19 @@ from pyspark.sql import functions as F
 
 from playledger.operators.charts import artist_plays
 from playledger.operators.facts import played_before, played_from
+from playledger.operators.graphs import communities
+from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_balanced
 from playledger.operators.ranking import top_k
-from playledger.operators.sequences import with_rows_before
+from playledger.operators.sequences import Sequences
 from playledger.operators.sessions import artist_steps, mutual_links
 from playledger.sources.scratch import materialize
 
-PAIR = ["listener_id", "artist_id"]
+WHOLE_CATALOG = "all"
 
-# The size of the model: how many neighbours describe an artist.
-NEIGHBOURS = 20
+_PAIR = ["listener_id", "artist_id"]
 
-# Popularity only fills up short lists, so it scores below any neighbour worth naming.
-POPULARITY_WEIGHT = 1e-6
-
-# A listener's fallback positions are generated in runs of this length, so no row grows large.
+# Chart positions are generated in runs of this length, so that no row grows large.
 _RUN = 1_000
 
 
@@ -37,69 +37,67 @@ class Recommendations(NamedTuple):
     quality: dict[str, int]
 
 
-def artist_neighbours(facts: DataFrame, tracks: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Each artist's ``k`` closest others, by how many listeners play the two back to back.
+def recommend_artists(
+    facts: DataFrame, tracks: DataFrame, cutoff: datetime, k: int = 5
+) -> Recommendations:
+    """Learn from the plays before ``cutoff`` and suggest ``k`` unheard artists to each listener.
 
-    ``affinity`` is the neighbour's share of all such links of the artist.
+    Later plays serve only to count hits, for the model and for suggesting the most popular artists.
     """
-    links = materialize(mutual_links(artist_steps(facts, tracks)))
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    return (
-        top_k(links, ["source"], [F.desc("weight"), "target"], k)
-        .join(totals, "source")
-        .selectExpr("source AS artist_id", "target AS neighbour_id", "weight / total AS affinity")
+    training = facts.where(played_before(cutoff))
+    heard = materialize(artist_plays(training, tracks, ["listener_id"]).select(*_PAIR))
+    placed = _place_in_scenes(heard, mutual_links(artist_steps(training, tracks)))
+    offers = materialize(_chart_tops(placed, k).join(heard, _PAIR, "left_anti"))
+
+    scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    suggestions = top_k(scores, ["listener_id"], [F.desc("score"), "artist_id"], k)
+    popular = top_k(offers.where(F.col("scene") == WHOLE_CATALOG), ["listener_id"], ["position"], k)
+
+    later = artist_plays(facts.where(played_from(cutoff)), tracks, ["listener_id"])
+    return Recommendations(
+        suggestions.select("listener_id", "rank", "artist_id", "score"),
+        _count_hits(suggestions, popular, later),
     )
 
 
-def popular_artists(heard: DataFrame, k: int) -> DataFrame:
-    """For each listener, enough of the artists with most listeners to include ``k`` unheard ones.
+def _place_in_scenes(heard: DataFrame, links: DataFrame) -> DataFrame:
+    """Repeat each heard artist for each ``scene`` it belongs to."""
+    members = communities(links).toDF("artist_id", "community")
+    scenes = F.array_compact(F.array(F.concat(F.lit("around "), "community"), F.lit(WHOLE_CATALOG)))
+    placed = join_balanced(heard, members, "artist_id", "left")
+    return placed.select(*_PAIR, F.explode(scenes).alias("scene"))
 
-    Somebody who has heard ``n`` artists gets the first ``n + k``, with a ``score`` that falls.
-    """
-    audiences = heard.groupBy("artist_id").count()
-    chart, _ = with_rows_before(audiences, [F.desc("count"), "artist_id"], "position")
-    run_end = F.least(F.col("run") + _RUN - 1, "last")
-    return (
-        heard.groupBy("listener_id")
-        .agg((F.count("*") + k - 1).alias("last"))
-        .withColumn("run", F.explode(F.sequence(F.lit(0), "last", F.lit(_RUN))))
-        .select("listener_id", F.explode(F.sequence("run", run_end)).alias("position"))
-        .transform(join_balanced, chart, "position")
-        .select(*PAIR, (POPULARITY_WEIGHT / (F.col("position") + 1)).alias("score"))
-    )
 
+def _scene_charts(placed: DataFrame) -> DataFrame:
+    """Each scene's artists with their ``position``, from 0, and their ``share`` of its audience."""
+    audiences = materialize(placed.groupBy("scene", "artist_id").count())
+    totals = audiences.groupBy("scene").agg(F.sum("count").alias("total"))
+    shares = join_balanced(audiences, totals, "scene").withColumn("share", F.expr("count / total"))
+    ranked = Sequences.of(shares, HotKeys.find(audiences, "scene"), [F.desc("count"), "artist_id"])
+    return materialize(ranked.with_sum_before("position", F.lit(1)).rows().drop("count", "total"))
 
-def recommend_artists(
-    facts: DataFrame, tracks: DataFrame, cutoff: datetime, k: int = 5
-) -> Recommendations:
-    """Learn from the plays before ``cutoff`` and suggest ``k`` unheard artists to each listener.
 
-    Later plays serve only to count hits, for the model and for suggesting the most popular artists.
+def _chart_tops(placed: DataFrame, k: int) -> DataFrame:
+    """For each listener and scene, enough of its chart to include ``k`` unheard artists.
+
+    Somebody who has heard ``n`` of its artists gets the first ``n + k``, each with its ``score``.
     """
-    training = facts.where(played_before(cutoff))
-    heard = materialize(artist_plays(training, tracks, ["listener_id"]))
-
-    def best_unheard(scores: DataFrame) -> DataFrame:
-        totals = scores.groupBy(*PAIR).agg(F.round(F.sum("score"), 12).alias("score"))
-        unheard = totals.join(heard, PAIR, "left").where(F.col("plays").isNull())
-        best = top_k(unheard, ["listener_id"], [F.desc("score"), "artist_id"], k)
-        return best.select("listener_id", "rank", "artist_id", "score")
-
-    popular = popular_artists(heard, k)
-    neighbours = materialize(artist_neighbours(training, tracks))
-    nearby = join_balanced(heard, neighbours, "artist_id").select(
-        "listener_id",
-        F.col("neighbour_id").alias("artist_id"),
-        (F.log1p("plays") * F.col("affinity")).alias("score"),
+    run_starts = F.expr(f"sequence(0, known + {k} - 1, {_RUN})")
+    positions = F.expr(f"sequence(run_start, least(run_start + {_RUN}, known + {k}) - 1)")
+    return (
+        placed.groupBy("listener_id", "scene")
+        .agg(F.count("*").alias("known"))
+        .withColumn("run_start", F.explode(run_starts))
+        .withColumn("position", F.explode(positions))
+        .transform(join_balanced, _scene_charts(placed), ["scene", "position"])
+        .selectExpr(*_PAIR, "scene", "position", "known * share AS score")
     )
-    suggestions = materialize(best_unheard(nearby.unionByName(popular)))
-    baseline = top_k(popular.join(heard, PAIR, "left_anti"), ["listener_id"], [F.desc("score")], k)
 
-    later = artist_plays(facts.where(played_from(cutoff)), tracks, ["listener_id"])
-    offered = suggestions.select(*PAIR, F.lit(True).alias("by_model")).union(
-        baseline.select(*PAIR, F.lit(False))
-    )
-    quality = offered.join(later, PAIR, "left_semi").agg(
-        F.count_if("by_model").alias("hits"), F.count_if(~F.col("by_model")).alias("baseline_hits")
+
+def _count_hits(suggestions: DataFrame, baseline: DataFrame, later: DataFrame) -> dict[str, int]:
+    by_model = suggestions.selectExpr(*_PAIR, "true AS by_model")
+    offered = by_model.unionByName(baseline.selectExpr(*_PAIR, "false AS by_model"))
+    hits = offered.join(later, _PAIR, "left_semi").selectExpr(
+        "count_if(by_model) AS hits", "count_if(NOT by_model) AS baseline_hits"
     )
-    return Recommendations(suggestions, quality.first().asDict())
+    return hits.first().asDict()

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.times import midnight
+from playledger.operators.facts import played_from
 from playledger.operators.joins import join_balanced
 
 
@@ -19,6 +21,16 @@ def high_watermark(facts: DataFrame, listeners: DataFrame | None = None) -> Data
     return times.groupBy("listener_id").agg(cursor_ms())
 
 
+def facts_in_reach(plays: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts from the day of the oldest of some valid ``plays`` on.
+
+    Older facts can neither equal one of the plays nor put a cursor ahead of one, so a comparison
+    reads only the recent partitions, however long the history is.
+    """
+    oldest = plays.select("play_date").orderBy("play_date").first()
+    return facts.where(played_from(midnight(oldest.play_date))) if oldest else facts.limit(0)
+
+
 def with_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the ``cursor_ms`` that ``facts`` give each play's listener."""
     return join_balanced(plays, high_watermark(facts), "listener_id", "left")

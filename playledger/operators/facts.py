@@ -49,17 +49,20 @@ def played_from(start: datetime) -> Column:
     times. The bound on the date lets it skip partitions of the fact table.
     """
     start = as_utc(start)
-    first_day = start.date()
-    in_days = (F.col("played_at") >= first_day.isoformat()) & (F.col("play_date") >= first_day)
-    return in_days if start.time() == time.min else in_days & (F.col("played_ts") >= start)
+    bounds = f"played_at >= '{start.date()}' AND play_date >= DATE '{start.date()}'"
+    if start.time() != time.min:
+        bounds += f" AND played_ts >= TIMESTAMP '{start}'"
+    return F.expr(bounds)
 
 
 def played_before(end: datetime) -> Column:
     """Whether a fact was played strictly before ``end``, with the same help for the scan."""
     end = as_utc(end)
     next_day = (end - timedelta(microseconds=1)).date() + timedelta(days=1)
-    in_days = (F.col("played_at") < next_day.isoformat()) & (F.col("play_date") < next_day)
-    return in_days if end.time() == time.min else in_days & (F.col("played_ts") < end)
+    bounds = f"played_at < '{next_day}' AND play_date < DATE '{next_day}'"
+    if end.time() != time.min:
+        bounds += f" AND played_ts < TIMESTAMP '{end}'"
+    return F.expr(bounds)
 
 
 def rolling_window(facts: DataFrame, as_of: datetime, length: timedelta = WEEK) -> DataFrame:

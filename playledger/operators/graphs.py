@@ -1,5 +1,7 @@
 """Iterative graph algorithms as joins and aggregations, with progress saved on shared storage."""
 
+from math import ceil, log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from playledger.sources.scratch import Scratch, materialize
 # How many PageRank iterations run as one plan before the scores are saved.
 ITERATIONS_PER_SAVE = 7
 
+# About how many communities merge into one in an iteration of label propagation.
+COMMUNITY_GROWTH = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for the nodes of two-column ``links``; the root is a component's smallest.
@@ -51,6 +56,41 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+def communities(edges: DataFrame) -> DataFrame:
+    """``(node, community)`` for ``(source, target, weight)`` edges that run in both directions.
+
+    This is label propagation with the rule of Barber and Clark, "Detecting network communities by
+    propagating labels under constraints" (2009): a node joins the community to which it is tied
+    most beyond chance, so hubs do not pull everything together.
+    """
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.save(edges.withColumnRenamed("source", "node"))
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    nodes = scratch.save(strengths.withColumn("community", F.col("node")))
+    edges = scratch.save(join_balanced(edges, nodes.drop("community"), "node"))
+
+    count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    for _ in range(ceil(log(max(count, 1), COMMUNITY_GROWTH))):
+        nodes = scratch.save(_join_closest_community(nodes, edges, total_strength))
+    return nodes.drop("strength")
+
+
+def _join_closest_community(nodes: DataFrame, edges: DataFrame, total_strength: int) -> DataFrame:
+    labels = nodes.selectExpr("node AS target", "community")
+    sizes = nodes.groupBy("community").agg((F.sum("strength") / total_strength).alias("share"))
+    closest = F.expr("max_by(struct(share, community), (weight - strength * share, community))")
+    # A node joins no community smaller than itself, or two close nodes would swap places for ever.
+    alone = F.expr(f"struct(strength / {total_strength} AS share, node AS community)")
+    return (
+        join_balanced(edges, labels, "target")
+        .groupBy("node", "strength", "community")
+        .agg(F.sum("weight").alias("weight"))
+        .transform(join_balanced, sizes, "community", like=nodes)
+        .groupBy("node", "strength")
+        .agg(F.greatest(closest, alone)["community"].alias("community"))
+    )
+
+
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Weighted PageRank over ``(source, target, weight)`` edges, starting from equal scores.
 

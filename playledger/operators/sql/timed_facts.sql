@@ -1,4 +1,4 @@
--- Stored facts with their time, UTC date and ISO week; all three are null if played_at is unreadable.
+-- Stored facts with their time, UTC date and ISO week; these are null if played_at is unreadable.
 SELECT *, played_ts::DATE AS play_date, date_trunc('week', played_ts)::DATE AS week_start
 FROM (
     SELECT *, CASE

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.durations import sum_or_zero
-from playledger.functions.times import midnight
-from playledger.operators.cursor import plays_after_cursor, plays_behind_cursor
-from playledger.operators.facts import PAGE_ARRIVAL, first_arrivals, latest_plays, played_from
+from playledger.operators.cursor import facts_in_reach, plays_after_cursor, plays_behind_cursor
+from playledger.operators.facts import PAGE_ARRIVAL, first_arrivals, latest_plays
 from playledger.operators.joins import join_balanced
 from playledger.operators.pages import accepted_plays, judge_pages, rejected_pages
 from playledger.operators.tracks import distinct_track_ids
@@ -121,23 +120,13 @@ class Load:
 def _select(plays: DataFrame, facts: DataFrame, mode: Mode) -> DataFrame:
     if mode == Mode.FIRST:
         return latest_plays(first_arrivals(plays, PAGE_ARRIVAL)).drop("rank")
-    recent = _facts_in_reach(plays, facts)
+    recent = facts_in_reach(plays, facts)
     if mode == Mode.NEW:
         return plays_after_cursor(plays, recent).drop("cursor_ms")
-    skipped = plays_behind_cursor(plays, recent).drop("cursor_ms", "behind_ms")
+    skipped = plays_behind_cursor(plays, recent).drop("cursor_ms")
     return first_arrivals(skipped, PAGE_ARRIVAL).join(recent, schemas.FACT_KEY, "left_anti")
 
 
-def _facts_in_reach(plays: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts from the day of the oldest play on.
-
-    Older ones can neither equal a play nor put a cursor ahead of one, so a run reads only the
-    recent partitions, however long the history is.
-    """
-    oldest = plays.select("play_date").orderBy("play_date").first()
-    return facts.where(played_from(midnight(oldest.play_date))) if oldest else facts.limit(0)
-
-
 def _metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:
     totals = rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return totals.unpivot([], list(aggregates), "metric", "n")
@@ -160,11 +149,12 @@ def backfill_late_plays(warehouse: Warehouse, pages: DataFrame, responses: DataF
 
     Returns the added facts with ``behind_ms`` and whether their track ``has_metadata``.
     """
-    added = ingest(warehouse, pages, responses, Mode.LATE).facts
+    load = Load.prepare(warehouse, pages, responses, Scratch(warehouse.spark), Mode.LATE)
+    added = load.store().facts
     cached = warehouse.tracks.read().select("track_id", F.lit(True).alias("has_metadata"))
     return (
-        plays_behind_cursor(added, _facts_in_reach(added, warehouse.facts.read()))
-        .transform(join_balanced, cached, "track_id", "left", like=added)
+        join_balanced(added, cached, "track_id", "left")
         .fillna({"has_metadata": False})
+        .join(load.plays.select(*schemas.FACT_KEY, "behind_ms"), schemas.FACT_KEY)
         .select(*schemas.HISTORY.names, "behind_ms", "has_metadata")
     )

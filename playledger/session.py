@@ -1,15 +1,21 @@
-"""Spark session settings."""
+"""Spark session settings, and what they mean for a plan."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Fixed when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording where each column expression was written takes most of the time of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates about as many classes as Spark keeps by default, and streams repeat it.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 # Applied unless the cluster or the caller has chosen otherwise.
@@ -45,7 +51,18 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def with_shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Change that number for a moment. A stream started meanwhile keeps it for its state."""
+    usual = shuffle_tasks(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, tasks)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

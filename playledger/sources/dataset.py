@@ -36,7 +36,9 @@ def stream_parquet(
     source = Folder(spark, path)
     # Spark streams from folders and patterns only, so a single file is named by a pattern.
     pattern = f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    # By default, Spark ignores a file that is over a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(pattern)
 
 
 class Dataset:

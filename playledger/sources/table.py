@@ -42,6 +42,9 @@ FORMAT_OPTIONS = {
 # another writer commits first, so that it never acts on outdated contents.
 Change = DataFrame | Callable[[], DataFrame]
 
+# The date of a partition. As text it can also lie outside the years that Python knows.
+Partition = date | str | None
+
 
 class WriteConflictError(RuntimeError):
     """Other writers kept committing first."""
@@ -140,15 +143,18 @@ class Table:
             .load((self._root / f"commit=*/mode={APPEND}").path)
         )
 
-    def partitions_of(self, rows: DataFrame) -> list[date | None]:
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partition values in ``rows``: one per folder that writing them would make."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        days = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
+        return [day for (day,) in days.collect()]
 
-    def read_partitions(self, partitions: Sequence[date | None]) -> DataFrame:
+    def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
         """The current rows of some partitions. The others are not read."""
-        column = F.col(self.partition_by)
-        wanted = column.isin([F.expr(f"DATE '{day}'") for day in partitions if day])
-        return self.read().where(wanted | column.isNull() if None in partitions else wanted)
+        days = ", ".join(f"DATE '{day}'" for day in partitions if day)
+        wanted = F.expr(f"{self.partition_by} IN ({days})" if days else "false")
+        if None in partitions:
+            wanted |= F.isnull(self.partition_by)
+        return self.read().where(wanted)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``: those in the same partitions.
@@ -179,7 +185,7 @@ class Table:
 
     def replace(self, change: Change) -> DataFrame:
         """Swap the whole contents for new rows and return them as read back."""
-        return self._commit(change, REPLACE)
+        return self._commit(change, REPLACE, position=None)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reads open fewer and larger files."""
@@ -222,7 +228,7 @@ class Table:
         return self._scan([commit.folder for commit in commits])
 
     def _commit(
-        self, change: Change, mode: str, position: int | None = None, cleared: Sequence[date] = ()
+        self, change: Change, mode: str, position: int | None, cleared: Sequence[Partition] = ()
     ) -> DataFrame:
         self.create()
         for _ in range(MAX_ATTEMPTS):
@@ -241,7 +247,7 @@ class Table:
         raise WriteConflictError(f"Gave up writing {self.path} after {MAX_ATTEMPTS} attempts")
 
     def _stage(
-        self, rows: DataFrame, commit: Commit, cleared: Sequence[date], staging: Folder
+        self, rows: DataFrame, commit: Commit, cleared: Sequence[Partition], staging: Folder
     ) -> bool:
         """Write the files of a commit; false if it would change nothing."""
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
@@ -285,7 +291,7 @@ class PartitionedTable(Table):
     """A table in which a written partition takes the place of that partition's earlier rows."""
 
     def replace_partitions(
-        self, partitions: Sequence[date], change: Change, position: int | None = None
+        self, partitions: Sequence[Partition], change: Change, position: int | None = None
     ) -> DataFrame:
         """Swap the rows of ``partitions``, emptying those for which there are no new rows."""
         return self._commit(change, APPEND, position, cleared=partitions)

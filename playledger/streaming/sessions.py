@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.times import WEEK, more_than_apart, time_slot, utc_date, week_start
+from playledger.functions.times import more_than_apart, time_slot, utc_date, week_start
 from playledger.operators.joins import join_balanced
 from playledger.operators.sessions import SESSION_GAP
 from playledger.schemas import DATE, FACT_KEY, LONG, TEXT, TIMESTAMP, record
@@ -45,7 +45,7 @@ class SessionStream(StreamJob):
         weeks = self.plays.partitions_of(fresh)
         if not weeks:
             return
-        in_reach = self._current().where(F.col("end_week") >= F.lit(min(weeks)) - WEEK.days)
+        in_reach = self._current().where(f"end_week >= DATE '{min(weeks)}' - INTERVAL 1 WEEK")
         listeners = fresh.select("listener_id").distinct()
         stored = join_balanced(in_reach, listeners, "listener_id", "left_semi")
         changes = _merge_into(stored.select(*SESSION.names), fresh)

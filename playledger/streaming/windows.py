@@ -4,11 +4,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playledger.functions.durations import merged_totals, play_totals
 from playledger.functions.times import more_than_apart, utc_date, week_start
 from playledger.operators.facts import readable, with_play_time
 from playledger.schemas import DATE, LONG, PLAY, TIMESTAMP, record
+from playledger.session import with_shuffle_tasks
 from playledger.sources.scratch import Scratch
 from playledger.sources.table import KeyedTable
 from playledger.streaming.job import StreamJob, accumulate
@@ -75,11 +77,17 @@ class ContractMonitorStream(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.counts = KeyedTable(spark, f"{path}/counts", PERIOD_QUALITY, ["window_start"])
 
+    def start(self, source: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start with few state partitions, because each writes files for every batch."""
+        with with_shuffle_tasks(source.sparkSession, self.state_partitions):
+            return super().start(source, every)
+
     def transform(self, source: DataFrame) -> DataFrame:
         """The running counts of each period."""
         has_null = F.greatest(*(F.isnull(name) for name in PLAY.names))
@@ -104,7 +112,7 @@ class ContractMonitorStream(StreamJob):
         """Store the periods whose counts changed."""
         # Spark saves its state only if the batch is computed in full, also when it is a repeat.
         with Scratch(self.spark) as scratch:
-            self.counts.append(scratch.save(batch).hint("rebalance"), batch_id)
+            self.counts.append(scratch.save(batch), batch_id)
 
     def read(self) -> DataFrame:
         """The current counts of every period."""

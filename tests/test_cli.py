@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +60,28 @@ def test_from_exported_history_and_raw_pages_to_the_report(cli, tmp_path, small_
     assert sorted(written, key=lambda document: document["listener_id"]) == expected
 
 
+def test_one_listener_moves_in_with_an_export_and_a_saved_page(cli, tmp_path, tiny):
+    old_play = {"played_at": "2025-01-02T12:00:00Z", "track_id": "t1", "duration_ms": 3_600_000}
+    export, saved = tmp_path / "export.parquet", tmp_path / "page.json"
+    pq.write_table(pa.Table.from_pylist([old_play]), export)
+    saved.write_text(json.dumps({"items": [item(NOON)]}, indent=4))
+    store, raw_zone, report = tmp_path / "warehouse", tmp_path / "raw", tmp_path / "report"
+
+    tracks = tmp_path / "dim_tracks.parquet"
+    cli("import-history", facts=export, tracks=tracks, warehouse=store, listener=7)
+    cli("land", pages=saved, raw_zone=raw_zone, listener=7)
+    sources = {"pages": raw_zone, "responses": tiny["responses"], "since": "2025-01-01"}
+    cli("run", **sources, warehouse=store, output=report, as_of=AS_OF)
+    assert cli("document", report=report, listener=7) == {
+        "listener_id": 7,
+        "last_updated": "2025-01-05T00:00:00.000000",
+        "total_listening_time": "1h 3m",
+        "top_artists_weekly": [{"artist_name": "Zoé", "plays": 2}],
+        "top_tracks_weekly": [{"track_name": "Dawn", "artist_name": "Zoé", "plays": 2}],
+        "top_albums_weekly": [{"album_name": "First", "artist_name": "Zoé", "plays": 2}],
+    }
+
+
 def test_upkeep_commands(cli, tmp_path, tiny):
     store = {"warehouse": tmp_path / "warehouse"}
     lookups = {"responses": tiny["responses"], **store}
@@ -67,18 +90,20 @@ def test_upkeep_commands(cli, tmp_path, tiny):
     assert loaded == {"batches_refused": 1, "plays_added": 1, "tracks_added": 1}
     split = cli("quarantine", staged=tiny["staged"], output=tmp_path / "quarantine")
     assert split == {"quarantine": 1, "released": 1}
+    released = cli("load-staged", staged=tmp_path / "quarantine/released", strict=True, **lookups)
+    assert released["plays_added"] == 1
     assert cli("repair-tracks", **lookups) == {}
     assert cli("refresh-tracks", **lookups) == {"unchanged": 1}
-    assert cli("weekly-counts", output=tmp_path / "counts", **store) == {"entries": 1}
+    assert cli("weekly-counts", output=tmp_path / "counts", **store) == {"entries": 2}
     week = cli("publish", output=tmp_path / "week", week_only=True, as_of=AS_OF, **store)
     assert week["documents"] == 1
 
-    assert cli("archive", as_of=AS_OF, **store) == {"live_plays": 0}
-    assert len(cli("compact", **store)["superseded"]) == 1
+    assert cli("archive", as_of=AS_OF, **store) == {"live_plays": 1}
+    assert len(cli("compact", **store)["superseded"]) == 2
     charts = cli("weekly-charts", output=tmp_path / "charts", week_of="2024-12-24", **store)
     assert charts == {"entries": 3}
     cursors = pq.read_table(cli("cursors", output=tmp_path / "cursors", **store)["cursors"])
-    assert cursors["cursor_ms"].to_pylist() == [1_735_041_600_000]
+    assert cursors["cursor_ms"].to_pylist() == [1_735_905_600_000]
     assert cli("query", name="listening_clock", data=store["warehouse"])["columns"][1] == "weekday"
 
 

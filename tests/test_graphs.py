@@ -1,16 +1,19 @@
 """Graph algorithms against plain Python."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 
 from playledger.analytics.queries import artist_flow_rank
-from playledger.operators.graphs import connected_components, page_rank
+from playledger.operators.graphs import communities, connected_components, page_rank
 from playledger.plain_sql import plain_sql
 from playledger.schemas import LONG, TEXT, record
 from tests.support import frame, rows, sql_rows
 
+EDGE = record(source=TEXT, target=TEXT, weight=LONG)
+
 MOVES = f"""
     SELECT a.artist_id AS source, b.artist_id AS target, count(*)
     FROM ({plain_sql("ordered_plays")}) p
@@ -39,7 +42,7 @@ def plain_page_rank(edges, damping, iterations):
 
 def test_page_rank_with_a_dead_end_and_an_unreached_node(spark):
     edges = [("start", "a", 1), ("a", "b", 3), ("b", "a", 1), ("a", "end", 1), ("", "b", 2)]
-    ranked = page_rank(frame(spark, edges, record(source=TEXT, target=TEXT, weight=LONG)), 0.85, 3)
+    ranked = page_rank(frame(spark, edges, EDGE), 0.85, 3)
     assert rows(ranked) == plain_page_rank(edges, 0.85, 3)
 
 
@@ -58,3 +61,13 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     roots = connected_components(frame(spark, links, record(one=LONG, other=LONG)))
     groups = [chain, hub, cycle]
     assert rows(roots) == sorted((n, min(g)) for g in groups for n in g if n != min(g))
+
+
+def test_a_hub_does_not_merge_the_communities_around_it(spark):
+    circles = [{f"{name}{number}" for number in range(8)} for name in "abc"]
+    edges = [(*ends, 3) for circle in circles for ends in permutations(circle, 2)]
+    edges += [(*ends, 1) for node in set().union(*circles) for ends in permutations([node, "hub"])]
+    found = defaultdict(set)
+    for node, community in rows(communities(frame(spark, edges, EDGE)).where("node != 'hub'")):
+        found[community].add(node)
+    assert list(found.values()) == circles

@@ -1,5 +1,7 @@
 """The ingest job on small made-up pages: what it takes, what it reports, and how it recovers."""
 
+from datetime import date
+
 import pytest
 
 from playledger.operators.cursor import high_watermark
@@ -89,6 +91,14 @@ def test_the_first_run_keeps_fifty_plays_and_only_their_tracks(spark, warehouse)
     assert rows(warehouse.tracks.read(), "track_id") == [("t2",)]
 
 
+def test_plays_from_both_ends_of_the_calendar_are_loaded(spark, started):
+    ends = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z"]
+    for mode, listener in ((Mode.NEW, 2), (Mode.ALL, 1)):
+        polls = pages_of(spark, page(1, *map(item, ends), listener_id=listener))
+        added = ingest(started, polls, responses_of(spark), mode).facts
+        assert rows(added, "played_at", "play_date") == [(ends[0], date.min), (ends[1], date.max)]
+
+
 def test_empty_input_creates_the_tables_and_writes_nothing(spark, warehouse):
     ingest(warehouse, pages_of(spark, page(1)), responses_of(spark))
     assert warehouse.facts.exists() and warehouse.tracks.exists()

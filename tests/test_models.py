@@ -15,7 +15,7 @@ from playledger.models.segments import habit_clusters, mean_profiles_table
 from playledger.operators.facts import played_before
 from playledger.plain_sql import plain_sql
 from playledger.sources.dataset import Dataset
-from tests.support import facts_of, rows, sql_rows, utc
+from tests.support import facts_of, rows, sql_rows, utc, write_dataset
 
 READABLE = f"(FROM ({plain_sql('timed_facts')}) WHERE played_ts IS NOT NULL)"
 CUTOFF = f"TIMESTAMP '{DEFAULT_CUTOFF:%Y-%m-%d}'"
@@ -62,6 +62,25 @@ def test_suggestions_beat_the_most_popular_artists(spark, large_data):
     assert hits >= 1.1 * baseline_hits
 
 
+def test_suggestions_follow_the_listeners_scene_and_skip_what_they_heard(spark, tmp_path):
+    played = {listener: ["pop1", "pop2", "pop3", "pop4", "pop1", "pop3"] for listener in range(6)}
+    played |= {6: ["jazz1", "jazz2", "jazz3", "jazz1"], 7: ["jazz1", "jazz2"], 8: ["alone"]}
+    facts = [
+        (listener, f"2024-12-01T10:{minute:02}:00Z", artist, 1)
+        for listener, artists in played.items()
+        for minute, artist in enumerate(artists)
+    ]
+    tracks = [(artist, None, None, artist, None, None) for artist in {fact[2] for fact in facts}]
+    data = Dataset(spark, write_dataset(tmp_path, fact_listening_history=facts, dim_tracks=tracks))
+    suggestions, _ = recommend_artists(data.facts(), data.tracks(), DEFAULT_CUTOFF, k=2)
+    assert rows(suggestions.where("listener_id >= 7").drop("score")) == [
+        (7, 1, "jazz3"),
+        (7, 2, "pop1"),
+        (8, 1, "pop1"),
+        (8, 2, "pop2"),
+    ]
+
+
 def test_suggestions_ignore_later_plays(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     informed = recommend_artists(data.facts(), data.tracks(), DEFAULT_CUTOFF)

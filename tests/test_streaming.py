@@ -1,5 +1,6 @@
 """Streams reach the result of their SQL however the input is cut and wherever they are stopped."""
 
+import os
 import random
 from itertools import count
 
@@ -31,6 +32,7 @@ class Inbox:
     def deliver(self, values):
         file = self.folder / f"{next(self.numbers)}.parquet"
         pq.write_table(arrow_table(values, self.schema), file)
+        return file
 
 
 def thirds(values):
@@ -127,10 +129,20 @@ def test_load_stream(spark, tmp_path, data, awkward_rows):
     assert_matches_sql(result, data.folder, "streaming_load")
 
 
-def test_a_late_play_joins_two_sessions_across_the_end_of_a_week(spark, tmp_path):
+def test_a_play_in_a_late_file_joins_two_sessions_across_the_end_of_a_week(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "staged_plays"), SessionStream(spark, tmp_path / "job")
     inbox.deliver([staged(1, "2024-12-29T23:40:00Z"), staged(1, "2024-12-30T00:40:00Z")])
     assert job.catch_up(inbox.stream).count() == 2
-    inbox.deliver([staged(2, "2024-12-30T00:10:00Z")])
+    written_long_ago = utc("2020-01-01T00:00:00").timestamp()
+    os.utime(inbox.deliver([staged(2, "2024-12-30T00:10:00Z")]), (written_long_ago,) * 2)
     joined = (1, utc("2024-12-29T23:40:00"), utc("2024-12-30T00:40:00"), 3)
     assert rows(job.catch_up(inbox.stream)) == [joined]
+
+
+def test_windows_may_start_before_the_year_one(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "fact_listening_history")
+    job = RollingTimeStream(spark, tmp_path / "job")
+    for second in (0, 1):
+        inbox.deliver([(1, f"0001-01-01T00:00:0{second}Z", None, 5)])
+        totals = job.catch_up(inbox.stream)
+    assert rows(totals, "plays", "total_ms") == [(2, 10)] * 7

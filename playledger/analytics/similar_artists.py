@@ -20,12 +20,29 @@ _PAIR = ["artist_id", "other_artist_id", "audience", "other_audience"]
 
 
 def closest_artists(facts: DataFrame, tracks: DataFrame, k: int = 5) -> DataFrame:
-    """Each artist's ``k`` most similar others by audience. The result is exact.
+    """Each artist's ``k`` most similar others by audience. The result is exact."""
+    # Pairs far outnumber plays, so artists take part as numbers that sort as their ids do.
+    credited = tracks.select("track_id", "artist_id").dropna()
+    in_order = credited.select("artist_id").distinct().orderBy("artist_id")
+    numbers = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
+    numbered = materialize(
+        join_balanced(credited, numbers, "artist_id").selectExpr("track_id", "number AS artist_id")
+    )
+    return (
+        _closest(materialize(memberships(facts, numbered)), k)
+        .withColumnsRenamed({"artist_id": "number", "other_artist_id": "other_number"})
+        .join(numbers, "number")
+        .join(numbers.toDF("similar_artist_id", "other_number"), "other_number")
+        .select("artist_id", "rank", "similar_artist_id", "shared_listeners", "similarity")
+    )
+
+
+def _closest(members: DataFrame, k: int) -> DataFrame:
+    """The top ``k`` matches of every artist.
 
     A few guesses per membership give each artist a ``floor`` that its top ``k`` are known to reach.
     Candidates are then sought only through listeners, and among audience sizes, that can reach it.
     """
-    members = materialize(memberships(facts, tracks))
     guesses = materialize(_best_matches(_guess_matches(members, k), k))
     limits = materialize(_search_limits(members, guesses))
 
@@ -33,14 +50,7 @@ def closest_artists(facts: DataFrame, tracks: DataFrame, k: int = 5) -> DataFram
     others = members.select("listener_id", "breadth", *as_other("artist_id", "audience"))
     is_spared = F.expr("listener_id = broadest OR breadth >= spare_from")
     candidates = _search(own.where(~is_spared), others, guesses, limits)
-    matches = _confirm(candidates, own.where(is_spared), others)
-    return _best_matches(matches, k).selectExpr(
-        "artist_id",
-        "rank",
-        "other_artist_id AS similar_artist_id",
-        "shared_listeners",
-        "similarity",
-    )
+    return _best_matches(_confirm(candidates, own.where(is_spared), others), k)
 
 
 def _best_matches(pairs: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.operators.contract import ContractError, is_valid, violations
+from playledger.plans import queries
 from playledger.plans.staging import Quarantine, append_plays, enforce_contract, refusals_table
 from tests.support import frame, rows, staged, staged_of
 
@@ -63,6 +64,12 @@ def test_the_gate_checks_columns_and_types(tmp_path, batches):
         enforce_contract(batches.withColumn("duration_ms", F.lit(1.5)), tmp_path)
 
 
+def test_the_gate_sees_a_column_that_the_files_lack(spark, tmp_path, batches):
+    batches.drop("artist_name").write.parquet(str(tmp_path / "staged_plays.parquet"))
+    with pytest.raises(ContractError, match="artist_name must be string but is missing"):
+        queries.enforce_contract(spark, tmp_path)
+
+
 def test_a_stopped_quarantine_run_can_be_repeated(spark, tmp_path, batches, interrupted):
     quarantine = Quarantine(spark, tmp_path)
     with interrupted():

@@ -90,7 +90,7 @@ def _into_buckets(prefixes: DataFrame, members: DataFrame, crowd_size: int) -> D
     if buckets.where(is_crowded).isEmpty():
         return buckets
     minima = [F.min(F.xxhash64("band", F.lit(row), "artist_id")) for row in range(MINHASH_ROWS)]
-    bands = (
+    bands = materialize(
         members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
         .groupBy("listener_id", "band")
         .agg(F.xxhash64(*minima).alias("signature"))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,20 @@ def test_a_balanced_join_spreads_hot_keys_and_loses_no_row(spark, configure, how
     assert max(Counter(row[-1] for row in placed).values()) < 2_400
 
 
+def test_split_keys_survive_the_loss_of_shuffle_files(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    plays = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").distinct()
+    joined = join_balanced(plays, spark.range(3_000).toDF("key"), "key")
+    sequences = Sequences.of(plays, HotKeys.find(plays, "key"), ["id"])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    for result in (joined, sequences.with_sum_before("before", F.lit(1)).rows()):
+        task_by_task = result.toLocalIterator()
+        before_the_loss = list(islice(task_by_task, 2_200))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(before_the_loss + list(task_by_task)) == rows(result, "*")
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     plays = spark.range(10_000)

@@ -8,8 +8,9 @@ import pytest
 from playledger.analytics.similar_artists import closest_artists
 from playledger.analytics.similar_listeners import CROWD_SIZE, similar_listeners
 from playledger.operators import joins
+from playledger.plain_sql import plain_sql
 from playledger.sources.dataset import Dataset
-from tests.support import assert_matches_sql, rows, write_dataset
+from tests.support import assert_matches_sql, rows, sql_rows, write_dataset
 
 ARTISTS = 120
 
@@ -64,3 +65,18 @@ def test_similar_listeners_are_right_and_nearly_complete(dataset_of, crowd_size,
     assert len(qualifying) > 30
     assert set(found) <= qualifying
     assert len(found) == len(set(found)) >= recall * len(qualifying)
+
+
+@pytest.mark.parametrize("dataset", ["awkward_data", "large_data"])
+def test_without_crowded_artists_no_similar_listeners_are_missed(spark, request, dataset):
+    data = Dataset(spark, request.getfixturevalue(dataset))
+    qualifying = sql_rows(
+        data.folder,
+        f"""WITH heard AS (FROM ({plain_sql("heard_artists")}) WHERE breadth >= 10)
+        SELECT a.listener_id, b.listener_id AS other_listener_id, count(*),
+            count(*) / (a.breadth + b.breadth - count(*)) AS similarity
+        FROM heard a JOIN heard b ON a.artist_id = b.artist_id AND a.listener_id < b.listener_id
+        GROUP BY a.listener_id, b.listener_id, a.breadth, b.breadth
+        HAVING similarity >= 0.5""",
+    )
+    assert rows(similar_listeners(data.facts(), data.tracks())) == qualifying != []

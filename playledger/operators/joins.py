@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,28 +21,55 @@ def join_balanced(
 ) -> DataFrame:
     """An inner or left join of ``rows``, which may have hot keys, to a ``lookup`` that has none.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise the hot keys are salted,
-    and only their lookup rows are copied. Adaptive execution alone would miss them whenever they
-    compress well, or an aggregation on either side of the join shares its key.
-
-    If ``rows`` are costly to compute, name a table ``like`` them in which to look for hot keys.
+    A lookup within the session's broadcast limit is broadcast; any other goes to ``join_salted``.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    if how in ("left_semi", "left_anti"):
-        lookup = lookup.select(*key)
-    elif how not in ("inner", "left"):
-        raise ValueError(f"A {how} join would keep the copies of lookup rows")
+    key, lookup = _key_and_lookup(lookup, on, how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, how, like)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A join that spreads the hot keys of ``rows`` over many tasks and copies their lookup rows.
+
+    Adaptive execution alone would miss such keys whenever they compress well, or an aggregation on
+    either side of the join shares its key.
+
+    If ``rows`` are costly to compute, name a table ``like`` them in which to look for hot keys.
+    """
+    key, lookup = _key_and_lookup(lookup, on, how)
     hot = HotKeys.find(rows if like is None else like, *key)
     if not hot:
         return rows.join(lookup, key, how)
 
     pieces = hot.pieces(shuffle_tasks(rows.sparkSession))
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", rows, lookup)
+    # Unlike a random salt, this one is the same when a lost task is run again. The row's values
+    # spread a key that lies in one partition, and the partition's number spreads equal rows.
+    values = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *values), pieces))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*key, salt], how).drop(salt)
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the ``tables`` has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, dots included."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def tile_of(member: str, group_size: str) -> Column:
@@ -68,3 +96,14 @@ def join_in_tiles(
 
 def _tile_count(group_size: str) -> Column:
     return F.ceil(F.col(group_size) / TILE_SIZE)
+
+
+def _key_and_lookup(
+    lookup: DataFrame, on: str | Sequence[str], how: str
+) -> tuple[list[str], DataFrame]:
+    key = [on] if isinstance(on, str) else list(on)
+    if how in ("left_semi", "left_anti"):
+        return key, lookup.select(*key)
+    if how not in ("inner", "left"):
+        raise ValueError(f"A {how} join would keep the copies of lookup rows")
+    return key, lookup

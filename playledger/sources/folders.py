@@ -43,9 +43,13 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
 
     def write_text(self, name: str, text: str = "") -> None:
+        """Put a small new text file into the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Put a small new file into the folder."""
         with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self, name: str) -> str:
         """The contents of a small file in the folder."""

@@ -105,14 +105,20 @@ def count_by_language(
 
 
 def estimate(
-    counts: DataFrame, order: int, modified: bool, capacity: int, workspace: Workspace
+    counts: DataFrame,
+    order: int,
+    workspace: Workspace,
+    modified: bool = False,
+    capacity: int = CAPACITY,
+    fewest: int = 1,
 ) -> dict[str, pa.Table]:
     """The entries of each language's model, from saved ``lang``, ``gram`` and ``count`` rows.
 
     Each order has one discount, or if ``modified`` three: for counts of one, two and more. All
     n-grams go into the discounts and the totals. To bound what is broadcast, the languages share
     the ``capacity`` equally: with room for r entries of an order, a language stores the n-grams
-    that make up at least 1/r of its text, and reaches rarer ones through their shorter contexts.
+    that make up at least 1/r of its text and occur at least ``fewest`` times. It reaches rarer ones
+    through their shorter contexts.
     """
     levels = [counts.selectExpr("lang", f"{order} AS n", "gram", "count", "count AS occurrences")]
     for n in range(order - 1, 0, -1):
@@ -127,7 +133,8 @@ def estimate(
     sums = _discounts(modified).alias("discounts"), F.sum("occurrences").alias("symbols")
     orders = workspace.save(grams.groupBy("lang", "n").agg(*sums))
     room = capacity * order / max(1, orders.count())
-    stored = join_balanced(grams, orders, ["lang", "n"]).where(f"occurrences * {room}D >= symbols")
+    stored = join_balanced(grams.where(F.col("occurrences") >= fewest), orders, ["lang", "n"])
+    stored = stored.where(F.col("occurrences") * room >= F.col("symbols"))
     # A context has no more rows than there are symbols, so this join has no hot key.
     totals = grams.groupBy("lang", "n", "context").agg(F.sum("count").alias("total"))
     share = "(count - discounts[int(least(count, 3)) - 1]) / total AS share"

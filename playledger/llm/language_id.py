@@ -79,7 +79,7 @@ class LanguageIdentifier:
             return workspace.save(counts)
 
         def uncalibrated(counts: DataFrame) -> Self:
-            entries = estimate(counts, order, False, capacity, workspace).items()
+            entries = estimate(counts, order, workspace, capacity=capacity).items()
             models = {lang: LanguageModel(rows, order, 1 << SYMBOL_BITS) for lang, rows in entries}
             return cls(models, {}, order)
 

@@ -33,7 +33,10 @@ from playledger.operators.joins import join_balanced
 FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
 # A word is modelled by itself if it is so frequent in its language, and else by its shape.
-WORD_SHARE, FEWEST_SIGHTINGS = 2e-4, 20
+WORD_SHARE = 2e-4
+
+# Rarer words and n-grams are not stored, so that the model cannot know a text from itself alone.
+FEWEST_SIGHTINGS = 20
 
 # The kinds of a word's first and last byte give its shape. Kind 0 is any byte not listed here.
 BYTE_KINDS = (
@@ -77,10 +80,11 @@ class PerplexityModel:
                 return ngrams(_symbols(words, words.hashes(), shared.value.get(lang)), order)
 
             counts = workspace.save(count_by_language(texts, grams_of, "gram"))
-            models = {
-                lang: LanguageModel(entries, order, FIRST_WORD_SYMBOL + len(frequent.get(lang, ())))
-                for lang, entries in estimate(counts, order, True, capacity, workspace).items()
-            }
+            entries = estimate(counts, order, workspace, True, capacity, FEWEST_SIGHTINGS)
+        models = {
+            lang: LanguageModel(rows, order, FIRST_WORD_SYMBOL + len(frequent.get(lang, ())))
+            for lang, rows in entries.items()
+        }
         return cls(vocabularies, models, order)
 
     def measure(self, documents: DataFrame) -> DataFrame:

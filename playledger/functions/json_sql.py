@@ -15,7 +15,8 @@ _OPTIONS = """map(
 def json_fields(body: str, **types: str) -> str:
     """The named top-level values as a struct; null unless ``body`` is one object they fit."""
     fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in types.items())
-    return _one_object(body, f"struct<{fields}, _end: bigint>")
+    # Any JSON value can be read as a string, so the body may have a key of the marker's name too.
+    return _one_object(body, f"struct<{fields}, _end: string>")
 
 
 def json_entries(body: str) -> str:

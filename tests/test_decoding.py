@@ -100,3 +100,13 @@ def test_a_repeated_key_counts_once_in_the_schema_drift(spark):
         ("album", "object", 1, 0.5),
         ("name", "string", 1, 0.5),
     ]
+
+
+def test_no_unknown_key_makes_a_body_unreadable(spark):
+    values = ["x", "", 7, 1.5, 10**30, True, None, [], [1, {}], {"_end": 1}]
+    extras = [{key: value} for key in ("_end", "_pair", "_fault") for value in values]
+    bodies = [json.dumps(extra | {"items": [item(NOON)]}) for extra in extras]
+    pages = [(n, 1, utc("2025-01-04T06:00:00"), body) for n, body in enumerate(bodies)]
+    assert rows(page_verdicts(pages_of(spark, *pages)), "verdict") == [("passed",)] * len(extras)
+    answers = responses_of(spark, *(response(n, "t", **extra) for n, extra in enumerate(extras)))
+    assert rows(decode_responses(answers), "track_name") == [("Dawn",)] * len(extras)

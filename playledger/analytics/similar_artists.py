@@ -3,6 +3,9 @@
 Comparing all artists of each listener is quadratic in the broadest taste. The search uses the size
 and prefix filters of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007), so that the
 broadest listeners only ever confirm candidates found elsewhere. No listener is left out.
+
+Pairs are never shuffled. Each block of artists is sent its listeners' lists of artists, and counts
+and ranks its pairs in place. Only that counting is quadratic in the worst case.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +14,17 @@ from pyspark.sql import functions as F
 from playledger.analytics.audiences import as_other, jaccard, memberships
 from playledger.operators.joins import join_balanced, join_in_tiles, tile_of
 from playledger.operators.ranking import top_k
+from playledger.session import shuffle_tasks
 from playledger.sources.scratch import materialize
 
 # How many artists on either side in a listener's audience order are tried as first guesses.
 GUESS_REACH = 3
 
+# So many of the broadest listeners are held as bits in each artist's ``mask``.
+MASKED_LISTENERS = 64
+
 _PAIR = ["artist_id", "other_artist_id", "audience", "other_audience"]
+_OWN = ["artist_id", "audience", "mask", "floor", "last_guess"]
 
 
 def closest_artists(facts: DataFrame, tracks: DataFrame, k: int = 5) -> DataFrame:
@@ -44,19 +52,22 @@ def _closest(members: DataFrame, k: int) -> DataFrame:
     Candidates are then sought only through listeners, and among audience sizes, that can reach it.
     """
     guesses = materialize(_best_matches(_guess_matches(members, k), k))
+    listeners = members.select("listener_id", "breadth").distinct()
+    broadest = top_k(listeners, [], [F.desc("breadth"), F.desc("listener_id")], MASKED_LISTENERS)
+    bits = materialize(broadest.selectExpr("listener_id", "shiftleft(1L, rank - 1) AS bit"))
+    members = join_balanced(members, bits, "listener_id", "left").fillna({"bit": 0})
     limits = materialize(_search_limits(members, guesses))
 
-    own = join_balanced(members, limits, "artist_id")
-    others = members.select("listener_id", "breadth", *as_other("artist_id", "audience"))
-    is_spared = F.expr("listener_id = broadest OR breadth >= spare_from")
-    candidates = _search(own.where(~is_spared), others, guesses, limits)
-    return _best_matches(_confirm(candidates, own.where(is_spared), others), k)
+    members = join_balanced(members, limits, "artist_id")
+    is_spared = F.expr("bit != 0 AND (listener_id = broadest OR breadth >= spare_from)")
+    meetings = _meetings(members.where(~is_spared), members).unionByName(_met(guesses, limits))
+    return _best_matches(_count_shared(meetings), k, "block")
 
 
-def _best_matches(pairs: DataFrame, k: int) -> DataFrame:
+def _best_matches(pairs: DataFrame, k: int, *within: str) -> DataFrame:
     similarity = jaccard(F.col("shared_listeners"), "audience", "other_audience")
     order = [F.desc("similarity"), "other_artist_id"]
-    return top_k(pairs.withColumn("similarity", similarity), ["artist_id"], order, k)
+    return top_k(pairs.withColumn("similarity", similarity), [*within, "artist_id"], order, k)
 
 
 def _guess_matches(members: DataFrame, k: int) -> DataFrame:
@@ -89,17 +100,18 @@ def _guess_matches(members: DataFrame, k: int) -> DataFrame:
 
 
 def _search_limits(members: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Per artist, the ``floor`` set by its ``last_guess``, and whom the search can spare.
+    """Per artist, its ``mask``, the ``floor`` set by its ``last_guess``, and whom the search can spare.
 
     Listeners with a breadth of ``spare_from`` or more are too few to lift a match to the floor on
     their own. The ``broadest`` is always spared, because the guesses cover any single listener.
-    ``spared`` counts them all.
     """
     floors = guesses.groupBy("artist_id").agg(
         F.min("similarity").alias("floor"), F.max_by("other_artist_id", "rank").alias("last_guess")
     )
     levels = members.groupBy("artist_id", "audience", "breadth").agg(
-        F.count("*").alias("listeners"), F.max("listener_id").alias("listener_id")
+        F.count("*").alias("listeners"),
+        F.max("listener_id").alias("listener_id"),
+        F.bit_or("bit").alias("mask"),
     )
     at_least = F.sum("listeners").over(Window.partitionBy("artist_id").orderBy(F.desc("breadth")))
     too_few = F.expr("at_least / audience < floor")
@@ -110,7 +122,7 @@ def _search_limits(members: DataFrame, guesses: DataFrame) -> DataFrame:
         .agg(
             (F.max(F.when(~too_few, F.col("breadth"))) + 1).alias("spare_from"),
             F.max_by("listener_id", "breadth").alias("broadest"),
-            F.max(F.when(too_few, F.col("at_least")).otherwise(1)).alias("spared"),
+            F.bit_or("mask").alias("mask"),
         )
     )
 
@@ -122,29 +134,48 @@ def _could_rank(shared: Column) -> Column:
     return (best > F.col("floor")) | ((best == F.col("floor")) & wins_tie)
 
 
-def _search(own: DataFrame, others: DataFrame, guesses: DataFrame, limits: DataFrame) -> DataFrame:
-    """The pairs that could rank, with the shared listeners ``found`` among those not spared."""
-    found = (
-        join_in_tiles(own, others, "listener_id", "breadth", "other_artist_id")
-        .where(_could_rank(F.col("audience")) & F.expr("artist_id != other_artist_id"))
-        .selectExpr(*_PAIR, "1 AS found")
-    )
-    return (
-        found.unionByName(guesses.selectExpr(*_PAIR, "0 AS found"))
-        .groupBy(*_PAIR)
-        .agg(F.sum("found").alias("found"))
-        .join(limits, "artist_id")
-        .where(_could_rank(F.expr("found + spared")))
+def _block(artists: DataFrame) -> Column:
+    return F.pmod(F.hash("artist_id"), F.lit(shuffle_tasks(artists.sparkSession))).alias("block")
+
+
+def _meetings(own: DataFrame, members: DataFrame) -> DataFrame:
+    """Per listener, their ``artists`` of one block beside one tile of all their ``others``.
+
+    Such a meeting has ``found`` one shared listener, unless that listener is counted by the masks.
+    """
+    listener, found = ["listener_id", "breadth"], F.expr("int(bit = 0) AS found")
+    other = F.struct(*as_other("artist_id", "audience", "mask"))
+    blocks = own.groupBy(*listener, found, _block(own))
+    tiles = members.groupBy(*listener, tile_of("artist_id", "breadth").alias("tile"))
+    return join_in_tiles(
+        blocks.agg(F.collect_list(F.struct(*_OWN)).alias("artists")),
+        tiles.agg(F.collect_list(other).alias("others"), F.min("artist_id").alias("example")),
+        *listener,
+        "example",
+    ).select("block", "found", "artists", "others")
+
+
+def _met(guesses: DataFrame, limits: DataFrame) -> DataFrame:
+    """The guesses as meetings, so that they are counted also if all their listeners are spared."""
+    masks = limits.select(*as_other("artist_id", "mask"))
+    pairs = join_balanced(guesses, masks, "other_artist_id").join(limits, "artist_id")
+    return pairs.select(
+        _block(pairs),
+        F.lit(0).alias("found"),
+        F.array(F.struct(*_OWN)).alias("artists"),
+        F.array(F.struct("other_artist_id", "other_audience", "other_mask")).alias("others"),
     )
 
 
-def _confirm(candidates: DataFrame, spared: DataFrame, others: DataFrame) -> DataFrame:
-    """Complete each candidate's count by looking up the spared listeners in the other audience."""
-    listeners = spared.select("artist_id", "listener_id", "spared")
-    also_heard = others.selectExpr("listener_id", "other_artist_id", "true AS also_heard")
+def _count_shared(meetings: DataFrame) -> DataFrame:
+    """The exact ``shared_listeners`` of the pairs that could rank, still in their blocks."""
+    masked = F.expr("bit_count(mask & other_mask)")
+    unmasked = F.expr("least(audience - bit_count(mask), other_audience - bit_count(other_mask))")
     return (
-        join_in_tiles(candidates, listeners, "artist_id", "spared", "listener_id")
-        .join(also_heard, ["listener_id", "other_artist_id"], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("found") + F.count("also_heard")).alias("shared_listeners"))
+        meetings.repartitionById(shuffle_tasks(meetings.sparkSession), "block")
+        .select("block", "found", "others", F.inline("artists"))
+        .select("block", "found", *_OWN, F.inline("others"))
+        .where(_could_rank(masked + unmasked) & F.expr("artist_id != other_artist_id"))
+        .groupBy("block", *_PAIR)
+        .agg((F.max(masked) + F.sum("found")).alias("shared_listeners"))
     )

@@ -1,24 +1,23 @@
 """Listeners with similar tastes, by Jaccard similarity.
 
-Comparing all listeners of each artist is quadratic in the largest audience. With the prefix filter
-of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007), popular artists only confirm
-candidates found through rare ones. All reported figures are exact.
+Comparing all listeners of each artist is quadratic in the largest audience. Instead, listeners meet
+only where a band of their MinHash signatures agrees. All reported figures are exact.
 """
 
+from math import ceil, log, log1p
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.audiences import as_other, jaccard, memberships
-from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_balanced, join_in_tiles
-from playledger.operators.sequences import Sequences
 from playledger.sources.scratch import materialize
 
-# Above this many listeners, an artist's candidates are split further by MinHash. A pair with
-# similarity 0.5 shares at least one of 40 bands of 3 hashes with a probability of 99.5%.
-CROWD_SIZE = 5_000
-MINHASH_BANDS = 40
-MINHASH_ROWS = 3
+# The chance of missing a pair that is exactly at the threshold. Closer pairs are missed far less.
+MISS_RATE = 0.001
+
+# A band is made as long as it can be while such a pair still shares it with this chance.
+BAND_HIT_RATE, LONGEST_BAND = 0.08, 12
 
 # A taste's fingerprint has one bit flipped per artist, in this many 64-bit words.
 FINGERPRINT_WORDS = 4
@@ -27,23 +26,19 @@ _PAIR = ["listener_id", "other_listener_id", "breadth", "other_breadth"]
 
 
 def similar_listeners(
-    facts: DataFrame,
-    tracks: DataFrame,
-    threshold: float = 0.5,
-    min_artists: int = 10,
-    crowd_size: int = CROWD_SIZE,
+    facts: DataFrame, tracks: DataFrame, threshold: float = 0.5, min_artists: int = 10
 ) -> DataFrame:
     """Pairs of listeners with at least ``min_artists`` each whose tastes reach ``threshold``.
 
-    Two such tastes must share one of their rarer artists, so candidates meet only there. A pair can
-    be missed only if all of these are crowded, and then with the small odds of MinHash.
+    Whether a pair is found depends on nothing but its two tastes and the threshold.
     """
+    bands, rows = banding(threshold)
     members = materialize(memberships(facts, tracks).where(F.col("breadth") >= min_artists))
-    buckets = _into_buckets(_prefixes(members, threshold), members, crowd_size)
+    candidates = _candidates(_into_buckets(members, bands, rows), threshold)
     heard = members.select("listener_id", "artist_id", "breadth")
     also_heard = members.select(*as_other("listener_id"), "artist_id")
     return (
-        join_in_tiles(_candidates(buckets, threshold), heard, "listener_id", "breadth", "artist_id")
+        join_in_tiles(candidates, heard, "listener_id", "breadth", "artist_id")
         .join(also_heard, ["other_listener_id", "artist_id"])
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_artists"))
@@ -57,56 +52,34 @@ def similar_listeners(
     )
 
 
-def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
-    """The rarer artists of each taste, with its ``fingerprint``.
+def banding(threshold: float) -> tuple[int, int]:
+    """How many bands, of how many hashes each, keep the ``MISS_RATE`` at this threshold."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    similarity = min(threshold, 0.99)
+    rows = min(LONGEST_BAND, max(1, int(log(BAND_HIT_RATE, similarity))))
+    return ceil(log(MISS_RATE) / log1p(-(similarity**rows))), rows
 
-    Going from rare to popular, ``remaining`` counts a listener's artists from this one on. A taste
-    that shares none of the prefix has too few left to reach the threshold.
-    """
-    hot = HotKeys.find(members, "listener_id")
-    prefixes = (
-        Sequences.of(members, hot, [F.desc("audience"), "artist_id"])
-        .with_sum_before("more_popular", F.lit(1))
-        .rows()
-        .selectExpr("listener_id", "artist_id", "breadth", "more_popular + 1 AS remaining")
-        .where(F.col("remaining") / F.col("breadth") >= threshold)
-    )
+
+def _into_buckets(members: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Each listener's ``fingerprint`` in each ``bucket`` that they share, with its size."""
     bit = f"pmod(hash(artist_id), {64 * FINGERPRINT_WORDS})"
     words = [
         F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))")
         for word in range(FINGERPRINT_WORDS)
     ]
-    fingerprints = members.groupBy("listener_id").agg(F.array(*words).alias("fingerprint"))
-    return materialize(join_balanced(prefixes, fingerprints, "listener_id", like=members))
-
-
-def _into_buckets(prefixes: DataFrame, members: DataFrame, crowd_size: int) -> DataFrame:
-    """Add the ``bucket`` in which listeners meet, and its ``bucket_size``.
-
-    A bucket is an artist or, for a crowded one, an artist together with one MinHash band.
-    """
-    buckets = _with_bucket_size(prefixes.withColumn("bucket", F.xxhash64("artist_id")))
-    is_crowded = F.col("bucket_size") > crowd_size
-    if buckets.where(is_crowded).isEmpty():
-        return buckets
-    minima = [F.min(F.xxhash64("band", F.lit(row), "artist_id")) for row in range(MINHASH_ROWS)]
-    bands = materialize(
-        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
+    tastes = members.groupBy("listener_id", "breadth").agg(F.array(*words).alias("fingerprint"))
+    minima = [F.min(F.xxhash64("band", F.lit(row), "artist")) for row in range(rows)]
+    entries = materialize(
+        members.withColumn("artist", F.xxhash64("artist_id"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("listener_id", "band")
-        .agg(F.xxhash64(*minima).alias("signature"))
-    )
-    split = materialize(
-        join_balanced(buckets.where(is_crowded), bands, "listener_id", like=prefixes)
-        .withColumn("bucket", F.xxhash64("bucket", "signature"))
-        .drop("bucket_size", "band", "signature")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
-    return buckets.where(~is_crowded).unionByName(_with_bucket_size(split))
-
-
-def _with_bucket_size(entries: DataFrame) -> DataFrame:
-    """Add ``bucket_size``, leaving out entries that are alone in their bucket."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return join_balanced(entries, sizes.where("bucket_size > 1"), "bucket")
+    shared = join_balanced(entries, sizes.where("bucket_size > 1"), "bucket")
+    return materialize(shared.join(tastes, "listener_id"))
 
 
 def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
@@ -115,17 +88,14 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
     Two fingerprints differ in at most as many bits as the tastes differ in artists (Sandes et al.,
     "Bitmap Filter", 2017).
     """
-    # The listener with the smaller taste needs a shorter prefix, and takes the "other" side.
-    others = buckets.where(jaccard(F.col("remaining"), "breadth", "breadth") >= threshold).select(
-        "bucket", "bucket_size", *as_other("listener_id", "breadth", "remaining", "fingerprint")
+    others = buckets.select(
+        "bucket", "bucket_size", *as_other("listener_id", "breadth", "fingerprint")
     )
     differing_bits = " + ".join(
         f"bit_count(fingerprint[{word}] ^ other_fingerprint[{word}])"
         for word in range(FINGERPRINT_WORDS)
     )
-    most_shared = F.expr(
-        f"least(remaining, other_remaining, (breadth + other_breadth - ({differing_bits})) / 2)"
-    )
+    most_shared = F.expr(f"least(other_breadth, (breadth + other_breadth - ({differing_bits})) / 2)")
     return (
         join_in_tiles(buckets, others, "bucket", "bucket_size", "other_listener_id")
         .where(F.struct("other_breadth", "other_listener_id") < F.struct("breadth", "listener_id"))

@@ -1,8 +1,10 @@
 """Builders for small inputs, and the comparison of results."""
 
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +35,24 @@ def stop_after_commit():
     return patch.object(OwnFolder, "publish_as", publish_and_stop)
 
 
+@contextmanager
+def shuffles(spark):
+    """Gives a list that at the end holds, for each stage run, the shuffled rows that each task read."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1_000)
+        metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+        stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

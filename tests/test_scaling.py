@@ -87,6 +87,14 @@ def test_a_balanced_join_spreads_hot_keys_and_loses_no_row(spark, configure, how
     assert max(Counter(row[-1] for row in placed).values()) < 2_400
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    plays = spark.range(4_000, numPartitions=1).selectExpr("id", "0L AS key", "map(1, 2) AS _salt")
+    joined = join_balanced(plays, spark.range(10).toDF("key"), "key")
+    assert joined.columns == ["key", "id", "_salt"]
+    assert max(Counter(rows(joined, F.spark_partition_id())).values()) < 1_500
+
+
 def test_split_keys_survive_the_loss_of_shuffle_files(spark, configure):
     configure(AS_ON_A_CLUSTER)
     plays = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").distinct()

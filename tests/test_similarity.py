@@ -5,12 +5,13 @@ from itertools import combinations
 
 import pytest
 
+from playledger.analytics import similar_artists
 from playledger.analytics.similar_artists import closest_artists
-from playledger.analytics.similar_listeners import CROWD_SIZE, similar_listeners
+from playledger.analytics.similar_listeners import similar_listeners
 from playledger.operators import joins
 from playledger.plain_sql import plain_sql
 from playledger.sources.dataset import Dataset
-from tests.support import assert_matches_sql, rows, sql_rows, write_dataset
+from tests.support import assert_matches_sql, rows, shuffles, sql_rows, write_dataset
 
 ARTISTS = 120
 
@@ -45,30 +46,43 @@ def dataset_of(spark, tmp_path, monkeypatch):
     return write
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_similar_artists_are_exact(dataset_of, seed):
+@pytest.mark.parametrize(("seed", "masked"), [(1, 64), (2, 64), (2, 1)])
+def test_similar_artists_are_exact(dataset_of, monkeypatch, seed, masked):
+    monkeypatch.setattr(similar_artists, "MASKED_LISTENERS", masked)
     data = dataset_of(random_tastes(seed))
     assert_matches_sql(closest_artists(data.facts(), data.tracks()), data.folder, "similar_artists")
 
 
-@pytest.mark.parametrize(("crowd_size", "recall"), [(CROWD_SIZE, 1.0), (1, 0.95)])
-def test_similar_listeners_are_right_and_nearly_complete(dataset_of, crowd_size, recall):
+def test_broad_listeners_do_not_make_the_shuffles_quadratic(spark):
+    def shuffled_rows(artists):
+        tracks = spark.range(artists).selectExpr("string(id) AS track_id", "string(id) AS artist_id")
+        plays = spark.range(20 * artists).where("xxhash64(id) > 0")
+        facts = plays.selectExpr("id % 20 AS listener_id", "string(id div 20) AS track_id")
+        with shuffles(spark) as stages:
+            assert len(closest_artists(facts, tracks).collect()) == 5 * artists
+        return sum(map(sum, stages))
+
+    assert shuffled_rows(1_000) < 2.3 * shuffled_rows(500)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.3])
+def test_similar_listeners_are_right_and_nearly_complete(dataset_of, threshold):
     tastes = random_tastes(seed=3)
     tastes += [set(range(10)), set(range(20)), set(range(9))]
     qualifying = {
         (one, other, len(a & b), len(a & b) / len(a | b))
         for (one, a), (other, b) in combinations(enumerate(tastes), 2)
-        if min(len(a), len(b)) >= 10 and 2 * len(a & b) >= len(a | b)
+        if min(len(a), len(b)) >= 10 and len(a & b) / len(a | b) >= threshold
     }
     data = dataset_of(tastes)
-    found = rows(similar_listeners(data.facts(), data.tracks(), crowd_size=crowd_size))
+    found = rows(similar_listeners(data.facts(), data.tracks(), threshold))
     assert len(qualifying) > 30
     assert set(found) <= qualifying
-    assert len(found) == len(set(found)) >= recall * len(qualifying)
+    assert len(found) == len(set(found)) >= 0.99 * len(qualifying)
 
 
 @pytest.mark.parametrize("dataset", ["awkward_data", "large_data"])
-def test_without_crowded_artists_no_similar_listeners_are_missed(spark, request, dataset):
+def test_no_similar_listeners_of_the_samples_are_missed(spark, request, dataset):
     data = Dataset(spark, request.getfixturevalue(dataset))
     qualifying = sql_rows(
         data.folder,

@@ -1,4 +1,7 @@
-"""Each model trained on a dataset folder, as a function of ``(spark, sf_dir)``."""
+"""Each model trained on a dataset folder, as a function of ``(spark, sf_dir)``.
+
+A model's quality on held-out plays is logged, and is the metadata of the column that it predicts.
+"""
 
 import logging
 from datetime import UTC, datetime
@@ -22,7 +25,7 @@ def recommend_artists(
     data = Dataset(spark, sf_dir)
     suggestions, quality = recommendations.recommend_artists(data.facts(), data.tracks(), cutoff)
     logger.info("Artist suggestions: %s", quality)
-    return suggestions
+    return suggestions.withMetadata("score", quality)
 
 
 def listener_habit_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,12 +34,16 @@ def listener_habit_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def predict_listener_return(
-    spark: SparkSession, sf_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    sf_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    training_weeks: int = returns.TRAINING_WEEKS,
 ) -> DataFrame:
     """Each listener's chance of playing anything in the coming week. Its quality is logged."""
-    predictions, quality = returns.predict_listener_return(Dataset(spark, sf_dir).facts(), cutoff)
+    facts = Dataset(spark, sf_dir).facts()
+    predictions, quality = returns.predict_listener_return(facts, cutoff, training_weeks)
     logger.info("Return forecast: %s", quality)
-    return predictions
+    return predictions.withMetadata("probability", quality)
 
 
 def track_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,13 +69,15 @@ def weekly_snapshots(facts: DataFrame, cutoff: datetime, weeks: int = TRAINING_W
     )
 
 
-def predict_listener_return(facts: DataFrame, cutoff: datetime) -> Forecast:
+def predict_listener_return(
+    facts: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS
+) -> Forecast:
     """Each known listener's ``probability`` of playing anything in the week from ``cutoff`` on.
 
-    A logistic regression is fitted on earlier snapshots, whose outcomes all lie before the cutoff.
-    Later plays only decide ``returned`` and the quality figures.
+    A logistic regression is fitted on the snapshots of so many ``training_weeks``, whose outcomes
+    all lie before the cutoff. Later plays only decide ``returned`` and the quality figures.
     """
-    snapshots = materialize(weekly_snapshots(facts, cutoff)).withColumns(
+    snapshots = materialize(weekly_snapshots(facts, cutoff, training_weeks)).withColumns(
         {"features": array_to_vector("features"), "label": F.col("returned").cast("double")}
     )
     training = snapshots.where(F.col("weeks_back") > 0)

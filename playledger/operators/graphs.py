@@ -1,18 +1,17 @@
 """Iterative graph algorithms as joins and aggregations, with progress saved on shared storage."""
 
-from math import ceil, log
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_balanced
+from playledger.session import shuffle_tasks
 from playledger.sources.scratch import Scratch, materialize
 
-# How many PageRank iterations run as one plan before the scores are saved.
-ITERATIONS_PER_SAVE = 7
+# In PageRank, the edges that leave a hub are spread over tasks in pieces of about this size.
+EDGES_PER_PIECE = 10_000
 
-# About how many communities merge into one in an iteration of label propagation.
-COMMUNITY_GROWTH = 4
+# How far labels spread when communities are sought.
+PROPAGATION_STEPS = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,12 +55,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def communities(edges: DataFrame) -> DataFrame:
+def communities(edges: DataFrame, iterations: int = PROPAGATION_STEPS) -> DataFrame:
     """``(node, community)`` for ``(source, target, weight)`` edges that run in both directions.
 
     This is label propagation with the rule of Barber and Clark, "Detecting network communities by
     propagating labels under constraints" (2009): a node joins the community to which it is tied
-    most beyond chance, so hubs do not pull everything together.
+    most beyond chance, so hubs do not pull everything together. A label moves at most one edge in
+    each of the ``iterations``, whatever the size of the graph.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges.withColumnRenamed("source", "node"))
@@ -69,8 +69,8 @@ def communities(edges: DataFrame) -> DataFrame:
     nodes = scratch.save(strengths.withColumn("community", F.col("node")))
     edges = scratch.save(join_balanced(edges, nodes.drop("community"), "node"))
 
-    count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    for _ in range(ceil(log(max(count, 1), COMMUNITY_GROWTH))):
+    (total_strength,) = nodes.agg(F.sum("strength")).first()
+    for _ in range(iterations if total_strength else 0):
         nodes = scratch.save(_join_closest_community(nodes, edges, total_strength))
     return nodes.drop("strength")
 
@@ -106,39 +106,47 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
     )
-    flows = scratch.save(_score_flows(edges, nodes, damping))
-
-    # Emptying a full pool gives every node its equal starting score.
-    scores = flows.where(F.col("source").isNull()).select("target", "share").toDF("node", "score")
-    for iteration in range(1, iterations + 1):
-        scores = (
-            flows.join(scores, F.col("source").eqNullSafe(F.col("node")))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        )
-        if iteration % ITERATIONS_PER_SAVE == 0:
-            scores = scratch.save(scores)
-    return nodes.join(scores, "node")
-
-
-def _score_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """One iteration as a table: the ``share`` of a ``source``'s score that a ``target`` receives.
-
-    The null node is a pool that holds what the nodes are about to spread evenly. Its flows keep it
-    one iteration ahead, so an iteration is a single join and needs no total over all nodes.
+    count = nodes.count()
+    if not count:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    # A score is what a node has ``received`` along edges, plus an even share of all the rest.
+    flows = scratch.save(_score_flows(edges, damping))
+    flows = flows.repartition(shuffle_tasks(edges.sparkSession), "node", "piece").persist()
+    received, even = flows.selectExpr("target AS node", "pieces", "0D AS received").limit(0), 1 / count
+    try:
+        for _ in range(iterations):
+            total = Observation()
+            sent = _send_scores(flows, received, even).observe(total, F.sum("received").alias("sum"))
+            received, even = scratch.save(sent), (1 - total.get["sum"]) / count
+    finally:
+        flows.unpersist()
+    score = F.zeroifnull("received") + even
+    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+
+
+def _score_flows(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a ``node``'s score that each ``target`` receives.
+
+    A row lies in one ``piece`` of its node's edges, and tells how many ``pieces`` its target has.
     """
-    senders = nodes.select(F.col("node").alias("source"), "weight_out")
-    along_edges = edges.join(senders, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    senders = edges.groupBy("source").agg(
+        F.sum("weight").alias("weight_out"), F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces")
+    )
+    flows = join_balanced(edges, senders, "source").select(
+        F.col("source").alias("node"),
+        F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
+        "target",
+        (damping * F.col("weight") / F.col("weight_out")).alias("share"),
     )
-    from_pool = nodes.select(F.lit(None), "node", F.lit(1 / max(nodes.count(), 1)))
-    to_nodes = along_edges.union(from_pool)
-
-    spread = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    receivers = nodes.select(F.col("node").alias("target"), spread.alias("spread"))
-    to_pool = (
-        to_nodes.join(receivers, "target")
-        .groupBy("source")
-        .agg(F.sum(F.col("share") * F.col("spread")).alias("share"))
+    receivers = senders.selectExpr("source AS target", "pieces")
+    return join_balanced(flows, receivers, "target", "left", like=edges).fillna({"pieces": 1})
+
+
+def _send_scores(flows: DataFrame, received: DataFrame, even: float) -> DataFrame:
+    copies = received.selectExpr("node", "explode(sequence(0, pieces - 1)) AS piece", "received")
+    return (
+        flows.join(copies, ["node", "piece"], "left")
+        .groupBy(F.col("target").alias("node"), "pieces")
+        .agg(F.sum(F.col("share") * (F.zeroifnull("received") + even)).alias("received"))
     )
-    return to_nodes.unionByName(to_pool, allowMissingColumns=True)

@@ -7,10 +7,12 @@ from itertools import permutations
 import pytest
 
 from playledger.analytics.queries import artist_flow_rank
+from playledger.operators import graphs
 from playledger.operators.graphs import communities, connected_components, page_rank
 from playledger.plain_sql import plain_sql
 from playledger.schemas import LONG, TEXT, record
-from tests.support import frame, rows, sql_rows
+from tests.support import frame, rows, shuffles, sql_rows
+from tests.test_scaling import AS_ON_A_CLUSTER
 
 EDGE = record(source=TEXT, target=TEXT, weight=LONG)
 
@@ -71,3 +73,24 @@ def test_a_hub_does_not_merge_the_communities_around_it(spark):
     for node, community in rows(communities(frame(spark, edges, EDGE)).where("node != 'hub'")):
         found[community].add(node)
     assert list(found.values()) == circles
+
+
+def test_unconnected_nodes_do_not_change_how_far_labels_spread(spark):
+    def chain(name, length):
+        nodes = [f"{name}{number:03}" for number in range(length)]
+        return [(*ends, 1) for pair in zip(nodes, nodes[1:]) for ends in permutations(pair)]
+
+    alone = rows(communities(frame(spark, chain("a", 16), EDGE)))
+    among_others = communities(frame(spark, chain("a", 16) + chain("b", 300), EDGE))
+    assert rows(among_others.where("node < 'b'")) == alone
+
+
+def test_no_task_ranks_all_the_edges_of_a_hub(spark, configure, monkeypatch):
+    configure(AS_ON_A_CLUSTER)
+    monkeypatch.setattr(graphs, "EDGES_PER_PIECE", 50)
+    edges = [("hub", f"leaf {number}", 1 + number % 3) for number in range(2_000)]
+    edges.append(("leaf 0", "hub", 1))
+    with shuffles(spark) as stages:
+        ranked = rows(page_rank(frame(spark, edges, EDGE), 0.85, 3))
+    assert ranked == plain_page_rank(edges, 0.85, 3)
+    assert max(task for stage in stages for task in stage) < 1_000

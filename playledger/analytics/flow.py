@@ -28,11 +28,14 @@ def next_track_transitions(facts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def track_skip_rates(facts: DataFrame) -> DataFrame:
-    """How often listeners move on early from each track, over the plays that have a length."""
+    """How often listeners move on early from each track, over the plays that have a length.
+
+    Several spellings of one instant count as one play.
+    """
     heard, listed = F.col("heard_ms"), F.col("listed_ms")
     return (
         with_time_heard(facts)
-        .where(F.isnotnull("track_id") & (listed > 0))
+        .where(F.isnotnull("track_id") & (listed > 0) & ~F.col("doubled"))
         .groupBy("track_id")
         .agg(
             F.count("*").alias("plays"),

@@ -1,9 +1,11 @@
 """Audits of the log of track lookups: how often the service refuses, and what retrying achieves."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.times import millis_between, utc_date
+from playledger.functions.times import millis_between, more_than_apart, utc_date
 from playledger.operators.hot_keys import HotKeys
 from playledger.operators.sequences import Sequences
 from playledger.operators.tracks import (
@@ -14,6 +16,9 @@ from playledger.operators.tracks import (
     decode_responses,
 )
 
+# A client retries within seconds. An attempt after a longer pause than this is a new lookup.
+RETRY_PAUSE = timedelta(minutes=5)
+
 
 def lookup_outcomes_daily(responses: DataFrame) -> DataFrame:
     """Per UTC day, the ``attempts`` to look up a track, split by how they ended."""
@@ -33,25 +38,33 @@ def lookup_outcomes_daily(responses: DataFrame) -> DataFrame:
     return by_status.join(by_document, "fetch_date", "left").fillna(0)
 
 
-def lookup_retry_audit(responses: DataFrame) -> DataFrame:
+def lookup_retry_audit(responses: DataFrame, pause: timedelta = RETRY_PAUSE) -> DataFrame:
     """The lookups whose first attempt failed: how many attempts they took, and how long.
 
-    A lookup goes on until the service says that the track was ``found`` or ``not_found``. Its
-    ``outcome`` is ``unanswered`` if the log ends first. ``lookup_no`` counts all of a track's
-    lookups, including those that needed no retry.
+    A lookup ends when the service says that the track was ``found`` or ``not_found``, or as
+    ``gave_up`` when no attempt follows within ``pause``. Its ``outcome`` is ``unanswered`` if the
+    log ends before that can be told. ``lookup_no`` counts all of a track's lookups, including those
+    that needed no retry.
     """
+    (log_end,) = responses.agg(F.unix_micros(F.max("fetched_at"))).first()
+    quiet_until = F.coalesce("next.fetched_at", F.timestamp_micros(F.lit(log_end).cast("long")))
     status = F.col("http_status")
-    answer = F.when(status == HTTP_OK, "found").when(status == HTTP_NOT_FOUND, "not_found")
+    outcome = (
+        F.when(status == HTTP_OK, "found")
+        .when(status == HTTP_NOT_FOUND, "not_found")
+        .when(more_than_apart("fetched_at", quiet_until, pause), "gave_up")
+    )
     return (
         Sequences.of(responses.drop("body"), HotKeys.find(responses, "track_id"), RESPONSE_ORDER)
-        .with_sum_before("answers", answer.isNotNull().cast("int"))
+        .with_next("fetched_at")
+        .with_sum_before("ended", outcome.isNotNull().cast("int"))
         .aggregate(
-            [(F.col("answers") + 1).alias("lookup_no")],
+            [(F.col("ended") + 1).alias("lookup_no")],
             F.min("fetched_at").alias("first_attempt_at"),
             F.count("*").alias("attempts"),
             F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),
             millis_between(F.min("fetched_at"), F.max("fetched_at")).alias("waited_ms"),
-            F.coalesce(F.max(answer), F.lit("unanswered")).alias("outcome"),
+            F.coalesce(F.max(outcome), F.lit("unanswered")).alias("outcome"),
         )
-        .where("attempts > 1 OR outcome = 'unanswered'")
+        .where("attempts > 1 OR outcome IN ('gave_up', 'unanswered')")
     )

@@ -1,16 +1,24 @@
-WITH numbered AS (
-    SELECT track_id, epoch_us(fetched_at) AS fetched_us, http_status,
-        1 + count(*) FILTER (http_status IN (200, 404)) OVER (
-            PARTITION BY track_id ORDER BY fetched_at, response_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS lookup_no
+WITH attempts AS (
+    SELECT track_id, response_id, epoch_us(fetched_at) AS fetched_us, http_status,
+        lag(http_status) OVER in_order IN (200, 404)
+            OR fetched_us - lag(fetched_us) OVER in_order > 300_000_000 AS starts_anew
     FROM track_responses
+    WINDOW in_order AS (PARTITION BY track_id ORDER BY fetched_at, response_id)
+), numbered AS (
+    SELECT *, 1 + count(*) FILTER (starts_anew) OVER (PARTITION BY track_id) AS lookups,
+        1 + count(*) FILTER (starts_anew) OVER (
+            PARTITION BY track_id ORDER BY fetched_us, response_id
+        ) AS lookup_no
+    FROM attempts
 )
 SELECT track_id, lookup_no, make_timestamp(min(fetched_us)) AS first_attempt_at,
     count(*) AS attempts, count(*) FILTER (http_status = 429) AS rate_limited,
     (max(fetched_us) - min(fetched_us)) // 1000 AS waited_ms,
     CASE WHEN bool_or(http_status = 200) THEN 'found'
-        WHEN bool_or(http_status = 404) THEN 'not_found' ELSE 'unanswered' END AS outcome
+        WHEN bool_or(http_status = 404) THEN 'not_found'
+        WHEN lookup_no < lookups
+            OR (SELECT max(fetched_us) FROM attempts) - max(fetched_us) > 300_000_000 THEN 'gave_up'
+        ELSE 'unanswered' END AS outcome
 FROM numbered
-GROUP BY track_id, lookup_no
+GROUP BY track_id, lookup_no, lookups
 HAVING bool_or(http_status NOT IN (200, 404))

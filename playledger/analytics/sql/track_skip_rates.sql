@@ -5,6 +5,6 @@ FROM (
     SELECT track_id, duration_ms,
         least(duration_ms, (epoch_us(next_ts) - epoch_us(played_ts)) // 1000) AS heard
     FROM ordered_plays
-    WHERE track_id IS NOT NULL AND duration_ms > 0
+    WHERE track_id IS NOT NULL AND duration_ms > 0 AND next_ts IS DISTINCT FROM played_ts
 )
 GROUP BY track_id

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions.times import millis_between, utc_date
 from playledger.operators.contract import is_valid
-from playledger.operators.cursor import cursor_ms, facts_in_reach, is_after_cursor, with_cursor
+from playledger.operators.cursor import cursor_ms, is_after_cursor, with_cursor
 from playledger.operators.facts import PAGE_ARRIVAL, PAGE_SIZE
 from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_balanced
 from playledger.operators.pages import PAGE_COLUMNS, judge_pages
 from playledger.operators.sequences import Sequences
 from playledger.sources.scratch import materialize
+from playledger.sources.warehouse import Warehouse
 
 
 def replay_scheduled_runs(pages: DataFrame, facts: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def stalled_listeners(pages: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
+def reconcile_pages_with_facts(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """What became of each distinct valid play on any page.
 
     Its ``status`` is ``stored``, ``conflict`` (stored with other values), ``missed`` (behind the
@@ -106,8 +107,8 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("page_id").alias("pages"), F.bool_or("accepted").alias("loadable"))
     )
     values = F.struct("track_id", "duration_ms")
-    recent = facts_in_reach(plays.withColumn("play_date", utc_date("played_ts")), facts)
-    stored = recent.select(*schemas.FACT_KEY, values.alias("stored"))
+    nearby = warehouse.history_near(plays.withColumn("play_date", utc_date("played_ts")))
+    stored = nearby.select(*schemas.FACT_KEY, values.alias("stored"))
     status = (
         F.when(F.col("stored") == values, "stored")
         .when(F.col("stored").isNotNull(), "conflict")
@@ -115,7 +116,7 @@ def reconcile_pages_with_facts(pages: DataFrame, facts: DataFrame) -> DataFrame:
         .otherwise("missed")
     )
     return (
-        with_cursor(plays, recent)
+        with_cursor(plays, warehouse.cursors())
         .join(stored, schemas.FACT_KEY, "left")
         .select(*schemas.HISTORY.names, "pages", "loadable", status.alias("status"))
     )

@@ -25,7 +25,7 @@ def page_overflow_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_pages_with_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which plays on the pages are stored, stored differently, skipped or still waiting."""
     data = Dataset(spark, sf_dir)
-    return polls.reconcile_pages_with_facts(data.pages(), data.facts())
+    return polls.reconcile_pages_with_facts(data.pages(), data.stored())
 
 
 def stalled_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:

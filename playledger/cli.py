@@ -21,6 +21,14 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def date_or_moment(text: str) -> date:
+    """A date, or a date with a time, in ISO format."""
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return datetime.fromisoformat(text)
+
+
 # How each parameter of a command is read from the command line.
 OPTIONS = {
     "warehouse": {"help": "location of the warehouse"},
@@ -36,7 +44,7 @@ OPTIONS = {
     "name": {"choices": sorted(dataset_queries()), "metavar": "NAME", "help": "see 'queries'"},
     "listener": {"type": int, "help": "the id of the one listener whose data this is"},
     "mode": {"type": Mode, "choices": list(Mode), "help": "which plays to take (default: new)"},
-    "since": {"type": date.fromisoformat, "help": "skip pages fetched before this UTC date"},
+    "since": {"type": date_or_moment, "help": "take pages from this UTC date or after this moment"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to take as now"},
     "cutoff": {"type": datetime.fromisoformat, "help": "end of training (default: last Monday)"},
     "week_of": {"type": date.fromisoformat, "nargs": "+", "help": "a day of each week to rebuild"},

@@ -11,26 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions.times import midnight, start_of_week
+from playledger.functions.times import start_of_week
 from playledger.models import recommendations, returns, segments
 from playledger.operators.contract import ContractError
-from playledger.operators.cursor import high_watermark
-from playledger.operators.pages import page_verdicts
+from playledger.operators.pages import fetched_since, page_verdicts
 from playledger.plans import history, metadata, staging, weekly
 from playledger.plans.ingest import Load, Mode
-from playledger.plans.publish import publish_stats, publish_week, report_table
+from playledger.plans.publish import current_report_folder, publish_stats, publish_week
 from playledger.registry import dataset_queries
 from playledger.sources.dataset import read_parquet, stream_parquet
 from playledger.sources.raw_zone import RawZone, read_saved_responses
 from playledger.sources.scratch import Scratch
-from playledger.sources.table import Table
+from playledger.sources.table import POINTER_FILE, Table
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming.chart import TrackChartStream
 from playledger.streaming.enrich import LateMetadataStream, plays_and_answers
 from playledger.streaming.job import StreamJob
 from playledger.streaming.load import LoadStream
 from playledger.streaming.sessions import SessionStream
-from playledger.streaming.stats import StatsStream
+from playledger.streaming.stats import StatsStream, streamed_documents
 from playledger.streaming.windows import ContractMonitorStream, RollingTimeStream
 
 Summary = dict[str, object]
@@ -51,7 +50,7 @@ def import_history(
     if listener is not None:
         plays = plays.withColumn("listener_id", F.lit(listener))
     history.import_history(store, plays, spark.read.parquet(tracks))
-    return {"plays": store.facts.read().count(), "tracks": store.tracks.read().count()}
+    return {"plays": store.history().count(), "tracks": store.tracks.read().count()}
 
 
 def land(spark: SparkSession, pages: str, raw_zone: str, listener: int | None = None) -> Summary:
@@ -59,16 +58,19 @@ def land(spark: SparkSession, pages: str, raw_zone: str, listener: int | None =
 
     They are read from Parquet or, for a single listener, from JSON files that each hold one page.
     """
+    zone = RawZone(spark, raw_zone)
     if listener is None:
-        source = read_parquet(spark, pages, schemas.PAGE)
+        landed = zone.land(read_parquet(spark, pages, schemas.PAGE))
     else:
-        source = read_saved_responses(spark, pages, listener)
-    return {"pages_landed": RawZone(spark, raw_zone).land(source).count()}
+        landed = zone.land_saved(read_saved_responses(spark, pages, listener))
+    return {"pages_landed": landed.count()}
 
 
-def validate(spark: SparkSession, raw_zone: str, strict: bool = False) -> Summary:
+def validate(
+    spark: SparkSession, raw_zone: str, strict: bool = False, since: date | None = None
+) -> Summary:
     """Check landed pages against the data contract without loading them."""
-    verdicts = page_verdicts(RawZone(spark, raw_zone).pages())
+    verdicts = page_verdicts(fetched_since(RawZone(spark, raw_zone).pages(), since))
     counts = dict(verdicts.groupBy("verdict").count().collect())
     if strict and counts.keys() & {"broken", "rejected"}:
         raise ContractError(f"Some pages would be refused: {counts}")
@@ -77,7 +79,13 @@ def validate(spark: SparkSession, raw_zone: str, strict: bool = False) -> Summar
 
 def cursors(spark: SparkSession, warehouse: str, output: str) -> Summary:
     """Store each listener's cursor, for the poller to ask from."""
-    return {"cursors": _store(high_watermark(Warehouse(spark, warehouse).history()), output)}
+    return {"cursors": _store(Warehouse(spark, warehouse).cursors(), output)}
+
+
+def lookups(spark: SparkSession, responses: str, warehouse: str, output: str) -> Summary:
+    """Store the tracks that loads found uncached and that are still to be fetched."""
+    listed = metadata.lookup_work_list(_existing(spark, warehouse), _read_responses(spark, responses))
+    return {"lookups": _store(listed.where("pending").drop("pending"), output)}
 
 
 def load(
@@ -87,12 +95,12 @@ def load(
     warehouse: str,
     mode: Mode = Mode.NEW,
     since: date | None = None,
+    strict: bool = False,
 ) -> Summary:
     """Load plays from pages, and cache the metadata of their new tracks."""
-    source = _read_pages(spark, pages, since)
+    source, answers = _read_pages(spark, pages, since), _read_responses(spark, responses)
     with Scratch(spark) as scratch:
-        store = Warehouse(spark, warehouse)
-        prepared = Load.prepare(store, source, _read_responses(spark, responses), scratch, mode)
+        prepared = Load.prepare(Warehouse(spark, warehouse), source, answers, scratch, mode, strict)
         counts = dict(prepared.counts().collect())
         prepared.store()
     return counts
@@ -110,15 +118,22 @@ def publish(
     documents = job(Warehouse(spark, warehouse), output, as_of or datetime.now(UTC))
     if documents is None:
         return {"documents": 0, "report": None}
-    return {"documents": documents.count(), "report": report_table(spark, output).newest_folder()}
+    return {
+        "documents": documents.count(),
+        "report": current_report_folder(spark, output),
+        "pointer": f"{output}/{POINTER_FILE}",
+    }
 
 
 def document(spark: SparkSession, report: str, listener: int) -> Summary:
-    """Give one listener's document from the current report, as a front end would show it."""
-    published = report_table(spark, report)
-    if published.is_new():
-        raise FileNotFoundError(f"No report at {report}")
-    lines = spark.read.text(published.newest_folder())
+    """Give one listener's document from a published or streamed report, as a front end shows it."""
+    streamed = streamed_documents(spark, report)
+    if streamed.exists():
+        own = streamed.read_matching(spark.sql("SELECT bigint(?) AS listener_id", [listener]))
+        text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        lines = own.drop("bucket").select(text.alias("value"))
+    else:
+        lines = spark.read.text(current_report_folder(spark, report))
     line = lines.where(F.get_json_object("value", "$.listener_id") == str(listener)).first()
     if line is None:
         raise ValueError(f"The report has no document for listener {listener}")
@@ -133,9 +148,10 @@ def run(
     output: str,
     as_of: datetime | None = None,
     since: date | None = None,
+    strict: bool = False,
 ) -> Summary:
     """The scheduled run: load the new plays and, once that has succeeded, publish."""
-    counts = load(spark, pages, responses, warehouse, since=since)
+    counts = load(spark, pages, responses, warehouse, since=since, strict=strict)
     return counts | publish(spark, warehouse, output, as_of)
 
 
@@ -252,8 +268,8 @@ def stream_load(
 ) -> Summary:
     """Load pages as they arrive, late plays included."""
     zone = RawZone(spark, pages)
-    source = zone.stream() if zone.exists() else stream_parquet(spark, pages, schemas.PAGE)
     job = LoadStream(Warehouse(spark, warehouse), lambda: _read_responses(spark, responses))
+    source = zone.stream(job.path) if zone.exists() else stream_parquet(spark, pages, schemas.PAGE)
     return _follow(job, source, every)
 
 
@@ -267,15 +283,15 @@ def stream_stats(
     """Rewrite the JSON documents of listeners as their plays are loaded."""
     store = _existing(spark, warehouse)
     job = StatsStream(spark, output, store.tracks.read, as_of)
-    return _follow(job, store.facts.stream(), every)
+    return _follow(job, store.stream_history(job.path), every)
 
 
 def stream_rolling_time(
     spark: SparkSession, warehouse: str, output: str, every: timedelta | None = None
 ) -> Summary:
     """Keep each listener's totals over sliding seven-day windows current."""
-    source = _existing(spark, warehouse).facts.stream()
-    return _follow(RollingTimeStream(spark, output), source, every)
+    job = RollingTimeStream(spark, output)
+    return _follow(job, _existing(spark, warehouse).stream_history(job.path), every)
 
 
 def stream_chart(
@@ -327,12 +343,10 @@ def _existing(spark: SparkSession, path: str) -> Warehouse:
 
 
 def _read_pages(spark: SparkSession, path: str, since: date | None) -> DataFrame:
-    """The pages of a raw zone or of Parquet files, if need be only those fetched from a day on."""
+    """The pages of a raw zone or of Parquet files, if need be only the recent ones."""
     zone = RawZone(spark, path)
-    if zone.exists():
-        return zone.pages().where(F.col("fetch_date") >= since) if since else zone.pages()
-    pages = read_parquet(spark, path, schemas.PAGE)
-    return pages.where(F.col("fetched_at") >= midnight(since)) if since else pages
+    pages = zone.pages() if zone.exists() else read_parquet(spark, path, schemas.PAGE)
+    return fetched_since(pages, since)
 
 
 def _read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -340,9 +354,10 @@ def _read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` and return the folder that holds the new files."""
+    """Replace the table at ``path``; return the new files' folder, which ``current.json`` names."""
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
+    table.update_pointer()
     return table.newest_folder()
 
 

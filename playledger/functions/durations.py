@@ -2,16 +2,28 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 
+WIDE_INTEGER = DecimalType(38, 0)
+
 
 def sum_or_zero(values: Column | str) -> Column:
     """A sum that counts nulls as 0, and is 0 over no rows."""
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def wide_sum(values: str) -> Column:
+    """As ``sum_or_zero``, as a decimal that holds sums beyond 64 bits.
+
+    The upper and lower halves are summed apart, which is much faster than adding up decimals.
+    """
+    upper, lower = F.shiftright(values, 32), F.col(values).bitwiseAND((1 << 32) - 1)
+    return sum_or_zero(upper).cast(WIDE_INTEGER) * (1 << 32) + sum_or_zero(lower)
+
+
 def play_totals() -> list[Column]:
     """The aggregates ``plays`` and ``total_ms`` over facts."""
     return [F.count("*").alias("plays"), sum_or_zero("duration_ms").alias("total_ms")]
@@ -25,5 +37,5 @@ def merged_totals() -> list[Column]:
 def duration_label(milliseconds: Column) -> Column:
     """A label such as ``25h 3m``: whole hours without an upper bound, then whole minutes."""
     remainder = F.pmod(milliseconds, F.lit(MS_PER_HOUR))
-    hours = F.call_function("div", milliseconds - remainder, F.lit(MS_PER_HOUR))
+    hours = F.floor((milliseconds.cast(WIDE_INTEGER) - remainder) / MS_PER_HOUR)
     return F.format_string("%sh %sm", hours, F.floor(remainder / MS_PER_MINUTE))

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.times import midnight
-from playledger.operators.facts import played_from
 from playledger.operators.joins import join_balanced
 
 
@@ -21,19 +19,14 @@ def high_watermark(facts: DataFrame, listeners: DataFrame | None = None) -> Data
     return times.groupBy("listener_id").agg(cursor_ms())
 
 
-def facts_in_reach(plays: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts from the day of the oldest of some valid ``plays`` on.
+def furthest_cursors(cursors: DataFrame) -> DataFrame:
+    """The largest ``cursor_ms`` of each listener."""
+    return cursors.groupBy("listener_id").agg(F.max("cursor_ms").alias("cursor_ms"))
 
-    Older facts can neither equal one of the plays nor put a cursor ahead of one, so a comparison
-    reads only the recent partitions, however long the history is.
-    """
-    oldest = plays.select("play_date").orderBy("play_date").first()
-    return facts.where(played_from(midnight(oldest.play_date))) if oldest else facts.limit(0)
 
-
-def with_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the ``cursor_ms`` that ``facts`` give each play's listener."""
-    return join_balanced(plays, high_watermark(facts), "listener_id", "left")
+def with_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Add the ``cursor_ms`` of each play's listener."""
+    return join_balanced(plays, cursors, "listener_id", "left")
 
 
 def is_after_cursor(played_ts: Column | str, cursor: Column | None = None) -> Column:
@@ -42,12 +35,12 @@ def is_after_cursor(played_ts: Column | str, cursor: Column | None = None) -> Co
     return F.isnull(cursor) | (F.unix_millis(played_ts) > cursor)
 
 
-def plays_after_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:
+def plays_after_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
     """The plays that a poll from the cursor on would return, with that ``cursor_ms``."""
-    return with_cursor(plays, facts).where(is_after_cursor("played_ts"))
+    return with_cursor(plays, cursors).where(is_after_cursor("played_ts"))
 
 
-def plays_behind_cursor(plays: DataFrame, facts: DataFrame) -> DataFrame:
+def plays_behind_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
     """The plays that such a poll would skip, with how far they lie behind as ``behind_ms``."""
-    skipped = with_cursor(plays, facts).where(~is_after_cursor("played_ts"))
+    skipped = with_cursor(plays, cursors).where(~is_after_cursor("played_ts"))
     return skipped.withColumn("behind_ms", F.col("cursor_ms") - F.unix_millis("played_ts"))

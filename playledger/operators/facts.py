@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions.durations import duration_label, sum_or_zero
+from playledger.functions.durations import duration_label, sum_or_zero, wide_sum
 from playledger.functions.evaluation import once
 from playledger.functions.times import WEEK, as_utc, play_time, start_of_week, utc_date, week_start
 from playledger.operators.joins import join_balanced
@@ -95,14 +95,24 @@ def latest_plays(facts: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     return top_k(readable(facts), ["listener_id"], newest_first, limit).drop("week_start")
 
 
-def listening_time(facts: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
-    """``total_ms`` and its label per group. Every fact counts, with or without time or metadata."""
-    totals = facts.groupBy(*by).agg(sum_or_zero("duration_ms").alias("total_ms"))
+def listening_time(facts: DataFrame) -> DataFrame:
+    """Each listener's ``total_ms``, as a decimal, and its label.
+
+    Every fact counts, with or without time or metadata, and however long it claims to be.
+    """
+    totals = facts.groupBy("listener_id").agg(wide_sum("duration_ms").alias("total_ms"))
     return totals.withColumn("total_listening_time", duration_label(F.col("total_ms")))
 
 
 def total_listening_time(facts: DataFrame) -> DataFrame:
-    """Listening time per listener, and over all of them in a row with a null ``listener_id``."""
-    per_listener = listening_time(facts)
-    overall = listening_time(per_listener.withColumnRenamed("total_ms", "duration_ms"), by=())
-    return per_listener.unionByName(overall, allowMissingColumns=True)
+    """Listening time per listener, and over all of them in a row with a null ``listener_id``.
+
+    A total beyond 64 bits has its label but a null ``total_ms``.
+    """
+    per_listener = listening_time(facts).select("listener_id", "total_ms")
+    overall = per_listener.agg(sum_or_zero("total_ms").alias("total_ms"))
+    return per_listener.unionByName(overall, allowMissingColumns=True).select(
+        "listener_id",
+        F.col("total_ms").try_cast("long").alias("total_ms"),
+        duration_label(F.col("total_ms")).alias("total_listening_time"),
+    )

@@ -3,6 +3,8 @@
 A page is decoded and judged inside its own row, so bodies are never shuffled.
 """
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from playledger.functions.json_sql import (
     json_integer,
     json_text,
 )
-from playledger.functions.times import play_time, utc_date
+from playledger.functions.times import as_utc, midnight, play_time, utc_date
 from playledger.operators.contract import is_valid
 
 # Stands in for the artist of a track that lists none.
@@ -59,6 +61,24 @@ _PLAYS = f"""array_compact(transform(items, (item, item_index) -> CASE
 END))"""
 
 
+def fetched_since(pages: DataFrame, since: date | None) -> DataFrame:
+    """The pages fetched strictly after a moment, or from a UTC date on; all without either."""
+    if since is None:
+        return pages
+    if isinstance(since, datetime):
+        first_day, is_recent = as_utc(since).date(), F.col("fetched_at") > as_utc(since)
+    else:
+        first_day, is_recent = since, F.col("fetched_at") >= midnight(since)
+    if "fetch_date" in pages.columns:
+        is_recent &= F.col("fetch_date") >= first_day
+    return pages.where(is_recent)
+
+
+def each_page_once(pages: DataFrame) -> DataFrame:
+    """One row per ``page_id``. A page that was delivered twice is the same both times."""
+    return pages.dropDuplicates(["page_id"])
+
+
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's body by ``broken``, ``item_count`` and the array of its ``plays``.
 
@@ -108,8 +128,8 @@ def judge_pages(pages: DataFrame) -> DataFrame:
 
 def flatten_plays(pages: DataFrame) -> DataFrame:
     """One unvalidated row per play, keyed by page and ``item_index``. Repeated pages count once."""
-    plays = decode_pages(pages).select("page_id", "listener_id", F.inline("plays"))
-    return plays.select("page_id", "item_index", "listener_id", *schemas.PLAY.names).distinct()
+    plays = each_page_once(decode_pages(pages)).select("page_id", "listener_id", F.inline("plays"))
+    return plays.select("page_id", "item_index", "listener_id", *schemas.PLAY.names)
 
 
 def trackless_items(pages: DataFrame) -> DataFrame:
@@ -117,7 +137,7 @@ def trackless_items(pages: DataFrame) -> DataFrame:
     positions = F.sequence(F.lit(0), F.col("item_count").cast("int") - 1)
     skipped = F.explode(F.array_except(positions, "plays.item_index")).alias("item_index")
     incomplete = decode_pages(pages).where(F.size("plays") < F.col("item_count"))
-    return incomplete.select("page_id", skipped, "listener_id").distinct()
+    return each_page_once(incomplete).select("page_id", skipped, "listener_id")
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:

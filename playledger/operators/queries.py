@@ -15,7 +15,7 @@ _VIOLATION_CONTEXT = ("batch_id", "listener_id", "played_at")
 
 def scan_play_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page decoded into a typed, nested row: its item count and its array of plays."""
-    return pages.decode_pages(Dataset(spark, sf_dir).pages()).distinct()
+    return pages.each_page_once(pages.decode_pages(Dataset(spark, sf_dir).pages()))
 
 
 def flatten_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,13 +76,14 @@ def check_positive_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
 def high_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cursor of every listener with stored or staged plays."""
     data = Dataset(spark, sf_dir)
-    return cursor.high_watermark(data.warehouse().facts.read(), data.staged())
+    polled = data.staged().select("listener_id")
+    return cursor.furthest_cursors(data.cursors().unionByName(polled, allowMissingColumns=True))
 
 
 def plays_after_cursor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged plays that are newer than their listener's stored history."""
     data = Dataset(spark, sf_dir)
-    newer = cursor.plays_after_cursor(facts.with_play_time(data.staged()), data.facts())
+    newer = cursor.plays_after_cursor(facts.with_play_time(data.staged()), data.cursors())
     return newer.select(*schemas.STAGED_PLAY.names, "cursor_ms")
 
 
@@ -99,6 +100,7 @@ def uncached_track_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lookup_track_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first usable answer for each uncached track of the staged plays."""
+    # Only a saved list has a known size, which is what spares the log's bodies a shuffle.
     track_ids = materialize(uncached_track_ids(spark, sf_dir))
     answers = tracks.look_up(track_ids, Dataset(spark, sf_dir).responses())
     return tracks.first_usable(answers).select(*schemas.TRACK.names, "response_id")

@@ -30,8 +30,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def smallest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest, comparing its columns in order, with nulls last."""
+    others = [column for column in rows.columns if column not in key]
+    return _one_per_key(rows, key, [F.struct(F.isnull(name), name) for name in others], F.min_by)
+
+
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame, key: Sequence[str], order: Ordering, pick: Callable[..., Column]
 ) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column not in key))
     picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("picked"))

@@ -5,17 +5,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger import schemas
 from playledger.functions.durations import sum_or_zero
 from playledger.functions.times import start_of_week, week_start
 from playledger.operators.facts import played_before, project_facts
+from playledger.operators.ranking import smallest_per_key
 from playledger.sources.warehouse import FACT_TABLE, TRACK_TABLE, Warehouse
 
 
 def import_history(warehouse: Warehouse, history: DataFrame, tracks: DataFrame) -> None:
-    """Copy exported plays and tracks, one row per key, into the warehouse. Stored rows win."""
+    """Copy exported plays and tracks into the warehouse, one row per key.
+
+    Stored rows win. Of exported rows with one key the smallest does, comparing whole rows with
+    nulls last, so their order never matters. Rows without a key cannot be stored.
+    """
     warehouse.create()
-    warehouse.tracks.insert_new(tracks)
-    warehouse.add_facts(project_facts(history))
+    tracks = tracks.select(*schemas.TRACK.names).dropna(subset="track_id")
+    warehouse.tracks.insert_new(smallest_per_key(tracks, ["track_id"]))
+    facts = project_facts(history).dropna(subset=schemas.FACT_KEY)
+    warehouse.add_facts(smallest_per_key(facts, warehouse.facts.full_key))
+    warehouse.update_cursors()
 
 
 def census(warehouse: Warehouse) -> DataFrame:
@@ -30,11 +39,18 @@ def census(warehouse: Warehouse) -> DataFrame:
     return facts.unionByName(tracks, allowMissingColumns=True)
 
 
+def files_per_date(warehouse: Warehouse) -> DataFrame:
+    """How many ``files`` hold the live facts of each ``play_date``: what compaction brings down."""
+    placed = warehouse.facts.read().select("play_date", F.input_file_name().alias("file"))
+    return placed.groupBy("play_date").agg(F.count_distinct("file").alias("files"))
+
+
 def archive_closed_weeks(warehouse: Warehouse, as_of: datetime) -> None:
     """Move the facts from before the ISO week of ``as_of`` to the archive.
 
     Future and unreadable facts stay live. The live table is replaced only after the archive has
     committed, and the archive skips keys that it holds, so a stopped run can simply be repeated.
+    Archived facts go on counting for cursors, keys and reports.
     """
     is_closed = played_before(start_of_week(as_of))
 
@@ -46,6 +62,7 @@ def archive_closed_weeks(warehouse: Warehouse, as_of: datetime) -> None:
 
     if not warehouse.facts.read().where(is_closed).isEmpty():
         warehouse.facts.replace(archive_and_keep_the_rest)
+    warehouse.update_cursors()
 
 
 def archive_census(warehouse: Warehouse) -> DataFrame:

@@ -10,15 +10,29 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.durations import sum_or_zero
-from playledger.operators.cursor import facts_in_reach, plays_after_cursor, plays_behind_cursor
+from playledger.operators.contract import ContractError
+from playledger.operators.cursor import plays_after_cursor, plays_behind_cursor
 from playledger.operators.facts import PAGE_ARRIVAL, first_arrivals, latest_plays
 from playledger.operators.joins import join_balanced
 from playledger.operators.pages import accepted_plays, judge_pages, rejected_pages
 from playledger.operators.tracks import distinct_track_ids
 from playledger.plans.metadata import Lookups
-from playledger.sources.scratch import Scratch
+from playledger.session import run_together
+from playledger.sources.scratch import Scratch, materialize
 from playledger.sources.warehouse import Warehouse
 
+PAGES_IN_MESSAGE = 20
+
+
+class RejectedPagesError(ContractError):
+    """A strict load met pages that break the contract. ``pages`` has a row for each."""
+
+    def __init__(self, pages: DataFrame) -> None:
+        self.pages = pages
+        first = pages.select("page_id", "verdict").orderBy("page_id").take(PAGES_IN_MESSAGE)
+        named = ", ".join(f"{page_id} ({verdict})" for page_id, verdict in first)
+        super().__init__(f"Nothing was loaded. Refused pages: {pages.count()}, among them {named}")
+
 
 class Mode(StrEnum):
     """Which plays of the accepted pages a load takes."""
@@ -61,26 +75,39 @@ class Load:
         responses: DataFrame,
         scratch: Scratch,
         mode: Mode = Mode.NEW,
+        strict: bool = False,
     ) -> Self:
-        """Decode and judge the pages, select their plays and look up the uncached tracks."""
+        """Decode and judge the pages, select their plays and look up the uncached tracks.
+
+        If ``strict``, a single refused page raises ``RejectedPagesError``.
+        """
         judged = scratch.save(judge_pages(pages))
+        if strict and not judged.where("NOT accepted").isEmpty():
+            raise RejectedPagesError(materialize(rejected_pages(judged)))
         commit = warehouse.facts.last_commit().number
         plays = accepted_plays(judged).drop("item_index", "track_name", "artist_name")
         if mode != Mode.ALL:
-            plays = scratch.save(_select(plays, warehouse.facts.read(commit), mode))
+            plays = scratch.save(_select(plays, warehouse, mode))
         absent_at = commit if mode in (Mode.NEW, Mode.LATE) else None
         lookups = Lookups.prepare(warehouse, plays, responses, scratch)
         return cls(warehouse, judged, plays, absent_at, lookups)
 
     def store_tracks(self) -> DataFrame:
-        """The first write: record what was refused, and cache the new tracks."""
+        """The first step: record what was refused and what to look up, and cache the new tracks."""
         self.warehouse.create()
-        self.warehouse.rejected_pages.insert_new(rejected_pages(self.pages))
-        return self.lookups.store()
+        run_together(
+            self.warehouse.spark,
+            lambda: self.warehouse.rejected_pages.insert_new(rejected_pages(self.pages)),
+            lambda: self.lookups.queue(self.plays, "fetched_at"),
+            self.lookups.record_unusable,
+        )
+        return self.lookups.cache()
 
     def store_facts(self) -> DataFrame:
-        """The second write: add one fact per new key."""
-        return self.warehouse.add_facts(first_arrivals(self.plays, PAGE_ARRIVAL), self.absent_at)
+        """The second step: add one fact per new key, and store the cursors that they move."""
+        added = self.warehouse.add_facts(first_arrivals(self.plays, PAGE_ARRIVAL), self.absent_at)
+        self.warehouse.update_cursors()
+        return added
 
     def store(self) -> Added:
         """Write tracks, then facts.
@@ -111,20 +138,21 @@ class Load:
             _metrics(facts, plays_added=rows, stored_plays=rows),
             _metrics(self.lookups.track_ids, uncached_ids=rows),
             _metrics(found, tracks_added=rows, stored_tracks=rows),
-            _metrics(warehouse.facts.read(), stored_plays=rows),
+            _metrics(warehouse.history(), stored_plays=rows),
             _metrics(warehouse.tracks.read(), stored_tracks=rows),
         ]
         return reduce(DataFrame.unionByName, parts).groupBy("metric").agg(F.sum("n").alias("n"))
 
 
-def _select(plays: DataFrame, facts: DataFrame, mode: Mode) -> DataFrame:
+def _select(plays: DataFrame, warehouse: Warehouse, mode: Mode) -> DataFrame:
     if mode == Mode.FIRST:
         return latest_plays(first_arrivals(plays, PAGE_ARRIVAL)).drop("rank")
-    recent = facts_in_reach(plays, facts)
+    # Where no cursors are stored yet, this is the only time that the history is read for them.
+    warehouse.update_cursors()
     if mode == Mode.NEW:
-        return plays_after_cursor(plays, recent).drop("cursor_ms")
-    skipped = plays_behind_cursor(plays, recent).drop("cursor_ms")
-    return first_arrivals(skipped, PAGE_ARRIVAL).join(recent, schemas.FACT_KEY, "left_anti")
+        return plays_after_cursor(plays, warehouse.cursors()).drop("cursor_ms")
+    skipped = plays_behind_cursor(plays, warehouse.cursors()).drop("cursor_ms")
+    return warehouse.unknown_facts(first_arrivals(skipped, PAGE_ARRIVAL))
 
 
 def _metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -133,15 +161,20 @@ def _metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def ingest(
-    warehouse: Warehouse, pages: DataFrame, responses: DataFrame, mode: Mode = Mode.NEW
+    warehouse: Warehouse,
+    pages: DataFrame,
+    responses: DataFrame,
+    mode: Mode = Mode.NEW,
+    strict: bool = False,
 ) -> Added:
     """Load plays of the accepted ``pages``, and cache their tracks from ``responses``.
 
     The tables are created if absent. Refused pages and unusable documents are recorded in the
-    warehouse. Stored rows never change, so running the same load again adds nothing.
+    warehouse, except that a ``strict`` load raises ``RejectedPagesError`` for any refused page
+    before it writes anything. Stored rows never change, so running a load again adds nothing.
     """
     with Scratch(warehouse.spark) as scratch:
-        return Load.prepare(warehouse, pages, responses, scratch, mode).store()
+        return Load.prepare(warehouse, pages, responses, scratch, mode, strict).store()
 
 
 def backfill_late_plays(warehouse: Warehouse, pages: DataFrame, responses: DataFrame) -> DataFrame:

@@ -42,19 +42,50 @@ class Lookups:
         track_ids = scratch.save(uncached_track_ids(plays, warehouse.tracks.read(commit)))
         return cls(warehouse, track_ids, commit, scratch.save(look_up(track_ids, responses)))
 
-    def store(self) -> DataFrame:
-        """Cache each track's first usable response, and record the unusable documents.
+    def queue(self, plays: DataFrame, seen_at: str) -> None:
+        """Put the tracks on the work list, with their ``plays``. A listed track stays as it is."""
+        waiting = join_balanced(plays, self.track_ids, "track_id", "left_semi").groupBy("track_id")
+        self.warehouse.lookup_queue.insert_new(
+            waiting.agg(
+                F.count_distinct(*schemas.FACT_KEY).alias("plays"),
+                F.min(seen_at).alias("first_seen_at"),
+            )
+        )
+
+    def record_unusable(self) -> None:
+        """Record the documents from which no track can be cached."""
+        self.warehouse.unusable_documents.insert_new(self.answers.where("NOT usable"))
+
+    def cache(self) -> DataFrame:
+        """Store each track's first usable response, and return the added tracks as read back.
 
-        Returns the added tracks as read back. A stored track is never updated.
+        A stored track is never updated. Call this last: a repeated run skips cached tracks.
         """
-        self.warehouse.unusable_documents.insert_new(self.answers.where("NOT usable"))
         return self.warehouse.tracks.insert_new(first_usable(self.answers), self.absent_at)
 
 
-def cache_tracks(warehouse: Warehouse, plays: DataFrame, responses: DataFrame) -> DataFrame:
-    """Look up the uncached tracks of ``plays`` and store them; return the added tracks."""
+def cache_tracks(warehouse: Warehouse, staged: DataFrame, responses: DataFrame) -> DataFrame:
+    """List and look up the uncached tracks of ``staged`` plays; return the tracks that were added."""
     with Scratch(warehouse.spark) as scratch:
-        return Lookups.prepare(warehouse, plays, responses, scratch).store()
+        lookups = Lookups.prepare(warehouse, staged, responses, scratch)
+        run_together(
+            warehouse.spark, lambda: lookups.queue(staged, "received_at"), lookups.record_unusable
+        )
+        return lookups.cache()
+
+
+def lookup_work_list(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """The tracks that loads found uncached, whether they are still ``pending``, and why.
+
+    ``last_status`` is that of the track's latest response, or null if it was never asked for.
+    """
+    listed = warehouse.lookup_queue.read()
+    cached = warehouse.tracks.read().select("track_id", F.lit(True).alias("cached"))
+    return (
+        listed.join(cached, "track_id", "left")
+        .join(_latest_attempts(listed, responses), "track_id", "left")
+        .selectExpr(*listed.columns, "cached IS NULL AS pending", "http_status AS last_status")
+    )
 
 
 def repair_missing_metadata(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -68,9 +99,10 @@ def repair_missing_metadata(warehouse: Warehouse, responses: DataFrame) -> DataF
     missing = materialize(played.join(warehouse.tracks.read(commit), "track_id", "left_anti"))
     with Scratch(warehouse.spark) as scratch:
         answers = scratch.save(look_up(missing, responses))
-        repaired = Lookups(warehouse, missing, commit, answers).store()
+        lookups = Lookups(warehouse, missing, commit, answers)
+        lookups.record_unusable()
+        repaired = lookups.cache()
 
-    attempts = join_balanced(responses.drop("body"), missing, "track_id", "left_semi")
     status = F.col("http_status")
     outcome = (
         F.when(F.col("repaired"), "repaired")
@@ -81,7 +113,7 @@ def repair_missing_metadata(warehouse: Warehouse, responses: DataFrame) -> DataF
     )
     return (
         missing.join(repaired.withColumn("repaired", F.lit(True)), "track_id", "left")
-        .join(last_per_key(attempts, ["track_id"], RESPONSE_ORDER), "track_id", "left")
+        .join(_latest_attempts(missing, responses), "track_id", "left")
         .select("track_id", "plays", outcome.alias("outcome"), *schemas.TRACK_METADATA.names)
     )
 
@@ -110,3 +142,8 @@ def refresh_track_metadata(warehouse: Warehouse, responses: DataFrame) -> DataFr
         warehouse.tracks.replace(upserted)
     actions = changes.select("track_id", "action")
     return warehouse.tracks.read().join(actions, "track_id", "left").fillna({"action": "unchanged"})
+
+
+def _latest_attempts(tracks: DataFrame, responses: DataFrame) -> DataFrame:
+    attempts = join_balanced(responses.drop("body"), tracks, "track_id", "left_semi")
+    return last_per_key(attempts, ["track_id"], RESPONSE_ORDER)

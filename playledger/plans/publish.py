@@ -1,5 +1,6 @@
 """The publish job, and the scheduled run that loads and then publishes."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from playledger.operators.report import (
     week_documents,
 )
 from playledger.plans.ingest import ingest
-from playledger.sources.table import Table
+from playledger.sources.folders import Folder
+from playledger.sources.table import POINTER_FILE, Table
 from playledger.sources.warehouse import Warehouse
 
 
@@ -22,23 +24,32 @@ def report_table(spark: SparkSession, path: str, schema: StructType = STATS_DOCU
     return Table(spark, path, schema, key=["listener_id"], file_format="json")
 
 
+def current_report_folder(spark: SparkSession, output: str) -> str:
+    """Where the current documents lie, found as a front end finds them: through ``current.json``."""
+    report = Folder(spark, output)
+    if not (report / POINTER_FILE).exists():
+        raise FileNotFoundError(f"No report at {output}")
+    return (report / json.loads(report.read_text(POINTER_FILE))["folder"]).path
+
+
 def publish_stats(warehouse: Warehouse, output: str, as_of: datetime) -> DataFrame | None:
     """Replace the report at ``output`` and return it as read back.
 
+    It covers live and archived facts. Once it is complete, ``current.json`` names its folder.
     Without a warehouse there is nothing to say: the old report stays and ``None`` is returned.
     """
     if not warehouse.exists():
         return None
-    documents = stats_documents(warehouse.facts.read(), warehouse.tracks.read(), as_of)
-    return report_table(warehouse.spark, output).replace(documents)
+    documents = stats_documents(warehouse.history(), warehouse.tracks.read(), as_of)
+    return _publish(report_table(warehouse.spark, output), documents)
 
 
 def publish_week(warehouse: Warehouse, output: str, as_of: datetime) -> DataFrame | None:
     """As ``publish_stats``, from a clean slate that holds only the ISO week of ``as_of``."""
     if not warehouse.exists():
         return None
-    documents = week_documents(warehouse.facts.read(), warehouse.tracks.read(), as_of)
-    return report_table(warehouse.spark, output, WEEK_DOCUMENT).replace(documents)
+    documents = week_documents(warehouse.history(), warehouse.tracks.read(), as_of)
+    return _publish(report_table(warehouse.spark, output, WEEK_DOCUMENT), documents)
 
 
 def load_and_publish(
@@ -57,3 +68,9 @@ def load_and_publish(
         .fillna({"plays_added": 0})
         .select("listener_id", "plays_added", *documents.columns[1:])
     )
+
+
+def _publish(report: Table, documents: DataFrame) -> DataFrame:
+    written = report.replace(documents)
+    report.update_pointer()
+    return written

@@ -3,15 +3,20 @@
 A job stores its output in a new scratch folder, and the function returns it as read back.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger import schemas
 from playledger.functions.durations import play_totals
 from playledger.operators.contract import accepted_rows
 from playledger.operators.facts import enrich_plays
-from playledger.operators.pages import page_verdicts
+from playledger.operators.joins import join_balanced
+from playledger.operators.pages import fetched_since, page_verdicts
+from playledger.operators.report import STATS_DOCUMENT
+from playledger.operators.tracks import decode_responses
 from playledger.plans import history, ingest, metadata, publish, staging, weekly
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
 from playledger.sources.raw_zone import RawZone
@@ -185,3 +190,110 @@ def archive_closed_weeks(
     warehouse = Dataset(spark, sf_dir).warehouse()
     history.archive_closed_weeks(warehouse, as_of)
     return history.archive_census(warehouse)
+
+
+def import_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Import all stored and staged plays and all known tracks; return one described fact per key."""
+    data, warehouse = Dataset(spark, sf_dir), Warehouse(spark, Scratch(spark).path)
+    plays, tracks = schemas.HISTORY.names, schemas.TRACK.names
+    looked_up = decode_responses(data.responses()).where("usable")
+    history.import_history(
+        warehouse,
+        data.facts().select(*plays).union(data.staged().select(*plays)),
+        data.tracks().union(looked_up.select(*tracks)),
+    )
+    return enrich_plays(warehouse.facts.read(), warehouse.tracks.read(), "left")
+
+
+def queue_track_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the new plays; return the stored work list of their uncached tracks."""
+    data = Dataset(spark, sf_dir)
+    warehouse = data.warehouse()
+    ingest.ingest(warehouse, data.pages(), data.responses())
+    return metadata.lookup_work_list(warehouse, data.responses())
+
+
+def serve_current_report(
+    spark: SparkSession, sf_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish twice, twelve hours apart; return what a front end finds after each time."""
+    warehouse, output = Dataset(spark, sf_dir).warehouse(), Scratch(spark).path
+    readings = []
+    for number, moment in enumerate((as_of - timedelta(hours=12), as_of), 1):
+        publish.publish_stats(warehouse, output, moment)
+        found = spark.read.json(publish.current_report_folder(spark, output), STATS_DOCUMENT)
+        readings.append(found.select(F.lit(number).alias("publish_no"), *STATS_DOCUMENT.names))
+    return reduce(DataFrame.union, readings)
+
+
+def strict_page_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load strictly all pages, the good ones, and those after the last bad one; log each run."""
+    data = Dataset(spark, sf_dir)
+    warehouse, pages, logs = data.warehouse(), data.pages(), []
+
+    def run(covered: DataFrame) -> DataFrame:
+        try:
+            ingest.ingest(warehouse, covered, data.responses(), strict=True)
+            succeeded, rejected = True, covered.limit(0)
+        except ingest.RejectedPagesError as error:
+            succeeded, rejected = False, error.pages
+        outcome = F.lit(len(logs) + 1).alias("run_no"), F.lit(succeeded).alias("succeeded")
+        counts = _pages_and_plays(warehouse, pages, covered, rejected)
+        logs.append(counts.select(outcome[0], "listener_id", outcome[1], *counts.columns[1:]))
+        return rejected
+
+    rejected = run(pages)
+    run(join_balanced(pages, rejected, "page_id", "left_anti"))
+    (micros,) = rejected.agg(F.unix_micros(F.max("fetched_at"))).first()
+    epoch = datetime.fromtimestamp(0, UTC)
+    run(fetched_since(pages, None if micros is None else epoch + timedelta(microseconds=micros)))
+    return reduce(DataFrame.union, logs)
+
+
+def weekly_rotation_run(
+    spark: SparkSession, sf_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Archive, load and publish; return each listener's plays, stored cursors and report."""
+    data = Dataset(spark, sf_dir)
+    warehouse, output = data.warehouse(), Scratch(spark).path
+    warehouse.update_cursors()
+    history.archive_closed_weeks(warehouse, as_of)
+    before = warehouse.stored_cursors.read().toDF("listener_id", "cursor_before_ms")
+    documents = publish.load_and_publish(warehouse, data.pages(), data.responses(), output, as_of)
+    figures = [
+        _per_listener(warehouse.archive.read(), "archived_plays"),
+        _per_listener(warehouse.facts.read(), "live_plays"),
+        before,
+        warehouse.stored_cursors.read(),
+    ]
+    counts = ["archived_plays", "live_plays", "plays_added"]
+    cursors = ["cursor_before_ms", "cursor_ms"]
+    return (
+        _with_figures(documents, figures)
+        .fillna(0, counts)
+        .select("listener_id", *counts, *cursors, "total_listening_time", "top_artists_weekly")
+    )
+
+
+def _pages_and_plays(
+    warehouse: Warehouse, pages: DataFrame, covered: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """For each listener of ``pages``, a run's pages and what the warehouse holds after it."""
+    cached = warehouse.tracks.read().select("track_id", F.lit(True).alias("cached"))
+    stored = join_balanced(warehouse.history(), cached, "track_id", "left").groupBy("listener_id")
+    figures = [
+        _per_listener(covered.select("listener_id", "page_id").distinct(), "pages"),
+        _per_listener(rejected, "rejected_pages"),
+        stored.agg(
+            F.count("*").alias("plays_stored"), F.count("cached").alias("plays_with_metadata")
+        ),
+    ]
+    return _with_figures(pages.select("listener_id").distinct(), figures).fillna(0)
+
+
+def _per_listener(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("listener_id").agg(F.count("*").alias(name))
+
+
+def _with_figures(listeners: DataFrame, figures: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.join(more, "listener_id", "left"), figures, listeners)

@@ -77,7 +77,7 @@ def update_weekly_counts(warehouse: Warehouse, path: str) -> DataFrame:
 
     def merged() -> DataFrame:
         included = summary.last_commit().position
-        if included is None:
+        if not warehouse.facts.can_replay(included, newest):
             return weekly_play_counts(warehouse.history(until=newest))
         fresh = weekly_play_counts(warehouse.facts.appended_between(included, newest))
         touched = summary.read_partitions(summary.partitions_of(fresh))

@@ -53,6 +53,12 @@ TRACK_METADATA = record(
 )
 TRACK = record(record(track_id=TEXT), TRACK_METADATA)
 
+# How far each listener's history has been loaded.
+CURSOR = record(listener_id=LONG, cursor_ms=LONG)
+
+# A track that a load found uncached, with the plays of that load.
+QUEUED_LOOKUP = record(track_id=TEXT, plays=LONG, first_seen_at=TIMESTAMP)
+
 # What a load had to leave out.
 REJECTED_PAGE = record(
     page_id=LONG, listener_id=LONG, fetched_at=TIMESTAMP, verdict=TEXT, invalid_plays=LONG

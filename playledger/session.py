@@ -1,9 +1,10 @@
 """Spark session settings, and what they mean for a plan."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -65,6 +66,14 @@ def with_shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
         spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs side by side. All have ended before the first failure is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

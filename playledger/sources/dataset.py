@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playledger import schemas
+from playledger.operators.cursor import high_watermark
 from playledger.operators.facts import with_play_time
 from playledger.session import accept_repeated_json_keys
 from playledger.sources.folders import Folder
 from playledger.sources.scratch import Scratch
+from playledger.sources.streams import file_stream
 from playledger.sources.warehouse import FACT_TABLE, TRACK_TABLE, Warehouse
 
 TABLE_SCHEMAS = {
@@ -29,16 +31,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(str(path))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, **options: str | int
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a Parquet file, or of the files that arrive in a folder, as a stream."""
     source = Folder(spark, path)
     # Spark streams from folders and patterns only, so a single file is named by a pattern.
     pattern = f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path
-    # By default, Spark ignores a file that is over a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.options(**options).parquet(pattern)
+    return file_stream(spark, schema).parquet(pattern)
 
 
 class Dataset:
@@ -63,10 +61,16 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream."""
-        if name == FACT_TABLE and self._own.exists():
-            return self._own.facts.stream()
         return stream_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
+    def stream_facts(self, reader: str) -> DataFrame:
+        """All stored plays as a stream, which keeps its progress under ``reader``."""
+        return self._own.stream_history(reader) if self._own.exists() else self.stream(FACT_TABLE)
+
+    def cursors(self) -> DataFrame:
+        """The ``cursor_ms`` of every listener with a stored play."""
+        return self._own.cursors() if self._own.exists() else high_watermark(self.facts())
+
     def facts(self) -> DataFrame:
         """All stored plays, with ``played_ts`` and ``play_date``."""
         return self._own.history() if self._own.exists() else with_play_time(self.read(FACT_TABLE))
@@ -87,6 +91,10 @@ class Dataset:
         """The log of answers to track lookups."""
         return self.read("track_responses")
 
+    def stored(self) -> Warehouse:
+        """The dataset's facts and tracks as a warehouse that is only to be read."""
+        return self._own if self._own.exists() else self.warehouse(self.folder)
+
     def warehouse(self, path: str | None = None) -> Warehouse:
         """A warehouse that starts as the dataset's facts and tracks, or empty if it has none.
 

@@ -1,11 +1,12 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 from functools import cached_property
 from typing import Self
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,10 @@ class Folder:
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
     @cached_property
     def _file_system(self) -> JavaObject:
@@ -51,11 +55,45 @@ class Folder:
         with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
             stream.write(content)
 
+    def write_once(self, name: str, text: Callable[[], str]) -> str:
+        """Make the folder with one small file unless it exists, and return what that file says."""
+        if not self.exists():
+            with OwnFolder(self._parent, "_staging") as staging:
+                staging.write_text(name, content := text())
+                if staging.publish_as(self):
+                    return content
+        return self.read_text(name)
+
+    def update_text(self, name: str, text: str) -> None:
+        """Set the contents of a small file in one step: readers get the old or the new text."""
+        with OwnFolder(self, "_staging") as staging:
+            staging.write_text(name, text)
+            source, target = (staging / name)._hadoop_path, (self / name)._hadoop_path
+            address = self._file_system.getUri()
+            if address.getScheme() != "file":
+                option = self._java("org.apache.hadoop.fs.Options$Rename")
+                options = self.spark.sparkContext._gateway.new_array(option, 1)
+                options[0] = option.OVERWRITE
+                contexts = self._java("org.apache.hadoop.fs.FileContext")
+                context = contexts.getFileContext(address, self._file_system.getConf())
+                context.rename(source, target, options)
+            elif not self._file_system.getRaw().rename(source, target):
+                raise OSError(f"Cannot write {self.path}/{name}")
+
     def read_text(self, name: str) -> str:
         """The contents of a small file in the folder."""
         with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries, none if it is missing, fetched all at once."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not entries:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return f",{listed}".split(f",{paths[0].getParent()}/")[1:]
+
     def glob(self, pattern: str) -> list[list[str]]:
         """The entries that match ``pattern``, each as its path components below this folder."""
         depth = pattern.count("/") + 1
@@ -69,6 +107,7 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, prefix: str) -> None:
         self._name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self._name}", parent)
+        self._published: Folder | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -94,4 +133,11 @@ class OwnFolder(Folder):
         if stray.exists():
             self._file_system.rename(stray._hadoop_path, self._hadoop_path)
             return False
+        self._published = target
         return True
+
+    def withdraw(self) -> None:
+        """Remove the folder from where ``publish_as`` has put it."""
+        if self._published:
+            self._file_system.delete(self._published._hadoop_path, True)
+            self._published = None

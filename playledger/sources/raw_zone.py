@@ -19,8 +19,9 @@ class RawZone:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        # A landing covers few dates, so its bodies are not worth a second shuffle.
         self.table = Table(
-            spark, path, LANDED_PAGE, key=["page_id"], partition_by="fetch_date", file_format="json"
+            spark, path, LANDED_PAGE, ["page_id"], "fetch_date", file_format="json", gather=False
         )
 
     def exists(self) -> bool:
@@ -29,8 +30,13 @@ class RawZone:
 
     def land(self, pages: DataFrame) -> DataFrame:
         """Store the pages that have not landed before, and return them as read back."""
-        dated = pages.withColumn("fetch_date", utc_date("fetched_at"))
-        return self.table.insert_new(dated.distinct())
+        return self.table.insert_new(_dated(pages))
+
+    def land_saved(self, pages: DataFrame) -> DataFrame:
+        """As ``land``, for pages that may have landed under another date. All dates are read."""
+        return self.table.append(
+            lambda: _dated(pages).join(self.table.read(), "page_id", "left_anti")
+        )
 
     def pages(self) -> DataFrame:
         """All landed pages. Filter on ``fetch_date`` to read only some days."""
@@ -38,16 +44,17 @@ class RawZone:
             raise FileNotFoundError(f"No raw zone at {self.table.path}: land some pages first")
         return self.table.read()
 
-    def stream(self, **options: str | int) -> DataFrame:
-        """Pages as they land."""
-        return self.table.stream(**options)
+    def stream(self, reader: str) -> DataFrame:
+        """All pages, as they land. ``reader`` is where the stream keeps its progress."""
+        return self.table.stream(reader)
 
 
 def read_saved_responses(spark: SparkSession, path: str, listener_id: int) -> DataFrame:
     """Read files that each hold one saved answer of the service as one listener's pages.
 
     The page id is a hash of listener and contents, so a file that is copied or saved again is the
-    same page, and ``fetched_at`` is the earliest time at which such a file was written.
+    same page, and ``fetched_at`` is the earliest time at which such a file was written. Store
+    these pages with ``RawZone.land_saved``.
     """
     files = spark.read.text(str(path), wholetext=True)
     saved = files.select(F.col("value").alias("body"), "_metadata.file_modification_time")
@@ -62,3 +69,7 @@ def read_saved_responses(spark: SparkSession, path: str, listener_id: int) -> Da
             "body",
         )
     )
+
+
+def _dated(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("fetch_date", utc_date("fetched_at")).dropDuplicates(["page_id"])

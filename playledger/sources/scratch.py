@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import itertools
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="playledger-")
+        path = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -51,3 +53,9 @@ class Scratch(OwnFolder):
 def materialize(rows: DataFrame) -> DataFrame:
     """Save ``rows`` for the rest of the application, for plans that read them more than once."""
     return Scratch(rows.sparkSession).save(rows)
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="playledger-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

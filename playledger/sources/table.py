@@ -5,28 +5,40 @@ Spark writes each change to a hidden folder, which is then renamed to the next f
     facts/commit=1/mode=append/play_date=2025-01-03/part-...parquet
     facts/commit=2/mode=replace/play_date=2025-01-03/part-...parquet
 
-A table consists of its last ``replace`` commit and the ``append`` commits after it. Written files
-never change, so a DataFrame read earlier stays valid and lost tasks can always be recomputed.
-Nothing is deleted: ``superseded`` lists the folders that a retention policy may drop.
+An ``append`` commit brings new rows, and a ``replace`` commit takes the place of all earlier ones or
+of the last few. Written files never change, so a DataFrame read earlier stays valid and lost tasks
+can always be recomputed. ``superseded`` lists the folders that a retention policy may drop.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.operators.ranking import last_per_key
-from playledger.schemas import LONG, record
+from playledger.schemas import INT, LONG, record
+from playledger.sources.commits import (
+    APPEND,
+    BASE_MARKER,
+    POSITION_MARKER,
+    REPLACE,
+    Commit,
+    CommitLog,
+    later_appends,
+)
 from playledger.sources.folders import Folder, OwnFolder
+from playledger.sources.streams import file_stream, stream_folders
 
-APPEND = "append"
-REPLACE = "replace"
-POSITION_MARKER = "_position-"
 MAX_ATTEMPTS = 10
+POINTER_FILE = "current.json"
+
+BUCKETS_SETTING = "spark.playledger.state.buckets"
+DEFAULT_BUCKETS = 16
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -42,7 +54,7 @@ FORMAT_OPTIONS = {
 # another writer commits first, so that it never acts on outdated contents.
 Change = DataFrame | Callable[[], DataFrame]
 
-# The date of a partition. As text it can also lie outside the years that Python knows.
+# The value of a partition. As text, a date can also lie outside the years that Python knows.
 Partition = date | str | None
 
 
@@ -50,25 +62,13 @@ class WriteConflictError(RuntimeError):
     """Other writers kept committing first."""
 
 
-class Commit(NamedTuple):
-    """One finished write. It repeats the ``position`` of the one before unless it has its own."""
-
-    number: int = 0
-    mode: str = APPEND
-    position: int | None = None
-
-    @property
-    def folder(self) -> str:
-        """Where its rows lie within the table."""
-        return f"commit={self.number}/mode={self.mode}"
-
-
 @dataclass
 class Table:
     """A table with a declared schema at ``path``.
 
-    ``partition_by`` names a date column that follows from the key. ``initial_rows`` are rows the
-    table starts out with; they are read where they lie instead of being copied.
+    ``partition_by`` names a column that follows from the key; unless ``gather`` is off, rows are
+    shuffled by it so that a partition gets few files. ``initial_rows`` are rows the table starts
+    out with; they are read where they lie instead of being copied.
 
     Writes take an optional ``position``: how far into its source the writer has got, such as the
     number of a stream's batch. A position that was written before is not written again.
@@ -81,9 +81,12 @@ class Table:
     partition_by: str | None = None
     file_format: str = "parquet"
     initial_rows: DataFrame | None = field(default=None, repr=False)
+    gather: bool = True
 
     def __post_init__(self) -> None:
         self._root = Folder(self.spark, self.path)
+        self._log = CommitLog(self._root)
+        self._own_commits: dict[int, OwnFolder] = {}
         self._declaration = self._root / "_schema"
         self._partitioning = [self.partition_by] if self.partition_by else []
 
@@ -98,60 +101,87 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
-        return self.initial_rows is None and not self._commits()
+        return self.initial_rows is None and not self.last_commit().number
 
     def create(self) -> None:
         """Create the table if it is absent, and fail if it was created with other columns."""
         declared = self.schema.simpleString()
-        if not self._declaration.exists():
-            with OwnFolder(self._root, "_staging") as staging:
-                staging.write_text("columns.txt", declared)
-                if staging.publish_as(self._declaration):
-                    return
-        stored = self._declaration.read_text("columns.txt")
+        stored = self._declaration.write_once("columns.txt", lambda: declared)
         if stored != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
     def last_commit(self) -> Commit:
         """The newest commit, or one with the number 0 if there is none."""
-        return max(self._commits(), default=Commit())
+        return self._log.last()
 
     def newest_folder(self) -> str:
         """Where the newest commit's files lie. After ``replace``, they are the whole table."""
         return (self._root / self.last_commit().folder).path
 
+    def update_pointer(self) -> str:
+        """Let one small JSON file name the newest folder, and return that file's fixed location.
+
+        This serves readers without the library, of tables that are always replaced in full.
+        """
+        named = None
+        while named != (newest := self.last_commit()):
+            pointer = {"commit": newest.number, "folder": newest.folder}
+            self._root.update_text(POINTER_FILE, json.dumps(pointer))
+            named = newest
+        return (self._root / POINTER_FILE).path
+
     def read(self, until: int | None = None) -> DataFrame:
         """The current rows, or those as of commit ``until``. A missing table has none."""
-        commits = self._live_commits(until)
-        if self.initial_rows is None or any(commit.mode == REPLACE for commit in commits):
+        commits = self._log.live(until)
+        if not self._starts_with_initial_rows(commits):
             return self._combine(commits)
         initial = self.initial_rows
         return initial.unionByName(self._combine(commits)) if commits else initial
 
     def appended_between(self, after: int, until: int) -> DataFrame:
         """The rows appended by the commits above ``after``, up to and including ``until``."""
-        appends = [commit for commit in self._commits() if commit.mode == APPEND]
-        return self._scan([commit.folder for commit in appends if after < commit.number <= until])
+        commits = self._log.between(after, until)
+        return self._scan([commit.folder for commit in commits if commit.mode == APPEND])
+
+    def can_replay(self, after: int | None, until: int) -> bool:
+        """Whether a reader that has got as far as commit ``after`` still finds all that followed."""
+        return after is not None and len(self._log.between(after, until)) >= until - after
+
+    def live_folders(self, until: int) -> list[str]:
+        """The folders within the table that hold all its rows as of commit ``until``."""
+        commits = self._log.live(until)
+        if self._starts_with_initial_rows(commits):
+            raise ValueError(f"Some rows of {self.path} lie outside its folders")
+        return [commit.folder for commit in commits]
+
+    def stream(self, reader: str) -> DataFrame:
+        """The current rows and all that are appended later, without the partition column.
+
+        ``reader`` is where the stream keeps its progress. Rewritten rows are not repeated.
+        """
+
+        def folders() -> list[str]:
+            newest = self.last_commit().number
+            return self.live_folders(newest) + later_appends(newest)
 
-    def stream(self, **options: str | int) -> DataFrame:
-        """Appended rows as a stream, without the partition column. Rewrites are not repeated."""
         columns = StructType([column for column in self.schema if column.name != self.partition_by])
-        return (
-            self.spark.readStream.format(self.file_format)
-            .schema(columns)
-            .options(recursiveFileLookup=True, **FORMAT_OPTIONS[self.file_format], **options)
-            .load((self._root / f"commit=*/mode={APPEND}").path)
-        )
+        source = file_stream(self.spark, columns).options(**FORMAT_OPTIONS[self.file_format])
+        return stream_folders(source.format(self.file_format), self._root, reader, folders)
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column, which most tables expect them to have already."""
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partition values in ``rows``: one per folder that writing them would make."""
-        days = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
-        return [day for (day,) in days.collect()]
+        values = self.locate(rows).select(self.partition_by).distinct()
+        return [value for (value,) in values.selectExpr(f"string({self.partition_by})").collect()]
 
     def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
         """The current rows of some partitions. The others are not read."""
-        days = ", ".join(f"DATE '{day}'" for day in partitions if day)
-        wanted = F.expr(f"{self.partition_by} IN ({days})" if days else "false")
+        kind = self.schema[self.partition_by].dataType.simpleString()
+        values = ", ".join(f"{kind}('{value}')" for value in partitions if value is not None)
+        wanted = F.expr(f"{self.partition_by} IN ({values})" if values else "false")
         if None in partitions:
             wanted |= F.isnull(self.partition_by)
         return self.read().where(wanted)
@@ -179,6 +209,17 @@ class Table:
         """Add rows and return them as read back. No rows means no commit."""
         return self._commit(change, APPEND, position)
 
+    def advance(self, rows: DataFrame, position: int) -> None:
+        """Append ``rows`` and record the ``position``, also if there are no rows.
+
+        Nothing is written if another writer has got that far, or commits at the same moment.
+        """
+        self.create()
+        last = self._log.last(list_again=True)
+        if last.position is None or last.position < position:
+            commit = Commit(last.number + 1, APPEND, position, last.number)
+            self._write(rows, commit, even_if_empty=True)
+
     def insert_new(self, rows: DataFrame, absent_at: int | None = None) -> DataFrame:
         """Add those of ``rows``, one per key, whose key is not stored; return them as read back."""
         return self.append(lambda: self.without_stored(rows, absent_at))
@@ -189,28 +230,32 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reads open fewer and larger files."""
-        if len(self._live_commits()) > 1:
+        if len(self._log.live()) > 1:
             self.replace(self.read)
 
+    def merge_recent(self) -> None:
+        """Merge the latest small commits if there are enough. Cheap enough to follow every write."""
+        while commits := self._log.worth_merging():
+            merged = Commit(commits[-1].number + 1, REPLACE, commits[-1].position, commits[0].base)
+            if self._write(self._combine(commits), merged, self._rewritten_by(commits)) is None:
+                return
+
     def superseded(self) -> list[str]:
         """The commit folders that reads no longer use."""
-        outdated = sorted(set(self._commits()) - set(self._live_commits()))
-        return [(self._root / f"commit={commit.number}").path for commit in outdated]
-
-    def _commits(self) -> list[Commit]:
-        modes, positions = {}, {}
-        for folder, entry in self._root.glob(f"commit=*/{{mode=,{POSITION_MARKER}}}*"):
-            number = int(folder.removeprefix("commit="))
-            if entry.startswith(POSITION_MARKER):
-                positions[number] = int(entry.removeprefix(POSITION_MARKER))
-            else:
-                modes[number] = entry.removeprefix("mode=")
-        return [Commit(number, modes[number], positions.get(number)) for number in sorted(modes)]
-
-    def _live_commits(self, until: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self._commits() if until is None or commit.number <= until]
-        start = max((commit.number for commit in commits if commit.mode == REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        return [self._log.folder(number).path for number in self._outdated()]
+
+    def discard_own_superseded(self) -> None:
+        """Remove those superseded commits that this very object has written, and no others."""
+        for number in self._own_commits.keys() & self._outdated():
+            self._own_commits.pop(number).withdraw()
+
+    def _outdated(self) -> list[int]:
+        numbers = self._log.numbers()
+        live = {commit.number for commit in self._log.live(max(numbers, default=0))}
+        return [number for number in numbers if number not in live]
+
+    def _starts_with_initial_rows(self, live: Sequence[Commit]) -> bool:
+        return self.initial_rows is not None and (not live or live[0].base is not None)
 
     def _scan(self, folders: Sequence[str], *extra: str) -> DataFrame:
         """The rows under some of the table's folders. ``commit`` can be had as an extra column."""
@@ -227,57 +272,79 @@ class Table:
         """The rows that these commits amount to."""
         return self._scan([commit.folder for commit in commits])
 
+    def _rewritten_by(self, commits: Sequence[Commit]) -> list[Partition]:
+        """The partitions whose earlier rows these commits hide."""
+        return []
+
     def _commit(
         self, change: Change, mode: str, position: int | None, cleared: Sequence[Partition] = ()
     ) -> DataFrame:
         self.create()
         for _ in range(MAX_ATTEMPTS):
-            commits = self._commits()
-            for earlier in commits:
-                if position is not None and earlier.position == position:
-                    return self._scan([earlier.folder])
-            last = max(commits, default=Commit())
-            commit = Commit(last.number + 1, mode, last.position if position is None else position)
-            with OwnFolder(self._root, "_staging") as staging:
-                rows = change() if callable(change) else change
-                if not self._stage(rows, commit, cleared, staging):
-                    return self._scan([])
-                if staging.publish_as(self._root / f"commit={commit.number}"):
-                    return self._scan([commit.folder])
+            last = self._log.last(list_again=True)
+            if position is not None and (earlier := self._log.first_at(position, last)):
+                return self._scan([earlier.folder] if earlier.mode == APPEND else [])
+            reached = last.position if position is None else position
+            commit = Commit(last.number + 1, mode, reached, last.number if mode == APPEND else None)
+            written = self._write(change() if callable(change) else change, commit, cleared)
+            if written is not None:
+                return self._scan(written)
         raise WriteConflictError(f"Gave up writing {self.path} after {MAX_ATTEMPTS} attempts")
 
+    def _write(
+        self,
+        rows: DataFrame,
+        commit: Commit,
+        cleared: Sequence[Partition] = (),
+        even_if_empty: bool = False,
+    ) -> list[str] | None:
+        """The folders that were written, or ``None`` if another writer has taken the number."""
+        with OwnFolder(self._root, "_staging") as staging:
+            contents = self._stage(rows, commit, cleared, staging)
+            if even_if_empty or commit.mode == REPLACE:
+                contents.create()
+            elif not contents.exists():
+                return []
+            if not staging.publish_as(self._log.folder(commit.number)):
+                return None
+        self._own_commits[commit.number] = staging
+        return [commit.folder]
+
     def _stage(
         self, rows: DataFrame, commit: Commit, cleared: Sequence[Partition], staging: Folder
-    ) -> bool:
-        """Write the files of a commit; false if it would change nothing."""
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+    ) -> Folder:
+        """Write the files of a commit, and return the folder that holds its rows if it has any."""
+        is_merge = commit.mode == REPLACE and commit.base is not None
+        rows = self.locate(rows).selectExpr(*self.schema.names).to(self.schema)
+        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+        if self.partition_by and self.gather:
             rows = rows.hint("rebalance", self.partition_by)
+        elif is_merge:
+            rows = rows.hint("rebalance")
         writer = rows.withColumn("mode", F.lit(commit.mode)).write.format(self.file_format)
         writer.options(**FORMAT_OPTIONS[self.file_format])
         writer.partitionBy("mode", *self._partitioning).save(staging.path)
 
         contents = staging / f"mode={commit.mode}"
-        if commit.mode == REPLACE:
-            contents.create()
+        if is_merge:
+            staging.write_text(f"{BASE_MARKER}{commit.base}")
         for value in cleared:
             (contents / f"{self.partition_by}={value}").create()
         if commit.position is not None:
             staging.write_text(f"{POSITION_MARKER}{commit.position}")
-        return contents.exists()
+        return contents
 
 
 class KeyedTable(Table):
     """A table in which an appended row takes the place of earlier rows with its key.
 
-    An update costs as much as the changed rows. Reads pick the newest row per key until ``compact``
-    is run.
+    An update costs as much as the changed rows. Reads pick the newest row per key from the commits
+    that have not been merged yet.
     """
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The current rows with the keys of ``rows``. If these are few, no others are shuffled."""
-        return self.read_near(rows).join(rows, self.full_key, "left_semi")
+        return self.read_near(rows).join(self.locate(rows), self.full_key, "left_semi")
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) < 2:
@@ -287,6 +354,28 @@ class KeyedTable(Table):
         return last_per_key(versions, self.full_key, ["commit"]).select(*self.schema.names)
 
 
+class BucketedTable(KeyedTable):
+    """A keyed table without dates. Its partition is a ``bucket``, by a hash of the key's first column.
+
+    The number of buckets is taken from the session when the table is first used, and then kept.
+    """
+
+    def __post_init__(self) -> None:
+        self.schema, self.partition_by = record(self.schema, bucket=INT), "bucket"
+        super().__post_init__()
+
+    @cached_property
+    def buckets(self) -> int:
+        """How many buckets the table has."""
+        wanted = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        return int((self._root / "_buckets").write_once("count.txt", lambda: wanted))
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``."""
+        hashed = F.xxhash64(F.col(self.key[0]).cast("string"))
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(self.buckets)).cast("int"))
+
+
 class PartitionedTable(Table):
     """A table in which a written partition takes the place of that partition's earlier rows."""
 
@@ -297,9 +386,16 @@ class PartitionedTable(Table):
         return self._commit(change, APPEND, position, cleared=partitions)
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        newest = {
-            partition: f"{commit.folder}/{partition}"
+        return self._scan(list(self._newest_folders(commits).values()))
+
+    def _rewritten_by(self, commits: Sequence[Commit]) -> list[Partition]:
+        return list(self._newest_folders(commits))
+
+    def _newest_folders(self, commits: Sequence[Commit]) -> dict[str, str]:
+        prefix = f"{self.partition_by}="
+        return {
+            name.removeprefix(prefix): f"{commit.folder}/{name}"
             for commit in commits
-            for (partition,) in (self._root / commit.folder).glob(f"{self.partition_by}=*")
+            for name in (self._root / commit.folder).names()
+            if name.startswith(prefix)
         }
-        return self._scan(list(newest.values()))

@@ -1,13 +1,28 @@
-"""The star schema: plays, their tracks, and the record of what loads had to leave out."""
+"""The star schema of plays and tracks, and what loads record beside it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import schemas
 from playledger.functions.times import week_start
+from playledger.operators.cursor import furthest_cursors, high_watermark
+from playledger.sources.commits import Commit, later_appends
+from playledger.sources.folders import Folder
+from playledger.sources.streams import file_stream, stream_folders
 from playledger.sources.table import Table
 
 FACT_TABLE = "fact_listening_history"
 TRACK_TABLE = "dim_tracks"
+ARCHIVE_TABLE = "archived_facts"
+
+
+class CursorTable(Table):
+    """Of all rows stored for a listener, the furthest counts. So a cursor never moves back."""
+
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = super()._combine(commits)
+        return furthest_cursors(rows) if len(commits) > 1 else rows
 
 
 class Warehouse:
@@ -43,7 +58,7 @@ class Warehouse:
         )
         self.archive = Table(
             spark,
-            f"{path}/archived_facts",
+            f"{path}/{ARCHIVE_TABLE}",
             schemas.ARCHIVED_FACT,
             key=schemas.FACT_KEY,
             partition_by="week_start",
@@ -54,11 +69,15 @@ class Warehouse:
         self.unusable_documents = Table(
             spark, f"{path}/unusable_documents", schemas.UNUSABLE_DOCUMENT, key=["response_id"]
         )
+        self.lookup_queue = Table(
+            spark, f"{path}/lookup_queue", schemas.QUEUED_LOOKUP, key=["track_id"]
+        )
+        self.stored_cursors = CursorTable(spark, f"{path}/cursors", schemas.CURSOR)
 
     @property
     def tables(self) -> list[Table]:
         """All tables of the warehouse."""
-        return [self.facts, self.tracks, self.archive, self.rejected_pages, self.unusable_documents]
+        return [table for table in vars(self).values() if isinstance(table, Table)]
 
     def exists(self) -> bool:
         """Whether the fact table has been created."""
@@ -75,18 +94,64 @@ class Warehouse:
         if self.archive.is_new():
             return live
         # While a week is being archived, its facts are in both tables.
-        dated = live.withColumn("week_start", week_start("play_date"))
-        both = self.archive.read().unionByName(self.archive.without_stored(dated))
+        both = self.archive.read().unionByName(self.archive.without_stored(_with_week(live)))
         return both.drop("week_start")
 
+    def history_near(self, facts: DataFrame) -> DataFrame:
+        """The stored facts, live or archived, of the dates of ``facts`` and of little else."""
+        live = self.facts.read_near(facts)
+        if self.archive.is_new():
+            return live
+        archived = self.archive.read_near(_with_week(facts)).drop("week_start")
+        return archived.unionByName(live.join(archived, schemas.FACT_KEY, "left_anti"))
+
+    def stream_history(self, reader: str) -> DataFrame:
+        """All facts, live or archived, and those that are added later, each once, as a stream.
+
+        ``reader`` is where the stream keeps its progress.
+        """
+
+        def folders() -> list[str]:
+            live, archived = self.facts.last_commit().number, self.archive.last_commit().number
+            if archived:
+                facts = _with_week(self.facts.read(live))
+                if not facts.join(self.archive.read_near(facts), schemas.FACT_KEY).isEmpty():
+                    raise ValueError(f"Finish archiving {self.path} before starting a new stream")
+            followed = self.facts.live_folders(live) + later_appends(live)
+            return [f"{FACT_TABLE}/{folder}" for folder in followed] + [
+                f"{ARCHIVE_TABLE}/{folder}" for folder in self.archive.live_folders(archived)
+            ]
+
+        source = file_stream(self.spark, schemas.HISTORY).format(self.facts.file_format)
+        return stream_folders(source, Folder(self.spark, self.path), reader, folders)
+
+    def cursors(self) -> DataFrame:
+        """Each listener's ``cursor_ms`` over all their facts; null if none has a readable time.
+
+        Only facts that were added since ``update_cursors`` are read.
+        """
+        included = self.stored_cursors.last_commit().position
+        stored, newest = self.stored_cursors.read(), self.facts.last_commit().number
+        if included == newest:
+            return stored
+        return furthest_cursors(stored.unionByName(self._cursors_since(included, newest)))
+
+    def update_cursors(self) -> None:
+        """Store how far the facts that were added since the last update have moved the cursors."""
+        included = self.stored_cursors.last_commit().position
+        newest = self.facts.last_commit().number
+        if included != newest and not self.facts.is_new():
+            self.stored_cursors.advance(self._cursors_since(included, newest), newest)
+
     def unknown_facts(self, facts: DataFrame, absent_at: int | None = None) -> DataFrame:
-        """Those of ``facts`` whose key is neither live nor archived.
+        """Those of ``facts`` whose key is neither live nor archived. Only their dates are read.
 
-        ``absent_at`` is a commit of the live table that is known to hold none of them.
+        ``absent_at`` is a commit of the live table at which the warehouse held none of them.
         """
-        not_live = self.facts.without_stored(facts, absent_at)
-        dated = not_live.withColumn("week_start", week_start("play_date"))
-        return self.archive.without_stored(dated)
+        if self.facts.last_commit().number == absent_at:
+            return facts
+        not_live = self.facts.without_stored(facts)
+        return self.archive.without_stored(_with_week(not_live)).drop("week_start")
 
     def add_facts(self, facts: DataFrame, absent_at: int | None = None) -> DataFrame:
         """Store the unknown ones among ``facts``, one per key, and return them as read back."""
@@ -96,8 +161,18 @@ class Warehouse:
         """Merge the many small commits that frequent loads leave in each table."""
         for table in self.tables:
             table.compact()
+        self.update_cursors()
 
     def register_views(self) -> None:
-        """Make the current facts and tracks available to ``spark.sql`` under their table names."""
-        self.facts.read().createOrReplaceTempView(FACT_TABLE)
+        """Make all facts and tracks available to ``spark.sql`` under their table names."""
+        self.history().createOrReplaceTempView(FACT_TABLE)
         self.tracks.read().createOrReplaceTempView(TRACK_TABLE)
+
+    def _cursors_since(self, included: int | None, newest: int) -> DataFrame:
+        if self.facts.can_replay(included, newest):
+            return high_watermark(self.facts.appended_between(included, newest))
+        return high_watermark(self.history(newest))
+
+
+def _with_week(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("week_start", week_start("play_date"))

@@ -10,10 +10,11 @@ from playledger.operators.ranking import first_per_key
 from playledger.operators.tracks import RESPONSE_ORDER, decode_responses
 from playledger.schemas import LONG, TEXT, TIMESTAMP, record
 from playledger.sources.scratch import Scratch
-from playledger.sources.table import KeyedTable
+from playledger.sources.table import BucketedTable
 from playledger.streaming.job import Reader, StreamJob, earlier_than_stored
 
-PLAY_KEY = ["listener_id", "played_at", "track_id"]
+# The track comes first, so that a track's plays lie in one bucket.
+PLAY_KEY = ["track_id", "listener_id", "played_at"]
 
 _WAITING = record(listener_id=LONG, played_at=TEXT, track_id=TEXT, received_at=TIMESTAMP)
 _ANSWER = record(response_id=LONG, track_name=TEXT, artist_name=TEXT, album_name=TEXT)
@@ -37,8 +38,8 @@ class LateMetadataStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, tracks: Reader) -> None:
         super().__init__(spark, path)
         self.tracks = tracks
-        self.answers = KeyedTable(spark, f"{path}/answers", FIRST_ANSWER, ["track_id"])
-        self.plays = KeyedTable(spark, f"{path}/plays", ENRICHED_PLAY, PLAY_KEY)
+        self.answers = BucketedTable(spark, f"{path}/answers", FIRST_ANSWER, ["track_id"])
+        self.plays = BucketedTable(spark, f"{path}/plays", ENRICHED_PLAY, PLAY_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Keep each track's first answer, then rewrite the plays that either side has touched."""
@@ -57,13 +58,13 @@ class LateMetadataStream(StreamJob):
 
     def read(self) -> DataFrame:
         """All plays of uncached tracks. Those still waiting have nulls for metadata and wait."""
-        return self.plays.read()
+        return self.plays.read().drop("bucket")
 
     def _touched_plays(self, arrived: DataFrame, answered: DataFrame) -> DataFrame:
         """The plays that have just arrived or been answered, as they were first received."""
         uncached = join_balanced(arrived, self.tracks(), "track_id", "left_anti")
         repeated = self.plays.read_matching(arrived.select(*PLAY_KEY).distinct())
-        released = join_balanced(self.plays.read(), answered, "track_id", "left_semi")
+        released = join_balanced(self.plays.read_near(answered), answered, "track_id", "left_semi")
         return (
             uncached.select(*_WAITING.names)
             .unionByName(repeated.unionByName(released).select(*_WAITING.names))

@@ -3,6 +3,7 @@
 Offline plays arrive days late and none may be dropped, so there are no watermarks, and Spark's own
 state would grow for ever. The stored tables are the state instead: a batch reads only the part it
 touches, and each write carries the batch's number, so that a repeated batch changes nothing.
+Small commits are merged as they pile up, so the files that a batch opens stay few.
 """
 
 from abc import ABC, abstractmethod
@@ -42,13 +43,24 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's current result."""
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch, then merge the small commits that have piled up."""
+        self.store(batch, batch_id)
+        for table in self.tables:
+            table.merge_recent()
+
     def start(self, source: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the saved progress. Poll ``every`` so often, or else stop when caught up."""
         writer = (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/progress")
-            .foreachBatch(self.store)
+            .foreachBatch(self.process)
         )
         if every is None:
             return writer.trigger(availableNow=True).start()
@@ -60,10 +72,9 @@ class StreamJob(ABC):
         return self.read()
 
     def compact(self) -> None:
-        """Merge the commits of the job's tables. Run this between runs of the stream."""
-        for table in vars(self).values():
-            if isinstance(table, Table):
-                table.compact()
+        """Rewrite each of the job's tables as one commit. Run this between runs of the stream."""
+        for table in self.tables:
+            table.compact()
 
 
 def valid_plays(staged: DataFrame) -> DataFrame:
@@ -77,6 +88,7 @@ def accumulate(table: KeyedTable, deltas: DataFrame, batch_id: int) -> DataFrame
     Every column of the table that is neither key nor partition is such a figure.
     """
     figures = [name for name in table.schema.names if name not in table.full_key]
+    deltas = table.locate(deltas)
 
     def updated() -> DataFrame:
         if table.is_new():
@@ -95,4 +107,4 @@ def earlier_than_stored(table: KeyedTable, rows: DataFrame, order: Sequence[str]
     place = F.struct(*order)
     stored = table.read_matching(rows).select(*table.full_key, place.alias("displaced"))
     is_earlier = F.isnull("displaced") | (place < F.col("displaced"))
-    return rows.join(stored, table.full_key, "left").where(is_earlier)
+    return table.locate(rows).join(stored, table.full_key, "left").where(is_earlier)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playledger.plans.ingest import Mode, ingest
+from playledger.sources.table import Table
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming.job import Reader, StreamJob
 
@@ -15,6 +16,11 @@ class LoadStream(StreamJob):
         self.warehouse = warehouse
         self.responses = responses
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables of the warehouse."""
+        return self.warehouse.tables
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Run the ingest job. It adds only unknown keys, so it needs no batch number."""
         ingest(self.warehouse, batch, self.responses(), Mode.ALL)

@@ -5,19 +5,24 @@ function returns the stored result.
 """
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playledger.operators.facts import enrich_plays
+from playledger.functions.durations import play_totals, sum_or_zero
+from playledger.operators.contract import accepted_rows
+from playledger.operators.facts import BATCH_ARRIVAL, enrich_plays, first_arrivals, with_play_time
+from playledger.plans.history import files_per_date
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
-from playledger.sources.scratch import Scratch
-from playledger.sources.warehouse import FACT_TABLE
+from playledger.sources.scratch import Scratch, materialize
+from playledger.sources.warehouse import Warehouse
 from playledger.streaming.chart import TrackChartStream
 from playledger.streaming.enrich import LateMetadataStream, plays_and_answers
 from playledger.streaming.load import LoadStream
 from playledger.streaming.sessions import SessionStream
 from playledger.streaming.stats import StatsStream
-from playledger.streaming.windows import ContractMonitorStream, RollingTimeStream
+from playledger.streaming.windows import ContractMonitorStream, DailyPlaysStream, RollingTimeStream
 
 
 def streaming_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def stream_publish_stats(
     """Stream the facts into each listener's JSON report; return the current documents."""
     data = Dataset(spark, sf_dir)
     job = StatsStream(spark, Scratch(spark).path, data.tracks, as_of)
-    return job.catch_up(data.stream(FACT_TABLE))
+    return job.catch_up(data.stream_facts(job.path))
 
 
 def stream_weekly_track_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def stream_weekly_track_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_rolling_listening_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the facts into each listener's totals over sliding seven-day windows."""
     job = RollingTimeStream(spark, Scratch(spark).path)
-    return job.catch_up(Dataset(spark, sf_dir).stream(FACT_TABLE))
+    return job.catch_up(Dataset(spark, sf_dir).stream_facts(job.path))
 
 
 def stream_contract_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +72,28 @@ def stream_enrich_late_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     source = plays_and_answers(data.stream("staged_plays"), data.stream("track_responses"))
     return LateMetadataStream(spark, Scratch(spark).path, data.tracks).catch_up(source)
+
+
+def compact_fact_table(spark: SparkSession, sf_dir: str, loads: int = 3) -> DataFrame:
+    """Load the staged plays in parts and compact; count each date's files, facts and streamed facts."""
+    data, warehouse = Dataset(spark, sf_dir), Warehouse(spark, Scratch(spark).path)
+    warehouse.add_facts(data.facts())
+    staged = materialize(first_arrivals(with_play_time(accepted_rows(data.staged())), BATCH_ARRIVAL))
+    for load in range(loads):
+        warehouse.add_facts(staged.where(F.pmod("batch_id", F.lit(loads)) == load))
+
+    before = materialize(files_per_date(warehouse).withColumnRenamed("files", "files_before"))
+    warehouse.facts.compact()
+    warehouse.facts.discard_own_superseded()
+
+    job = DailyPlaysStream(spark, Scratch(spark).path)
+    listeners = F.count_distinct("listener_id").alias("listeners")
+    figures = [
+        warehouse.facts.read().groupBy("play_date").agg(*play_totals(), listeners),
+        job.catch_up(warehouse.stream_history(job.path)).toDF("play_date", "streamed_plays"),
+        before,
+        files_per_date(warehouse).withColumnRenamed("files", "files_after"),
+    ]
+    names = ["plays", "listeners", "total_ms", "streamed_plays", "files_before", "files_after"]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return together.groupBy("play_date").agg(*(sum_or_zero(name).alias(name) for name in names))

@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions.durations import duration_label
+from playledger.functions.durations import WIDE_INTEGER, duration_label
 from playledger.operators.facts import listening_time, project_facts, rolling_window
 from playledger.operators.joins import join_balanced
 from playledger.operators.report import STATS_DOCUMENT, assemble_documents, last_updated
 from playledger.schemas import LONG, record
-from playledger.sources.table import KeyedTable, Table
+from playledger.sources.scratch import Scratch
+from playledger.sources.table import BucketedTable, Table
 from playledger.streaming.job import Reader, StreamJob, accumulate
 
-LISTENER_TOTAL = record(listener_id=LONG, total_ms=LONG)
+LISTENER_TOTAL = record(listener_id=LONG, total_ms=WIDE_INTEGER)
+
+
+def streamed_documents(spark: SparkSession, path: str) -> BucketedTable:
+    """The JSON documents of the ``StatsStream`` at ``path``."""
+    return BucketedTable(
+        spark, f"{path}/documents", STATS_DOCUMENT, ["listener_id"], file_format="json"
+    )
 
 
 class StatsStream(StreamJob):
@@ -30,18 +38,16 @@ class StatsStream(StreamJob):
         super().__init__(spark, path)
         self.tracks = tracks
         self.as_of = as_of
-        by_listener = ["listener_id"]
-        self.totals = KeyedTable(spark, f"{path}/totals", LISTENER_TOTAL, by_listener)
+        self.totals = BucketedTable(spark, f"{path}/totals", LISTENER_TOTAL, ["listener_id"])
         self.recent = Table(spark, f"{path}/recent", schemas.FACT, partition_by="play_date")
-        self.documents = KeyedTable(
-            spark, f"{path}/documents", STATS_DOCUMENT, by_listener, file_format="json"
-        )
+        self.documents = streamed_documents(spark, path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Update totals and recent plays, then the documents that depend on them."""
         as_of = self.as_of or datetime.now(UTC)
-        added_time = listening_time(batch).select(*LISTENER_TOTAL.names)
-        totals = accumulate(self.totals, added_time, batch_id)
+        with Scratch(self.spark) as scratch:
+            added_time = scratch.save(listening_time(batch).select(*LISTENER_TOTAL.names))
+            totals = accumulate(self.totals, added_time, batch_id)
         self.recent.append(rolling_window(project_facts(batch), as_of), batch_id)
 
         week = rolling_window(self.recent.read(), as_of)
@@ -52,4 +58,4 @@ class StatsStream(StreamJob):
 
     def read(self) -> DataFrame:
         """Each listener's current document."""
-        return self.documents.read()
+        return self.documents.read().drop("bucket")

@@ -12,7 +12,7 @@ from playledger.operators.facts import readable, with_play_time
 from playledger.schemas import DATE, LONG, PLAY, TIMESTAMP, record
 from playledger.session import with_shuffle_tasks
 from playledger.sources.scratch import Scratch
-from playledger.sources.table import KeyedTable
+from playledger.sources.table import KeyedTable, Table
 from playledger.streaming.job import StreamJob, accumulate
 
 # Listeners are polled twice a day. A play that an earlier poll should have brought is late.
@@ -26,6 +26,7 @@ WINDOW_TOTAL = record(
     total_ms=LONG,
     week_start=DATE,
 )
+DAILY_COUNT = record(play_date=DATE, plays=LONG)
 PERIOD_QUALITY = record(
     window_start=TIMESTAMP,
     rows_received=LONG,
@@ -37,6 +38,23 @@ PERIOD_QUALITY = record(
 )
 
 
+class DailyPlaysStream(StreamJob):
+    """Counts the facts that a stream delivers per UTC date, which is null if unreadable."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.counts = Table(spark, f"{path}/counts", DAILY_COUNT)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's own counts."""
+        counts = with_play_time(batch).groupBy("play_date").agg(F.count("*").alias("plays"))
+        self.counts.append(counts, batch_id)
+
+    def read(self) -> DataFrame:
+        """The ``plays`` delivered so far for each ``play_date``."""
+        return self.counts.read().groupBy("play_date").agg(F.sum("plays").alias("plays"))
+
+
 class RollingTimeStream(StreamJob):
     """Each listener's plays and listening time in the seven days from every UTC midnight."""
 

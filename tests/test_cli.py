@@ -12,7 +12,17 @@ from playledger.plain_sql import plain_sql
 from playledger.registry import dataset_queries
 from playledger.sources.dataset import DEFAULT_AS_OF
 from playledger.streaming.stats import StatsStream
-from tests.support import item, page, response, rows, run_sql, sql_rows, staged, write_dataset
+from tests.support import (
+    facts_of,
+    item,
+    page,
+    response,
+    rows,
+    run_sql,
+    sql_rows,
+    staged,
+    write_dataset,
+)
 
 AS_OF = "2025-01-05T00:00:00Z"
 NOON = "2025-01-03T12:00:00Z"
@@ -99,7 +109,8 @@ def test_upkeep_commands(cli, tmp_path, tiny):
     assert week["documents"] == 1
 
     assert cli("archive", as_of=AS_OF, **store) == {"live_plays": 1}
-    assert len(cli("compact", **store)["superseded"]) == 2
+    superseded = [Path(folder).parent.name for folder in cli("compact", **store)["superseded"]]
+    assert superseded == ["fact_listening_history"] * 2
     charts = cli("weekly-charts", output=tmp_path / "charts", week_of="2024-12-24", **store)
     assert charts == {"entries": 3}
     cursors = pq.read_table(cli("cursors", output=tmp_path / "cursors", **store)["cursors"])
@@ -146,3 +157,33 @@ def test_all_queries_are_listed(capsys):
     assert main(["queries"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == list(dataset_queries())
+
+
+def test_a_strict_run_writes_nothing_until_the_bad_page_is_past(cli, tmp_path, capsys):
+    bad = page(1, item(None), fetched_at="2025-01-04T06:00:00")
+    good = page(2, item(NOON, "unknown"), fetched_at="2025-01-04T06:00:00.000001")
+    write_dataset(tmp_path, play_pages=[bad, good])
+    raw_zone, lake = tmp_path / "raw", tmp_path / "lake"
+    cli("land", pages=tmp_path / "play_pages.parquet", raw_zone=raw_zone)
+    lookups = {"responses": tmp_path / "track_responses.parquet", "warehouse": lake / "warehouse"}
+    options = {"pages": raw_zone, "output": lake / "report", **lookups}
+
+    assert main(["run", "--strict", *(f"--{name}={value}" for name, value in options.items())]) == 1
+    assert "1 (rejected)" in capsys.readouterr().err
+    assert not lake.exists()
+
+    recent = {"strict": True, "since": "2025-01-04T06:00:00Z"}
+    assert cli("validate", raw_zone=raw_zone, **recent) == {"passed": 1}
+    summary = cli("run", **options, **recent)
+    assert summary["report"].endswith(json.loads(Path(summary["pointer"]).read_text())["folder"])
+    waiting = pq.read_table(cli("lookups", output=lake / "lookups", **lookups)["lookups"])
+    assert waiting["track_id"].to_pylist() == ["unknown"]
+
+
+def test_a_streamed_report_has_the_documents_of_earlier_batches(spark, cli, tmp_path, warehouse):
+    for listener in (1, 2):
+        warehouse.add_facts(facts_of(spark, [(listener, NOON, "t1", 60_000 * listener)]))
+        cli("stream-stats", warehouse=warehouse.path, output=tmp_path / "stats", as_of=AS_OF)
+    for listener in (1, 2):
+        shown = cli("document", report=tmp_path / "stats", listener=listener)
+        assert (shown["total_listening_time"], len(shown)) == (f"0h {listener}m", 6)

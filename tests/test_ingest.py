@@ -1,14 +1,18 @@
 """The ingest job on small made-up pages: what it takes, what it reports, and how it recovers."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from playledger.operators.cursor import high_watermark
-from playledger.plans.ingest import Mode, backfill_late_plays, ingest
+from playledger.plans.history import archive_closed_weeks
+from playledger.plans.ingest import Mode, RejectedPagesError, backfill_late_plays, ingest
+from playledger.plans.metadata import lookup_work_list
 from playledger.plans.queries import incremental_load
 from playledger.sources.dataset import Dataset
-from tests.support import facts_of, item, page, pages_of, response, responses_of, rows
+from tests.support import facts_of, item, page, pages_of, response, responses_of, rows, utc
 
 CURSOR = "2025-01-03T10:00:00.500Z"
 LATE, SAME_MILLISECOND, NEW = (
@@ -18,10 +22,13 @@ LATE, SAME_MILLISECOND, NEW = (
 )
 
 
-@pytest.fixture
-def started(spark, warehouse):
+@pytest.fixture(params=["live", "archived"])
+def started(spark, warehouse, request):
     """A warehouse in which listener 1 has one fact, at ``CURSOR``."""
     warehouse.add_facts(facts_of(spark, [(1, CURSOR, "stored", 1)]))
+    warehouse.update_cursors()
+    if request.param == "archived":
+        archive_closed_weeks(warehouse, utc("2025-02-01"))
     return warehouse
 
 
@@ -44,11 +51,13 @@ def answers(spark):
 
 
 def assert_loaded(warehouse):
-    facts = rows(warehouse.facts.read(), "listener_id", "played_at", "track_id")
+    facts = rows(warehouse.history(), "listener_id", "played_at", "track_id")
     assert facts == [(1, CURSOR, "stored"), (1, NEW, "winner"), (2, LATE, "unusable")]
     assert rows(warehouse.tracks.read(), "track_id") == [("loser",), ("winner",)]
     assert rows(warehouse.rejected_pages.read(), "page_id", "verdict") == [(3, "rejected")]
     assert rows(warehouse.unusable_documents.read(), "response_id") == [(9,)]
+    assert rows(warehouse.lookup_queue.read(), "track_id") == [("loser",), ("unusable",), ("winner",)]
+    assert rows(warehouse.stored_cursors.read()) == [(1, 1_735_898_400_501), (2, 1_735_898_400_000)]
 
 
 def commits(warehouse):
@@ -66,20 +75,21 @@ def test_a_load_takes_the_plays_after_the_cursor_and_a_second_adds_nothing(start
 def test_a_load_stopped_after_each_of_its_writes_loses_nothing(
     started, polls, answers, interrupted
 ):
-    for _table in ("rejected pages", "unusable documents", "tracks", "facts"):
+    for _write in ("refusals and work list", "tracks", "facts", "cursors"):
         with interrupted():
             ingest(started, polls, answers)
+        assert rows(started.cursors()) == rows(high_watermark(started.history()))
     assert_loaded(started)
 
 
 def test_the_backfill_recovers_skipped_plays_and_leaves_the_cursor(started, polls, answers):
-    cursors = rows(high_watermark(started.facts.read()))
+    cursors = rows(started.cursors())
     recovered = backfill_late_plays(started, polls, answers)
     assert rows(recovered, "played_at", "behind_ms", "has_metadata") == [
         (SAME_MILLISECOND, 0, False),
         (LATE, 500, True),
     ]
-    assert rows(high_watermark(started.facts.read())) == cursors
+    assert rows(started.cursors()) == cursors
     assert rows(backfill_late_plays(started, polls, answers)) == []
 
 
@@ -113,3 +123,48 @@ def test_a_stored_warehouse_loads_the_same_plays_as_an_exported_one(spark, impor
     data = Dataset(spark, awkward_data)
     added = ingest(imported, data.pages(), data.responses()).facts.drop("play_date")
     assert rows(added) == rows(incremental_load(spark, awkward_data), *added.columns) != []
+
+
+def test_a_year_old_play_makes_no_load_read_the_dates_since(spark, warehouse):
+    warehouse.add_facts(facts_of(spark, [(1, CURSOR, "t1", 1)]))
+    warehouse.update_cursors()
+    # The stored files are damaged on purpose, so that reading them would fail.
+    for file in Path(warehouse.facts.path).rglob("*.parquet"):
+        file.write_text("damaged")
+    old, new = "2024-01-03T00:00:00Z", "2025-01-04T00:00:00Z"
+    for mode, expected in ((Mode.NEW, new), (Mode.LATE, old)):
+        polls = pages_of(spark, page(1, item(new), item(old)))
+        added = ingest(warehouse, polls, responses_of(spark), mode).facts
+        assert rows(added, "played_at") == [(expected,)]
+
+
+def test_cursors_catch_up_even_if_the_commits_in_between_are_gone(spark, warehouse):
+    warehouse.add_facts(facts_of(spark, [(1, LATE, "t1", 1), (2, "never", "t1", 1)]))
+    warehouse.update_cursors()
+    warehouse.add_facts(facts_of(spark, [(1, NEW, "t1", 1)]))
+    warehouse.facts.compact()
+    for folder in warehouse.facts.superseded():
+        shutil.rmtree(folder)
+    assert rows(warehouse.cursors()) == [(1, 1_735_898_400_501), (2, None)]
+
+
+def test_a_track_stays_on_the_work_list_until_it_is_cached(spark, warehouse):
+    first = pages_of(spark, page(1, item(LATE, "slow"), item(CURSOR, "slow"), item(NEW, "")))
+    refused = responses_of(spark, response(1, "slow", status=429))
+    for _ in range(2):
+        ingest(warehouse, first, refused)
+    columns = ["track_id", "plays", "pending", "last_status"]
+    listed = rows(lookup_work_list(warehouse, refused), *columns)
+    assert listed == [("", 1, True, None), ("slow", 2, True, 429)]
+
+    found = refused.union(responses_of(spark, response(2, "slow")))
+    ingest(warehouse, pages_of(spark, page(2, item("2025-01-04T00:00:00Z", "slow"))), found)
+    listed = rows(lookup_work_list(warehouse, found), *columns)
+    assert listed == [("", 1, True, None), ("slow", 2, False, 200)]
+
+
+def test_a_strict_load_names_the_refused_pages_and_writes_nothing(warehouse, polls, answers):
+    with pytest.raises(RejectedPagesError, match=r"3 \(rejected\)") as failure:
+        ingest(warehouse, polls, answers, strict=True)
+    assert rows(failure.value.pages, "page_id", "invalid_plays") == [(3, 1)]
+    assert not Path(warehouse.path).exists()

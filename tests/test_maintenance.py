@@ -7,12 +7,24 @@ import pytest
 
 from playledger import schemas
 from playledger.analytics.queries import listening_streaks
+from playledger.plain_sql import plain_sql
 from playledger.plans import weekly
-from playledger.plans.history import archive_closed_weeks
+from playledger.plans.history import archive_closed_weeks, import_history
 from playledger.plans.metadata import refresh_track_metadata, repair_missing_metadata
+from playledger.plans.publish import publish_stats
 from playledger.sources.dataset import DEFAULT_AS_OF
 from playledger.sources.folders import OwnFolder
-from tests.support import Stopped, assert_matches_sql, facts_of, frame, response, responses_of, rows
+from playledger.streaming.queries import compact_fact_table
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    facts_of,
+    frame,
+    response,
+    responses_of,
+    rows,
+    sql_rows,
+)
 
 LAST_WEEK, THIS_WEEK = date(2024, 12, 23), date(2024, 12, 30)
 CLOSED = (1, "2024-12-29T23:59:59Z", "t", 10)
@@ -43,9 +55,13 @@ def test_a_stopped_archive_run_loses_and_doubles_nothing(spark, filled, interrup
     assert filled.facts.last_commit() == settled
 
 
-def test_queries_see_the_whole_history_of_a_warehouse(spark, imported, awkward_data):
+def test_archiving_changes_no_query_cursor_or_report(spark, tmp_path, imported, awkward_data):
+    cursors = rows(imported.cursors())
     archive_closed_weeks(imported, DEFAULT_AS_OF)
     assert_matches_sql(listening_streaks(spark, imported.path), awkward_data, "listening_streaks")
+    report = publish_stats(imported, tmp_path / "report", DEFAULT_AS_OF)
+    assert_matches_sql(report, awkward_data, "publish_stats")
+    assert rows(imported.cursors()) == cursors
 
 
 def test_the_tables_can_be_queried_in_sql(spark, filled):
@@ -92,3 +108,26 @@ def test_rebuilding_a_week_leaves_the_other_weeks(spark, tmp_path, filled):
     charts = weekly.rebuild_weekly_charts(filled, path, [date(2024, 12, 25)])
     plays = rows(charts.where("chart = 'artists'"), "week_start", "plays")
     assert plays == [(LAST_WEEK, 2), (THIS_WEEK, 1)]
+
+
+def test_an_import_stores_the_smallest_whole_row_of_each_new_key(spark, filled):
+    plays = [(2, "x", None, 1), (2, "x", "b", 2), (2, "x", "a", None), (2, None, "a", 1)]
+    tracks = [("u", None, "A", "a", "A", 1), ("u", "b", None, "z", "Z", 9), ("t", *"AAAA", 0)]
+    for _ in range(2):
+        history = frame(spark, 2 * [*plays, (*OPEN[:2], "other", 1)], schemas.HISTORY)
+        import_history(filled, history, frame(spark, 2 * tracks, schemas.TRACK))
+    stored = rows(filled.history(), *schemas.HISTORY.names)
+    assert stored == [UNREADABLE, CLOSED, OPEN, (2, "x", "a", None)]
+    assert rows(filled.tracks.read()) == [TRACK, ("u", "b", None, "z", "Z", 9)]
+
+
+def test_compaction_leaves_one_file_a_date_and_every_play(spark, small_data):
+    expected = f"""
+        SELECT play_date, count(*), count(DISTINCT listener_id),
+            coalesce(sum(duration_ms), 0)::BIGINT, count(*) AS streamed_plays
+        FROM ({plain_sql("append_facts")}) GROUP BY play_date
+    """
+    dates = rows(compact_fact_table(spark, small_data))
+    assert [figures[:5] for figures in dates] == sql_rows(small_data, expected)
+    assert max(before for *_, before, _ in dates) > 1
+    assert {after for *_, after in dates} == {1}

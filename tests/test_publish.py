@@ -2,20 +2,25 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 from playledger import schemas
 from playledger.operators.charts import top_chart
-from playledger.operators.facts import iso_week_scope, rolling_window
+from playledger.operators.facts import iso_week_scope, rolling_window, total_listening_time
 from playledger.plain_sql import plain_sql
 from playledger.plans.publish import publish_stats, publish_week, report_table
 from playledger.plans.queries import write_stats
-from tests.support import facts_of, frame, rows, run_sql, utc
+from playledger.sources.folders import OwnFolder
+from tests.support import Stopped, facts_of, frame, rows, run_sql, utc
 
 AS_OF = utc("2025-01-05T12:00:00")
 
 
-def published(spark, path):
-    files = Path(report_table(spark, path).newest_folder()).glob("*.json")
+def published(path):
+    """The lines that a front end finds, knowing only the report's location."""
+    files = Path(path, json.loads((path / "current.json").read_text())["folder"]).glob("*.json")
     return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
 
 
@@ -45,7 +50,7 @@ def test_the_report_keeps_field_order_and_nulls_and_replaces_the_last(spark, tmp
     warehouse.add_facts(facts_of(spark, plays))
     output = tmp_path / "report"
     publish_stats(warehouse, output, AS_OF)
-    assert published(spark, output) == [
+    assert published(output) == [
         '{"listener_id":1,"last_updated":"2025-01-05T12:00:00.000000",'
         '"total_listening_time":"1h 1m",'
         '"top_artists_weekly":[{"artist_name":"Zoé","plays":1}],'
@@ -67,3 +72,23 @@ def test_the_written_text_parses_back_to_the_documents(spark, awkward_data):
     written = {key: json.loads(text) for key, text in write_stats(spark, awkward_data).collect()}
     expected = run_sql(awkward_data, plain_sql("stats_document")).to_pylist()
     assert written == {document["listener_id"]: document for document in expected}
+
+
+def test_the_pointer_leads_to_the_last_complete_report(spark, tmp_path, warehouse):
+    warehouse.add_facts(facts_of(spark, [(1, "never", None, 1)]))
+    output = tmp_path / "report"
+    publish_stats(warehouse, output, utc("2025-01-01"))
+    publish_stats(warehouse, output, utc("2025-01-02"))
+    with patch.object(OwnFolder, "publish_as", side_effect=Stopped), pytest.raises(Stopped):
+        publish_stats(warehouse, output, utc("2025-01-03"))
+    assert [json.loads(line)["last_updated"][:10] for line in published(output)] == ["2025-01-02"]
+
+
+def test_an_extreme_duration_stops_no_report(spark, tmp_path, warehouse):
+    plays = [(1, "a", None, 2**63 - 1), (1, "b", None, 60_000), (2, "a", None, -1)]
+    warehouse.add_facts(facts_of(spark, plays))
+    label = "2562047788015h 13m"
+    documents = publish_stats(warehouse, tmp_path / "report", AS_OF)
+    assert rows(documents, "listener_id", "total_listening_time") == [(1, label), (2, "-1h 59m")]
+    totals = rows(total_listening_time(warehouse.history()))
+    assert totals == [(None, None, label), (1, None, label), (2, -1, "-1h 59m")]

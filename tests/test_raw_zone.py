@@ -1,6 +1,7 @@
 """Pages come back from the raw zone as they went in. The bodies are made up."""
 
 import json
+import os
 
 import pytest
 
@@ -32,3 +33,12 @@ def test_saved_answers_are_read_as_pages(spark, tmp_path):
         (tmp_path / name).write_text(body)
     plays = flatten_plays(read_saved_responses(spark, tmp_path, listener_id=9))
     assert rows(plays, "listener_id", "played_at") == [(9, "2025-01-03T12:00:00Z")]
+
+
+def test_an_answer_that_is_saved_again_days_later_lands_once(spark, tmp_path):
+    saved, zone = tmp_path / "answer.json", RawZone(spark, tmp_path / "raw")
+    saved.write_text(json.dumps({"items": []}))
+    for day in ("2025-01-01", "2025-01-03"):
+        os.utime(saved, (utc(day).timestamp(),) * 2)
+        zone.land_saved(read_saved_responses(spark, saved, listener_id=9))
+    assert rows(zone.pages(), "fetched_at") == [(utc("2025-01-01"),)]

@@ -2,21 +2,34 @@
 
 import os
 import random
+import shutil
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playledger.operators.facts import enrich_plays
+from playledger.plans.history import archive_closed_weeks
+from playledger.sources import commits
 from playledger.sources.dataset import DEFAULT_AS_OF, TABLE_SCHEMAS, Dataset, stream_parquet
+from playledger.sources.streams import BATCH_SIZE_SETTING
 from playledger.streaming.chart import TrackChartStream
 from playledger.streaming.enrich import LateMetadataStream, plays_and_answers
 from playledger.streaming.load import LoadStream
 from playledger.streaming.sessions import SessionStream
 from playledger.streaming.stats import StatsStream
-from playledger.streaming.windows import ContractMonitorStream, RollingTimeStream
-from tests.support import arrow_table, assert_matches_sql, rows, staged, stop_after_commit, utc
+from playledger.streaming.windows import ContractMonitorStream, DailyPlaysStream, RollingTimeStream
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    facts_of,
+    rows,
+    staged,
+    stop_after_commit,
+    utc,
+)
 
 
 class Inbox:
@@ -146,3 +159,47 @@ def test_windows_may_start_before_the_year_one(spark, tmp_path):
         inbox.deliver([(1, f"0001-01-01T00:00:0{second}Z", None, 5)])
         totals = job.catch_up(inbox.stream)
     assert rows(totals, "plays", "total_ms") == [(2, 10)] * 7
+
+
+def test_a_stream_gets_each_fact_once_through_archiving_and_compaction(spark, tmp_path, warehouse):
+    days, job = ["2024-12-01", "2025-01-03"], DailyPlaysStream(spark, tmp_path / "job")
+
+    def load_from_old_files(listener):
+        warehouse.add_facts(facts_of(spark, [(listener, f"{d}T00:00:00Z", "t", 1) for d in days]))
+        for file in Path(warehouse.facts.newest_folder()).rglob("*.parquet"):
+            os.utime(file, (utc("2020-01-01").timestamp(),) * 2)
+
+    def reorganise():
+        archive_closed_weeks(warehouse, DEFAULT_AS_OF)
+        warehouse.compact()
+        for folder in (*warehouse.facts.superseded(), *warehouse.archive.superseded()):
+            shutil.rmtree(folder)
+
+    load_from_old_files(1)
+    for listeners in (2, 3):
+        reorganise()
+        load_from_old_files(listeners)
+        delivered = job.catch_up(warehouse.stream_history(job.path))
+        assert rows(delivered, "plays") == [(listeners,)] * len(days)
+
+
+def test_no_stream_starts_while_facts_are_in_two_places(spark, tmp_path, warehouse, interrupted):
+    warehouse.add_facts(facts_of(spark, [(1, "2024-12-01T00:00:00Z", "t", 1)]))
+    with interrupted():
+        archive_closed_weeks(warehouse, DEFAULT_AS_OF)
+    with pytest.raises(ValueError, match="Finish archiving"):
+        warehouse.stream_history(tmp_path / "job")
+
+
+def test_a_backlog_is_taken_in_batches_whose_commits_are_merged(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({BATCH_SIZE_SETTING: "1"})
+    monkeypatch.setattr(commits, "MERGE_FACTOR", 2)
+    inbox = Inbox(spark, tmp_path, "fact_listening_history")
+    for listener in range(4):
+        inbox.deliver([(listener, "2025-01-03T00:00:00Z", "t", 1)])
+    job = DailyPlaysStream(spark, tmp_path / "job")
+    assert rows(job.catch_up(inbox.stream), "plays") == [(4,)]
+    assert job.counts.last_commit().position == 3
+    assert len(job.counts.read().inputFiles()) == 1

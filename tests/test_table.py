@@ -2,17 +2,26 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from fnmatch import fnmatch
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from playledger.schemas import DATE, LONG, TEXT, record
+from playledger.sources import commits
+from playledger.sources.commits import CommitLog, later_appends
 from playledger.sources.folders import Folder, OwnFolder
 from playledger.sources.scratch import Scratch, shared_folder
-from playledger.sources.table import KeyedTable, PartitionedTable, Table
+from playledger.sources.table import (
+    BUCKETS_SETTING,
+    BucketedTable,
+    KeyedTable,
+    PartitionedTable,
+    Table,
+)
 from tests.support import frame, rows
 
 SCHEMA = record(id=LONG, day=DATE, value=TEXT)
@@ -138,3 +147,70 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_merging_recent_commits_keeps_the_rows_and_leaves_few_files(open_table, batch, monkeypatch):
+    monkeypatch.setattr(commits, "MERGE_FACTOR", 2)
+    table, files = open_table(KeyedTable), []
+    for write in range(8):
+        table.append(batch((write // 3, MONDAY, f"write {write}")), position=write)
+        table.merge_recent()
+        files.append(len(open_table(KeyedTable).read().inputFiles()))
+    assert files == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert rows(table.read(), "value") == [("write 2",), ("write 5",), ("write 7",)]
+    assert rows(table.append(batch((9, MONDAY, "repeat")), position=7), "value") == [("write 7",)]
+
+
+def test_a_merge_keeps_initial_rows_and_emptied_partitions(open_table, batch, monkeypatch):
+    monkeypatch.setattr(commits, "MERGE_FACTOR", 2)
+    table = open_table(PartitionedTable, initial_rows=batch((0, None, "initial")))
+    for day, values in ((MONDAY, "a"), (MONDAY, "b"), (MONDAY, ""), (TUESDAY, "c")):
+        table.replace_partitions([day], batch(*((1, day, value) for value in values)))
+        table.merge_recent()
+    assert rows(table.read(), "value") == [("c",), ("initial",)]
+
+
+def test_a_write_lists_the_commits_once(open_table, batch):
+    table = open_table()
+    table.append(batch((1, MONDAY, "first")))
+    table.read()
+    with patch.object(CommitLog, "numbers", autospec=True, side_effect=CommitLog.numbers) as listing:
+        table.insert_new(batch((2, MONDAY, "second")))
+        assert table.read().count() == 2
+    assert listing.call_count == 1
+
+
+def test_only_superseded_commits_of_the_same_writer_are_discarded(open_table, batch):
+    open_table().append(batch((1, MONDAY, "theirs")))
+    table = open_table()
+    table.append(batch((2, MONDAY, "ours")))
+    table.compact()
+    table.discard_own_superseded()
+    assert [Path(folder).name for folder in table.superseded()] == ["commit=1"]
+    assert rows(open_table().read(), "id") == [(1,), (2,)]
+
+
+def test_a_bucketed_table_reads_only_the_buckets_of_some_keys(spark, tmp_path, batch, configure):
+    configure({BUCKETS_SETTING: "4"})
+    BucketedTable(spark, tmp_path, SCHEMA, ["id"]).append(batch(*((n, None, "") for n in range(40))))
+    configure({BUCKETS_SETTING: "7"})
+    table, wanted = BucketedTable(spark, tmp_path, SCHEMA, ["id"]), batch((5, None, "any"))
+    assert len(set(rows(table.read_near(wanted), "bucket"))) == 1
+    assert rows(table.read_matching(wanted), "id") == [(5,)]
+    assert table.buckets == 4
+
+
+@pytest.mark.parametrize("number", [0, 7, 9, 10, 99, 190, 909])
+def test_the_patterns_of_later_appends_match_exactly_the_larger_numbers(number):
+    def matches(other):
+        return sum(fnmatch(f"commit={other}/mode=append", glob) for glob in later_appends(number))
+
+    assert all(matches(other) == (other > number) for other in range(1, 1_200))
+
+
+def test_a_small_file_is_updated_on_a_file_system_that_is_not_local(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./in", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://tests/in/report")
+    for text in ("first", "second"):
+        folder.update_text("current.json", text)
+    assert (folder.names(), folder.read_text("current.json")) == (["current.json"], "second")

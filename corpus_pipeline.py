@@ -30,7 +30,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     kept = drop_repeated_bytes(docs)
     if "n_chars" not in docs.columns:
         return kept
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    return kept.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

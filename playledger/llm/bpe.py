@@ -29,7 +29,7 @@ REMEMBERED_PIECES, REMEMBERED_PAIRS, SHORT_PIECE = 650_000, 300_000, 32
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # Model options with which a tokenizer is more than plain byte-level BPE.
-UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 class BytePairCodec:
@@ -96,7 +96,7 @@ class _Vocabulary(dict):
         unprintable = (byte for byte in range(256) if byte not in PRINTABLE)
         to_latin = dict(enumerate(unprintable, 0x100))
         self.special = {token["content"].encode(): token["id"] for token in added}
-        spelled = {ids[token]: token.translate(to_latin).encode("latin-1", "replace") for token in ids}
+        spelled = {ids[text]: text.translate(to_latin).encode("latin-1", "replace") for text in ids}
         spelled |= {token: text for text, token in self.special.items()}
         # All tokens' bytes in one buffer, with the offset of each. The last entry is empty.
         self.offset_table = pa.array(
@@ -164,7 +164,7 @@ class _Vocabulary(dict):
                 position += lengths[token]
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges of two neighbours, latest first, to see if one across them came earlier."""
+        """Undo the merges of two neighbours, latest first, seeking an earlier one across them."""
         limit = float("inf")
         while self._ranks.get((left, right), limit) >= limit:
             (left_rank, _, left_end), (right_rank, right_start, _) = (
@@ -196,7 +196,7 @@ def _check_supported(definition: dict) -> None:
     added = definition.get("added_tokens") or []
     if (
         model.get("type") != "BPE"
-        or any(model.get(option) for option in UNSUPPORTED_OPTIONS)
+        or any(model.get(option) for option in UNSUPPORTED)
         or sum(len(token) == 1 for token in model["vocab"]) != 256
         or definition.get("normalizer")
         or (splitter.get("type"), splitter.get("use_regex", True)) != ("ByteLevel", True)

@@ -43,7 +43,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
 
 
 def rolling_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive symbols, built from those of their halves."""
+    """A polynomial hash of every ``width`` consecutive symbols, built from those of halves."""
     if len(symbols) < width:
         return np.zeros(0, np.uint64)
     if width == 1:

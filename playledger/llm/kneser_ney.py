@@ -92,7 +92,7 @@ def count_by_language(
     def count(block: pa.RecordBatch) -> dict:
         languages = by_language(block)
         found = (keys_of(lang, block["text"].take(rows)).values for lang, rows in languages)
-        keys, counts = zip(*(np.unique(values, return_counts=True) for values in found), strict=True)
+        keys, counts = zip(*(np.unique(own, return_counts=True) for own in found), strict=True)
         rows = np.repeat([rows[0] for _, rows in languages], [len(distinct) for distinct in keys])
         return {
             "lang": block["lang"].take(rows),

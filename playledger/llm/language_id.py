@@ -3,7 +3,7 @@
 import unicodedata
 from dataclasses import dataclass, replace
 from statistics import NormalDist
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ CALIBRATION_FOLDS, FEWEST_CALIBRATION_TEXTS = 10, 5
 # Up to this length, cross-entropy varies mostly by chance, and less the longer a text is.
 SETTLED_LENGTH = 200
 
-# All that is not a letter or a mark is one symbol. Letters beyond U+FFFF share the surrogates' codes.
+# Anything but a letter or a mark is one symbol. Letters beyond U+FFFF share the surrogates' codes.
 GAP, SURROGATES = 1, range(0xD800, 0xE000)
 
 
@@ -46,15 +46,19 @@ def _symbol_of(character: str) -> int:
 _symbols = CharacterTable(_symbol_of, np.uint16)
 
 
+class Limit(NamedTuple):
+    """A language's ``usual`` cross-entropy, and the ``excess`` allowed to a text of one symbol."""
+
+    usual: float = np.inf
+    excess: float = 0.0
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """An interpolated Kneser-Ney model per language, and how surprising its own texts may be.
-
-    A language's ``limits`` are its usual cross-entropy, and the excess allowed for one symbol.
-    """
+    """An interpolated Kneser-Ney model per language, and how surprising its own texts may be."""
 
     models: dict[str, LanguageModel]
-    limits: dict[str, tuple[float, float]]
+    limits: dict[str, Limit]
     order: int
 
     @classmethod
@@ -89,18 +93,17 @@ class LanguageIdentifier:
             together = most.union(rest).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
             return replace(uncalibrated(workspace.save(together)), limits=limits)
 
-    def calibrate(self, texts: DataFrame, false_rejections: float) -> dict[str, tuple[float, float]]:
+    def calibrate(self, texts: DataFrame, false_rejections: float) -> dict[str, Limit]:
         """Limits for each language, from unseen ``texts`` that are identified as their ``lang``."""
         weight, entropy = F.least("n_symbols", F.lit(SETTLED_LENGTH)), F.col("cross_entropy")
         usual = F.sum(weight * entropy) / F.sum(weight)
         scatter = F.sum(weight * entropy * entropy) - usual * usual * F.sum(weight)
         own = self.identify(texts).where("lang_pred = lang AND cross_entropy IS NOT NULL")
         deviations = NormalDist().inv_cdf(1 - false_rejections)
+        measured = own.groupBy("lang").agg(usual, scatter, F.count("*")).collect()
         return {
-            lang: (mean, deviations * (max(squares, 0) / (count - 1)) ** 0.5)
-            for lang, mean, squares, count in own.groupBy("lang")
-            .agg(usual, scatter, F.count("*"))
-            .collect()
+            lang: Limit(mean, deviations * (max(squares, 0) / (count - 1)) ** 0.5)
+            for lang, mean, squares, count in measured
             if count >= FEWEST_CALIBRATION_TEXTS
         }
 
@@ -119,7 +122,7 @@ class LanguageIdentifier:
             "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
         )
         return with_computed(
-            documents, lambda block: _judge(shared.value, block), schema, [text_column()], LARGE_BLOCK
+            documents, lambda rows: _judge(shared.value, rows), schema, [text_column()], LARGE_BLOCK
         )
 
 
@@ -127,15 +130,15 @@ def _judge(identifier: LanguageIdentifier, block: pa.RecordBatch) -> dict:
     grams = _ngrams(block["text"], identifier.order)
     lengths, languages = np.maximum(grams.lengths, 1), list(identifier.models) or [UNDETERMINED]
     distinct = pa.array(grams.values).dictionary_encode()
-    known, occurrences = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.int64)
+    known, numbers = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.int64)
     entropies = np.zeros((len(languages), len(block)))
     for row, model in enumerate(identifier.models.values()):
-        entropies[row] = grams.sums(model.surprise(known).take(occurrences), np.float64) / lengths
+        entropies[row] = grams.sums(model.surprise(known).take(numbers), np.float64) / lengths
 
     best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
     # Neighbouring characters are not independent evidence, so it grows slower than the length.
     scores = 1 / np.exp((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
-    usual, excess = np.array([identifier.limits.get(lang, (np.inf, 0)) for lang in languages])[best].T
+    usual, excess = np.array([identifier.limits.get(lang, Limit()) for lang in languages])[best].T
     unusual = lowest > usual + excess / np.sqrt(np.minimum(lengths, SETTLED_LENGTH))
 
     has_letter = pc.match_substring_regex(block["text"], r"\p{L}").fill_null(False)

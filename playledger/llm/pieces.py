@@ -70,7 +70,9 @@ def _piece_starts(characters: Ragged, walls: np.ndarray) -> np.ndarray:
     return begins
 
 
-def _special_spans(texts: list[bytes], starts: np.ndarray, special: Collection[bytes]) -> np.ndarray:
+def _special_spans(
+    texts: list[bytes], starts: np.ndarray, special: Collection[bytes]
+) -> np.ndarray:
     longest_first = map(re.escape, sorted(special, key=len, reverse=True))
     pattern = re.compile(b"|".join(longest_first) or b"(?!)")
     spans = [

@@ -82,7 +82,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document passes the basic rules and its language's perplexity band."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(read_table(spark, sf_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "lowest", "highest")
+    band = ("perplexity", "lowest", "highest")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *band)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +102,13 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 24 shards of equal bytes."""
     documents = _texts(spark, sf_dir).withColumn("text_crc32", F.expr("crc32(ifnull(text, ''))"))
     return shard_documents(documents, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

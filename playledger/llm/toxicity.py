@@ -136,7 +136,8 @@ def _examples(
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
     )
-    texts = documents.select("doc_id", _padded_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
+    chosen = F.broadcast(clean.union(toxic))
+    texts = documents.select("doc_id", _padded_text()).join(chosen, "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id")
 
 

@@ -100,7 +100,7 @@ def _guess_matches(members: DataFrame, k: int) -> DataFrame:
 
 
 def _search_limits(members: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Per artist, its ``mask``, the ``floor`` set by its ``last_guess``, and whom the search can spare.
+    """Per artist, its ``mask``, the ``floor`` set by its ``last_guess``, and whom to spare.
 
     Listeners with a breadth of ``spare_from`` or more are too few to lift a match to the floor on
     their own. The ``broadest`` is always spared, because the guesses cover any single listener.

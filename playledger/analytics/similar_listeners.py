@@ -95,7 +95,8 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
         f"bit_count(fingerprint[{word}] ^ other_fingerprint[{word}])"
         for word in range(FINGERPRINT_WORDS)
     )
-    most_shared = F.expr(f"least(other_breadth, (breadth + other_breadth - ({differing_bits})) / 2)")
+    by_fingerprint = F.expr(f"(breadth + other_breadth - ({differing_bits})) / 2")
+    most_shared = F.least("other_breadth", by_fingerprint)
     return (
         join_in_tiles(buckets, others, "bucket", "bucket_size", "other_listener_id")
         .where(F.struct("other_breadth", "other_listener_id") < F.struct("breadth", "listener_id"))

@@ -84,7 +84,8 @@ def cursors(spark: SparkSession, warehouse: str, output: str) -> Summary:
 
 def lookups(spark: SparkSession, responses: str, warehouse: str, output: str) -> Summary:
     """Store the tracks that loads found uncached and that are still to be fetched."""
-    listed = metadata.lookup_work_list(_existing(spark, warehouse), _read_responses(spark, responses))
+    store = _existing(spark, warehouse)
+    listed = metadata.lookup_work_list(store, _read_responses(spark, responses))
     return {"lookups": _store(listed.where("pending").drop("pending"), output)}
 
 

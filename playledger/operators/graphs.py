@@ -113,12 +113,14 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     # A score is what a node has ``received`` along edges, plus an even share of all the rest.
     flows = scratch.save(_score_flows(edges, damping))
     flows = flows.repartition(shuffle_tasks(edges.sparkSession), "node", "piece").persist()
-    received, even = flows.selectExpr("target AS node", "pieces", "0D AS received").limit(0), 1 / count
+    received = flows.selectExpr("target AS node", "pieces", "0D AS received").limit(0)
+    even = 1 / count
     try:
         for _ in range(iterations):
             total = Observation()
-            sent = _send_scores(flows, received, even).observe(total, F.sum("received").alias("sum"))
-            received, even = scratch.save(sent), (1 - total.get["sum"]) / count
+            sent = _send_scores(flows, received, even)
+            received = scratch.save(sent.observe(total, F.sum("received").alias("sum")))
+            even = (1 - total.get["sum"]) / count
     finally:
         flows.unpersist()
     score = F.zeroifnull("received") + even

@@ -65,7 +65,7 @@ class Lookups:
 
 
 def cache_tracks(warehouse: Warehouse, staged: DataFrame, responses: DataFrame) -> DataFrame:
-    """List and look up the uncached tracks of ``staged`` plays; return the tracks that were added."""
+    """List and look up the uncached tracks of ``staged`` plays; return the added tracks."""
     with Scratch(warehouse.spark) as scratch:
         lookups = Lookups.prepare(warehouse, staged, responses, scratch)
         run_together(

@@ -25,7 +25,7 @@ def report_table(spark: SparkSession, path: str, schema: StructType = STATS_DOCU
 
 
 def current_report_folder(spark: SparkSession, output: str) -> str:
-    """Where the current documents lie, found as a front end finds them: through ``current.json``."""
+    """Where the current documents lie, found as a front end does: through ``current.json``."""
     report = Folder(spark, output)
     if not (report / POINTER_FILE).exists():
         raise FileNotFoundError(f"No report at {output}")

@@ -193,7 +193,7 @@ def archive_closed_weeks(
 
 
 def import_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Import all stored and staged plays and all known tracks; return one described fact per key."""
+    """Import all stored and staged plays and all known tracks; return the stored facts."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse(spark, Scratch(spark).path)
     plays, tracks = schemas.HISTORY.names, schemas.TRACK.names
     looked_up = decode_responses(data.responses()).where("usable")

@@ -89,7 +89,7 @@ class CommitLog:
         if number not in self._known:
             names = self.folder(number).names()
             if not names:
-                raise FileNotFoundError(f"{self.folder(number).path} is needed but has been dropped")
+                raise FileNotFoundError(f"{self.folder(number).path} is needed but was dropped")
 
             def marked(prefix: str) -> int | None:
                 return next((int(n.removeprefix(prefix)) for n in names if prefix in n), None)

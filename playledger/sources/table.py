@@ -5,9 +5,9 @@ Spark writes each change to a hidden folder, which is then renamed to the next f
     facts/commit=1/mode=append/play_date=2025-01-03/part-...parquet
     facts/commit=2/mode=replace/play_date=2025-01-03/part-...parquet
 
-An ``append`` commit brings new rows, and a ``replace`` commit takes the place of all earlier ones or
-of the last few. Written files never change, so a DataFrame read earlier stays valid and lost tasks
-can always be recomputed. ``superseded`` lists the folders that a retention policy may drop.
+An ``append`` commit brings new rows; a ``replace`` commit takes the place of all earlier ones or of
+the last few. Written files never change, so a DataFrame read earlier stays valid and lost tasks can
+always be recomputed. ``superseded`` lists the folders that a retention policy may drop.
 """
 
 import json
@@ -144,7 +144,7 @@ class Table:
         return self._scan([commit.folder for commit in commits if commit.mode == APPEND])
 
     def can_replay(self, after: int | None, until: int) -> bool:
-        """Whether a reader that has got as far as commit ``after`` still finds all that followed."""
+        """Whether all commits that followed ``after``, up to ``until``, are still on disk."""
         return after is not None and len(self._log.between(after, until)) >= until - after
 
     def live_folders(self, until: int) -> list[str]:
@@ -234,7 +234,7 @@ class Table:
             self.replace(self.read)
 
     def merge_recent(self) -> None:
-        """Merge the latest small commits if there are enough. Cheap enough to follow every write."""
+        """Merge the latest small commits if there are enough. This may follow every write."""
         while commits := self._log.worth_merging():
             merged = Commit(commits[-1].number + 1, REPLACE, commits[-1].position, commits[0].base)
             if self._write(self._combine(commits), merged, self._rewritten_by(commits)) is None:
@@ -355,7 +355,7 @@ class KeyedTable(Table):
 
 
 class BucketedTable(KeyedTable):
-    """A keyed table without dates. Its partition is a ``bucket``, by a hash of the key's first column.
+    """A keyed table whose partition is a ``bucket``, by a hash of the key's first column.
 
     The number of buckets is taken from the session when the table is first used, and then kept.
     """

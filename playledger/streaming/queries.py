@@ -75,10 +75,11 @@ def stream_enrich_late_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compact_fact_table(spark: SparkSession, sf_dir: str, loads: int = 3) -> DataFrame:
-    """Load the staged plays in parts and compact; count each date's files, facts and streamed facts."""
+    """Load the staged plays in parts and compact; count each date's files and facts."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse(spark, Scratch(spark).path)
     warehouse.add_facts(data.facts())
-    staged = materialize(first_arrivals(with_play_time(accepted_rows(data.staged())), BATCH_ARRIVAL))
+    accepted = with_play_time(accepted_rows(data.staged()))
+    staged = materialize(first_arrivals(accepted, BATCH_ARRIVAL))
     for load in range(loads):
         warehouse.add_facts(staged.where(F.pmod("batch_id", F.lit(loads)) == load))
 

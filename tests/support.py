@@ -37,7 +37,7 @@ def stop_after_commit():
 
 @contextmanager
 def shuffles(spark):
-    """Gives a list that at the end holds, for each stage run, the shuffled rows that each task read."""
+    """Gives a list that at the end holds, stage by stage, the shuffled rows each task read."""
     context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

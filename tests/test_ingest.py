@@ -56,7 +56,8 @@ def assert_loaded(warehouse):
     assert rows(warehouse.tracks.read(), "track_id") == [("loser",), ("winner",)]
     assert rows(warehouse.rejected_pages.read(), "page_id", "verdict") == [(3, "rejected")]
     assert rows(warehouse.unusable_documents.read(), "response_id") == [(9,)]
-    assert rows(warehouse.lookup_queue.read(), "track_id") == [("loser",), ("unusable",), ("winner",)]
+    listed = rows(warehouse.lookup_queue.read(), "track_id")
+    assert listed == [("loser",), ("unusable",), ("winner",)]
     assert rows(warehouse.stored_cursors.read()) == [(1, 1_735_898_400_501), (2, 1_735_898_400_000)]
 
 

@@ -55,7 +55,7 @@ def test_similar_artists_are_exact(dataset_of, monkeypatch, seed, masked):
 
 def test_broad_listeners_do_not_make_the_shuffles_quadratic(spark):
     def shuffled_rows(artists):
-        tracks = spark.range(artists).selectExpr("string(id) AS track_id", "string(id) AS artist_id")
+        tracks = spark.range(artists).selectExpr("string(id) AS track_id", "track_id AS artist_id")
         plays = spark.range(20 * artists).where("xxhash64(id) > 0")
         facts = plays.selectExpr("id % 20 AS listener_id", "string(id div 20) AS track_id")
         with shuffles(spark) as stages:

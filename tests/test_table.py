@@ -174,10 +174,10 @@ def test_a_write_lists_the_commits_once(open_table, batch):
     table = open_table()
     table.append(batch((1, MONDAY, "first")))
     table.read()
-    with patch.object(CommitLog, "numbers", autospec=True, side_effect=CommitLog.numbers) as listing:
+    with patch.object(CommitLog, "numbers", autospec=True, side_effect=CommitLog.numbers) as spy:
         table.insert_new(batch((2, MONDAY, "second")))
         assert table.read().count() == 2
-    assert listing.call_count == 1
+    assert spy.call_count == 1
 
 
 def test_only_superseded_commits_of_the_same_writer_are_discarded(open_table, batch):
@@ -192,7 +192,8 @@ def test_only_superseded_commits_of_the_same_writer_are_discarded(open_table, ba
 
 def test_a_bucketed_table_reads_only_the_buckets_of_some_keys(spark, tmp_path, batch, configure):
     configure({BUCKETS_SETTING: "4"})
-    BucketedTable(spark, tmp_path, SCHEMA, ["id"]).append(batch(*((n, None, "") for n in range(40))))
+    stored = batch(*((number, None, "") for number in range(40)))
+    BucketedTable(spark, tmp_path, SCHEMA, ["id"]).append(stored)
     configure({BUCKETS_SETTING: "7"})
     table, wanted = BucketedTable(spark, tmp_path, SCHEMA, ["id"]), batch((5, None, "any"))
     assert len(set(rows(table.read_near(wanted), "bucket"))) == 1

@@ -153,7 +153,7 @@ def test_coverage_counts_null_and_uncached_tracks_as_unmatched(spark, tracks):
 
 
 def test_names_conflict_exactly_and_never_through_nulls(spark):
-    credits = [("Ann", "a1"), ("Ann", "a1"), ("Ann", "a2"), ("ann", "a2"), ("Bo", "a3"), (None, "a3")]
+    credits = [*2 * [("Ann", "a1")], ("Ann", "a2"), ("ann", "a2"), ("Bo", "a3"), (None, "a3")]
     tracks = [(f"t{n}", "Dawn", *credit, "First", 0) for n, credit in enumerate(credits)]
     facts = facts_of(spark, [play("30T10:00:00", "t1"), (1, "never", "t0", None)])
     assert rows(quality.artist_name_conflicts(facts, frame(spark, tracks, schemas.TRACK))) == [
@@ -286,7 +286,7 @@ def test_successors_and_re_releases_chain_but_empty_titles_do_not(spark):
         frame(spark, tracks, schemas.TRACK),
         responses_of(spark, answer(1, "c", "01T00:00:00", id="a")),
     )
-    assert rows(groups) == [*((key, "a", 3, 2) for key in "abc"), ("x", "x", 1, 0), ("y", "y", 1, 0)]
+    assert rows(groups) == [(key, "a", 3, 2) for key in "abc"] + [(key, key, 1, 0) for key in "xy"]
 
 
 def test_a_session_survives_exactly_thirty_minutes(spark):

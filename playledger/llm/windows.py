@@ -6,34 +6,35 @@ travel together as a run. Nothing is sampled and no repeat is missed:
 
 1. Only the runs' hashes and places are shuffled. A run alone in its bucket repeats nothing.
 2. The other runs are fetched with their symbols, as segments.
-3. In a crowded bucket, equal segments are reduced to the earliest, and the rest is dealt again by
-   longer anchors. At last the anchor is the whole window, and no bucket can stay crowded.
+3. A crowded bucket is cut into parts, in each of which equal segments are reduced to the earliest.
+   The rest is dealt again by longer anchors, at last by the whole window, until none is crowded.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, repeat
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.llm.anchors import Runs, anchor_runs
 from playledger.llm.arrays import Ragged, ranges
 from playledger.llm.frames import Workspace
-from playledger.llm.hashing import rolling_hashes
 from playledger.llm.tasks import map_blocks
 from playledger.operators.joins import join_balanced
 
 # The lengths of the anchors, as shares of the window. Longer ones give shorter runs.
 ANCHOR_SHARES = (0.4, 0.85, 1.0)
 BUCKET_LIMIT = 1_000
-SYMBOLS_AT_ONCE = 1 << 15
 
 STRETCH = "doc_id long, start int, symbols binary"
 SEGMENT = "bucket long, doc_id long, start int, stop int, symbols binary"
+COPY_COLUMNS = ("doc_id", "start", "stop", "source_id", "source_start")
 
 
 class Buckets(NamedTuple):
@@ -68,13 +69,15 @@ class Windows:
         anchors = sorted({ceil(self.width * share) for share in ANCHOR_SHARES})
         stretches = workspace.save(self._suspect_stretches(texts, anchors[0], workspace))
         settled, copies = [], []
-        for anchor in anchors:
+        is_copy = F.expr("doc_id != source_id OR start != source_start")
+        for anchor in chain(anchors, repeat(self.width)):
             segments = self._segments(stretches, anchor, workspace)
-            settled.append(segments.where("NOT crowded").drop("crowded"))
-            crowded = segments.where("crowded")
-            stretches = workspace.save(_earliest(crowded))
-            copies.append(_later(crowded, stretches))
-            if stretches.isEmpty():
+            settled.append(segments.where("parts IS NULL").drop("parts"))
+            crowded = workspace.save(_with_sources(segments.where("parts IS NOT NULL")))
+            copies.append(crowded.where(is_copy).select(*COPY_COLUMNS))
+            stretches = crowded.where(~is_copy).select(*settled[-1].columns)
+            # Once anchors cannot grow any more, only finding copies makes another pass worthwhile.
+            if (stretches if anchor < self.width else copies[-1]).isEmpty():
                 break
         return Buckets(
             reduce(DataFrame.unionByName, settled, stretches), reduce(DataFrame.union, copies)
@@ -97,14 +100,13 @@ class Windows:
         return map_blocks(texts.join(unique, "doc_id", "left"), self._cut_out_unique, STRETCH)
 
     def _segments(self, stretches: DataFrame, anchor: int, workspace: Workspace) -> DataFrame:
-        """The runs of some stretches with their symbols, and whether their bucket is crowded."""
+        """The runs of some stretches with their symbols, and a crowded bucket's ``parts``."""
         stretches = stretches.select("doc_id", "start", "symbols")
         segments = map_blocks(stretches, partial(self._cut_segments, anchor), SEGMENT)
-        buckets = map_blocks(stretches, partial(self._cut_segments, anchor), "bucket long")
-        sizes = buckets.groupBy("bucket").count()
-        crowds = workspace.save(sizes.where(F.col("count") > self.bucket_limit))
-        marked = join_balanced(segments, crowds, "bucket", "left", like=buckets)
-        return workspace.save(marked.withColumn("crowded", F.isnotnull("count")).drop("count"))
+        buckets = map_blocks(stretches, partial(self._name_buckets, anchor), "bucket long")
+        parts = F.ceil(F.count("*") / self.bucket_limit).alias("parts")
+        crowds = workspace.save(buckets.groupBy("bucket").agg(parts).where("parts > 1"))
+        return workspace.save(join_balanced(segments, crowds, "bucket", "left", like=buckets))
 
     def _locate_runs(self, anchor: int, block: pa.RecordBatch) -> dict:
         symbols = self.symbols_of(block["text"])
@@ -132,22 +134,30 @@ class Windows:
             "symbols": stretches.to_binary(),
         }
 
+    def _name_buckets(self, anchor: int, block: pa.RecordBatch) -> dict:
+        stretches = Ragged.of_bytes(block["symbols"], self.dtype)
+        return {"bucket": self._short_runs(stretches, anchor).buckets}
+
     def _cut_segments(self, anchor: int, block: pa.RecordBatch) -> dict:
         stretches = Ragged.of_bytes(block["symbols"], self.dtype)
-        runs = anchor_runs(stretches, self.width, anchor)
-        # Only periodic text has runs longer than the window. They are cut, to bound a row's size.
-        parts = -((runs.starts - runs.stops) // self.width)
-        owners, starts = np.repeat(runs.owners, parts), ranges(runs.starts, parts, self.width)
-        stops = np.minimum(starts + self.width, np.repeat(runs.stops, parts))
-        to_document = (block["start"].to_numpy() - stretches.bounds[:-1])[owners]
+        runs = self._short_runs(stretches, anchor)
+        to_document = (block["start"].to_numpy() - stretches.bounds[:-1])[runs.owners]
         return {
-            "bucket": np.repeat(runs.buckets, parts),
-            "doc_id": block["doc_id"].take(owners),
-            "start": starts + to_document,
-            "stop": stops + to_document,
-            "symbols": stretches.slices(starts, stops + self.width - 1).to_binary(),
+            "bucket": runs.buckets,
+            "doc_id": block["doc_id"].take(runs.owners),
+            "start": runs.starts + to_document,
+            "stop": runs.stops + to_document,
+            "symbols": stretches.slices(runs.starts, runs.stops + self.width - 1).to_binary(),
         }
 
+    def _short_runs(self, stretches: Ragged, anchor: int) -> Runs:
+        """Periodic text makes runs of any length. They are cut, to bound the size of a row."""
+        runs, longest = anchor_runs(stretches, self.width, anchor), self.width - anchor + 1
+        cuts = -((runs.starts - runs.stops) // longest)
+        starts = ranges(runs.starts, cuts, longest)
+        runs = Runs(*(np.repeat(values, cuts) for values in runs))
+        return runs._replace(starts=starts, stops=np.minimum(starts + longest, runs.stops))
+
 
 def joined_runs(runs: DataFrame) -> DataFrame:
     """Per document, the sorted ``starts`` and ``stops`` of its runs, joined where they touch.
@@ -161,57 +171,10 @@ def joined_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-class Runs(NamedTuple):
-    """Runs of windows with one anchor hash. Only a ``periodic`` run can hold equal windows."""
-
-    owners: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
-    buckets: np.ndarray
-    periodic: np.ndarray
-
-
-def anchor_runs(sequences: Ragged, width: int, anchor: int) -> Runs:
-    """Cut the windows of each sequence into runs, given as positions in ``sequences.values``."""
-    changes, buckets, returns = ([np.zeros(0, np.int64)] for _ in range(3))
-    for begin in range(0, len(sequences.values) - width + 1, SYMBOLS_AT_ONCE):
-        hashes = rolling_hashes(sequences.values[begin : begin + SYMBOLS_AT_ONCE + width], anchor)
-        least = _sliding_minimum(hashes, width - anchor + 1)
-        changed = np.flatnonzero(np.append(begin == 0, least[1:] != least[:-1]))
-        changes.append(begin + changed)
-        buckets.append(least[changed].view(np.int64))
-        # Between two equal windows of one run, their anchor must enter the window a second time.
-        returns.append(begin + 1 + np.flatnonzero(hashes[width - anchor + 1 :] == least[:-1]))
-    changes, buckets, returns = map(np.concatenate, (changes, buckets, returns))
-
-    long_enough = np.flatnonzero(sequences.lengths >= width)
-    firsts, ends = sequences.bounds[long_enough], sequences.bounds[long_enough + 1] - width + 1
-    first_runs = np.searchsorted(changes, firsts, "right") - 1
-    counts = np.searchsorted(changes, ends) - first_runs
-    runs = ranges(first_runs, counts)
-    starts = np.maximum(changes[runs], np.repeat(firsts, counts))
-    stops = np.minimum(np.append(changes, len(sequences.values))[runs + 1], np.repeat(ends, counts))
-    periodic = np.searchsorted(returns, stops) > np.searchsorted(returns, starts, "right")
-    return Runs(np.repeat(long_enough, counts), starts, stops, buckets[runs], periodic)
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _earliest(segments: DataFrame) -> DataFrame:
-    place = F.min(F.struct("doc_id", "start", "stop")).alias("place")
-    return segments.groupBy("bucket", "symbols").agg(place).select("bucket", "place.*", "symbols")
-
-
-def _later(segments: DataFrame, earliest: DataFrame) -> DataFrame:
-    sources = earliest.selectExpr("symbols", "doc_id AS source_id", "start AS source_start")
-    return (
-        join_balanced(segments, sources, "symbols")
-        .where("doc_id != source_id OR start != source_start")
-        .select("doc_id", "start", "stop", "source_id", "source_start")
+def _with_sources(crowded: DataFrame) -> DataFrame:
+    """Add where the earliest equal segment in the same part of the bucket lies."""
+    part = F.pmod(F.xxhash64("doc_id", "start"), "parts")
+    equals = Window.partitionBy("bucket", part, "symbols").orderBy("doc_id", "start")
+    return crowded.withColumns(
+        {"source_id": F.first("doc_id").over(equals), "source_start": F.first("start").over(equals)}
     )

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,17 +77,18 @@ def predict_listener_return(
     A logistic regression is fitted on the snapshots of so many ``training_weeks``, whose outcomes
     all lie before the cutoff. Later plays only decide ``returned`` and the quality figures.
     """
-    snapshots = materialize(weekly_snapshots(facts, cutoff, training_weeks)).withColumns(
+    snapshots = materialize(weekly_snapshots(facts, cutoff, training_weeks))
+    training = snapshots.where(F.col("weeks_back") > 0).withColumns(
         {"features": array_to_vector("features"), "label": F.col("returned").cast("double")}
     )
-    training = snapshots.where(F.col("weeks_back") > 0)
     current = snapshots.where(F.col("weeks_back") == 0)
 
     examples, returners = training.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returners < examples:
         model = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4).fit(training)
-        of_returning = vector_to_array("probability")[1]
-        scored = model.transform(current).withColumn("probability", of_returning)
+        # The model object refers to the session, which cannot always be sent to tasks.
+        terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients))
+        scored = current.withColumn("probability", 1 / (1 + F.exp(-model.intercept - sum(terms))))
     else:
         # With a single outcome there is nothing to tell apart; use the smoothed base rate.
         scored = current.withColumn("probability", F.lit((returners + 1) / (examples + 2)))

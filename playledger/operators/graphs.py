@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations, with progress saved on shared storage."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_balanced
@@ -117,10 +117,8 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     even = 1 / count
     try:
         for _ in range(iterations):
-            total = Observation()
-            sent = _send_scores(flows, received, even)
-            received = scratch.save(sent.observe(total, F.sum("received").alias("sum")))
-            even = (1 - total.get["sum"]) / count
+            received = scratch.save(_send_scores(flows, received, even))
+            even = (1 - received.agg(F.sum("received")).first()[0]) / count
     finally:
         flows.unpersist()
     score = F.zeroifnull("received") + even

@@ -9,6 +9,7 @@ from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,15 @@ ID_BYTES = 8
 PROBES_PER_CUT = 32
 
 # A shard is sorted in several pieces, whose sizes only need to be about equal.
-PIECE_TOLERANCE = 0.25
+PIECE_TOLERANCE, PROBES_PER_PIECE = 0.25, 4
+
+
+class _Cut(NamedTuple):
+    """The bytes that should lie before a splitter, the error allowed, and the probes per pass."""
+
+    target: float
+    slack: float
+    probes: int
 
 
 def shard_documents(
@@ -87,14 +96,15 @@ def find_splitters(
     if not histogram.cells:
         return [], [0]
     total = histogram.bytes_before[-1]
-    targets = [total * part / parts for part in range(1, parts)]
-    slacks = [
-        total * (PIECE_TOLERANCE / parts if part % pieces else tolerance / shards)
+    cuts = [
+        _Cut(total * part / parts, total * PIECE_TOLERANCE / parts, PROBES_PER_PIECE)
+        if part % pieces
+        else _Cut(total * part / parts, total * tolerance / shards, PROBES_PER_CUT)
         for part in range(1, parts)
     ]
-    while probes := histogram.finer_probes(targets, slacks):
+    while probes := histogram.finer_probes(cuts):
         histogram = _Histogram(weights, probes)
-    edges = [edge for edge in map(histogram.nearest_edge, targets) if edge < len(histogram.cells)]
+    edges = [edge for edge in map(histogram.nearest_edge, cuts) if edge < len(histogram.cells)]
     return (
         [histogram.cells[edge].low for edge in edges],
         [histogram.rows_before[edge] for edge in (0, *edges)],
@@ -116,26 +126,25 @@ class _Histogram:
         self.bytes_before = [0, *accumulate(cell.size for cell in self.cells)]
         self.rows_before = [0, *accumulate(cell.rows for cell in self.cells)]
 
-    def nearest_edge(self, target: float) -> int:
-        """The edge that has most nearly ``target`` bytes before it."""
-        cell = self._cell_at(target)
-        return min(cell, cell + 1, key=lambda edge: abs(self.bytes_before[edge] - target))
-
-    def finer_probes(self, targets: list[float], slacks: list[float]) -> list[int]:
-        """The probes of the next round, or none if no target can be met any better."""
-        missed = Counter(
-            self.cells[self._cell_at(target)]
-            for target, slack in zip(targets, slacks, strict=True)
-            if abs(self.bytes_before[self.nearest_edge(target)] - target) > slack
-        )
+    def nearest_edge(self, cut: _Cut) -> int:
+        """The edge that comes closest to the cut's target."""
+        cell = self._cell_at(cut)
+        return min(cell, cell + 1, key=lambda edge: abs(self.bytes_before[edge] - cut.target))
+
+    def finer_probes(self, cuts: list[_Cut]) -> list[int]:
+        """The probes of the next pass, or none if every cut is as good as it needs to or can be."""
+        wanted = Counter()
+        for cut in cuts:
+            if abs(self.bytes_before[self.nearest_edge(cut)] - cut.target) > cut.slack:
+                wanted[self.cells[self._cell_at(cut)]] += cut.probes
         probes = {
-            cell.low + 1 + (cell.high - cell.low) * step // (cuts * PROBES_PER_CUT)
-            for cell, cuts in missed.items()
+            cell.low + 1 + (cell.high - cell.low) * step // count
+            for cell, count in wanted.items()
             if cell.low < cell.high
-            for step in range(cuts * PROBES_PER_CUT)
+            for step in range(count)
         }
-        around = (self.cells[at : at + 2] for at in map(self._cell_at, targets))
+        around = (self.cells[at : at + 2] for at in map(self._cell_at, cuts))
         return sorted(probes.union(cell.low for pair in around for cell in pair)) if probes else []
 
-    def _cell_at(self, target: float) -> int:
-        return bisect_right(self.bytes_before, target) - 1
+    def _cell_at(self, cut: _Cut) -> int:
+        return bisect_right(self.bytes_before, cut.target) - 1

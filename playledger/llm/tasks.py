@@ -4,6 +4,7 @@ A block is never less than one row, so a task needs memory in proportion to its
 """
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -121,6 +122,6 @@ def _send_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
         for module in package.rglob("*.py"):
             modules.write(module, module.relative_to(package.parent))
-    folder, name = Scratch(spark), f"{package.name}-tasks.zip"
+    folder, name = Scratch(spark), f"{package.name}-{uuid.uuid4().hex}.zip"
     folder.write_bytes(name, archive.getvalue())
     spark.sparkContext.addPyFile((folder / name).path)

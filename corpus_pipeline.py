@@ -5,6 +5,8 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 operators that the stages call define what becomes of nulls and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from playledger.llm.decontamination import drop_contaminated
 from playledger.llm.frames import Workspace, lasting
 from playledger.llm.near_duplicates import drop_near_duplicates
 from playledger.llm.suffix_dedup import drop_repeated_bytes
+from playledger.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = workspace.save(stage(spark, docs, sf_dir))
         return lasting(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the Parquet result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import Ragged
-from playledger.llm.frames import Workspace, text_column
+from playledger.llm.frames import Workspace, lasting, text_column
 from playledger.llm.kneser_ney import (
     CAPACITY,
     SYMBOL_BITS,
@@ -23,6 +23,7 @@ from playledger.llm.kneser_ney import (
 )
 from playledger.llm.tasks import LARGE_BLOCK, with_computed
 from playledger.llm.texts import CharacterTable, code_points
+from playledger.operators.joins import join_balanced
 
 UNDETERMINED = "und"
 
@@ -94,18 +95,21 @@ class LanguageIdentifier:
             return replace(uncalibrated(workspace.save(together)), limits=limits)
 
     def calibrate(self, texts: DataFrame, false_rejections: float) -> dict[str, Limit]:
-        """Limits for each language, from unseen ``texts`` that are identified as their ``lang``."""
+        """Limits for each language, from unseen ``texts`` that are identified as their ``lang``.
+
+        The excess is the observed quantile or, as few texts show no tail, at least the normal one.
+        """
+        judged = lasting(self.identify(texts).drop("text"))
+        own = judged.where("lang_pred = lang AND cross_entropy IS NOT NULL")
         weight, entropy = F.least("n_symbols", F.lit(SETTLED_LENGTH)), F.col("cross_entropy")
-        usual = F.sum(weight * entropy) / F.sum(weight)
-        scatter = F.sum(weight * entropy * entropy) - usual * usual * F.sum(weight)
-        own = self.identify(texts).where("lang_pred = lang AND cross_entropy IS NOT NULL")
-        deviations = NormalDist().inv_cdf(1 - false_rejections)
-        measured = own.groupBy("lang").agg(usual, scatter, F.count("*")).collect()
-        return {
-            lang: Limit(mean, deviations * (max(squares, 0) / (count - 1)) ** 0.5)
-            for lang, mean, squares, count in measured
-            if count >= FEWEST_CALIBRATION_TEXTS
-        }
+        means = own.groupBy("lang").agg((F.sum(weight * entropy) / F.sum(weight)).alias("usual"))
+        # Rounding makes the exact quantile a matter of a small histogram.
+        excess = F.rint((entropy - F.col("usual")) * F.sqrt(weight) * 1_000) / 1_000
+        normal = NormalDist().inv_cdf(1 - false_rejections) * F.stddev(excess)
+        allowed = F.greatest(F.percentile(excess, 1 - false_rejections), normal)
+        languages = join_balanced(own, means, "lang").groupBy("lang")
+        limits = languages.agg(F.min("usual"), allowed, F.count("*")).collect()
+        return {lang: Limit(*limit) for lang, *limit, n in limits if n >= FEWEST_CALIBRATION_TEXTS}
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score``, ``rejected``, ``cross_entropy`` and ``n_symbols``.

@@ -106,7 +106,7 @@ def judge_quality(
     documents: DataFrame,
     model: PerplexityModel | None = None,
     deviations: float = 4.0,
-    least_factor: float = 1.5,
+    least_factor: float = 3.5,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, its measures, its language's band, and whether it is ``kept``.
 

@@ -80,7 +80,7 @@ def test_held_out_languages_of_the_sample(spark, medium_data):
     held_out = found[found.held_out]
     assert len(found) == 1_000 and found.score.between(0, 1).all()
     assert (held_out.lang == held_out.lang_pred).mean() > 0.98
-    assert held_out.rejected.mean() < 0.06
+    assert held_out.rejected.mean() < 0.05
 
 
 def test_unknown_languages_are_rejected_and_texts_without_letters_undetermined(spark):

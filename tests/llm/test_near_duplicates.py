@@ -17,9 +17,9 @@ from tests.llm.corpora import edited, prose, read_texts, texts_of
 from tests.support import frame, rows
 
 
-def test_whole_documents(spark, folder):
-    expected = brute_force.near_duplicates(read_texts(folder))
-    assert rows(queries.near_duplicates(spark, folder)) == expected
+def test_whole_documents(spark, odd_folder):
+    expected = brute_force.near_duplicates(read_texts(odd_folder))
+    assert rows(queries.near_duplicates(spark, odd_folder)) == expected
 
 
 @pytest.mark.parametrize("tile_size", [1_000, 6])

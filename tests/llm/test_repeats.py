@@ -17,14 +17,14 @@ from tests.llm.corpora import prose, read_texts, texts_of
 from tests.support import rows
 
 
-def test_repeated_words_in_whole_documents(spark, folder):
-    expected = brute_force.substring_dedup(read_texts(folder))
-    assert rows(queries.substring_dedup(spark, folder)) == expected
+def test_repeated_words_in_whole_documents(spark, odd_folder):
+    expected = brute_force.substring_dedup(read_texts(odd_folder))
+    assert rows(queries.substring_dedup(spark, odd_folder)) == expected
 
 
-def test_repeated_bytes_in_whole_documents(spark, folder):
-    expected = brute_force.suffix_dedup(read_texts(folder))
-    assert rows(queries.suffix_dedup(spark, folder)) == expected
+def test_repeated_bytes_in_whole_documents(spark, odd_folder):
+    expected = brute_force.suffix_dedup(read_texts(odd_folder))
+    assert rows(queries.suffix_dedup(spark, odd_folder)) == expected
 
 
 @pytest.mark.parametrize(

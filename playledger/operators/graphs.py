@@ -1,12 +1,16 @@
 """Iterative graph algorithms as joins and aggregations, with progress saved on shared storage."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_balanced
-from playledger.session import shuffle_tasks
 from playledger.sources.scratch import Scratch, materialize
 
+# How many PageRank iterations run as one plan before their results are saved.
+ITERATIONS_PER_SAVE = 4
+
 # In PageRank, the edges that leave a hub are spread over tasks in pieces of about this size.
 EDGES_PER_PIECE = 10_000
 
@@ -96,6 +100,9 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. A node without outgoing edges
     passes its score evenly to all nodes.
+
+    Whatever is spread evenly travels along the edges just as the starting scores did. So only those
+    are followed, as a wave, and each iteration's evenly spread total is a single number.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges)
@@ -106,33 +113,28 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
     )
-    count = nodes.count()
-    if not count:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    # A score is what a node has ``received`` along edges, plus an even share of all the rest.
-    flows = scratch.save(_score_flows(edges, damping))
-    flows = flows.repartition(shuffle_tasks(edges.sparkSession), "node", "piece").persist()
-    received = flows.selectExpr("target AS node", "pieces", "0D AS received").limit(0)
-    even = 1 / count
-    try:
-        for _ in range(iterations):
-            received = scratch.save(_send_scores(flows, received, even))
-            even = (1 - received.agg(F.sum("received")).first()[0]) / count
-    finally:
-        flows.unpersist()
-    score = F.zeroifnull("received") + even
+    start = 1 / max(nodes.count(), 1)
+    waves = _waves(edges, start, damping, iterations, scratch)
+
+    carried, spread = dict(waves.groupBy("step").agg(F.sum("score")).collect()), []
+    for iteration in range(iterations + 1):
+        along_edges = (total * carried.get(iteration - at, 0) for at, total in enumerate(spread))
+        spread.append(1.0 - sum(along_edges))
+    strength = F.lit(spread)[iterations - F.col("step")]
+    received = waves.groupBy("node").agg(F.sum(strength * F.col("score")).alias("received"))
+    score = F.zeroifnull("received") + spread[-1] * start
     return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
 
 
-def _score_flows(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a ``node``'s score that each ``target`` receives.
+def _waves(
+    edges: DataFrame, start: float, damping: float, steps: int, scratch: Scratch
+) -> DataFrame:
+    """The ``score`` that reaches each ``node`` in each ``step`` if all nodes send out ``start``.
 
-    A row lies in one ``piece`` of its node's edges, and tells how many ``pieces`` its target has.
+    The edges of a hub are cut into ``pieces`` once, and only its score is copied to each of them.
     """
-    senders = edges.groupBy("source").agg(
-        F.sum("weight").alias("weight_out"), F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces")
-    )
+    pieces = F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces")
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("weight_out"), pieces)
     flows = join_balanced(edges, senders, "source").select(
         F.col("source").alias("node"),
         F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
@@ -140,13 +142,18 @@ def _score_flows(edges: DataFrame, damping: float) -> DataFrame:
         (damping * F.col("weight") / F.col("weight_out")).alias("share"),
     )
     receivers = senders.selectExpr("source AS target", "pieces")
-    return join_balanced(flows, receivers, "target", "left", like=edges).fillna({"pieces": 1})
-
-
-def _send_scores(flows: DataFrame, received: DataFrame, even: float) -> DataFrame:
-    copies = received.selectExpr("node", "explode(sequence(0, pieces - 1)) AS piece", "received")
-    return (
-        flows.join(copies, ["node", "piece"], "left")
-        .groupBy(F.col("target").alias("node"), "pieces")
-        .agg(F.sum(F.col("share") * (F.zeroifnull("received") + even)).alias("received"))
-    )
+    flows = join_balanced(flows, receivers, "target", "left", like=edges).fillna({"pieces": 1})
+    # With the filter that joins would add anyway, all uses of a wave share one shuffle.
+    flows = scratch.save(flows).where("target IS NOT NULL")
+
+    wave = senders.select(F.col("source").alias("node"), "pieces", F.lit(start).alias("score"))
+    saved, unsaved = [wave.withColumn("step", F.lit(0)).limit(0)], []
+    for step in range(1, steps + 1):
+        copies = wave.selectExpr("node", "explode(sequence(0, pieces - 1)) AS piece", "score")
+        arrivals = flows.join(copies, ["node", "piece"]).groupBy(F.expr("target AS node"), "pieces")
+        wave = arrivals.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+        unsaved.append(wave.withColumn("step", F.lit(step)))
+        if step % ITERATIONS_PER_SAVE == 0 or step == steps:
+            saved.append(scratch.save(reduce(DataFrame.union, unsaved)))
+            wave, unsaved = saved[-1].where(F.col("step") == step), []
+    return reduce(DataFrame.union, saved)

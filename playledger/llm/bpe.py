@@ -9,6 +9,8 @@ while the pair is incompatible, and never returns to a position that led nowhere
 import json
 from array import array
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -137,7 +139,8 @@ class _Vocabulary(dict):
 
     def _backtrack(self, piece: bytes) -> list[int]:
         # Positions count down to the piece's last byte. At each, the longest match comes first.
-        longest = dict(reversed(list(self._automaton.iter(piece.decode("latin-1")[::-1]))))
+        matches = groupby(self._automaton.iter(piece.decode("latin-1")[::-1]), itemgetter(0))
+        longest = [next(at_position)[1] for _, at_position in matches]
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         tokens: list[int] = []
         dead_ends = set()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.frames import Workspace, constant_array, lasting, rank_among
-from playledger.operators.joins import join_balanced, quoted
+from playledger.operators.joins import join_salted, quoted
 from playledger.session import shuffle_tasks
 
 VERDICTS = ("allow", "block")
@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     with Workspace(pages.sparkSession) as workspace:
         addresses = workspace.save(parsed.select("host", "path").distinct())
         decided = lasting(_decide(addresses, workspace.save(_usable(rules)), workspace))
-    return join_balanced(parsed, decided, ["host", "path"], "left").select(
+    # The decisions grow with the pages, and compress too well for their size on disk to tell.
+    return join_salted(parsed, decided.hint("merge"), ["host", "path"], "left").select(
         *map(quoted, parsed.columns), "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 

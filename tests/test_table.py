@@ -161,6 +161,23 @@ def test_merging_recent_commits_keeps_the_rows_and_leaves_few_files(open_table,
     assert rows(table.append(batch((9, MONDAY, "repeat")), position=7), "value") == [("write 7",)]
 
 
+def test_two_hundred_batches_leave_few_live_commits(spark, tmp_path):
+    log, number, live = CommitLog(Folder(spark, tmp_path)), 0, []
+
+    def commit(*entries):
+        nonlocal number
+        number += 1
+        for entry in entries:
+            (tmp_path / f"commit={number}" / entry).mkdir(parents=True)
+
+    for _ in range(200):
+        commit("mode=append")
+        while merged := log.worth_merging():
+            commit("mode=replace", f"{commits.BASE_MARKER}{merged[0].base}")
+        live.append(len(log.live()))
+    assert live[-1] == 4 and max(live) <= 2 * commits.MERGE_FACTOR
+
+
 def test_a_merge_keeps_initial_rows_and_emptied_partitions(open_table, batch, monkeypatch):
     monkeypatch.setattr(commits, "MERGE_FACTOR", 2)
     table = open_table(PartitionedTable, initial_rows=batch((0, None, "initial")))

@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from playledger.llm.arrays import Ragged
 from playledger.llm.frames import text_column
 from playledger.llm.pieces import split_pieces
-from playledger.llm.tasks import LARGE_BLOCK, Compute, with_computed
+from playledger.llm.tasks import Compute, with_computed
 
 # A worker remembers so many short pieces and so many pairs. Forgetting them only costs time.
-REMEMBERED_PIECES, REMEMBERED_PAIRS, SHORT_PIECE = 650_000, 300_000, 32
+REMEMBERED_PIECES, REMEMBERED_PAIRS, SHORT_PIECE = 340_000, 250_000, 32
+
+# Splitting a block into pieces takes about thirty times its size.
+BLOCK_BYTES = 1_200_000
 
 # The bytes that stand for themselves in a vocabulary file. The others are spelled from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -70,7 +73,7 @@ class BytePairCodec:
 
     @staticmethod
     def _apply(rows: DataFrame, compute: Compute, schema: str, column: Column) -> DataFrame:
-        return with_computed(rows, compute, schema, [column], LARGE_BLOCK)
+        return with_computed(rows, compute, schema, [column], BLOCK_BYTES)
 
     def _encode(self, block: pa.RecordBatch) -> dict:
         vocabulary = _vocabulary(self._definition.value)

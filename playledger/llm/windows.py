@@ -30,7 +30,9 @@ from playledger.operators.joins import join_balanced
 
 # The lengths of the anchors, as shares of the window. Longer ones give shorter runs.
 ANCHOR_SHARES = (0.4, 0.85, 1.0)
-BUCKET_LIMIT = 1_000
+
+# A bucket with more segments is crowded. Each pass reduces copies by the size of a part.
+BUCKET_LIMIT, PART_SIZE = 1_000, 64
 
 STRETCH = "doc_id long, start int, symbols binary"
 SEGMENT = "bucket long, doc_id long, start int, stop int, symbols binary"
@@ -104,8 +106,9 @@ class Windows:
         stretches = stretches.select("doc_id", "start", "symbols")
         segments = map_blocks(stretches, partial(self._cut_segments, anchor), SEGMENT)
         buckets = map_blocks(stretches, partial(self._name_buckets, anchor), "bucket long")
-        parts = F.ceil(F.count("*") / self.bucket_limit).alias("parts")
-        crowds = workspace.save(buckets.groupBy("bucket").agg(parts).where("parts > 1"))
+        crowds = buckets.groupBy("bucket").count().where(F.col("count") > self.bucket_limit)
+        parts = F.ceil(F.col("count") / min(PART_SIZE, self.bucket_limit)).alias("parts")
+        crowds = workspace.save(crowds.select("bucket", parts))
         return workspace.save(join_balanced(segments, crowds, "bucket", "left", like=buckets))
 
     def _locate_runs(self, anchor: int, block: pa.RecordBatch) -> dict:

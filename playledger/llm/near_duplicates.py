@@ -13,7 +13,6 @@ together. The few members that could still have a link are then compared with ev
 import hashlib
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +56,8 @@ def near_duplicate_groups(
         distinct = sketches.join(originals.selectExpr("node AS doc_id"), "doc_id", "left_semi")
 
         members = _pools(distinct, tile_size, workspace)
-        candidates = texts.join(members.select("doc_id"), "doc_id", "left_semi")
+        # The candidates grow with the corpus, so they are never worth planning a broadcast for.
+        candidates = texts.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi")
         schema = "doc_id long, shingles array<long>"
         sets = workspace.save(map_blocks(candidates, partial(_sets, shingle_words), schema))
         roots = _connect(members, sets, minhash, tile_size, workspace)
@@ -70,7 +70,9 @@ def near_duplicate_groups(
         return lasting(grouped).withColumn("kept", F.expr("doc_id = component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, percent: int = 75, shingle_words: int = 5
+) -> DataFrame:
     """The documents, unchanged, without those that ``near_duplicate_groups`` does not keep.
 
     Of rows with one id and one text, one stays. Rows that have no group otherwise all stay.
@@ -130,7 +132,7 @@ def _remaining_seats(
     tile_size: int,
     workspace: Workspace,
 ) -> DataFrame:
-    """Seat the strays of large pools, who are outside the pool's main component, with all others."""
+    """Seat the strays, who are outside their pool's main component, with all its members."""
     labels = roots.selectExpr("node AS doc_id", "root")
     members = workspace.save(
         _able_to_link(members, sets, percent, workspace)

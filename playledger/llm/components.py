@@ -21,26 +21,27 @@ def star_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = workspace.save(edges.where("node != root").distinct())
     while not _only_stars(edges):
-        edges = workspace.save(_large_star(edges, workspace))
-        edges = workspace.save(_small_star(edges, workspace))
+        edges = workspace.save(_large_star(edges))
+        edges = workspace.save(_small_star(edges))
     return edges
 
 
-def _large_star(edges: DataFrame, workspace: Workspace) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of it and its neighbours."""
-    smallest = _smallest_neighbours(edges, workspace).withColumnRenamed("node", "root")
+    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
     moved = join_balanced(edges, smallest, "root", "left")
-    return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame, workspace: Workspace) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = join_balanced(edges, _smallest_neighbours(edges, workspace), "node")
-    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = join_balanced(edges, _smallest_neighbours(edges), "node")
+    other_end = "if(root = smallest, node, root) AS node"
+    return moved.selectExpr(other_end, "smallest AS root").distinct()
 
 
-def _smallest_neighbours(edges: DataFrame, workspace: Workspace) -> DataFrame:
-    return workspace.save(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

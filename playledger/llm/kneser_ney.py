@@ -22,7 +22,7 @@ from playledger.operators.joins import join_balanced
 
 SYMBOL_BITS, HIGHEST_ORDER = 16, 4
 
-# All languages together store at most so many n-grams of each order, at about 40 bytes each.
+# All languages together broadcast at most so many n-grams of each order, at about 40 bytes each.
 CAPACITY = 1_000_000
 
 
@@ -63,6 +63,42 @@ class LanguageModel:
         return chances
 
 
+class Excerpt:
+    """The ``surprise`` of some of a model's longest n-grams, for a model too large for a task."""
+
+    def __init__(self, scored: pa.Table) -> None:
+        self._index = HashIndex(scored["gram"].to_numpy())
+        self._surprises = np.append(scored["surprise"].to_numpy(), np.nan)
+
+    def surprise(self, grams: np.ndarray) -> np.ndarray:
+        """What the whole model gives for each n-gram, or NaN for one outside the excerpt."""
+        return self._surprises[self._index.find(grams)]
+
+
+def with_surprise(
+    grams: DataFrame, entries: DataFrame, order: int, workspace: Workspace
+) -> DataFrame:
+    """``LanguageModel.surprise`` by joins, for distinct rows of ``lang`` and ``gram``.
+
+    The ``entries`` stay on the cluster and may be of any number. They must include for each
+    language the empty n-gram, with ``n`` and ``gram`` 0, whose share is that of one symbol among
+    all. N-grams of other languages give no row.
+    """
+    evenly = entries.where("n = 0").selectExpr("lang", "share AS chance")
+    scored = join_balanced(grams, workspace.save(evenly), "lang")
+    for n in range(1, order + 1):
+        stored = entries.where(F.col("n") == n).select("lang", _suffix(n).alias("suffix"), "share")
+        context = F.shiftrightunsigned("suffix", SYMBOL_BITS).alias("context")
+        contexts = stored.groupBy("lang", context).agg((1 - F.sum("share")).alias("left"))
+        keyed = workspace.save(scored).withColumn("suffix", _suffix(n)).select("*", context)
+        scored = (
+            join_balanced(keyed, stored, ["lang", "suffix"], "left")
+            .transform(join_balanced, contexts, ["lang", "context"], "left", like=keyed)
+            .selectExpr("lang", "gram", "ifnull(share, 0) + ifnull(left, 1) * chance AS chance")
+        )
+    return workspace.save(scored.selectExpr("lang", "gram", "-ln(chance) AS surprise"))
+
+
 def ngrams(symbols: Ragged, order: int) -> Ragged:
     """For each symbol, the n-gram that ends with it."""
     if not 1 <= order <= HIGHEST_ORDER:
@@ -109,22 +145,21 @@ def estimate(
     order: int,
     workspace: Workspace,
     modified: bool = False,
-    capacity: int = CAPACITY,
+    capacity: int | None = None,
     fewest: int = 1,
-) -> dict[str, pa.Table]:
+) -> DataFrame:
     """The entries of each language's model, from saved ``lang``, ``gram`` and ``count`` rows.
 
     Each order has one discount, or if ``modified`` three: for counts of one, two and more. All
-    n-grams go into the discounts and the totals. To bound what is broadcast, the languages share
-    the ``capacity`` equally: with room for r entries of an order, a language stores the n-grams
-    that make up at least 1/r of its text and occur at least ``fewest`` times. It reaches rarer ones
-    through their shorter contexts.
+    n-grams go into the discounts and the totals. Those that occur at least ``fewest`` times are
+    stored, and rarer ones are reached through their shorter contexts. An entry's ``rarity`` is the
+    number of symbols of its language for each occurrence, times the number of languages, so at most
+    r entries of an order have a rarity up to r. A ``capacity`` keeps only so many.
     """
     levels = [counts.selectExpr("lang", f"{order} AS n", "gram", "count", "count AS occurrences")]
     for n in range(order - 1, 0, -1):
         # A shorter n-gram counts once for each different symbol that is seen before it.
-        suffix = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * n) - 1).alias("gram")
-        shorter = levels[-1].groupBy("lang", F.lit(n).alias("n"), suffix)
+        shorter = levels[-1].groupBy("lang", F.lit(n).alias("n"), _suffix(n).alias("gram"))
         sums = F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
         levels.append(workspace.save(shorter.agg(*sums)))
     context = F.shiftrightunsigned("gram", SYMBOL_BITS)
@@ -132,14 +167,16 @@ def estimate(
 
     sums = _discounts(modified).alias("discounts"), F.sum("occurrences").alias("symbols")
     orders = workspace.save(grams.groupBy("lang", "n").agg(*sums))
-    room = capacity * order / max(1, orders.count())
+    rarity = F.col("symbols") / F.col("occurrences") * (orders.count() // order)
     stored = join_balanced(grams.where(F.col("occurrences") >= fewest), orders, ["lang", "n"])
-    stored = stored.where(F.col("occurrences") * room >= F.col("symbols"))
+    stored = stored.withColumn("rarity", rarity)
+    if capacity is not None:
+        stored = stored.where(F.col("rarity") <= capacity)
     # A context has no more rows than there are symbols, so this join has no hot key.
     totals = grams.groupBy("lang", "n", "context").agg(F.sum("count").alias("total"))
     share = "(count - discounts[int(least(count, 3)) - 1]) / total AS share"
-    entries = stored.join(totals, ["lang", "n", "context"]).selectExpr("lang", "n", "gram", share)
-    return split_by_language(entries.toArrow())
+    entries = stored.join(totals, ["lang", "n", "context"])
+    return entries.selectExpr("lang", "n", "gram", share, "rarity")
 
 
 def split_by_language(table: pa.Table) -> dict[str, pa.Table]:
@@ -159,5 +196,10 @@ def _discounts(modified: bool) -> Column:
     return F.array(*(F.when(value > 0, value).otherwise(single) for value in discounts))
 
 
+def _suffix(count: int) -> Column:
+    mask = (1 << SYMBOL_BITS * count) - 1 if count < HIGHEST_ORDER else -1
+    return F.col("gram").bitwiseAND(mask)
+
+
 def _last_symbols(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & np.uint64((1 << SYMBOL_BITS * count) - 1)

@@ -20,6 +20,7 @@ from playledger.llm.kneser_ney import (
     count_by_language,
     estimate,
     ngrams,
+    split_by_language,
 )
 from playledger.llm.tasks import LARGE_BLOCK, with_computed
 from playledger.llm.texts import CharacterTable, code_points
@@ -84,7 +85,8 @@ class LanguageIdentifier:
             return workspace.save(counts)
 
         def uncalibrated(counts: DataFrame) -> Self:
-            entries = estimate(counts, order, workspace, capacity=capacity).items()
+            stored = estimate(counts, order, workspace, capacity=capacity).drop("rarity")
+            entries = split_by_language(stored.toArrow()).items()
             models = {lang: LanguageModel(rows, order, 1 << SYMBOL_BITS) for lang, rows in entries}
             return cls(models, {}, order)
 

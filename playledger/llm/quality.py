@@ -2,6 +2,9 @@
 
 The model is counted from the corpus itself. Text that is far less predictable than is usual in its
 language is noise, and text that is far more predictable is boilerplate or a list.
+
+The model grows with the corpus and is never cut down to fit a task. If it is too large to be
+broadcast, tasks get its commonest n-grams and the others are scored by joins, with equal results.
 """
 
 from dataclasses import dataclass
@@ -13,28 +16,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import Ragged
+from playledger.llm.arrays import Ragged, records
 from playledger.llm.frames import Workspace, lasting, text_column
 from playledger.llm.hashing import HashIndex
 from playledger.llm.kneser_ney import (
     CAPACITY,
+    Excerpt,
     LanguageModel,
     by_language,
     count_by_language,
     estimate,
     ngrams,
     split_by_language,
+    with_surprise,
 )
 from playledger.llm.tasks import LARGE_BLOCK, with_computed
 from playledger.llm.text_statistics import STATISTICS, text_statistics
 from playledger.llm.texts import Words
-from playledger.operators.joins import join_balanced
+from playledger.operators.joins import join_balanced, unused_name
 
 FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
 # A word is modelled by itself if it is so frequent in its language, and else by its shape.
 WORD_SHARE = 2e-4
 
+# With more than 200 languages that share is raised, so that all have no more words than this.
+MOST_WORDS = 1_000_000
+
 # Rarer words and n-grams are not stored, so that the model cannot know a text from itself alone.
 FEWEST_SIGHTINGS = 20
 
@@ -60,46 +68,75 @@ QUARTILE_RANGE = 1.349
 
 @dataclass(frozen=True)
 class PerplexityModel:
-    """Per language, its frequent words and a modified Kneser-Ney model over words and shapes."""
+    """Per language, its frequent words and a modified Kneser-Ney model over words and shapes.
+
+    ``entries`` is the whole model. The ``models`` for tasks are either ``whole`` too, or excerpts.
+    """
 
     vocabularies: dict[str, HashIndex]
-    models: dict[str, LanguageModel]
+    entries: DataFrame
+    models: dict[str, LanguageModel | Excerpt]
+    whole: bool
     order: int
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 3, capacity: int = CAPACITY) -> Self:
-        """Count the whole ``text`` of every document. A null ``lang`` is the language ""."""
+        """Count the whole ``text`` of every document. A null ``lang`` is the language "".
+
+        At most ``capacity`` n-grams for each order are broadcast. That never changes a result.
+        """
         texts = documents.select(_language(), text_column())
         with Workspace(documents.sparkSession) as workspace:
-            frequent = _frequent_words(texts, capacity, workspace)
-            vocabularies = {lang: HashIndex(words) for lang, words in frequent.items()}
-            shared = documents.sparkSession.sparkContext.broadcast(vocabularies)
-
-            def grams_of(lang: str, block: pa.Array) -> Ragged:
-                words = Words.between_spaces(Ragged.of_bytes(block))
-                return ngrams(_symbols(words, words.hashes(), shared.value.get(lang)), order)
-
-            counts = workspace.save(count_by_language(texts, grams_of, "gram"))
-            entries = estimate(counts, order, workspace, True, capacity, FEWEST_SIGHTINGS)
-        models = {
-            lang: LanguageModel(rows, order, FIRST_WORD_SYMBOL + len(frequent.get(lang, ())))
-            for lang, rows in entries.items()
-        }
-        return cls(vocabularies, models, order)
+            frequent = workspace.save(_frequent_words(texts, workspace))
+            words = split_by_language(frequent.toArrow().sort_by("word"))
+            vocabularies = {lang: HashIndex(own["word"].to_numpy()) for lang, own in words.items()}
+            counts = workspace.save(_count_ngrams(texts, vocabularies, order))
+            stored = lasting(estimate(counts, order, workspace, True, fewest=FEWEST_SIGHTINGS))
+            entries = stored.unionByName(lasting(_empty_ngrams(stored, frequent)), True)
+
+            whole = stored.count() <= order * capacity
+            if whole:
+                models = {
+                    lang: LanguageModel(own, order, FIRST_WORD_SYMBOL + len(words.get(lang, ())))
+                    for lang, own in split_by_language(stored.drop("rarity").toArrow()).items()
+                }
+            else:
+                common = stored.where(f"n = {order} AND rarity <= {capacity}")["lang", "gram"]
+                scored = with_surprise(common, entries, order, workspace).toArrow()
+                models = {lang: Excerpt(own) for lang, own in split_by_language(scored).items()}
+        return cls(vocabularies, entries, models, whole, order)
 
     def measure(self, documents: DataFrame) -> DataFrame:
-        """Add the counts of ``text_statistics`` and the ``perplexity`` per word.
+        """Replace ``text`` by the counts of ``text_statistics`` and the ``perplexity`` per word.
 
         It is null for a text without words, and in a language that has no model.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self)
-        return with_computed(
+        for_tasks = self.vocabularies, self.models, self.order
+        shared = documents.sparkSession.sparkContext.broadcast(for_tasks)
+        row, joined = unused_name("row", documents), unused_name("joined", documents)
+        measured = with_computed(
             documents,
-            lambda block: _measure(shared.value, block),
-            f"{STATISTICS}, perplexity double",
+            lambda block: _measure(*shared.value, block),
+            f"{STATISTICS}, perplexity struct<surprise: double, unscored: array<long>>",
             [_language(), text_column()],
             LARGE_BLOCK,
-        )
+        ).drop("text")
+        rest = F.when(F.size("perplexity.unscored") == 0, 0.0)
+        if not self.whole:
+            measured = lasting(measured.withColumn(row, F.monotonically_increasing_id()))
+            others = self._score_by_joins(measured, row).toDF(row, joined)
+            measured, rest = measured.join(others, row, "left"), F.coalesce(joined, rest)
+        per_word = F.try_divide(F.col("perplexity.surprise") + rest, "n_words")
+        return measured.withColumn("perplexity", F.exp(per_word)).drop(row, joined)
+
+    def _score_by_joins(self, measured: DataFrame, row: str) -> DataFrame:
+        """Per ``row``, the surprise of the n-grams that the excerpts do not hold."""
+        asked = measured.select(row, _language(), F.explode("perplexity.unscored").alias("gram"))
+        with Workspace(measured.sparkSession) as workspace:
+            distinct = workspace.save(asked.select("lang", "gram").distinct())
+            scored = with_surprise(distinct, self.entries, self.order, workspace)
+            answers = join_balanced(asked, scored, ["lang", "gram"])
+            return lasting(answers.groupBy(row).agg(F.sum("surprise").alias("surprise")))
 
 
 def judge_quality(
@@ -148,20 +185,36 @@ def perplexity_bands(measured: DataFrame, deviations: float, least_factor: float
     )
 
 
-def _frequent_words(texts: DataFrame, capacity: int, workspace: Workspace) -> dict[str, np.ndarray]:
-    """The hashes of each language's frequent words; no more than ``capacity`` in all."""
+def _frequent_words(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """The hash of each frequent ``word`` of a ``lang``; no more than ``MOST_WORDS`` in all."""
 
     def hashes_of(_lang: str, block: pa.Array) -> Ragged:
         return Words.between_spaces(Ragged.of_bytes(block)).hashes()
 
     counts = workspace.save(count_by_language(texts, hashes_of, "word"))
     totals = workspace.save(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    share = max(WORD_SHARE, totals.count() / capacity)
+    share = max(WORD_SHARE, totals.count() / MOST_WORDS)
     repeated = counts.where(F.col("count") >= FEWEST_SIGHTINGS)
-    frequent = join_balanced(repeated, totals, "lang").where(f"count >= {share}D * total").toArrow()
-    return {
-        lang: np.sort(rows["word"].to_numpy()) for lang, rows in split_by_language(frequent).items()
-    }
+    frequent = join_balanced(repeated, totals, "lang").where(f"count >= {share}D * total")
+    return frequent.select("lang", "word")
+
+
+def _count_ngrams(texts: DataFrame, vocabularies: dict[str, HashIndex], order: int) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(vocabularies)
+
+    def grams_of(lang: str, block: pa.Array) -> Ragged:
+        words = Words.between_spaces(Ragged.of_bytes(block))
+        return ngrams(_symbols(words, words.hashes(), shared.value.get(lang)), order)
+
+    return count_by_language(texts, grams_of, "gram")
+
+
+def _empty_ngrams(entries: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each language with entries, the entry that makes all words and shapes equally likely."""
+    languages = entries.select("lang").distinct()
+    return languages.join(frequent.groupBy("lang").count(), "lang", "left").selectExpr(
+        "lang", "0 AS n", "0L AS gram", f"1 / ({FIRST_WORD_SYMBOL} + ifnull(count, 0)) AS share"
+    )
 
 
 def _symbols(words: Words, hashes: Ragged, vocabulary: HashIndex | None) -> Ragged:
@@ -173,17 +226,26 @@ def _symbols(words: Words, hashes: Ragged, vocabulary: HashIndex | None) -> Ragg
     return Ragged(symbols, words.bounds)
 
 
-def _measure(model: PerplexityModel, block: pa.RecordBatch) -> dict:
+def _measure(
+    vocabularies: dict[str, HashIndex],
+    models: dict[str, LanguageModel | Excerpt],
+    order: int,
+    block: pa.RecordBatch,
+) -> dict:
     parts, languages = [], by_language(block)
     for lang, rows in languages:
         words = Words.between_spaces(Ragged.of_bytes(block["text"].take(rows)))
-        hashes, perplexity = words.hashes(), pa.nulls(len(rows), pa.float64())
-        if lang in model.models:
-            grams = ngrams(_symbols(words, hashes, model.vocabularies.get(lang)), model.order)
-            surprise = grams.sums(model.models[lang].surprise(grams.values), np.float64)
-            per_word = surprise / np.maximum(grams.lengths, 1)
-            perplexity = pa.array(np.exp(per_word), mask=grams.lengths == 0)
-        parts.append(pa.record_batch(text_statistics(words, hashes) | {"perplexity": perplexity}))
+        hashes = words.hashes()
+        grams = ngrams(_symbols(words, hashes, vocabularies.get(lang)), order)
+        surprises = np.full(len(grams.values), np.nan)
+        if lang in models:
+            surprises = models[lang].surprise(grams.values)
+        unscored = np.isnan(surprises)
+        so_far = records(
+            surprise=grams.sums(np.where(unscored, 0.0, surprises), np.float64),
+            unscored=Ragged(grams.values.view(np.int64), grams.bounds).where(unscored).to_lists(),
+        )
+        parts.append(pa.record_batch(text_statistics(words, hashes) | {"perplexity": so_far}))
     places = np.argsort(np.concatenate([rows for _, rows in languages]))
     measures = pa.concat_batches(parts).take(places)
     return dict(zip(measures.column_names, measures.columns, strict=True))

@@ -11,11 +11,12 @@ from playledger.llm.arrays import Ragged
 from playledger.llm.frames import Workspace
 from playledger.llm.kneser_ney import LanguageModel, estimate, ngrams
 from playledger.llm.language_id import LanguageIdentifier
-from playledger.llm.quality import judge_quality
+from playledger.llm.quality import PerplexityModel, judge_quality
 from playledger.schemas import LONG, TEXT, record
 from tests.llm.brute_force import text_statistics
 from tests.llm.corpora import TEXTS, prose, read_texts, texts_of
 from tests.support import frame, rows
+from tests.test_scaling import AS_ON_A_CLUSTER
 
 SYMBOLS, ORDER = 12, 3
 SEQUENCES = [
@@ -57,7 +58,7 @@ def counted_model(spark, **options):
     counts = [("x", *pair) for pair in Counter(ngrams(symbols, ORDER).values.tolist()).items()]
     table = frame(spark, counts, record(lang=TEXT, gram=LONG, count=LONG)).coalesce(1)
     with Workspace(spark) as workspace:
-        entries = estimate(table, ORDER, workspace, **options)["x"]
+        entries = estimate(table, ORDER, workspace, **options).toArrow()
     grams = np.array([a << 32 | b << 16 | c for a, b, c in ALL_GRAMS], np.uint64)
     return len(entries), np.exp(-LanguageModel(entries, ORDER, SYMBOLS).surprise(grams))
 
@@ -125,6 +126,34 @@ def test_each_language_has_its_own_band_with_two_sides(spark):
     assert not any(row.base_failed for row in judged)
 
 
+@pytest.mark.parametrize(
+    "order, capacity, settings", [(3, 400, AS_ON_A_CLUSTER), (4, 0, {})], ids=["some", "none"]
+)
+def test_perplexity_does_not_depend_on_how_many_ngrams_are_broadcast(
+    spark, configure, medium_data, order, capacity, settings
+):
+    sample = queries.read_table(spark, medium_data, "documents").select(*LABELLED.names)
+    odd = [(None, "a b " * 40, None), (-1, None, "en"), *2 * [(-2, "c", "en")], (-3, "d e", "new")]
+    documents = sample.union(frame(spark, odd, LABELLED).coalesce(1))
+    columns = "doc_id", "kept", "perplexity"
+    expected = rows(judge_quality(documents, PerplexityModel.fit(documents, order)), *columns)
+
+    configure(settings)
+    model = PerplexityModel.fit(documents, order, capacity)
+    assert not model.whole and bool(model.models) == bool(capacity)
+    judged = rows(judge_quality(documents, model), *columns)
+    assert [row[:2] for row in judged] == [row[:2] for row in expected]
+    found, wanted = (np.array([row[2] for row in result], float) for result in (judged, expected))
+    assert found == pytest.approx(wanted, rel=1e-9, nan_ok=True)
+    assert [row[2] is None for row in judged[:5]] == [False, True, False, False, True]
+
+
+def test_the_model_grows_with_the_corpus(spark, small_data, medium_data):
+    corpora = (queries.read_table(spark, data, "documents") for data in (small_data, medium_data))
+    smaller, larger = (PerplexityModel.fit(corpus).entries.count() for corpus in corpora)
+    assert larger > 2 * smaller
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_clean_documents(spark, medium_data):
     labels = queries.read_table(spark, medium_data, "labels")
     judged = queries.document_quality(spark, medium_data).join(labels, "doc_id").toPandas()

@@ -15,7 +15,8 @@ from playledger.models.segments import habit_clusters, mean_profiles_table
 from playledger.operators.facts import played_before
 from playledger.plain_sql import plain_sql
 from playledger.sources.dataset import Dataset
-from tests.support import facts_of, rows, sql_rows, utc, write_dataset
+from tests.support import facts_of, rows, shuffles, sql_rows, utc, write_dataset
+from tests.test_scaling import AS_ON_A_CLUSTER
 
 READABLE = f"(FROM ({plain_sql('timed_facts')}) WHERE played_ts IS NOT NULL)"
 CUTOFF = f"TIMESTAMP '{DEFAULT_CUTOFF:%Y-%m-%d}'"
@@ -209,6 +210,20 @@ def test_embeddings_place_each_track_next_to_its_own_style(spark):
     assert similarity[same_style].min() > similarity[~same_style].max()
 
 
+def test_no_task_joins_all_the_links_of_a_hub_track(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    leaves = 4_000
+    plays = [
+        (listener, f"2025-01-01T00:0{minute}:00Z", track_id, 1)
+        for listener in range(leaves)
+        for minute, track_id in enumerate(["hub", f"leaf {listener}"])
+    ]
+    with shuffles(spark) as stages:
+        learned = track_embeddings(facts_of(spark, plays), dimensions=2, iterations=1)
+    assert learned.dropna().count() == leaves + 1
+    assert max(task for stage in stages for task in stage) < leaves * 3 / 4
+
+
 def test_embeddings_tell_later_neighbours_from_chance_pairs(spark, medium_data):
     past = Dataset(spark, medium_data).facts().where(played_before(DEFAULT_CUTOFF))
     vectors = dict(rows(track_embeddings(past).dropna(), "track_id", "embedding"))

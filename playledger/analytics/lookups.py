@@ -19,6 +19,9 @@ from playledger.operators.tracks import (
 # A client retries within seconds. An attempt after a longer pause than this is a new lookup.
 RETRY_PAUSE = timedelta(minutes=5)
 
+# The only form of a Retry-After header that is taken as seconds to wait.
+WHOLE_SECONDS = r"\A[0-9]{1,9}\z"
+
 
 def lookup_outcomes_daily(responses: DataFrame) -> DataFrame:
     """Per UTC day, the ``attempts`` to look up a track, split by how they ended."""
@@ -38,13 +41,19 @@ def lookup_outcomes_daily(responses: DataFrame) -> DataFrame:
     return by_status.join(by_document, "fetch_date", "left").fillna(0)
 
 
-def lookup_retry_audit(responses: DataFrame, pause: timedelta = RETRY_PAUSE) -> DataFrame:
+def lookup_retry_audit(
+    responses: DataFrame, headers: DataFrame, pause: timedelta = RETRY_PAUSE
+) -> DataFrame:
     """The lookups whose first attempt failed: how many attempts they took, and how long.
 
     A lookup ends when the service says that the track was ``found`` or ``not_found``, or as
     ``gave_up`` when no attempt follows within ``pause``. Its ``outcome`` is ``unanswered`` if the
     log ends before that can be told. ``lookup_no`` counts all of a track's lookups, including those
     that needed no retry.
+
+    ``longest_asked_s`` is the longest wait that the lookup's Retry-After ``headers`` asked for, or
+    null. ``waits_ignored`` counts those that had not passed when the track was next asked for, in
+    this lookup or another. Dates and other texts than whole seconds ask for no wait.
     """
     (log_end,) = responses.agg(F.unix_micros(F.max("fetched_at"))).first()
     quiet_until = F.coalesce("next.fetched_at", F.timestamp_micros(F.lit(log_end).cast("long")))
@@ -54,8 +63,12 @@ def lookup_retry_audit(responses: DataFrame, pause: timedelta = RETRY_PAUSE) ->
         .when(status == HTTP_NOT_FOUND, "not_found")
         .when(more_than_apart("fetched_at", quiet_until, pause), "gave_up")
     )
+    waits = headers.where(F.col("retry_after").rlike(WHOLE_SECONDS))
+    waits = waits.selectExpr("response_id", "bigint(retry_after) AS asked_s")
+    attempts = responses.drop("body").join(waits, "response_id", "left")
+    too_soon = millis_between("fetched_at", "next.fetched_at") < 1_000 * F.col("asked_s")
     return (
-        Sequences.of(responses.drop("body"), HotKeys.find(responses, "track_id"), RESPONSE_ORDER)
+        Sequences.of(attempts, HotKeys.find(responses, "track_id"), RESPONSE_ORDER)
         .with_next("fetched_at")
         .with_sum_before("ended", outcome.isNotNull().cast("int"))
         .aggregate(
@@ -65,6 +78,8 @@ def lookup_retry_audit(responses: DataFrame, pause: timedelta = RETRY_PAUSE) ->
             F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),
             millis_between(F.min("fetched_at"), F.max("fetched_at")).alias("waited_ms"),
             F.coalesce(F.max(outcome), F.lit("unanswered")).alias("outcome"),
+            F.max("asked_s").alias("longest_asked_s"),
+            F.count_if(too_soon).alias("waits_ignored"),
         )
         .where("attempts > 1 OR outcome IN ('gave_up', 'unanswered')")
     )

@@ -40,7 +40,8 @@ def lookup_outcomes_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lookup_retry_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track lookups whose first attempt failed, and what retrying them achieved."""
-    return lookups.lookup_retry_audit(Dataset(spark, sf_dir).responses())
+    data = Dataset(spark, sf_dir)
+    return lookups.lookup_retry_audit(data.responses(), data.retry_headers())
 
 
 def duplicate_instant_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ TRACK_RESPONSE = record(
     response_id=LONG, track_id=TEXT, fetched_at=TIMESTAMP, http_status=INT, body=TEXT
 )
 
+# The Retry-After header of a failed lookup, as it was sent.
+RETRY_HEADER = record(response_id=LONG, retry_after=TEXT)
+
 # The five fields of a flat play, which the data contract checks.
 PLAY = record(played_at=TEXT, track_id=TEXT, track_name=TEXT, artist_name=TEXT, duration_ms=LONG)
 

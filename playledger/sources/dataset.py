@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "play_pages": schemas.PAGE,
     "staged_plays": schemas.STAGED_PLAY,
     "track_responses": schemas.TRACK_RESPONSE,
+    "retry_headers": schemas.RETRY_HEADER,
 }
 
 # Queries over a dataset take this as "now" unless told otherwise, so that they are reproducible.
@@ -91,6 +92,12 @@ class Dataset:
         """The log of answers to track lookups."""
         return self.read("track_responses")
 
+    def retry_headers(self) -> DataFrame:
+        """The Retry-After headers of failed lookups; none if the poller does not log them."""
+        if Folder(self.spark, self.path("retry_headers")).exists():
+            return self.read("retry_headers")
+        return self.spark.createDataFrame([], schemas.RETRY_HEADER)
+
     def stored(self) -> Warehouse:
         """The dataset's facts and tracks as a warehouse that is only to be read."""
         return self._own if self._own.exists() else self.warehouse(self.folder)

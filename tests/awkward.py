@@ -52,7 +52,7 @@ BROKEN_BODIES = [
 
 
 def awkward_tables(seed):
-    """The rows of all five tables, by table name."""
+    """The rows of all tables, by table name."""
     chance = random.Random(seed)
     return {
         "fact_listening_history": _facts(chance),
@@ -60,6 +60,7 @@ def awkward_tables(seed):
         "play_pages": _pages(chance),
         "staged_plays": _staged(chance),
         "track_responses": _responses(chance),
+        "retry_headers": _retry_headers(chance),
     }
 
 
@@ -208,3 +209,9 @@ def _responses(chance):
         )
         for response_id in chance.sample(range(1000), 220)
     ]
+
+
+def _retry_headers(chance):
+    waits = ["0", "1", "060", "3600", "999999999"]
+    junk = [None, "", " 5", "5\n", "-1", "1.5", "٣", "1234567890", "Thu, 02 Jan 2025 00:00:00 GMT"]
+    return [(number, chance.choice(2 * waits + junk)) for number in range(0, 1000, 2)]

@@ -7,6 +7,7 @@ import pytest
 from playledger import schemas
 from playledger.analytics import catalog, flow, habits, lookups, polls, quality, tastes
 from playledger.operators.sessions import listening_sessions
+from playledger.sources.dataset import Dataset
 from tests.support import facts_of, frame, item, page, pages_of, response, responses_of, rows, utc
 
 DEC_16, DEC_23, DEC_30 = (date(2024, 12, day) for day in (16, 23, 30))
@@ -120,14 +121,40 @@ def test_a_success_days_after_a_failure_is_a_new_lookup(spark):
         answer(6, "prompt", "01T10:00:00", 404),
         answer(7, "recent", "20T10:01:00", 500),
     )
-    assert rows(lookups.lookup_retry_audit(responses)) == [
-        ("abandoned", 1, moment("01T10:00:00"), 2, 1, 2_000, "gave_up"),
-        ("abandoned", 2, moment("20T10:00:00"), 2, 0, 300_000, "found"),
-        ("forgotten", 1, moment("01T10:00:00"), 1, 0, 0, "gave_up"),
-        ("recent", 1, moment("20T10:01:00"), 1, 0, 0, "unanswered"),
+    assert rows(lookups.lookup_retry_audit(responses, frame(spark, [], schemas.RETRY_HEADER))) == [
+        ("abandoned", 1, moment("01T10:00:00"), 2, 1, 2_000, "gave_up", None, 0),
+        ("abandoned", 2, moment("20T10:00:00"), 2, 0, 300_000, "found", None, 0),
+        ("forgotten", 1, moment("01T10:00:00"), 1, 0, 0, "gave_up", None, 0),
+        ("recent", 1, moment("20T10:01:00"), 1, 0, 0, "unanswered", None, 0),
     ]
 
 
+def test_a_wait_is_ignored_only_by_asking_again_before_it_has_passed(spark):
+    cases = [
+        ("exact", "002", "01T10:00:02"),
+        ("hasty", "2", "01T10:00:01.999999"),
+        ("later", "86400", "01T12:00:00"),
+        ("padded", " 9", "01T10:00:01"),
+    ]
+    refused = [answer(n, track, "01T10:00:00", 429) for n, (track, _, _) in enumerate(cases)]
+    retried = [answer(n, track, time) for n, (track, _, time) in enumerate(cases, 10)]
+    headers = [(n, header) for n, (_, header, _) in enumerate(cases)] + [(99, "5")]
+    audit = lookups.lookup_retry_audit(
+        responses_of(spark, *refused, *retried), frame(spark, headers, schemas.RETRY_HEADER)
+    )
+    assert rows(audit, "track_id", "outcome", "longest_asked_s", "waits_ignored") == [
+        ("exact", "found", 2, 0),
+        ("hasty", "found", 2, 1),
+        ("later", "gave_up", 86_400, 1),
+        ("padded", "found", None, 0),
+    ]
+
+
+def test_a_dataset_need_not_have_retry_headers(spark, tmp_path):
+    headers = Dataset(spark, str(tmp_path)).retry_headers()
+    assert (headers.schema, headers.collect()) == (schemas.RETRY_HEADER, [])
+
+
 def test_all_spellings_of_an_instant_but_the_first_are_excess(spark):
     same = [play("30T10:00:00", "t1", 5), play("30T10:00:00.0", None, 7)]
     apart = [play("30T10:00:00.000001"), play("30T10:00:00", listener_id=2)]

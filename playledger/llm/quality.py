@@ -8,6 +8,7 @@ broadcast, tasks get its commonest n-grams and the others are scored by joins, w
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log
 from typing import Self
 
@@ -101,7 +102,7 @@ class PerplexityModel:
                     for lang, own in split_by_language(stored.drop("rarity").toArrow()).items()
                 }
             else:
-                common = stored.where(f"n = {order} AND rarity <= {capacity}")["lang", "gram"]
+                common = _commonest(stored.where(F.col("n") == order), capacity)
                 scored = with_surprise(common, entries, order, workspace).toArrow()
                 models = {lang: Excerpt(own) for lang, own in split_by_language(scored).items()}
         return cls(vocabularies, entries, models, whole, order)
@@ -209,6 +210,15 @@ def _count_ngrams(texts: DataFrame, vocabularies: dict[str, HashIndex], order: i
     return count_by_language(texts, grams_of, "gram")
 
 
+def _commonest(entries: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` of the least rare entries. A logarithmic histogram spares sorting them."""
+    level = F.ceil(F.log2("rarity") * 8)
+    sizes = dict(sorted(entries.groupBy(level).count().collect()))
+    totals = zip(sizes, accumulate(sizes.values()), strict=True)
+    last = max((own for own, total in totals if total <= most), default=-1)
+    return entries.where(level <= last).select("lang", "gram")
+
+
 def _empty_ngrams(entries: DataFrame, frequent: DataFrame) -> DataFrame:
     """For each language with entries, the entry that makes all words and shapes equally likely."""
     languages = entries.select("lang").distinct()

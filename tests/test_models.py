@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from playledger.models.embeddings import track_embeddings
 from playledger.models.queries import DEFAULT_CUTOFF
@@ -210,7 +211,14 @@ def test_embeddings_place_each_track_next_to_its_own_style(spark):
     assert similarity[same_style].min() > similarity[~same_style].max()
 
 
-def test_no_task_joins_all_the_links_of_a_hub_track(spark, configure):
+def test_no_task_joins_or_factorises_all_the_links_of_a_hub_track(spark, configure, monkeypatch):
+    fit, factorised = ALS.fit, []
+
+    def watched_fit(learner, links):
+        factorised.extend(rows(links, "id", "neighbour"))
+        return fit(learner, links)
+
+    monkeypatch.setattr(ALS, "fit", watched_fit)
     configure(AS_ON_A_CLUSTER)
     leaves = 4_000
     plays = [
@@ -222,6 +230,9 @@ def test_no_task_joins_all_the_links_of_a_hub_track(spark, configure):
         learned = track_embeddings(facts_of(spark, plays), dimensions=2, iterations=1)
     assert learned.dropna().count() == leaves + 1
     assert max(task for stage in stages for task in stage) < leaves * 3 / 4
+    assert len(set(factorised)) == 2 * leaves
+    for ids in zip(*factorised, strict=True):
+        assert max(Counter(ids).values()) < leaves / 3
 
 
 def test_embeddings_tell_later_neighbours_from_chance_pairs(spark, medium_data):

@@ -7,10 +7,12 @@ that every walk follows from end to end.
 
 Edges are dealt into buckets (see ``windows``), where repeated ones are found and chained. Joins on
 the chains' end nodes then compact them across buckets. The graph knows words only by short codes,
-so every path is verified against the real words at its source before anything is removed.
+so every path is verified against the real words at its source before anything is removed. The rare
+paths on which codes have collided are settled by their real words, so the result is exact.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,21 @@ from playledger.llm.hashing import mix, rolling_hashes
 from playledger.llm.tasks import map_blocks, map_groups, with_computed
 from playledger.llm.texts import Words
 from playledger.llm.windows import BUCKET_LIMIT, Windows
-from playledger.operators.joins import join_salted
+from playledger.operators.joins import join_balanced, join_salted
 
 CHAIN = "doc_id long, start int, stop int, source_id long, source_start int, entry long, exit long"
 SOURCE = ["source_id", "source_start", "n_words"]
 
 
+class _Span(NamedTuple):
+    """A run of words that is known to repeat, or a disputed window with its ``words``."""
+
+    doc_id: int
+    start: int
+    stop: int
+    words: bytes | None = None
+
+
 def remove_repeated_words(
     documents: DataFrame, min_words: int = 20, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
@@ -59,22 +70,17 @@ def remove_repeated_words(
     A null text is empty. Repeated rows count as one document and get the same result. Rows whose id
     is null, or is shared by different texts, have no place in the order: they neither lose
     anything nor count as an earlier occurrence.
-
-    Colliding word codes never remove a word. They can hide a repeat only if an earlier sequence
-    differs from it in nothing but such words, which has a chance of 1 in 2 ** 32 per variant.
     """
     with Workspace(documents.sparkSession) as workspace:
         texts = identified_texts(documents, workspace)
         paths = repeated_paths(texts, min_words, bucket_limit)
-        passages = workspace.save(_source_passages(paths, texts))
-        claim = F.struct("start", "n_words", "passage")
-        claims = join_salted(paths, passages.hint("merge"), SOURCE).repartition("doc_id")
-        findings = lasting(claims.groupBy("doc_id").agg(F.collect_list(claim).alias("claims")))
+        spans = _verified_spans(paths, texts, min_words, workspace).repartition("doc_id")
+        listed = F.collect_list(F.struct("start", "stop")).alias("spans")
+        findings = lasting(spans.groupBy("doc_id").agg(listed))
 
     joined, found = attach_findings(documents, findings)
     schema = "n_words long, removed_spans array<struct<start: long, stop: long>>, kept_text string"
-    inputs = [text_column(), F.col(f"{found}.claims")]
-    return with_computed(joined, partial(_verify_and_cut, min_words), schema, inputs).drop(found)
+    return with_computed(joined, _cut, schema, [text_column(), F.col(f"{found}.spans")]).drop(found)
 
 
 def repeated_paths(texts: DataFrame, k: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -147,6 +153,34 @@ def _compact(chains: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _verified_spans(paths: DataFrame, texts: DataFrame, k: int, workspace: Workspace) -> DataFrame:
+    """The runs of words on the ``paths`` that really repeat earlier ones. They may overlap."""
+    passages = workspace.save(_source_passages(paths, texts))
+    claims = (
+        join_salted(paths, passages.hint("merge"), SOURCE)
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", *SOURCE, "passage")).alias("claims"))
+    )
+    claimants = texts.join(claims.hint("merge"), "doc_id")
+    schema = "doc_id long, start int, stop int, words binary"
+    spans = workspace.save(map_blocks(claimants, partial(_verify, k), schema))
+    settled = _settle(spans.where("words IS NOT NULL").distinct())
+    return spans.where("words IS NULL").drop("words").unionByName(settled)
+
+
+def _settle(disputed: DataFrame) -> DataFrame:
+    """The disputed windows whose words also start earlier.
+
+    They need only be compared with each other. The earliest window with some words either differs
+    from its own source, or all sources lead back to it, and then a disputed source has its words.
+    """
+    place = F.struct("doc_id", "start")
+    earliest = disputed.groupBy("words").agg(F.min(place).alias("earliest"))
+    later = join_balanced(disputed, earliest, "words").where(place > F.col("earliest"))
+    return later.select("doc_id", "start", "stop")
+
+
 def _source_passages(paths: DataFrame, texts: DataFrame) -> DataFrame:
     """The text at each distinct source. However often a path is walked, it is read once."""
     wanted = (
@@ -176,21 +210,43 @@ def _passages(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return words.texts.slices(words.starts[firsts], words.stops[ends - 1]).to_binary()
 
 
-def _verify_and_cut(k: int, block: pa.RecordBatch) -> dict:
-    texts = Ragged.of_bytes(block["text"])
-    words = Words.between_spaces(texts)
+def _verify(k: int, block: pa.RecordBatch) -> dict:
+    """Confirm the claims whose words are those of their source, and dispute both ends of others."""
+    words = Words.between_spaces(Ragged.of_bytes(block["text"]))
+    ids, claims = block["doc_id"].to_numpy(), block["claims"].flatten()
     owners = np.repeat(np.arange(len(block)), list_lengths(block["claims"]))
-    starts, sizes, sources = block["claims"].flatten().flatten()
-    firsts = words.bounds[owners] + starts.to_numpy()
-    ends = firsts + sizes.to_numpy()
+    firsts = words.bounds[owners] + claims.field("start").to_numpy()
+    ends = firsts + claims.field("n_words").to_numpy()
 
     passages = _passages(words, firsts, ends)
-    identical = pc.equal(passages, sources.cast(passages.type)).to_numpy(zero_copy_only=False)
-    verified = [np.stack((owners, firsts, ends))[:, identical]]
-    for claim in np.flatnonzero(~identical):
-        spans = firsts[claim] + agreeing_spans(passages[claim].as_py(), sources[claim].as_py(), k)
-        verified.append(np.insert(spans, 0, owners[claim], axis=0))
-    owners, firsts, ends = merge_spans(*np.concatenate(verified, axis=1))
+    identical = pc.equal(passages, claims.field("passage").cast(passages.type))
+    confirmed, spans = np.ones(len(claims), bool), []
+    for at in np.flatnonzero(~identical.to_numpy(zero_copy_only=False)):
+        claim = claims[at].as_py()
+        ours, theirs = passages[at].as_py().split(), claim["passage"].split()
+        if ours != theirs:
+            confirmed[at] = False
+            spans += _disputed_windows(ids[owners[at]], claim["start"], ours, k)
+            spans += _disputed_windows(claim["source_id"], claim["source_start"], theirs, k)
+
+    owners, firsts, ends = merge_spans(owners[confirmed], firsts[confirmed], ends[confirmed])
+    spans += map(_Span, ids[owners], firsts - words.bounds[owners], ends - words.bounds[owners])
+    return {name: [span[at] for span in spans] for at, name in enumerate(_Span._fields)}
+
+
+def _disputed_windows(doc_id: int, start: int, words: list[bytes], k: int) -> list[_Span]:
+    return [
+        _Span(doc_id, start + at, start + at + k, b" ".join(words[at : at + k]))
+        for at in range(len(words) - k + 1)
+    ]
+
+
+def _cut(block: pa.RecordBatch) -> dict:
+    texts = Ragged.of_bytes(block["text"])
+    words = Words.between_spaces(texts)
+    owners = np.repeat(np.arange(len(block)), list_lengths(block["spans"]))
+    edges = (words.bounds[owners] + edge.to_numpy() for edge in block["spans"].flatten().flatten())
+    owners, firsts, ends = merge_spans(owners, *edges)
 
     next_words = np.append(words.starts, len(texts.values))[ends]
     stops = np.minimum(next_words, texts.bounds[owners + 1])
@@ -201,11 +257,3 @@ def _verify_and_cut(k: int, block: pa.RecordBatch) -> dict:
         "removed_spans": lists_by_owner(owners, len(block), spans),
         "kept_text": kept.to_binary().view(pa.large_string()),
     }
-
-
-def agreeing_spans(passage: bytes, source: bytes, k: int) -> np.ndarray:
-    """The starts and stops of the runs of ``k`` or more words in which two passages agree."""
-    differ = [ours != theirs for ours, theirs in zip(passage.split(), source.split(), strict=True)]
-    breaks = np.flatnonzero([True, *differ, True])
-    spans = np.stack((breaks[:-1], breaks[1:] - 1))
-    return spans[:, spans[1] - spans[0] >= k]

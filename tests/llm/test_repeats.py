@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playledger.llm import queries
+from playledger.llm import queries, substring_dedup
 from playledger.llm.arrays import Ragged
 from playledger.llm.frames import Workspace
 from playledger.llm.substring_dedup import remove_repeated_words, repeated_paths, word_codes
@@ -96,3 +96,19 @@ def test_words_with_one_code_are_told_apart_at_the_source(spark):
     texts = [(doc_id, f"a b c {twin} d e") for doc_id, twin in enumerate(twins)]
     kept = rows(remove_repeated_words(texts_of(spark, texts).coalesce(1), 3), "doc_id", "kept_text")
     assert kept == [texts[0], (1, f"{twins[1]} d e")]
+
+
+@pytest.mark.parametrize("bucket_limit", [10_000, 40], ids=["roomy", "crowded"])
+def test_colliding_codes_hide_no_repeat(spark, monkeypatch, bucket_limit):
+    def one_bit_codes(texts):
+        codes = word_codes(texts)
+        return Ragged(codes.values & 1, codes.bounds)
+
+    monkeypatch.setattr(substring_dedup, "word_codes", one_bit_codes)
+    chance = random.Random(8)
+    words = {doc_id: tuple(chance.choices("abcdef", k=12)) for doc_id in range(120)}
+    texts = [(doc_id, chance.choice(" \n").join(own)) for doc_id, own in words.items()]
+    found = remove_repeated_words(texts_of(spark, texts).coalesce(2), 4, bucket_limit)
+    marks = brute_force.repeated(words, 4)
+    expected = [(doc_id, brute_force.runs(removed)) for doc_id, removed in marks.items()]
+    assert rows(found, "doc_id", "removed_spans") == expected

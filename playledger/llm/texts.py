@@ -10,6 +10,9 @@ import numpy as np
 from playledger.llm.arrays import Ragged
 from playledger.llm.hashing import hash_spans
 
+# Characters are worked on in pieces, so that the arrays along the way stay small for any text.
+CHARACTERS_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Words:
@@ -74,9 +77,16 @@ class CharacterTable:
         self._numbers = np.zeros(sys.maxunicode + 1, dtype)
 
     def __call__(self, characters: Ragged) -> Ragged:
-        numbers = self._numbers.take(characters.values)
-        if not numbers.all():
-            for code in np.unique(characters.values[numbers == 0]):
-                self._numbers[code] = self._number_of(chr(code))
-            numbers = self._numbers.take(characters.values)
+        numbers = np.empty(len(characters.values), self._numbers.dtype)
+        for begin in range(0, len(numbers), CHARACTERS_AT_ONCE):
+            piece = slice(begin, begin + CHARACTERS_AT_ONCE)
+            numbers[piece] = self._look_up(characters.values[piece])
         return Ragged(numbers, characters.bounds)
+
+    def _look_up(self, codes: np.ndarray) -> np.ndarray:
+        numbers = self._numbers.take(codes)
+        if numbers.all():
+            return numbers
+        for code in np.unique(codes[numbers == 0]):
+            self._numbers[code] = self._number_of(chr(code))
+        return self._numbers.take(codes)

@@ -20,12 +20,11 @@ from playledger.llm.frames import Workspace, text_column
 from playledger.llm.hashing import FIRST_MULTIPLIER
 from playledger.llm.regression import fit_logistic
 from playledger.llm.tasks import map_blocks, with_computed
-from playledger.llm.texts import CharacterTable, code_points
+from playledger.llm.texts import CHARACTERS_AT_ONCE, CharacterTable, code_points
 from playledger.operators.joins import unused_name
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 6
 SLOT_BITS = 22
-CHARACTERS_AT_ONCE = 1 << 16
 
 # An n-gram becomes a feature if its G statistic shows it to be commoner in toxic texts (p < 0.001).
 LEAST_EVIDENCE, MAX_FEATURES = 9.55, 30_000
@@ -53,7 +52,8 @@ class ToxicityModel:
         At most ``examples_per_class`` documents of each class are used, chosen by a hash of their
         id. Other labels and null ids are ignored. A repeated id is one example, which is toxic if
         any of its labels says so. Without evidence, as with only one class, every text scores the
-        smoothed share of toxic examples.
+        smoothed share of toxic examples. All n-grams of the examples are counted, and the
+        ``MAX_FEATURES`` with the most evidence become the classifier's features.
         """
         with Workspace(documents.sparkSession) as workspace:
             examples = workspace.save(_examples(documents, labels, examples_per_class, workspace))
@@ -143,7 +143,7 @@ def _examples(
 
 def _telling_ngrams(examples: DataFrame, workspace: Workspace) -> tuple[np.ndarray, np.ndarray]:
     """The slots that speak most clearly for toxicity, and their log-count ratios."""
-    counts = map_blocks(examples, _count_ngrams, "slot int, clean long, toxic long")
+    counts = map_blocks(examples, count_ngrams, "slot int, clean long, toxic long")
     sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
     counts = workspace.save(counts.groupBy("slot").agg(*sums))
     all_clean, all_toxic = counts.agg(*sums).first()
@@ -167,17 +167,28 @@ def _telling_ngrams(examples: DataFrame, workspace: Workspace) -> tuple[np.ndarr
     return chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _count_ngrams(block: pa.RecordBatch) -> dict:
+def count_ngrams(block: pa.RecordBatch) -> dict:
     """In how many clean and how many toxic texts each slot occurs."""
-    characters = _characters(block["text"])
+    pairs = _occupied_slots(_characters(block["text"]))
+    slots, holders = np.unique(pairs >> 32, return_counts=True)
+    toxic = Ragged.with_lengths(pairs, holders).sums(block["toxic"].to_numpy()[pairs & 0xFFFFFFFF])
+    return {"slot": slots, "clean": holders - toxic, "toxic": toxic}
+
+
+def _occupied_slots(characters: Ragged) -> np.ndarray:
+    """The distinct slots of each text, sorted, with the text's number in the lower 32 bits."""
+    if len(characters) == 1:
+        # A text that has a block to itself may be of any length, so its n-grams are not listed.
+        occupied = np.zeros(1 << SLOT_BITS, bool)
+        for _, _, slots in _ngram_slots(characters):
+            occupied[slots] = True
+        return np.flatnonzero(occupied) << 32
+
     owners, found = characters.owners(), [np.zeros(0, np.int64)]
     for begin, size, slots in _ngram_slots(characters):
         first, last = (owners[at : at + len(slots)] for at in (begin, begin + size - 1))
         found.append((slots << 32 | first)[first == last])
-    pairs, _ = np.unique(np.concatenate(found), return_counts=True)
-    slots, holders = np.unique(pairs >> 32, return_counts=True)
-    toxic = Ragged.with_lengths(pairs, holders).sums(block["toxic"].to_numpy()[pairs & 0xFFFFFFFF])
-    return {"slot": slots, "clean": holders - toxic, "toxic": toxic}
+    return np.unique(np.concatenate(found), return_counts=True)[0]
 
 
 def _ngram_slots(characters: Ragged) -> Iterator[tuple[int, int, np.ndarray]]:

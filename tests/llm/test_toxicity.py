@@ -1,12 +1,15 @@
 """The toxicity classifier on held-out documents. The insults are invented for the tests."""
 
 import random
+import tracemalloc
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from playledger.llm import queries
-from playledger.llm.toxicity import ToxicityModel
+from playledger.llm.toxicity import ToxicityModel, count_ngrams
 from tests.llm.corpora import INSULTS, SCHEMAS, document_rows, prose, texts_of, write_corpus
 from tests.support import frame, rows
 
@@ -41,3 +44,16 @@ def test_with_one_class_every_text_gets_the_smoothed_share(spark):
     labels = [(1, None, 0), (1, None, 0), (2, None, 0), (None, None, 1), (2, 1, None), (9, None, 1)]
     model = ToxicityModel.fit(documents, frame(spark, labels, SCHEMAS["labels"]))
     assert rows(model.score(documents), "score") == [(pytest.approx(1 / 4),)] * 4
+
+
+def test_a_huge_example_is_counted_whole_in_little_memory():
+    text = prose(random.Random(16), 2_000) * 150 + INSULTS[0]
+    tracemalloc.start()
+    try:
+        alone = count_ngrams(pa.record_batch({"text": [text], "toxic": [1]}))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    in_company = count_ngrams(pa.record_batch({"text": ["", text], "toxic": [0, 1]}))
+    np.testing.assert_equal(alone, in_company)
+    assert peak < 20 * len(text)

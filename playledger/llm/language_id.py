@@ -76,6 +76,10 @@ class LanguageIdentifier:
         The limits are measured on texts that the models have not seen, and set so that about the
         share ``false_rejections`` of a language's own texts exceeds them. A language with too few
         texts for that rejects nothing. The final models learn from all texts, repeated ones too.
+
+        Every n-gram is counted. It gets its own entry if its share of its language is at least the
+        number of languages over ``capacity``, and is otherwise scored by its shorter context.
+        That rule is the same at every size, and bounds the broadcast to so many entries per order.
         """
         texts = documents.select(F.col("lang").cast("string"), text_column()).dropna()
         set_aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0

@@ -1,11 +1,13 @@
 """DataFrame steps that several operators share."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_salted, quoted, unused_name
+from playledger.sources.folders import Folder, OwnFolder
 from playledger.sources.scratch import Scratch
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,6 +32,19 @@ def lasting(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).save(rows)
 
 
+def stored_once(folder: Folder, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table ``name`` in ``folder``, computed first if it is not there yet.
+
+    It takes its name only once it is complete, so a run that stops leaves no partial table.
+    """
+    table = folder / name
+    if not table.exists():
+        with OwnFolder(folder, "_staging") as staging:
+            compute().write.parquet(staging.path)
+            staging.publish_as(table)
+    return folder.spark.read.parquet(table.path)
+
+
 def text_column() -> Column:
     """The ``text`` of a document, typed as a string even if the table holds nothing but nulls."""
     return F.col("text").cast("string").alias("text")

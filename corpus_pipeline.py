@@ -6,16 +6,19 @@ operators that the stages call define what becomes of nulls and repeated rows.
 """
 
 import argparse
+import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import queries
 from playledger.llm.decontamination import drop_contaminated
-from playledger.llm.frames import Workspace, lasting
+from playledger.llm.frames import Workspace, lasting, stored_once
 from playledger.llm.near_duplicates import drop_near_duplicates
 from playledger.llm.suffix_dedup import drop_repeated_bytes
 from playledger.session import build_session
+from playledger.sources.folders import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +69,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return lasting(last(spark, docs, sf_dir))
 
 
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's result as ``<output>/<stage>``; return their row counts.
+
+    Called again after a stop, it goes on after the last finished stage, so the input must not
+    change in between. An ``output`` that was begun from another input folder is refused.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    folder, source = Folder(spark, output), Folder(spark, sf_dir).path
+    begun_from = (folder / "_input").write_once("path", lambda: source)
+    if begun_from != source:
+        raise ValueError(f"{output} holds the stages of {begun_from}; name a new folder")
+    counts = {}
+    for name, stage in STAGES:
+        docs = stored_once(folder, name, partial(stage, spark, docs, sf_dir))
+        counts[name] = docs.count()
+    return counts
+
+
 def main() -> None:
-    """Run the pipeline from the command line and store its result."""
+    """Build or resume a corpus from the command line, and print what each stage kept."""
     parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
     parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
-    parser.add_argument("--output", required=True, help="a new folder for the Parquet result")
+    parser.add_argument("--output", required=True, help="folder for a Parquet table per stage")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    print(json.dumps(build(build_session(), options.data, options.output)))
 
 
 if __name__ == "__main__":

@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     document_rows,
     edited,
     prose,
+    read_texts,
     write_corpus,
 )
 from tests.support import frame, rows
@@ -111,3 +112,33 @@ def test_planted_cases_go_and_clean_documents_stay_as_they_are(spark, tmp_path):
     kept = clean | {251: "", 302: own_words}
     expected = [(doc_id, text, len(text)) for doc_id, text in kept.items()]
     assert rows(decoded, "doc_id", "decoded_text", "n_chars") == expected
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(
+    spark, small_data, empty_folder, tmp_path, monkeypatch
+):
+    started = []
+
+    def keeping(condition):
+        def stage(_spark, docs, _folder):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def build(folder, first, second):
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.build(spark, folder, str(tmp_path))
+
+    even, third, failing = "doc_id % 2 = 0", "doc_id % 3 = 0", "boolean(raise_error('stopped'))"
+    with pytest.raises(Exception, match="stopped"):
+        build(small_data, even, failing)
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_input", "first"]
+
+    ids = read_texts(small_data)
+    counts = {"first": sum(n % 2 == 0 for n in ids), "second": sum(n % 6 == 0 for n in ids)}
+    assert build(small_data, even, third) == build(small_data, even, third) == counts
+    assert started == [even, failing, third]
+    with pytest.raises(ValueError, match="new folder"):
+        build(empty_folder, even, third)

@@ -155,7 +155,8 @@ def _compact(chains: DataFrame, k: int) -> DataFrame:
 
 def _verified_spans(paths: DataFrame, texts: DataFrame, k: int, workspace: Workspace) -> DataFrame:
     """The runs of words on the ``paths`` that really repeat earlier ones. They may overlap."""
-    passages = workspace.save(_source_passages(paths, texts))
+    # Within one plan, the sources and the claimants are read from a single shuffle of the texts.
+    passages = _source_passages(paths, texts)
     claims = (
         join_salted(paths, passages.hint("merge"), SOURCE)
         .repartition("doc_id")
@@ -190,7 +191,7 @@ def _source_passages(paths: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("source_start", "n_words")).alias("wanted"))
     )
     schema = "source_id long, source_start int, n_words int, passage binary"
-    return map_blocks(texts.join(wanted, "doc_id"), _read_passages, schema)
+    return map_blocks(texts.join(wanted.hint("merge"), "doc_id"), _read_passages, schema)
 
 
 def _read_passages(block: pa.RecordBatch) -> dict:

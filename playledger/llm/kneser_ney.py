@@ -1,12 +1,12 @@
 """Interpolated Kneser-Ney language models, counted by Spark and stored in sorted hash arrays.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-A symbol has 16 bits, and an n-gram is one 64-bit number whose lowest bits hold its last symbol.
-Symbol 0 stands for the positions before a text begins.
+The ``layout`` of the n-grams is packed for characters and wide for words (see ``gram_layouts``).
 """
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from playledger.llm.arrays import Ragged, eight_bytes
 from playledger.llm.frames import Workspace
+from playledger.llm.gram_layouts import HIGHEST_ORDER, PACKED, Layout
 from playledger.llm.hashing import HashIndex
 from playledger.llm.tasks import LARGE_BLOCK, map_blocks
 from playledger.operators.joins import join_balanced
 
-SYMBOL_BITS, HIGHEST_ORDER = 16, 4
-
 # All languages together broadcast at most so many n-grams of each order, at about 40 bytes each.
 CAPACITY = 1_000_000
 
@@ -33,18 +32,20 @@ class LanguageModel:
     at last evenly to all ``symbols``. So every context's probabilities add up to one.
     """
 
-    def __init__(self, entries: pa.Table, order: int, symbols: int) -> None:
-        self._uniform = 1 / symbols
+    def __init__(
+        self, entries: pa.Table, order: int, symbols: int, layout: Layout = PACKED
+    ) -> None:
+        self._uniform, self._layout = 1 / symbols, layout
         self._grams: list[tuple[HashIndex, np.ndarray]] = []
         self._contexts: list[tuple[HashIndex, np.ndarray]] = []
         for n in range(1, order + 1):
             stored = entries.filter(pc.field("n") == n).sort_by("gram")
-            grams, shares = stored["gram"].to_numpy().view(np.uint64), stored["share"].to_numpy()
-            contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
+            grams, shares = layout.from_arrow(stored["gram"]), stored["share"].to_numpy()
+            contexts, context_of = np.unique(layout.context_keys(grams), return_inverse=True)
             left = 1 - np.bincount(context_of, shares)
             chances = shares + left[context_of] * self._chances(grams, n - 1)
             # The value after the last one serves the keys that are not found.
-            self._grams.append((HashIndex(grams), np.append(chances, 0.0)))
+            self._grams.append((HashIndex(layout.keys(grams)), np.append(chances, 0.0)))
             self._contexts.append((HashIndex(contexts), np.append(left, 1.0)))
 
     def surprise(self, grams: np.ndarray) -> np.ndarray:
@@ -54,43 +55,55 @@ class LanguageModel:
     def _chances(self, grams: np.ndarray, n: int) -> np.ndarray:
         if n == 0:
             return np.full(len(grams), self._uniform)
-        grams = _last_symbols(grams, n)
+        grams = self._layout.last_symbols(grams, n)
         (index, stored), (contexts, left) = self._grams[n - 1], self._contexts[n - 1]
-        found = index.find(grams)
+        found = index.find(self._layout.keys(grams))
         chances, unseen = stored[found], np.flatnonzero(found < 0)
         grams = grams[unseen]
-        chances[unseen] = left[contexts.find(grams >> SYMBOL_BITS)] * self._chances(grams, n - 1)
+        context_of = contexts.find(self._layout.context_keys(grams))
+        chances[unseen] = left[context_of] * self._chances(grams, n - 1)
         return chances
 
 
 class Excerpt:
     """The ``surprise`` of some of a model's longest n-grams, for a model too large for a task."""
 
-    def __init__(self, scored: pa.Table) -> None:
-        self._index = HashIndex(scored["gram"].to_numpy())
+    def __init__(self, scored: pa.Table, layout: Layout = PACKED) -> None:
+        self._layout = layout
+        self._index = HashIndex(layout.keys(layout.from_arrow(scored["gram"])))
         self._surprises = np.append(scored["surprise"].to_numpy(), np.nan)
 
     def surprise(self, grams: np.ndarray) -> np.ndarray:
         """What the whole model gives for each n-gram, or NaN for one outside the excerpt."""
-        return self._surprises[self._index.find(grams)]
+        return self._surprises[self._index.find(self._layout.keys(grams))]
+
+
+def commonest(entries: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` of the least rare entries. A logarithmic histogram spares sorting them."""
+    level = F.ceil(F.log2("rarity") * 8)
+    sizes = dict(sorted(entries.groupBy(level).count().collect()))
+    totals = zip(sizes, accumulate(sizes.values()), strict=True)
+    last = max((own for own, total in totals if total <= most), default=-1)
+    return entries.where(level <= last)
 
 
 def with_surprise(
-    grams: DataFrame, entries: DataFrame, order: int, workspace: Workspace
+    grams: DataFrame, entries: DataFrame, order: int, workspace: Workspace, layout: Layout = PACKED
 ) -> DataFrame:
     """``LanguageModel.surprise`` by joins, for distinct rows of ``lang`` and ``gram``.
 
     The ``entries`` stay on the cluster and may be of any number. They must include for each
-    language the empty n-gram, with ``n`` and ``gram`` 0, whose share is that of one symbol among
-    all. N-grams of other languages give no row.
+    language the empty n-gram, with ``n`` 0, whose share is that of one symbol among all.
+    N-grams of other languages give no row.
     """
     evenly = entries.where("n = 0").selectExpr("lang", "share AS chance")
     scored = join_balanced(grams, workspace.save(evenly), "lang")
     for n in range(1, order + 1):
-        stored = entries.where(F.col("n") == n).select("lang", _suffix(n).alias("suffix"), "share")
-        context = F.shiftrightunsigned("suffix", SYMBOL_BITS).alias("context")
+        suffix = layout.suffix("gram", n).alias("suffix")
+        context = layout.context("suffix").alias("context")
+        stored = entries.where(F.col("n") == n).select("lang", suffix, "share")
         contexts = stored.groupBy("lang", context).agg((1 - F.sum("share")).alias("left"))
-        keyed = workspace.save(scored).withColumn("suffix", _suffix(n)).select("*", context)
+        keyed = workspace.save(scored).select("*", suffix).select("*", context)
         scored = (
             join_balanced(keyed, stored, ["lang", "suffix"], "left")
             .transform(join_balanced, contexts, ["lang", "context"], "left", like=keyed)
@@ -105,10 +118,21 @@ def ngrams(symbols: Ragged, order: int) -> Ragged:
         raise ValueError(f"The order must be from 1 to {HIGHEST_ORDER}")
     padded = np.zeros(HIGHEST_ORDER - 1 + len(symbols.values), ">u2")
     padded[HIGHEST_ORDER - 1 :] = symbols.values
-    grams = _last_symbols(eight_bytes(padded.view(np.uint8), step=2)[: len(symbols.values)], order)
+    longest = eight_bytes(padded.view(np.uint8), step=2)[: len(symbols.values)]
+    grams = PACKED.last_symbols(longest, order)
     for known in range(1, order):
         at = symbols.bounds[:-1][symbols.lengths >= known] + known - 1
-        grams[at] = _last_symbols(grams[at], known)
+        grams[at] = PACKED.last_symbols(grams[at], known)
+    return Ragged(grams, symbols.bounds)
+
+
+def wide_ngrams(symbols: Ragged, order: int) -> Ragged:
+    """``ngrams`` for symbols of 64 bits, in the wide layout."""
+    if order < 1:
+        raise ValueError("The order must be at least 1")
+    grams = np.column_stack([np.roll(symbols.values, back) for back in reversed(range(order))])
+    for known in range(1, order):
+        grams[symbols.bounds[:-1][symbols.lengths >= known] + known - 1, :-known] = 0
     return Ragged(grams, symbols.bounds)
 
 
@@ -121,22 +145,33 @@ def by_language(block: pa.RecordBatch) -> list[tuple[str, np.ndarray]]:
 
 
 def count_by_language(
-    texts: DataFrame, keys_of: Callable[[str, pa.Array], Ragged], name: str
+    texts: DataFrame,
+    grams_of: Callable[[str, pa.RecordBatch], Ragged],
+    name: str,
+    layout: Layout = PACKED,
 ) -> DataFrame:
-    """How often each 64-bit key that ``keys_of`` finds in a language's texts occurs there."""
+    """How often each value that ``grams_of`` finds in a language's rows occurs there."""
+
+    def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers = pa.array(layout.keys(grams)).dictionary_encode().indices.to_numpy()
+        counts = np.bincount(numbers)
+        places = np.empty(len(counts), np.int64)
+        places[numbers] = np.arange(len(numbers))
+        return grams[places], counts
 
     def count(block: pa.RecordBatch) -> dict:
         languages = by_language(block)
-        found = (keys_of(lang, block["text"].take(rows)).values for lang, rows in languages)
-        keys, counts = zip(*(np.unique(own, return_counts=True) for own in found), strict=True)
-        rows = np.repeat([rows[0] for _, rows in languages], [len(distinct) for distinct in keys])
+        found = (grams_of(lang, block.take(rows)).values for lang, rows in languages)
+        grams, counts = zip(*map(distinct, found), strict=True)
+        rows = np.repeat([rows[0] for _, rows in languages], [len(own) for own in grams])
         return {
             "lang": block["lang"].take(rows),
-            name: np.concatenate(keys).view(np.int64),
+            name: layout.to_arrow(np.concatenate(grams)),
             "count": np.concatenate(counts),
         }
 
-    counts = map_blocks(texts, count, f"lang string, {name} long, count long", LARGE_BLOCK)
+    schema = f"lang string, {name} {layout.sql_type}, count long"
+    counts = map_blocks(texts, count, schema, LARGE_BLOCK)
     return counts.groupBy("lang", name).agg(F.sum("count").alias("count"))
 
 
@@ -147,6 +182,7 @@ def estimate(
     modified: bool = False,
     capacity: int | None = None,
     fewest: int = 1,
+    layout: Layout = PACKED,
 ) -> DataFrame:
     """The entries of each language's model, from saved ``lang``, ``gram`` and ``count`` rows.
 
@@ -159,11 +195,11 @@ def estimate(
     levels = [counts.selectExpr("lang", f"{order} AS n", "gram", "count", "count AS occurrences")]
     for n in range(order - 1, 0, -1):
         # A shorter n-gram counts once for each different symbol that is seen before it.
-        shorter = levels[-1].groupBy("lang", F.lit(n).alias("n"), _suffix(n).alias("gram"))
+        suffix = layout.suffix("gram", n).alias("gram")
+        shorter = levels[-1].groupBy("lang", F.lit(n).alias("n"), suffix)
         sums = F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
         levels.append(workspace.save(shorter.agg(*sums)))
-    context = F.shiftrightunsigned("gram", SYMBOL_BITS)
-    grams = reduce(DataFrame.unionByName, levels).withColumn("context", context)
+    grams = reduce(DataFrame.unionByName, levels).withColumn("context", layout.context("gram"))
 
     sums = _discounts(modified).alias("discounts"), F.sum("occurrences").alias("symbols")
     orders = workspace.save(grams.groupBy("lang", "n").agg(*sums))
@@ -172,10 +208,10 @@ def estimate(
     stored = stored.withColumn("rarity", rarity)
     if capacity is not None:
         stored = stored.where(F.col("rarity") <= capacity)
-    # A context has no more rows than there are symbols, so this join has no hot key.
     totals = grams.groupBy("lang", "n", "context").agg(F.sum("count").alias("total"))
     share = "(count - discounts[int(least(count, 3)) - 1]) / total AS share"
-    entries = stored.join(totals, ["lang", "n", "context"])
+    # The empty context has a row for each word of the vocabulary, which makes it a hot key.
+    entries = join_balanced(workspace.save(stored), totals, ["lang", "n", "context"])
     return entries.selectExpr("lang", "n", "gram", share, "rarity")
 
 
@@ -194,12 +230,3 @@ def _discounts(modified: bool) -> Column:
         return F.array(single, single, single)
     discounts = (k - (k + 1) * single * seen[k + 1] / seen[k] for k in (1, 2, 3))
     return F.array(*(F.when(value > 0, value).otherwise(single) for value in discounts))
-
-
-def _suffix(count: int) -> Column:
-    mask = (1 << SYMBOL_BITS * count) - 1 if count < HIGHEST_ORDER else -1
-    return F.col("gram").bitwiseAND(mask)
-
-
-def _last_symbols(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & np.uint64((1 << SYMBOL_BITS * count) - 1)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from playledger.llm.arrays import Ragged
 from playledger.llm.frames import Workspace, lasting, text_column
+from playledger.llm.gram_layouts import SYMBOL_BITS
 from playledger.llm.kneser_ney import (
     CAPACITY,
-    SYMBOL_BITS,
     LanguageModel,
     count_by_language,
     estimate,
@@ -85,7 +85,7 @@ class LanguageIdentifier:
         set_aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
 
         def counted(part: DataFrame) -> DataFrame:
-            counts = count_by_language(part, lambda _, block: _ngrams(block, order), "gram")
+            counts = count_by_language(part, lambda _, rows: _ngrams(rows["text"], order), "gram")
             return workspace.save(counts)
 
         def uncalibrated(counts: DataFrame) -> Self:

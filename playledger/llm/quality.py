@@ -3,12 +3,13 @@
 The model is counted from the corpus itself. Text that is far less predictable than is usual in its
 language is noise, and text that is far more predictable is boilerplate or a list.
 
-The model grows with the corpus and is never cut down to fit a task. If it is too large to be
-broadcast, tasks get its commonest n-grams and the others are scored by joins, with equal results.
+The model and its vocabulary grow with the corpus and are never cut down to fit a task. If they are
+too large to be broadcast, tasks get the commonest words and n-grams and the others are found by
+joins, with equal results.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
 from math import log
 from typing import Self
 
@@ -19,35 +20,32 @@ from pyspark.sql import functions as F
 
 from playledger.llm.arrays import Ragged, records
 from playledger.llm.frames import Workspace, lasting, text_column
+from playledger.llm.gram_layouts import WIDE
 from playledger.llm.hashing import HashIndex
 from playledger.llm.kneser_ney import (
     CAPACITY,
     Excerpt,
     LanguageModel,
     by_language,
+    commonest,
     count_by_language,
     estimate,
-    ngrams,
     split_by_language,
+    wide_ngrams,
     with_surprise,
 )
-from playledger.llm.tasks import LARGE_BLOCK, with_computed
+from playledger.llm.tasks import LARGE_BLOCK, map_blocks, with_computed
 from playledger.llm.text_statistics import STATISTICS, text_statistics
 from playledger.llm.texts import Words
 from playledger.operators.joins import join_balanced, unused_name
 
 FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
-# A word is modelled by itself if it is so frequent in its language, and else by its shape.
-WORD_SHARE = 2e-4
-
-# With more than 200 languages that share is raised, so that all have no more words than this.
-MOST_WORDS = 1_000_000
-
 # Rarer words and n-grams are not stored, so that the model cannot know a text from itself alone.
 FEWEST_SIGHTINGS = 20
 
-# The kinds of a word's first and last byte give its shape. Kind 0 is any byte not listed here.
+# A stored word's symbol is its 64-bit hash. That of any other is its shape: the kinds of its first
+# and last byte. Kind 0 is any byte not listed here.
 BYTE_KINDS = (
     b"abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)),
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -61,20 +59,68 @@ _KIND_COUNT = len(BYTE_KINDS) + 1
 _KIND_OF_BYTE = np.array(
     [sum(kind for kind, own in enumerate(BYTE_KINDS, 1) if byte in own) for byte in range(256)]
 )
-FIRST_WORD_SYMBOL = 1 + _KIND_COUNT**2
+SYMBOLS_BESIDE_WORDS = 1 + _KIND_COUNT**2
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hash of every ``word`` that is seen at least ``FEWEST_SIGHTINGS`` times in a ``lang``.
+
+    ``words`` has them all. Tasks get the ``common`` ones, which may be the ``whole`` vocabulary.
+    ``rare`` tells how many different words each language has besides.
+    """
+
+    words: DataFrame
+    common: dict[str, HashIndex]
+    whole: bool
+    rare: dict[str, int]
+
+    @classmethod
+    def fit(cls, texts: DataFrame, capacity: int) -> Self:
+        """Count the words of all ``texts``. At most ``capacity`` of them are broadcast."""
+        counts = count_by_language(texts, lambda _, rows: _words(rows).hashes(), "word")
+        with Workspace(texts.sparkSession) as workspace:
+            counts, repeated = workspace.save(counts), F.col("count") >= FEWEST_SIGHTINGS
+            words = lasting(counts.where(repeated))
+            rare = dict(counts.where(~repeated).groupBy("lang").count().collect())
+        size, highest = words.agg(F.count("*"), F.max("count")).first()
+        common, whole = words, size <= capacity
+        if not whole:
+            common = commonest(words.withColumn("rarity", highest / F.col("count")), capacity)
+        tables = split_by_language(common.select("lang", "word").toArrow()).items()
+        indexes = {lang: HashIndex(own["word"].to_numpy()) for lang, own in tables}
+        return cls(words, indexes, whole, rare)
+
+    def with_uncommon(
+        self, documents: DataFrame, name: str, save: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Add the array ``name``: those of a text's words that are stored but not ``common``."""
+        if self.whole:
+            return documents.withColumn(name, F.lit(None).cast("array<long>"))
+        shared = documents.sparkSession.sparkContext.broadcast(self.common)
+        row = unused_name("row", documents)
+        numbered = save(documents.withColumn(row, F.monotonically_increasing_id()))
+        asked = map_blocks(
+            numbered.select(F.col(row).alias("row"), _language(), text_column()),
+            lambda block: _other_words(shared.value, block),
+            "row long, lang string, word long",
+        )
+        stored = join_balanced(save(asked), self.words.select("lang", "word"), ["lang", "word"])
+        found = stored.groupBy("row").agg(F.collect_set("word")).toDF(row, name)
+        return numbered.join(found.hint("merge"), row, "left").drop(row)
+
+
 @dataclass(frozen=True)
 class PerplexityModel:
-    """Per language, its frequent words and a modified Kneser-Ney model over words and shapes.
+    """Per language, its vocabulary and a modified Kneser-Ney model over words and shapes.
 
     ``entries`` is the whole model. The ``models`` for tasks are either ``whole`` too, or excerpts.
     """
 
-    vocabularies: dict[str, HashIndex]
+    vocabulary: Vocabulary
     entries: DataFrame
     models: dict[str, LanguageModel | Excerpt]
     whole: bool
@@ -84,58 +130,68 @@ class PerplexityModel:
     def fit(cls, documents: DataFrame, order: int = 3, capacity: int = CAPACITY) -> Self:
         """Count the whole ``text`` of every document. A null ``lang`` is the language "".
 
-        At most ``capacity`` n-grams for each order are broadcast. That never changes a result.
+        At most ``capacity`` words, and as many n-grams for each order, are broadcast. That never
+        changes a result.
         """
         texts = documents.select(_language(), text_column())
+        vocabulary = Vocabulary.fit(texts, capacity)
         with Workspace(documents.sparkSession) as workspace:
-            frequent = workspace.save(_frequent_words(texts, workspace))
-            words = split_by_language(frequent.toArrow().sort_by("word"))
-            vocabularies = {lang: HashIndex(own["word"].to_numpy()) for lang, own in words.items()}
-            counts = workspace.save(_count_ngrams(texts, vocabularies, order))
-            stored = lasting(estimate(counts, order, workspace, True, fewest=FEWEST_SIGHTINGS))
-            entries = stored.unionByName(lasting(_empty_ngrams(stored, frequent)), True)
+            counts = workspace.save(_count_ngrams(texts, vocabulary, order, workspace))
+            stored = estimate(counts, order, workspace, True, fewest=FEWEST_SIGHTINGS, layout=WIDE)
+            stored = lasting(stored)
+            sizes = lasting(_symbol_counts(stored, vocabulary))
+            empty = "lang", "0 AS n", f"{WIDE.sql_empty} AS gram", "1 / symbols AS share"
+            entries = stored.unionByName(sizes.selectExpr(*empty), True)
 
             whole = stored.count() <= order * capacity
             if whole:
+                symbols = dict(sizes.collect())
                 models = {
-                    lang: LanguageModel(own, order, FIRST_WORD_SYMBOL + len(words.get(lang, ())))
+                    lang: LanguageModel(own, order, symbols[lang], WIDE)
                     for lang, own in split_by_language(stored.drop("rarity").toArrow()).items()
                 }
             else:
-                common = _commonest(stored.where(F.col("n") == order), capacity)
-                scored = with_surprise(common, entries, order, workspace).toArrow()
-                models = {lang: Excerpt(own) for lang, own in split_by_language(scored).items()}
-        return cls(vocabularies, entries, models, whole, order)
+                common = commonest(stored.where(f"n = {order}"), capacity).select("lang", "gram")
+                scored = with_surprise(common, entries, order, workspace, WIDE).toArrow()
+                tables = split_by_language(scored).items()
+                models = {lang: Excerpt(own, WIDE) for lang, own in tables}
+        return cls(vocabulary, entries, models, whole, order)
 
     def measure(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the counts of ``text_statistics`` and the ``perplexity`` per word.
 
-        It is null for a text without words, and in a language that has no model.
+        There a rare word has the whole probability of its shape. In ``adjusted_perplexity`` that is
+        divided by the number of the language's rare words, so that noise cannot hide in shapes.
+        Both are null for a text without words, and in a language that has no model.
         """
-        for_tasks = self.vocabularies, self.models, self.order
+        for_tasks = self.vocabulary.common, self.vocabulary.rare, self.models, self.order
         shared = documents.sparkSession.sparkContext.broadcast(for_tasks)
         row, joined = unused_name("row", documents), unused_name("joined", documents)
+        uncommon = unused_name("uncommon", documents)
+        parts = f"surprise: double, adjustment: double, unscored: array<{WIDE.sql_type}>"
         measured = with_computed(
-            documents,
+            self.vocabulary.with_uncommon(documents, uncommon, lasting),
             lambda block: _measure(*shared.value, block),
-            f"{STATISTICS}, perplexity struct<surprise: double, unscored: array<long>>",
-            [_language(), text_column()],
+            f"{STATISTICS}, perplexity struct<{parts}>",
+            [_language(), text_column(), F.col(uncommon).alias("uncommon")],
             LARGE_BLOCK,
-        ).drop("text")
+        ).drop("text", uncommon)
         rest = F.when(F.size("perplexity.unscored") == 0, 0.0)
         if not self.whole:
             measured = lasting(measured.withColumn(row, F.monotonically_increasing_id()))
             others = self._score_by_joins(measured, row).toDF(row, joined)
             measured, rest = measured.join(others, row, "left"), F.coalesce(joined, rest)
         per_word = F.try_divide(F.col("perplexity.surprise") + rest, "n_words")
-        return measured.withColumn("perplexity", F.exp(per_word)).drop(row, joined)
+        adjusted = per_word + F.try_divide("perplexity.adjustment", "n_words")
+        both = {"perplexity": F.exp(per_word), "adjusted_perplexity": F.exp(adjusted)}
+        return measured.withColumns(both).drop(row, joined)
 
     def _score_by_joins(self, measured: DataFrame, row: str) -> DataFrame:
         """Per ``row``, the surprise of the n-grams that the excerpts do not hold."""
         asked = measured.select(row, _language(), F.explode("perplexity.unscored").alias("gram"))
         with Workspace(measured.sparkSession) as workspace:
             distinct = workspace.save(asked.select("lang", "gram").distinct())
-            scored = with_surprise(distinct, self.entries, self.order, workspace)
+            scored = with_surprise(distinct, self.entries, self.order, workspace, WIDE)
             answers = join_balanced(asked, scored, ["lang", "gram"])
             return lasting(answers.groupBy(row).agg(F.sum("surprise").alias("surprise")))
 
@@ -150,8 +206,8 @@ def judge_quality(
 
     ``base_failed`` marks texts of fewer than 50 words, nulls included, and those of which more
     than half lies in repeated three-word windows. Any other is kept unless its perplexity is below
-    ``lowest`` or above ``highest`` (see ``perplexity_bands``). The ``model`` is fitted on the
-    documents unless one is given.
+    ``lowest`` or above ``highest`` (see ``perplexity_bands``), or its adjusted perplexity is above
+    ``adjusted_highest``. The ``model`` is fitted on the documents unless one is given.
 
     Documents without a language are judged together, as "". Every row counts and gets a result,
     also if it is repeated or its id is null.
@@ -160,12 +216,19 @@ def judge_quality(
     failed = f"n_words < {FEWEST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
     measured = (model or PerplexityModel.fit(narrow)).measure(narrow).drop("text")
     measured = lasting(measured.withColumn("base_failed", F.expr(failed)))
-    bands = lasting(perplexity_bands(measured.where("NOT base_failed"), deviations, least_factor))
+    passed = measured.where("NOT base_failed")
+    plain, adjusted = (
+        perplexity_bands(passed.withColumn("perplexity", F.col(name)), deviations, least_factor)
+        for name in ("perplexity", "adjusted_perplexity")
+    )
+    bands = lasting(plain.join(adjusted.selectExpr("lang", "highest AS adjusted_highest"), "lang"))
+    usual = "perplexity BETWEEN lowest AND highest AND adjusted_perplexity <= adjusted_highest"
     return join_balanced(measured, bands, "lang", "left").selectExpr(
         *measured.columns,
         "lowest",
         "highest",
-        "NOT base_failed AND (perplexity BETWEEN lowest AND highest) IS NOT FALSE AS kept",
+        "adjusted_highest",
+        f"NOT base_failed AND ({usual}) IS NOT FALSE AS kept",
     )
 
 
@@ -186,74 +249,77 @@ def perplexity_bands(measured: DataFrame, deviations: float, least_factor: float
     )
 
 
-def _frequent_words(texts: DataFrame, workspace: Workspace) -> DataFrame:
-    """The hash of each frequent ``word`` of a ``lang``; no more than ``MOST_WORDS`` in all."""
-
-    def hashes_of(_lang: str, block: pa.Array) -> Ragged:
-        return Words.between_spaces(Ragged.of_bytes(block)).hashes()
-
-    counts = workspace.save(count_by_language(texts, hashes_of, "word"))
-    totals = workspace.save(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    share = max(WORD_SHARE, totals.count() / MOST_WORDS)
-    repeated = counts.where(F.col("count") >= FEWEST_SIGHTINGS)
-    frequent = join_balanced(repeated, totals, "lang").where(f"count >= {share}D * total")
-    return frequent.select("lang", "word")
+def _count_ngrams(
+    texts: DataFrame, vocabulary: Vocabulary, order: int, workspace: Workspace
+) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.common)
 
+    def grams_of(lang: str, rows: pa.RecordBatch) -> Ragged:
+        words = _words(rows)
+        symbols = _symbols(words, words.hashes(), shared.value.get(lang), rows["uncommon"])
+        return wide_ngrams(symbols, order)
 
-def _count_ngrams(texts: DataFrame, vocabularies: dict[str, HashIndex], order: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vocabularies)
+    marked = vocabulary.with_uncommon(texts, "uncommon", workspace.save)
+    return count_by_language(marked, grams_of, "gram", WIDE)
 
-    def grams_of(lang: str, block: pa.Array) -> Ragged:
-        words = Words.between_spaces(Ragged.of_bytes(block))
-        return ngrams(_symbols(words, words.hashes(), shared.value.get(lang)), order)
 
-    return count_by_language(texts, grams_of, "gram")
+def _symbol_counts(entries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each ``lang`` with entries, how many ``symbols`` its words and shapes are."""
+    languages, sizes = entries.select("lang").distinct(), vocabulary.words.groupBy("lang").count()
+    return languages.join(sizes, "lang", "left").selectExpr(
+        "lang", f"{SYMBOLS_BESIDE_WORDS} + ifnull(count, 0) AS symbols"
+    )
 
 
-def _commonest(entries: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` of the least rare entries. A logarithmic histogram spares sorting them."""
-    level = F.ceil(F.log2("rarity") * 8)
-    sizes = dict(sorted(entries.groupBy(level).count().collect()))
-    totals = zip(sizes, accumulate(sizes.values()), strict=True)
-    last = max((own for own, total in totals if total <= most), default=-1)
-    return entries.where(level <= last).select("lang", "gram")
+def _words(rows: pa.RecordBatch) -> Words:
+    return Words.between_spaces(Ragged.of_bytes(rows["text"]))
 
 
-def _empty_ngrams(entries: DataFrame, frequent: DataFrame) -> DataFrame:
-    """For each language with entries, the entry that makes all words and shapes equally likely."""
-    languages = entries.select("lang").distinct()
-    return languages.join(frequent.groupBy("lang").count(), "lang", "left").selectExpr(
-        "lang", "0 AS n", "0L AS gram", f"1 / ({FIRST_WORD_SYMBOL} + ifnull(count, 0)) AS share"
-    )
+def _other_words(common: dict[str, HashIndex], block: pa.RecordBatch) -> dict:
+    """Each ``word`` that is not ``common``, with the ``row`` and ``lang`` of its text."""
+    owners, words = [], []
+    for lang, rows in by_language(block):
+        hashes = _words(block.take(rows)).hashes()
+        if lang in common:
+            hashes = hashes.where(common[lang].find(hashes.values) < 0)
+        owners.append(rows[hashes.owners()])
+        words.append(hashes.values.view(np.int64))
+    asking = block.select(["row", "lang"]).take(np.concatenate(owners))
+    return {"row": asking["row"], "lang": asking["lang"], "word": np.concatenate(words)}
 
 
-def _symbols(words: Words, hashes: Ragged, vocabulary: HashIndex | None) -> Ragged:
+def _symbols(words: Words, hashes: Ragged, common: HashIndex | None, uncommon: pa.Array) -> Ragged:
     first, last = (_KIND_OF_BYTE[words.texts.values[at]] for at in (words.starts, words.stops - 1))
-    symbols = 1 + first * _KIND_COUNT + last
-    if vocabulary:
-        known = vocabulary.find(hashes.values)
-        symbols = np.where(known >= 0, FIRST_WORD_SYMBOL + known, symbols)
-    return Ragged(symbols, words.bounds)
+    shapes = (1 + first * _KIND_COUNT + last).astype(np.uint64)
+    known = HashIndex(np.unique(Ragged.of_lists(uncommon).values)).find(hashes.values) >= 0
+    if common:
+        known |= common.find(hashes.values) >= 0
+    return Ragged(np.where(known, hashes.values, shapes), words.bounds)
 
 
 def _measure(
-    vocabularies: dict[str, HashIndex],
+    common: dict[str, HashIndex],
+    rare: dict[str, int],
     models: dict[str, LanguageModel | Excerpt],
     order: int,
     block: pa.RecordBatch,
 ) -> dict:
     parts, languages = [], by_language(block)
     for lang, rows in languages:
-        words = Words.between_spaces(Ragged.of_bytes(block["text"].take(rows)))
+        own = block.take(rows)
+        words = _words(own)
         hashes = words.hashes()
-        grams = ngrams(_symbols(words, hashes, vocabularies.get(lang)), order)
+        symbols = _symbols(words, hashes, common.get(lang), own["uncommon"])
+        grams, shapes = wide_ngrams(symbols, order), symbols.values < SYMBOLS_BESIDE_WORDS
         surprises = np.full(len(grams.values), np.nan)
         if lang in models:
             surprises = models[lang].surprise(grams.values)
         unscored = np.isnan(surprises)
+        others = grams.where(unscored)
         so_far = records(
             surprise=grams.sums(np.where(unscored, 0.0, surprises), np.float64),
-            unscored=Ragged(grams.values.view(np.int64), grams.bounds).where(unscored).to_lists(),
+            adjustment=symbols.count(shapes) * log(rare.get(lang, 1)),
+            unscored=pa.LargeListArray.from_arrays(others.bounds, WIDE.to_arrow(others.values)),
         )
         parts.append(pa.record_batch(text_statistics(words, hashes) | {"perplexity": so_far}))
     places = np.argsort(np.concatenate([rows for _, rows in languages]))

@@ -82,7 +82,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document passes the basic rules and its language's perplexity band."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(read_table(spark, sf_dir, "documents"))
-    band = ("perplexity", "lowest", "highest")
+    band = ("perplexity", "lowest", "highest", "adjusted_perplexity", "adjusted_highest")
     return judged.select("doc_id", *counts, "base_failed", "kept", *band)
 
 

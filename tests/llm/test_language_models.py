@@ -9,9 +9,11 @@ import pytest
 from playledger.llm import queries
 from playledger.llm.arrays import Ragged
 from playledger.llm.frames import Workspace
-from playledger.llm.kneser_ney import LanguageModel, estimate, ngrams
+from playledger.llm.gram_layouts import WIDE
+from playledger.llm.hashing import GOLDEN
+from playledger.llm.kneser_ney import LanguageModel, estimate, ngrams, wide_ngrams
 from playledger.llm.language_id import LanguageIdentifier
-from playledger.llm.quality import PerplexityModel, judge_quality
+from playledger.llm.quality import FEWEST_SIGHTINGS, PerplexityModel, judge_quality
 from playledger.schemas import LONG, TEXT, record
 from tests.llm.brute_force import text_statistics
 from tests.llm.corpora import TEXTS, prose, read_texts, texts_of
@@ -69,6 +71,19 @@ def test_probabilities_follow_the_textbook(spark, modified):
     assert counted_model(spark, modified=modified)[1] == pytest.approx(expected)
 
 
+def test_probabilities_of_64_bit_symbols_follow_the_textbook(spark):
+    hashes = np.concatenate(SEQUENCES).astype(np.uint64) * GOLDEN
+    symbols = Ragged.with_lengths(hashes, np.array(list(map(len, SEQUENCES))))
+    counts = Counter(WIDE.to_arrow(wide_ngrams(symbols, ORDER).values).to_pylist())
+    schema = "lang string, gram binary, count long"
+    table = spark.createDataFrame([("x", *pair) for pair in counts.items()], schema)
+    with Workspace(spark) as workspace:
+        entries = estimate(workspace.save(table), ORDER, workspace, True, layout=WIDE).toArrow()
+    model = LanguageModel(entries, ORDER, SYMBOLS, WIDE)
+    chances = np.exp(-model.surprise(np.array(ALL_GRAMS, np.uint64) * GOLDEN))
+    assert chances == pytest.approx(list(map(textbook_model(True), ALL_GRAMS)))
+
+
 def test_a_model_within_its_capacity_still_adds_up_to_one(spark):
     entries, chances = counted_model(spark, modified=True, capacity=100)
     assert 20 < entries <= ORDER * 100
@@ -154,6 +169,25 @@ def test_the_model_grows_with_the_corpus(spark, small_data, medium_data):
     assert larger > 2 * smaller
 
 
+def test_every_repeated_word_is_modelled_however_small_its_share(spark):
+    # Made up for the test: more words than 16 bits can number, all of one shape.
+    lines = [[f"w{line}x{place}y" for place in range(100)] for line in range(700)]
+    corpus = [(n, " ".join(line), "en") for n, line in enumerate(lines * FEWEST_SIGHTINGS)]
+    model = PerplexityModel.fit(frame(spark, corpus, LABELLED).coalesce(2))
+    assert model.entries.where("n = 1").count() == 70_000
+
+    asked = [(0, " ".join(lines[-1]), "en"), (1, " ".join(reversed(lines[-1])), "en")]
+    usual, backwards = rows(model.measure(frame(spark, asked, LABELLED)), "doc_id", "perplexity")
+    assert backwards[1] > 100 * usual[1]
+
+
+def test_a_rare_word_shares_the_probability_of_its_shape(spark):
+    corpus = [(n, f"one of the rare{n}", "en") for n in range(81)]
+    documents = frame(spark, corpus, LABELLED).coalesce(1)
+    measured = PerplexityModel.fit(documents).measure(documents).first()
+    assert measured.adjusted_perplexity == pytest.approx(measured.perplexity * 81 ** (1 / 4))
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_clean_documents(spark, medium_data):
     labels = queries.read_table(spark, medium_data, "labels")
     judged = queries.document_quality(spark, medium_data).join(labels, "doc_id").toPandas()

@@ -180,7 +180,6 @@ def estimate(
     order: int,
     workspace: Workspace,
     modified: bool = False,
-    capacity: int | None = None,
     fewest: int = 1,
     layout: Layout = PACKED,
 ) -> DataFrame:
@@ -190,7 +189,7 @@ def estimate(
     n-grams go into the discounts and the totals. Those that occur at least ``fewest`` times are
     stored, and rarer ones are reached through their shorter contexts. An entry's ``rarity`` is the
     number of symbols of its language for each occurrence, times the number of languages, so at most
-    r entries of an order have a rarity up to r. A ``capacity`` keeps only so many.
+    r entries of an order have a rarity up to r.
     """
     levels = [counts.selectExpr("lang", f"{order} AS n", "gram", "count", "count AS occurrences")]
     for n in range(order - 1, 0, -1):
@@ -206,8 +205,6 @@ def estimate(
     rarity = F.col("symbols") / F.col("occurrences") * (orders.count() // order)
     stored = join_balanced(grams.where(F.col("occurrences") >= fewest), orders, ["lang", "n"])
     stored = stored.withColumn("rarity", rarity)
-    if capacity is not None:
-        stored = stored.where(F.col("rarity") <= capacity)
     totals = grams.groupBy("lang", "n", "context").agg(F.sum("count").alias("total"))
     share = "(count - discounts[int(least(count, 3)) - 1]) / total AS share"
     # The empty context has a row for each word of the vocabulary, which makes it a hot key.

@@ -1,4 +1,8 @@
-"""Identifying languages by the cross-entropy of character language models."""
+"""Identifying languages by the cross-entropy of character language models.
+
+The models hold every n-gram of their texts. If they are too large to be broadcast, tasks get the
+commonest n-grams and the others are scored by joins, with equal results.
+"""
 
 import unicodedata
 from dataclasses import dataclass, replace
@@ -11,23 +15,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import Ragged
-from playledger.llm.frames import Workspace, lasting, text_column
+from playledger.llm.arrays import Ragged, records
+from playledger.llm.frames import Workspace, constant_array, lasting, text_column
 from playledger.llm.gram_layouts import SYMBOL_BITS
 from playledger.llm.kneser_ney import (
     CAPACITY,
+    Excerpt,
     LanguageModel,
+    commonest,
     count_by_language,
     estimate,
     ngrams,
     split_by_language,
+    with_surprise,
 )
 from playledger.llm.tasks import LARGE_BLOCK, with_computed
 from playledger.llm.texts import CharacterTable, code_points
-from playledger.operators.joins import join_balanced
+from playledger.operators.joins import join_balanced, unused_name
 
 UNDETERMINED = "und"
 
+JUDGED = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
+EVIDENCE = "surprises: array<double>, unscored: array<long>, n_symbols: long, has_letter: boolean"
+
 # One text in so many is kept from the models that the rejection limits are measured with.
 CALIBRATION_FOLDS, FEWEST_CALIBRATION_TEXTS = 10, 5
 
@@ -57,9 +67,15 @@ class Limit(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """An interpolated Kneser-Ney model per language, and how surprising its own texts may be."""
+    """An interpolated Kneser-Ney model per language, and how surprising its own texts may be.
+
+    ``entries`` has the whole models. The ``models`` for tasks, in the order of their names, are
+    either ``whole`` too, or excerpts that all hold the same n-grams.
+    """
 
-    models: dict[str, LanguageModel]
+    entries: DataFrame
+    models: dict[str, LanguageModel | Excerpt]
+    whole: bool
     limits: dict[str, Limit]
     order: int
 
@@ -77,9 +93,8 @@ class LanguageIdentifier:
         share ``false_rejections`` of a language's own texts exceeds them. A language with too few
         texts for that rejects nothing. The final models learn from all texts, repeated ones too.
 
-        Every n-gram is counted. It gets its own entry if its share of its language is at least the
-        number of languages over ``capacity``, and is otherwise scored by its shorter context.
-        That rule is the same at every size, and bounds the broadcast to so many entries per order.
+        Every n-gram is counted and stored. At most ``capacity`` of them for each order are
+        broadcast, which never changes a result.
         """
         texts = documents.select(F.col("lang").cast("string"), text_column()).dropna()
         set_aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
@@ -89,10 +104,21 @@ class LanguageIdentifier:
             return workspace.save(counts)
 
         def uncalibrated(counts: DataFrame) -> Self:
-            stored = estimate(counts, order, workspace, capacity=capacity).drop("rarity")
-            entries = split_by_language(stored.toArrow()).items()
-            models = {lang: LanguageModel(rows, order, 1 << SYMBOL_BITS) for lang, rows in entries}
-            return cls(models, {}, order)
+            stored, symbols = lasting(estimate(counts, order, workspace)), 1 << SYMBOL_BITS
+            languages = stored.where("n = 1").select("lang").distinct()
+            empty = languages.selectExpr("lang", "0 AS n", "0L AS gram", f"1 / {symbols} AS share")
+            entries = stored.unionByName(empty, True)
+
+            whole = stored.count() <= order * capacity
+            if whole:
+                tables = split_by_language(stored.drop("rarity").toArrow()).items()
+                models = {lang: LanguageModel(own, order, symbols) for lang, own in tables}
+            else:
+                names = sorted(lang for (lang,) in languages.collect())
+                common = commonest(stored.where(f"n = {order}"), capacity // len(names))
+                scored = _in_every_language(common, names, entries, order, workspace).toArrow()
+                models = {lang: Excerpt(scored.filter(pc.field("lang") == lang)) for lang in names}
+            return cls(entries, models, whole, {}, order)
 
         with Workspace(documents.sparkSession) as workspace:
             most, rest = counted(texts.where(~set_aside)), counted(texts.where(set_aside))
@@ -127,38 +153,99 @@ class LanguageIdentifier:
         A null, a text without a letter and any text if no language was learned are "und", rejected,
         with a score of 0 and no cross-entropy. Only a row's own text decides.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self)
-        schema = (
-            "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
+        shared = documents.sparkSession.sparkContext.broadcast((self.models, self.order))
+        limits = {lang: self.limits.get(lang, Limit()) for lang in self.models}
+        if self.whole:
+            return with_computed(
+                documents,
+                lambda block: _judge(limits, _evidence(*shared.value, block)),
+                JUDGED,
+                [text_column()],
+                LARGE_BLOCK,
+            )
+
+        row, so_far, joined = (unused_name(stem, documents) for stem in ("row", "so_far", "joined"))
+        measured = with_computed(
+            documents,
+            lambda block: {so_far: _evidence(*shared.value, block)},
+            f"{so_far} struct<{EVIDENCE}>",
+            [text_column()],
+            LARGE_BLOCK,
         )
-        return with_computed(
-            documents, lambda rows: _judge(shared.value, rows), schema, [text_column()], LARGE_BLOCK
+        measured = lasting(measured.withColumn(row, F.monotonically_increasing_id()))
+        asked = measured.select(row, F.explode(f"{so_far}.unscored").alias("gram"))
+        measured = measured.join(self._score_by_joins(asked, row).toDF(row, joined), row, "left")
+        known = F.col(f"{so_far}.surprises")
+        sums = F.coalesce(F.zip_with(known, joined, lambda some, rest: some + rest), known)
+        evidence = F.col(so_far).withField("surprises", sums).dropFields("unscored").alias("all")
+        judged = with_computed(
+            measured, lambda block: _judge(limits, block["all"]), JUDGED, [evidence]
         )
-
-
-def _judge(identifier: LanguageIdentifier, block: pa.RecordBatch) -> dict:
-    grams = _ngrams(block["text"], identifier.order)
-    lengths, languages = np.maximum(grams.lengths, 1), list(identifier.models) or [UNDETERMINED]
+        return judged.drop(row, so_far, joined)
+
+    def _score_by_joins(self, asked: DataFrame, row: str) -> DataFrame:
+        """Per ``row``, an array of each language's surprise at all its ``asked`` n-grams."""
+        names = list(self.models)
+        in_order = F.sort_array(F.collect_list(F.struct("lang", "surprise")))["surprise"]
+        sums = F.array(*(F.sum(F.col("surprises")[at]) for at in range(len(names))))
+        with Workspace(asked.sparkSession) as workspace:
+            scored = _in_every_language(asked, names, self.entries, self.order, workspace)
+            per_gram = workspace.save(scored.groupBy("gram").agg(in_order.alias("surprises")))
+            answers = join_balanced(asked, per_gram, "gram")
+            return lasting(answers.groupBy(row).agg(sums.alias("surprises")))
+
+
+def _in_every_language(
+    grams: DataFrame, names: list[str], entries: DataFrame, order: int, workspace: Workspace
+) -> DataFrame:
+    """The ``surprise`` of each distinct ``gram`` in each ``lang`` of these ``names``."""
+    distinct = workspace.save(grams.select("gram").distinct())
+    pairs = distinct.select(F.explode(constant_array(names, "string")).alias("lang"), "gram")
+    return with_surprise(pairs, entries, order, workspace)
+
+
+def _evidence(
+    models: dict[str, LanguageModel | Excerpt], order: int, block: pa.RecordBatch
+) -> pa.StructArray:
+    """Per text, each model's surprise at the n-grams that they hold, and the ``unscored`` rest."""
+    grams = _ngrams(block["text"], order)
     distinct = pa.array(grams.values).dictionary_encode()
     known, numbers = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.int64)
-    entropies = np.zeros((len(languages), len(block)))
-    for row, model in enumerate(identifier.models.values()):
-        entropies[row] = grams.sums(model.surprise(known).take(numbers), np.float64) / lengths
+    sums, missing = np.zeros((len(block), len(models))), np.zeros(len(known), bool)
+    for at, model in enumerate(models.values()):
+        surprises = model.surprise(known)
+        missing = np.isnan(surprises)
+        sums[:, at] = grams.sums(np.where(missing, 0.0, surprises).take(numbers), np.float64)
+    unscored = Ragged(grams.values.view(np.int64), grams.bounds).where(missing.take(numbers))
+    return records(
+        surprises=Ragged.with_lengths(sums.ravel(), np.full(len(block), len(models))).to_lists(),
+        unscored=unscored.to_lists(),
+        n_symbols=grams.lengths,
+        has_letter=pc.match_substring_regex(block["text"], r"\p{L}").fill_null(False),
+    )
+
+
+def _judge(limits: dict[str, Limit], evidence: pa.StructArray) -> dict:
+    n_symbols = evidence.field("n_symbols").to_numpy()
+    lengths, languages = np.maximum(n_symbols, 1), list(limits) or [UNDETERMINED]
+    entropies = np.zeros((1, len(evidence)))
+    if limits:
+        sums = Ragged.of_lists(evidence.field("surprises")).values
+        entropies = sums.reshape(len(evidence), len(limits)).T / lengths
 
     best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
     # Neighbouring characters are not independent evidence, so it grows slower than the length.
     scores = 1 / np.exp((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
-    usual, excess = np.array([identifier.limits.get(lang, Limit()) for lang in languages])[best].T
+    usual, excess = np.array([limits.get(lang, Limit()) for lang in languages])[best].T
     unusual = lowest > usual + excess / np.sqrt(np.minimum(lengths, SETTLED_LENGTH))
 
-    has_letter = pc.match_substring_regex(block["text"], r"\p{L}").fill_null(False)
-    undetermined = ~has_letter.to_numpy(zero_copy_only=False) | (not identifier.models)
+    undetermined = ~evidence.field("has_letter").to_numpy(zero_copy_only=False) | (not limits)
     return {
         "lang_pred": pc.if_else(undetermined, UNDETERMINED, pa.array(languages).take(best)),
         "score": np.where(undetermined, 0.0, scores),
         "rejected": undetermined | unusual,
         "cross_entropy": pa.array(lowest, mask=undetermined),
-        "n_symbols": grams.lengths,
+        "n_symbols": n_symbols,
     }
 
 

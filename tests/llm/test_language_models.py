@@ -84,8 +84,8 @@ def test_probabilities_of_64_bit_symbols_follow_the_textbook(spark):
     assert chances == pytest.approx(list(map(textbook_model(True), ALL_GRAMS)))
 
 
-def test_a_model_within_its_capacity_still_adds_up_to_one(spark):
-    entries, chances = counted_model(spark, modified=True, capacity=100)
+def test_a_model_without_its_rare_ngrams_still_adds_up_to_one(spark):
+    entries, chances = counted_model(spark, modified=True, fewest=8)
     assert 20 < entries <= ORDER * 100
     assert chances.reshape(-1, SYMBOLS).sum(axis=1) == pytest.approx(1)
 
@@ -112,6 +112,22 @@ def test_unknown_languages_are_rejected_and_texts_without_letters_undetermined(s
     assert [row[1:] for row in found[3:]] == [("und", True, 0.0)] * 3
 
 
+@pytest.mark.parametrize("capacity", [2_000, 0])
+def test_languages_do_not_depend_on_how_many_ngrams_are_broadcast(spark, small_data, capacity):
+    sample = queries.read_table(spark, small_data, "documents").select(*LABELLED.names)
+    odd = [(-1, None, "en"), (-2, "", None), (-3, "1 + 1", None), *2 * [(-4, "тико нажи", None)]]
+    documents = sample.union(frame(spark, odd, LABELLED).coalesce(1))
+    columns = "doc_id", "lang_pred", "rejected", "n_symbols", "score", "cross_entropy"
+    expected = rows(LanguageIdentifier.fit(documents).identify(documents), *columns)
+
+    identifier = LanguageIdentifier.fit(documents, capacity=capacity)
+    judged = rows(identifier.identify(documents), *columns)
+    assert [row[:4] for row in judged] == [row[:4] for row in expected]
+    found, wanted = (np.array([row[4:] for row in result], float) for result in (judged, expected))
+    assert found == pytest.approx(wanted, rel=1e-9, nan_ok=True)
+    assert identifier.limits and not identifier.whole
+
+
 def test_the_counts_and_the_basic_rules(spark, odd_folder):
     judged = rows(queries.document_quality(spark, odd_folder))
     texts = sorted(read_texts(odd_folder).items())

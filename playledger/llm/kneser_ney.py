@@ -198,14 +198,31 @@ def estimate(
         shorter = levels[-1].groupBy("lang", F.lit(n).alias("n"), suffix)
         sums = F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
         levels.append(workspace.save(shorter.agg(*sums)))
-    grams = reduce(DataFrame.unionByName, levels).withColumn("context", layout.context("gram"))
+    grams = reduce(DataFrame.unionByName, levels).withColumn("alike", F.lit(1))
+    contexts = grams.groupBy("lang", "n", layout.context("gram").alias("context"))
+    totals = contexts.agg(F.sum("count").alias("total"))
+    return discounted(grams, totals, order, workspace, modified, fewest, layout)
 
+
+def discounted(
+    grams: DataFrame,
+    totals: DataFrame,
+    order: int,
+    workspace: Workspace,
+    modified: bool,
+    fewest: int,
+    layout: Layout,
+) -> DataFrame:
+    """The entries of ``estimate``, from the counted ``grams`` of all orders and context ``totals``.
+
+    A row stands for so many n-grams ``alike`` in their count. Without a ``gram``, it is not stored.
+    """
     sums = _discounts(modified).alias("discounts"), F.sum("occurrences").alias("symbols")
     orders = workspace.save(grams.groupBy("lang", "n").agg(*sums))
     rarity = F.col("symbols") / F.col("occurrences") * (orders.count() // order)
-    stored = join_balanced(grams.where(F.col("occurrences") >= fewest), orders, ["lang", "n"])
-    stored = stored.withColumn("rarity", rarity)
-    totals = grams.groupBy("lang", "n", "context").agg(F.sum("count").alias("total"))
+    repeated = grams.where(F.isnotnull("gram") & (F.col("occurrences") >= fewest)).drop("alike")
+    stored = join_balanced(repeated, orders, ["lang", "n"])
+    stored = stored.withColumns({"context": layout.context("gram"), "rarity": rarity})
     share = "(count - discounts[int(least(count, 3)) - 1]) / total AS share"
     # The empty context has a row for each word of the vocabulary, which makes it a hot key.
     entries = join_balanced(workspace.save(stored), totals, ["lang", "n", "context"])
@@ -221,7 +238,7 @@ def split_by_language(table: pa.Table) -> dict[str, pa.Table]:
 def _discounts(modified: bool) -> Column:
     """What is taken from counts of one, two and more, going by the counts of counts."""
     # Adding one keeps the estimates defined for a tiny corpus.
-    seen = {count: F.count_if(F.col("count") == count) + 1.0 for count in (1, 2, 3, 4)}
+    seen = {count: F.expr(f"sum(if(count = {count}, alike, 0))") + 1.0 for count in (1, 2, 3, 4)}
     single = seen[1] / (seen[1] + 2 * seen[2])
     if not modified:
         return F.array(single, single, single)

@@ -5,16 +5,18 @@ language is noise, and text that is far more predictable is boilerplate or a lis
 
 The model and its vocabulary grow with the corpus and are never cut down to fit a task. If they are
 too large to be broadcast, tasks get the commonest words and n-grams and the others are found by
-joins, with equal results.
+shuffles, with equal results.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from math import log
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +26,26 @@ from playledger.llm.gram_layouts import WIDE
 from playledger.llm.hashing import HashIndex
 from playledger.llm.kneser_ney import (
     CAPACITY,
-    Excerpt,
     LanguageModel,
     by_language,
     commonest,
     count_by_language,
-    estimate,
     split_by_language,
     wide_ngrams,
-    with_surprise,
 )
+from playledger.llm.parcels import buckets_for, pack, passes_for
 from playledger.llm.tasks import LARGE_BLOCK, map_blocks, with_computed
 from playledger.llm.text_statistics import STATISTICS, text_statistics
 from playledger.llm.texts import Words
+from playledger.llm.word_counts import estimate_from_texts
+from playledger.llm.word_weights import (
+    NO_WEIGHTS,
+    Weights,
+    answer,
+    by_key,
+    model_weights,
+    weight_records,
+)
 from playledger.operators.joins import join_balanced, unused_name
 
 FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
@@ -70,13 +79,15 @@ class Vocabulary:
     """The hash of every ``word`` that is seen at least ``FEWEST_SIGHTINGS`` times in a ``lang``.
 
     ``words`` has them all. Tasks get the ``common`` ones, which may be the ``whole`` vocabulary.
-    ``rare`` tells how many different words each language has besides.
+    ``rare`` tells how many different words each language has besides, and ``total`` how many words
+    the texts have in all.
     """
 
     words: DataFrame
     common: dict[str, HashIndex]
     whole: bool
     rare: dict[str, int]
+    total: int
 
     @classmethod
     def fit(cls, texts: DataFrame, capacity: int) -> Self:
@@ -86,13 +97,14 @@ class Vocabulary:
             counts, repeated = workspace.save(counts), F.col("count") >= FEWEST_SIGHTINGS
             words = lasting(counts.where(repeated))
             rare = dict(counts.where(~repeated).groupBy("lang").count().collect())
+            (total,) = counts.agg(F.sum("count")).first()
         size, highest = words.agg(F.count("*"), F.max("count")).first()
         common, whole = words, size <= capacity
         if not whole:
             common = commonest(words.withColumn("rarity", highest / F.col("count")), capacity)
         tables = split_by_language(common.select("lang", "word").toArrow()).items()
         indexes = {lang: HashIndex(own["word"].to_numpy()) for lang, own in tables}
-        return cls(words, indexes, whole, rare)
+        return cls(words, indexes, whole, rare, total or 0)
 
     def with_uncommon(
         self, documents: DataFrame, name: str, save: Callable[[DataFrame], DataFrame]
@@ -117,14 +129,17 @@ class Vocabulary:
 class PerplexityModel:
     """Per language, its vocabulary and a modified Kneser-Ney model over words and shapes.
 
-    ``entries`` is the whole model. The ``models`` for tasks are either ``whole`` too, or excerpts.
+    ``entries`` is the whole model. The ``models`` for tasks are either ``whole`` too, or the
+    commonest of its ``weights``, to which every word adds its language's ``base`` surprise.
     """
 
     vocabulary: Vocabulary
     entries: DataFrame
-    models: dict[str, LanguageModel | Excerpt]
+    models: dict[str, LanguageModel | Weights]
     whole: bool
     order: int
+    weights: DataFrame | None = None
+    base: dict[str, float] | None = None
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 3, capacity: int = CAPACITY) -> Self:
@@ -136,26 +151,26 @@ class PerplexityModel:
         texts = documents.select(_language(), text_column())
         vocabulary = Vocabulary.fit(texts, capacity)
         with Workspace(documents.sparkSession) as workspace:
-            counts = workspace.save(_count_ngrams(texts, vocabulary, order, workspace))
-            stored = estimate(counts, order, workspace, True, fewest=FEWEST_SIGHTINGS, layout=WIDE)
-            stored = lasting(stored)
-            sizes = lasting(_symbol_counts(stored, vocabulary))
-            empty = "lang", "0 AS n", f"{WIDE.sql_empty} AS gram", "1 / symbols AS share"
-            entries = stored.unionByName(sizes.selectExpr(*empty), True)
-
-            whole = stored.count() <= order * capacity
-            if whole:
-                symbols = dict(sizes.collect())
-                models = {
-                    lang: LanguageModel(own, order, symbols[lang], WIDE)
-                    for lang, own in split_by_language(stored.drop("rarity").toArrow()).items()
-                }
-            else:
-                common = commonest(stored.where(f"n = {order}"), capacity).select("lang", "gram")
-                scored = with_surprise(common, entries, order, workspace, WIDE).toArrow()
-                tables = split_by_language(scored).items()
-                models = {lang: Excerpt(own, WIDE) for lang, own in tables}
-        return cls(vocabulary, entries, models, whole, order)
+            stored = lasting(_estimate(texts, vocabulary, order, workspace))
+        sizes = lasting(_symbol_counts(stored, vocabulary))
+        empty = "lang", "0 AS n", f"{WIDE.sql_empty} AS gram", "1 / symbols AS share"
+        entries = stored.unionByName(sizes.selectExpr(*empty), True)
+
+        if stored.count() <= order * capacity:
+            symbols = dict(sizes.collect())
+            models = {
+                lang: LanguageModel(own, order, symbols[lang], WIDE)
+                for lang, own in split_by_language(stored.drop("rarity").toArrow()).items()
+            }
+            return cls(vocabulary, entries, models, True, order)
+
+        with Workspace(documents.sparkSession) as workspace:
+            weights = lasting(model_weights(entries, order, workspace))
+        base = dict(weights.where("n = 0").selectExpr("lang", "own + onward").collect())
+        common = commonest(weights, order * capacity).drop("n", "rarity").toArrow()
+        tables = split_by_language(common).items()
+        models = {lang: Weights(weight_records(own)) for lang, own in tables}
+        return cls(vocabulary, entries, models, False, order, weights.drop("n", "rarity"), base)
 
     def measure(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the counts of ``text_statistics`` and the ``perplexity`` per word.
@@ -164,36 +179,58 @@ class PerplexityModel:
         divided by the number of the language's rare words, so that noise cannot hide in shapes.
         Both are null for a text without words, and in a language that has no model.
         """
-        for_tasks = self.vocabulary.common, self.vocabulary.rare, self.models, self.order
-        shared = documents.sparkSession.sparkContext.broadcast(for_tasks)
-        row, joined = unused_name("row", documents), unused_name("joined", documents)
+        words = self.vocabulary
+        scorer = _Scorer(words.common, words.rare, self.models, self.base, self.order)
+        shared = documents.sparkSession.sparkContext.broadcast(scorer)
         uncommon = unused_name("uncommon", documents)
-        parts = f"surprise: double, adjustment: double, unscored: array<{WIDE.sql_type}>"
-        measured = with_computed(
-            self.vocabulary.with_uncommon(documents, uncommon, lasting),
-            lambda block: _measure(*shared.value, block),
-            f"{STATISTICS}, perplexity struct<{parts}>",
-            [_language(), text_column(), F.col(uncommon).alias("uncommon")],
-            LARGE_BLOCK,
-        ).drop("text", uncommon)
-        rest = F.when(F.size("perplexity.unscored") == 0, 0.0)
-        if not self.whole:
-            measured = lasting(measured.withColumn(row, F.monotonically_increasing_id()))
-            others = self._score_by_joins(measured, row).toDF(row, joined)
-            measured, rest = measured.join(others, row, "left"), F.coalesce(joined, rest)
-        per_word = F.try_divide(F.col("perplexity.surprise") + rest, "n_words")
-        adjusted = per_word + F.try_divide("perplexity.adjustment", "n_words")
-        both = {"perplexity": F.exp(per_word), "adjusted_perplexity": F.exp(adjusted)}
-        return measured.withColumns(both).drop(row, joined)
-
-    def _score_by_joins(self, measured: DataFrame, row: str) -> DataFrame:
-        """Per ``row``, the surprise of the n-grams that the excerpts do not hold."""
-        asked = measured.select(row, _language(), F.explode("perplexity.unscored").alias("gram"))
-        with Workspace(measured.sparkSession) as workspace:
-            distinct = workspace.save(asked.select("lang", "gram").distinct())
-            scored = with_surprise(distinct, self.entries, self.order, workspace, WIDE)
-            answers = join_balanced(asked, scored, ["lang", "gram"])
-            return lasting(answers.groupBy(row).agg(F.sum("surprise").alias("surprise")))
+        if self.whole:
+            marked = words.with_uncommon(documents, uncommon, lasting)
+            return _with_perplexities(_measured(marked, uncommon, shared), F.lit(0.0))
+        parts = (self._measure_part(part, uncommon, shared) for part in _parts(documents, words))
+        return reduce(DataFrame.union, parts)
+
+    def _measure_part(self, documents: DataFrame, uncommon: str, shared: Broadcast) -> DataFrame:
+        """``measure``, with a shuffle for the n-grams whose weights the tasks do not hold."""
+        row, rest = unused_name("row", documents), unused_name("rest", documents)
+        with Workspace(documents.sparkSession) as workspace:
+            marked = self.vocabulary.with_uncommon(documents, uncommon, workspace.save)
+            marked = workspace.save(marked.withColumn(row, F.monotonically_increasing_id()))
+            measured = workspace.save(_measured(marked, uncommon, shared))
+            (words,) = measured.agg(F.sum("n_words")).first()
+            buckets = buckets_for((words or 0) + self.weights.count())
+            questions = pack(
+                marked.select(F.col(row).alias("row"), *_inputs(uncommon)),
+                lambda lang, rows: by_key(shared.value.questions(lang, rows), buckets),
+            )
+            others = answer(questions, self.weights, buckets).toDF(row, rest)
+            joined = measured.join(others.hint("merge"), row, "left")
+            return lasting(_with_perplexities(joined, F.zeroifnull(rest)).drop(row, rest))
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """What a task knows of a ``PerplexityModel``."""
+
+    common: dict[str, HashIndex]
+    rare: dict[str, int]
+    models: dict[str, LanguageModel | Weights]
+    base: dict[str, float] | None
+    order: int
+
+    def surprises(self, lang: str, symbols: Ragged) -> np.ndarray:
+        """Per text, as much of its surprise as a task can tell. NaN in a language without model."""
+        if self.base is not None:
+            held = self.models.get(lang, NO_WEIGHTS).sums(symbols, self.order)
+            return held + symbols.lengths * self.base.get(lang, np.nan)
+        if lang not in self.models:
+            return np.full(len(symbols), np.nan)
+        grams = wide_ngrams(symbols, self.order)
+        return grams.sums(self.models[lang].surprise(grams.values), np.float64)
+
+    def questions(self, lang: str, rows: pa.RecordBatch) -> np.ndarray:
+        """The n-grams that ``surprises`` leaves out."""
+        symbols, held = _symbols_of(self.common, lang, rows), self.models.get(lang, NO_WEIGHTS)
+        return held.questions(symbols, self.order, rows["row"].to_numpy())
 
 
 def judge_quality(
@@ -249,18 +286,52 @@ def perplexity_bands(measured: DataFrame, deviations: float, least_factor: float
     )
 
 
-def _count_ngrams(
+def _estimate(
     texts: DataFrame, vocabulary: Vocabulary, order: int, workspace: Workspace
 ) -> DataFrame:
+    def saved_with_uncommon(part: DataFrame) -> DataFrame:
+        with Workspace(texts.sparkSession) as brief:
+            return workspace.save(vocabulary.with_uncommon(part, "uncommon", brief.save))
+
+    if vocabulary.whole:
+        marked = vocabulary.with_uncommon(texts, "uncommon", workspace.save)
+    else:
+        marked = reduce(DataFrame.union, map(saved_with_uncommon, _parts(texts, vocabulary)))
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary.common)
 
-    def grams_of(lang: str, rows: pa.RecordBatch) -> Ragged:
-        words = _words(rows)
-        symbols = _symbols(words, words.hashes(), shared.value.get(lang), rows["uncommon"])
-        return wide_ngrams(symbols, order)
+    def symbols_of(lang: str, rows: pa.RecordBatch) -> Ragged:
+        return _symbols_of(shared.value, lang, rows)
+
+    words = vocabulary.total
+    return estimate_from_texts(marked, symbols_of, words, order, FEWEST_SIGHTINGS, workspace)
+
+
+def _parts(documents: DataFrame, vocabulary: Vocabulary) -> list[DataFrame]:
+    """All documents, in parts that are shuffled one after the other."""
+    passes = passes_for(vocabulary.total)
+    part = F.pmod(F.xxhash64(text_column()), F.lit(passes))
+    return [documents.where(part == number) for number in range(passes)]
+
 
-    marked = vocabulary.with_uncommon(texts, "uncommon", workspace.save)
-    return count_by_language(marked, grams_of, "gram", WIDE)
+def _inputs(uncommon: str) -> list[Column]:
+    return [_language(), text_column(), F.col(uncommon).alias("uncommon")]
+
+
+def _measured(marked: DataFrame, uncommon: str, scorer: Broadcast) -> DataFrame:
+    return with_computed(
+        marked,
+        lambda block: _measure(scorer.value, block),
+        f"{STATISTICS}, perplexity struct<surprise: double, adjustment: double>",
+        _inputs(uncommon),
+        LARGE_BLOCK,
+    ).drop("text", uncommon)
+
+
+def _with_perplexities(measured: DataFrame, rest: Column) -> DataFrame:
+    per_word = F.try_divide(F.nanvl("perplexity.surprise", F.lit(None)) + rest, "n_words")
+    adjusted = per_word + F.try_divide("perplexity.adjustment", "n_words")
+    both = {"perplexity": F.exp(per_word), "adjusted_perplexity": F.exp(adjusted)}
+    return measured.withColumns(both)
 
 
 def _symbol_counts(entries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -291,35 +362,29 @@ def _other_words(common: dict[str, HashIndex], block: pa.RecordBatch) -> dict:
 def _symbols(words: Words, hashes: Ragged, common: HashIndex | None, uncommon: pa.Array) -> Ragged:
     first, last = (_KIND_OF_BYTE[words.texts.values[at]] for at in (words.starts, words.stops - 1))
     shapes = (1 + first * _KIND_COUNT + last).astype(np.uint64)
-    known = HashIndex(np.unique(Ragged.of_lists(uncommon).values)).find(hashes.values) >= 0
-    if common:
-        known |= common.find(hashes.values) >= 0
+    known = common.find(hashes.values) >= 0 if common else np.zeros(len(shapes), bool)
+    others = np.flatnonzero(~known)
+    stored = HashIndex(np.unique(Ragged.of_lists(uncommon).values))
+    known[others] = stored.find(hashes.values[others]) >= 0
     return Ragged(np.where(known, hashes.values, shapes), words.bounds)
 
 
-def _measure(
-    common: dict[str, HashIndex],
-    rare: dict[str, int],
-    models: dict[str, LanguageModel | Excerpt],
-    order: int,
-    block: pa.RecordBatch,
-) -> dict:
+def _symbols_of(common: dict[str, HashIndex], lang: str, rows: pa.RecordBatch) -> Ragged:
+    words = _words(rows)
+    return _symbols(words, words.hashes(), common.get(lang), rows["uncommon"])
+
+
+def _measure(scorer: _Scorer, block: pa.RecordBatch) -> dict:
     parts, languages = [], by_language(block)
     for lang, rows in languages:
         own = block.take(rows)
         words = _words(own)
         hashes = words.hashes()
-        symbols = _symbols(words, hashes, common.get(lang), own["uncommon"])
-        grams, shapes = wide_ngrams(symbols, order), symbols.values < SYMBOLS_BESIDE_WORDS
-        surprises = np.full(len(grams.values), np.nan)
-        if lang in models:
-            surprises = models[lang].surprise(grams.values)
-        unscored = np.isnan(surprises)
-        others = grams.where(unscored)
+        symbols = _symbols(words, hashes, scorer.common.get(lang), own["uncommon"])
+        shapes = symbols.count(symbols.values < SYMBOLS_BESIDE_WORDS)
         so_far = records(
-            surprise=grams.sums(np.where(unscored, 0.0, surprises), np.float64),
-            adjustment=symbols.count(shapes) * log(rare.get(lang, 1)),
-            unscored=pa.LargeListArray.from_arrays(others.bounds, WIDE.to_arrow(others.values)),
+            surprise=scorer.surprises(lang, symbols),
+            adjustment=shapes * log(scorer.rare.get(lang, 1)),
         )
         parts.append(pa.record_batch(text_statistics(words, hashes) | {"perplexity": so_far}))
     places = np.argsort(np.concatenate([rows for _, rows in languages]))

@@ -67,6 +67,19 @@ def map_blocks(
     return rows.mapInArrow(for_each_block, fields)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Replace each partition of ``rows`` by the rows that ``compute`` makes of its batches."""
+    fields, arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def for_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            yield from _blocks(_as_batch(columns, arrow_schema), LARGE_BLOCK)
+
+    return rows.mapInArrow(for_partition, fields)
+
+
 def map_groups(rows: DataFrame, key: str, compute: Compute, schema: str) -> DataFrame:
     """Like ``map_blocks``, on blocks that hold whole groups of an integer ``key``, sorted by it.
 

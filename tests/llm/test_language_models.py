@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from playledger.llm import queries
+from playledger.llm import parcels, queries
 from playledger.llm.arrays import Ragged
 from playledger.llm.frames import Workspace
 from playledger.llm.gram_layouts import WIDE
@@ -14,10 +14,11 @@ from playledger.llm.hashing import GOLDEN
 from playledger.llm.kneser_ney import LanguageModel, estimate, ngrams, wide_ngrams
 from playledger.llm.language_id import LanguageIdentifier
 from playledger.llm.quality import FEWEST_SIGHTINGS, PerplexityModel, judge_quality
+from playledger.llm.word_counts import estimate_from_texts
 from playledger.schemas import LONG, TEXT, record
 from tests.llm.brute_force import text_statistics
 from tests.llm.corpora import TEXTS, prose, read_texts, texts_of
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffles
 from tests.test_scaling import AS_ON_A_CLUSTER
 
 SYMBOLS, ORDER = 12, 3
@@ -84,6 +85,43 @@ def test_probabilities_of_64_bit_symbols_follow_the_textbook(spark):
     assert chances == pytest.approx(list(map(textbook_model(True), ALL_GRAMS)))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_counting_in_passes_and_buckets_gives_the_same_model(spark, monkeypatch, order):
+    monkeypatch.setattr(parcels, "FEWEST_WORDS_PER_PASS", 300)
+    monkeypatch.setattr(parcels, "WORDS_PER_BUCKET", 150)
+    values = np.concatenate(SEQUENCES).astype(np.uint64)
+    symbols = Ragged.with_lengths(values, np.array(list(map(len, SEQUENCES))))
+    counts = Counter(WIDE.to_arrow(wide_ngrams(symbols, order).values).to_pylist())
+    schema = "lang string, gram binary, count long"
+    table = spark.createDataFrame([("x", *pair) for pair in counts.items()], schema)
+    packed = [("x", text) for text in symbols.to_binary().to_pylist()]
+    texts = spark.createDataFrame(packed, "lang string, text binary").coalesce(2)
+
+    def symbols_of(_, block):
+        return Ragged.of_bytes(block["text"], np.uint64)
+
+    with Workspace(spark) as workspace:
+        expected = rows(estimate(workspace.save(table), order, workspace, True, 4, WIDE))
+        found = rows(estimate_from_texts(texts, symbols_of, len(values), order, 4, workspace))
+    assert found == expected
+
+
+def test_ngrams_are_not_shuffled_as_a_row_each(spark, monkeypatch):
+    # Made up for the test: few words in random order, so that nearly all trigrams are rare.
+    chance, words = random.Random(5), [f"w{number}" for number in range(40)]
+    corpus = [(n, " ".join(chance.choices(words, k=1_000)), "en") for n in range(100)]
+    documents = frame(spark, corpus, LABELLED).coalesce(2)
+    expected = rows(PerplexityModel.fit(documents).measure(documents), "doc_id", "perplexity")
+
+    monkeypatch.setattr(parcels, "FEWEST_WORDS_PER_PASS", 50_000)
+    monkeypatch.setattr(parcels, "WORDS_PER_BUCKET", 20_000)
+    with shuffles(spark) as stages:
+        model = PerplexityModel.fit(documents, capacity=30)
+        found = rows(model.measure(documents), "doc_id", "perplexity")
+    assert not model.whole and np.array(found) == pytest.approx(np.array(expected), rel=1e-9)
+    assert max(map(sum, stages)) < 10_000
+
+
 def test_a_model_without_its_rare_ngrams_still_adds_up_to_one(spark):
     entries, chances = counted_model(spark, modified=True, fewest=8)
     assert 20 < entries <= ORDER * 100

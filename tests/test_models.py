@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from playledger.models import embeddings
 from playledger.models.embeddings import track_embeddings
 from playledger.models.queries import DEFAULT_CUTOFF
 from playledger.models.recommendations import recommend_artists
@@ -235,6 +236,22 @@ def test_no_task_joins_or_factorises_all_the_links_of_a_hub_track(spark, configu
         assert max(Counter(ids).values()) < leaves / 3
 
 
+@pytest.mark.parametrize("links_per_block, blocks", [(1_000, 12), (25, 16)])
+def test_many_blocks_are_made_only_to_fit_a_task(spark, monkeypatch, links_per_block, blocks):
+    fit, used = ALS.fit, []
+
+    def watched_fit(learner, links):
+        used.extend([learner.getNumUserBlocks(), learner.getNumItemBlocks(), links.count()])
+        return fit(learner, links)
+
+    monkeypatch.setattr(ALS, "fit", watched_fit)
+    monkeypatch.setattr(embeddings, "LINKS_PER_PAIR_OF_BLOCKS", 1)
+    monkeypatch.setattr(embeddings, "MOST_LINKS_PER_BLOCK", links_per_block)
+    plays = [(n, f"2025-01-01T00:0{at}:00Z", f"t{n + at}", 1) for n in range(200) for at in (0, 1)]
+    learned = track_embeddings(facts_of(spark, plays), dimensions=2, iterations=1)
+    assert used == [blocks, blocks, 400] and learned.dropna().count() == 201
+
+
 def test_embeddings_tell_later_neighbours_from_chance_pairs(spark, medium_data):
     past = Dataset(spark, medium_data).facts().where(played_before(DEFAULT_CUTOFF))
     vectors = dict(rows(track_embeddings(past).dropna(), "track_id", "embedding"))

@@ -31,7 +31,8 @@ def rolling_artist_chart(facts: DataFrame, tracks: DataFrame, k: int = CHART_LEN
         return rank_entries(rolling, ["artist_name"], ["listener_id", "chart_date"], k)
 
     hot = HotKeys.find(facts, "listener_id")
-    return hot.per_key(_plays_per("play_date", "artist_name", facts, tracks), chart)
+    daily = _plays_per("play_date", "artist_name", facts, tracks)
+    return hot.per_key(daily, chart, copies=WEEK.days)
 
 
 def weekly_chart_movers(facts: DataFrame, tracks: DataFrame, k: int = CHART_LENGTH) -> DataFrame:

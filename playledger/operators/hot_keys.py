@@ -20,16 +20,20 @@ SIGHTINGS = 100
 # A hot key is cut into pieces of which this many make up one task's fair share of the rows.
 PIECES_PER_TASK = 4
 
+# A task that computes per key aggregates about so many rows, whatever the size of the table.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a ``key`` that would overload a task, and their ``shares`` of all rows.
+    """The values of a ``key`` that would overload a task, and their ``shares`` of all ``rows``.
 
     They are known by their hash. They only decide how work is spread, never what is computed.
     """
 
     key: tuple[str, ...]
     shares: dict[int, float]
+    rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> Self:
@@ -45,7 +49,8 @@ class HotKeys:
         large = seen.rollup("hash").count().where(f"count > {min_rows * rate}")
         sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
         total = sizes.pop(None, 0)
-        return cls(key, {code: size / total for code, size in sizes.items() if size * most > total})
+        shares = {code: size / total for code, size in sizes.items() if size * most > total}
+        return cls(key, shares, round(total / rate))
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -66,13 +71,21 @@ class HotKeys:
         )
         return F.expr(f"if({self._is_hot}, map({counts})[{_hash(self.key)}], 1)" if self else "1")
 
-    def per_key(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def per_key(
+        self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame], copies: int = 1
+    ) -> DataFrame:
         """Run ``compute``, a chain of aggregations and rankings that all group by the key and more.
 
         Ordinary keys are shuffled once, by the key, and the whole chain then runs in place. Hot
         keys are shuffled at every step by its finer grouping, which spreads them over all tasks.
+
+        Spark would size the tasks by compressed bytes, unaware that ``compute`` makes so many
+        ``copies`` of each row. So the number of tasks follows the rows, unless these are few.
         """
-        ordinary = compute(self.without(rows).repartition(*self.key))
+        tasks = ceil(self.rows * copies / ROWS_PER_TASK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        spread = (max(tasks, cores), *self.key) if tasks > 1 else self.key
+        ordinary = compute(self.without(rows).repartition(*spread))
         return ordinary.unionByName(compute(self.only(rows))) if self else ordinary
 
     @property

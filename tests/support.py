@@ -1,6 +1,7 @@
 """Builders for small inputs, and the comparison of results."""
 
 import json
+import random
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest.mock import patch
@@ -89,6 +90,19 @@ def write_dataset(folder, **tables):
     return str(folder)
 
 
+def write_random_sessions(folder, id_length):
+    """Made up for the test: 200 sessions of 60 plays among 100 artists with ids of this length."""
+    chance = random.Random(4)
+    artists = [chance.randbytes(id_length // 2).hex() for _ in range(100)]
+    tracks = [(f"t{n}", f"Song {n}", f"Band {n}", own, "First", 1) for n, own in enumerate(artists)]
+    facts = [
+        (listener, f"2024-12-01T10:{minute:02}:00Z", f"t{chance.randrange(100)}", 1)
+        for listener in range(200)
+        for minute in range(60)
+    ]
+    return write_dataset(folder, fact_listening_history=facts, dim_tracks=tracks)
+
+
 def item(played_at, track_id="t1", **track):
     """A valid item of a page, with any of its track's keys replaced."""
     valid = {"id": track_id, "name": "Dawn", "duration_ms": 180_000, "artists": [{"name": "Zoé"}]}

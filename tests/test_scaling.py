@@ -7,6 +7,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators import hot_keys
 from playledger.operators.facts import latest_plays, rolling_window
 from playledger.operators.hot_keys import MIN_ROWS_SETTING, HotKeys
 from playledger.operators.joins import join_balanced
@@ -14,7 +15,7 @@ from playledger.operators.queries import lookup_track_metadata, top_artists_week
 from playledger.operators.sequences import Sequences, with_rows_before
 from playledger.registry import dataset_queries
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, shuffles, write_random_sessions
 
 # Makes the tests' tables behave like large ones: nothing is broadcast, and small keys count as hot.
 AS_ON_A_CLUSTER = {
@@ -58,6 +59,16 @@ def test_splitting_hot_keys_changes_no_result(spark, configure, awkward_data, na
     assert_matches_sql(dataset_queries()[name](spark, awkward_data), awkward_data, name)
 
 
+@pytest.mark.parametrize("name", ["rolling_artist_chart"])
+def test_charts_take_as_many_tasks_as_their_rows_need(spark, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1_500)
+    monkeypatch.setattr(hot_keys, "DEFAULT_MIN_ROWS", 1_000)
+    folder = write_random_sessions(tmp_path, id_length=22)
+    with shuffles(spark) as stages:
+        assert_matches_sql(dataset_queries()[name](spark, folder), folder, name)
+    assert max(sum(task > 0 for task in stage) for stage in stages) >= 20
+
+
 def test_a_hot_listener_is_sequenced_by_many_tasks(spark, configure):
     configure(AS_ON_A_CLUSTER | {MIN_ROWS_SETTING: "1000"})
     plays = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS listener_id", "id")

@@ -103,4 +103,4 @@ def all_charts(
         return rank_entries(entries, ["title", "artist_name"], [*by, "chart"], k)
 
     names = tracks.select("track_id", "track_name", "artist_name", "album_name")
-    return hot.per_key(_described_plays(facts, names, by), rank)
+    return hot.per_key(_described_plays(facts, names, by), rank, copies=len(CHARTS))

@@ -59,7 +59,7 @@ def test_splitting_hot_keys_changes_no_result(spark, configure, awkward_data, na
     assert_matches_sql(dataset_queries()[name](spark, awkward_data), awkward_data, name)
 
 
-@pytest.mark.parametrize("name", ["rolling_artist_chart"])
+@pytest.mark.parametrize("name", ["rolling_artist_chart", "weekly_report_backfill"])
 def test_charts_take_as_many_tasks_as_their_rows_need(spark, monkeypatch, tmp_path, name):
     monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1_500)
     monkeypatch.setattr(hot_keys, "DEFAULT_MIN_ROWS", 1_000)

@@ -17,12 +17,14 @@ from playledger.operators.facts import played_before, played_from
 from playledger.operators.graphs import communities
 from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_balanced
+from playledger.operators.numbering import Numbering
 from playledger.operators.ranking import top_k
 from playledger.operators.sequences import Sequences
 from playledger.operators.sessions import artist_steps, mutual_links
 from playledger.sources.scratch import materialize
 
-WHOLE_CATALOG = "all"
+# Any other scene goes by the number of one of its artists.
+WHOLE_CATALOG = -1
 
 _PAIR = ["listener_id", "artist_id"]
 
@@ -44,18 +46,20 @@ def recommend_artists(
 
     Later plays serve only to count hits, for the model and for suggesting the most popular artists.
     """
+    artists = Numbering.of(tracks, "artist_id")
+    tracks = materialize(artists.encode(tracks.select("track_id", "artist_id")))
     training = facts.where(played_before(cutoff))
     heard = materialize(artist_plays(training, tracks, ["listener_id"]).select(*_PAIR))
     placed = _place_in_scenes(heard, mutual_links(artist_steps(training, tracks)))
     offers = materialize(_chart_tops(placed, k).join(heard, _PAIR, "left_anti"))
 
     scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    suggestions = top_k(scores, ["listener_id"], [F.desc("score"), "artist_id"], k)
+    suggestions = materialize(top_k(scores, ["listener_id"], [F.desc("score"), "artist_id"], k))
     popular = top_k(offers.where(F.col("scene") == WHOLE_CATALOG), ["listener_id"], ["position"], k)
 
     later = artist_plays(facts.where(played_from(cutoff)), tracks, ["listener_id"])
     return Recommendations(
-        suggestions.select("listener_id", "rank", "artist_id", "score"),
+        artists.decode(suggestions.select("listener_id", "rank", "artist_id", "score")),
         _count_hits(suggestions, popular, later),
     )
 
@@ -63,7 +67,7 @@ def recommend_artists(
 def _place_in_scenes(heard: DataFrame, links: DataFrame) -> DataFrame:
     """Repeat each heard artist for each ``scene`` it belongs to."""
     members = communities(links).toDF("artist_id", "community")
-    scenes = F.array_compact(F.array(F.concat(F.lit("around "), "community"), F.lit(WHOLE_CATALOG)))
+    scenes = F.array_compact(F.array("community", F.lit(WHOLE_CATALOG)))
     placed = join_balanced(heard, members, "artist_id", "left")
     return placed.select(*_PAIR, F.explode(scenes).alias("scene"))
 

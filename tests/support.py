@@ -37,7 +37,7 @@ def stop_after_commit():
 
 
 @contextmanager
-def shuffles(spark):
+def shuffles(spark, in_bytes=False):
     """Gives a list that at the end holds, stage by stage, the shuffled rows each task read."""
     context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -51,7 +51,11 @@ def shuffles(spark):
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1_000)
         metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
-        stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+        reads = (task.shuffleReadMetrics() for task in metrics)
+        if in_bytes:
+            stages.append([read.localBytesRead() + read.remoteBytesRead() for read in reads])
+        else:
+            stages.append([read.recordsRead() for read in reads])
 
 
 def utc(text):

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.graphs import page_rank
+from playledger.operators.numbering import Numbering
 from playledger.operators.ranking import top_k
 from playledger.operators.sessions import artist_steps, track_steps, with_time_heard
+from playledger.sources.scratch import materialize
 
 # A play counts as skipped if less than this share of its track can have been heard.
 SKIP_SHARE = 0.5
@@ -50,5 +52,7 @@ def artist_flow_rank(
     facts: DataFrame, tracks: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """PageRank of artists, weighted by how often listeners move from one to another."""
-    moves = _counted(artist_steps(facts, tracks))
-    return page_rank(moves, damping, iterations).toDF("artist_id", "moves_in", "moves_out", "score")
+    artists = Numbering.of(tracks, "artist_id")
+    numbered = materialize(artists.encode(tracks.select("track_id", "artist_id")))
+    ranks = page_rank(_counted(artist_steps(facts, numbered)), damping, iterations)
+    return artists.decode(materialize(ranks.toDF("artist_id", "moves_in", "moves_out", "score")))

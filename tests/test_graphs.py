@@ -11,7 +11,7 @@ from playledger.operators import graphs
 from playledger.operators.graphs import communities, connected_components, page_rank
 from playledger.plain_sql import plain_sql
 from playledger.schemas import LONG, TEXT, record
-from tests.support import frame, rows, shuffles, sql_rows
+from tests.support import frame, rows, shuffles, sql_rows, write_random_sessions
 from tests.test_scaling import AS_ON_A_CLUSTER
 
 EDGE = record(source=TEXT, target=TEXT, weight=LONG)
@@ -55,6 +55,14 @@ def test_artist_flow_rank(spark, request, dataset):
     assert rows(artist_flow_rank(spark, folder)) == expected
 
 
+def test_artist_ids_do_not_travel_with_every_move(spark, tmp_path):
+    folder = write_random_sessions(tmp_path, id_length=2_000)
+    with shuffles(spark, in_bytes=True) as stages:
+        ranked = rows(artist_flow_rank(spark, folder))
+    assert ranked == plain_page_rank(sql_rows(folder, MOVES), 0.85, 20)
+    assert sum(map(sum, stages)) < 3_000_000
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     nodes = random.Random(3).sample(range(1000), 260)
     chain, hub, cycle = nodes[:120], nodes[120:240], nodes[240:]

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from playledger.functions.durations import sum_or_zero
 from playledger.functions.times import WEEK
-from playledger.operators.charts import CHART_LENGTH, chart_order, plays_by, rank_entries
+from playledger.operators.charts import (
+    CHART_LENGTH,
+    chart_order,
+    described_plays,
+    plays_by,
+    rank_entries,
+)
 from playledger.operators.facts import readable
 from playledger.operators.hot_keys import HotKeys
 from playledger.operators.joins import join_balanced
@@ -21,9 +27,11 @@ def _plays_per(period: str, artist: str, facts: DataFrame, tracks: DataFrame) ->
 def rolling_artist_chart(facts: DataFrame, tracks: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """Each listener's top artists over the seven days before every UTC midnight."""
 
-    def chart(daily: DataFrame) -> DataFrame:
+    def chart(named: DataFrame) -> DataFrame:
         rolling = (
-            daily.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEK.days))))
+            named.groupBy("listener_id", "play_date", "artist_name")
+            .agg(F.sum("plays").alias("plays"))
+            .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEK.days))))
             .withColumn("chart_date", F.date_add("play_date", "days_ahead"))
             .groupBy("listener_id", "chart_date", "artist_name")
             .agg(F.sum("plays").alias("plays"))
@@ -31,8 +39,9 @@ def rolling_artist_chart(facts: DataFrame, tracks: DataFrame, k: int = CHART_LEN
         return rank_entries(rolling, ["artist_name"], ["listener_id", "chart_date"], k)
 
     hot = HotKeys.find(facts, "listener_id")
-    daily = _plays_per("play_date", "artist_name", facts, tracks)
-    return hot.per_key(daily, chart, copies=WEEK.days)
+    names = tracks.select("track_id", "artist_name")
+    plays = described_plays(readable(facts), names, ["listener_id", "play_date"])
+    return hot.per_key(plays, chart, copies=WEEK.days)
 
 
 def weekly_chart_movers(facts: DataFrame, tracks: DataFrame, k: int = CHART_LENGTH) -> DataFrame:

@@ -32,11 +32,11 @@ def plays_by(
     facts: DataFrame, tracks: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """``plays`` per group and value of the dimension's ``columns``."""
-    described = _described_plays(facts, tracks.select("track_id", *columns), by)
+    described = described_plays(facts, tracks.select("track_id", *columns), by)
     return described.groupBy(*by, *columns).agg(F.sum("plays").alias("plays"))
 
 
-def _described_plays(facts: DataFrame, tracks: DataFrame, by: Sequence[str]) -> DataFrame:
+def described_plays(facts: DataFrame, tracks: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts of ``plays`` with their group and metadata. Tracks without metadata drop out.
 
     If the join has to shuffle, plays are counted per track first, so that a popular track enters it
@@ -103,4 +103,4 @@ def all_charts(
         return rank_entries(entries, ["title", "artist_name"], [*by, "chart"], k)
 
     names = tracks.select("track_id", "track_name", "artist_name", "album_name")
-    return hot.per_key(_described_plays(facts, names, by), rank, copies=len(CHARTS))
+    return hot.per_key(described_plays(facts, names, by), rank, copies=len(CHARTS))

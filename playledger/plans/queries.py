strict_page_load: count the stored plays once for all runs

Symptom: The log of three strict loads read the listening history six times and shuffled all of it twice.
Evidence: On 0.11 GB with 3.0 million stored plays it read 20,343,775 rows in 45 scans and 86 stages. Each run searched the history for hot tracks and joined it to the tracks anew, and the join's salt made it read and parse every column.
Fix: Loads only add rows, so what each run committed is read back and marked with the run's number. One join on listener and track then gives the counts after every run. Each run still validates all its pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 726 s, shuffle 2.30 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.24 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 308 -> 346 MB; at 6 GB of input CPU 3903 -> 2325 s, shuffle 15.03 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 27.81 -> 13.47 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 474 -> 508 MB; with hot keys, at 1 GB of input CPU 1053 -> 824 s, shuffle 2.24 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.14 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 308 -> 413 MB.

@@ -5,6 +5,7 @@ A job stores its output in a new scratch folder, and the function returns it as
 
 from datetime import UTC, datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ from playledger.sources.scratch import Scratch
 from playledger.sources.warehouse import Warehouse
 
 
+class _Run(NamedTuple):
+    """A strict load's outcome, its pages, and what the tables gained meanwhile, as read back."""
+
+    succeeded: bool
+    covered: DataFrame
+    rejected: DataFrame
+    facts: DataFrame
+    tracks: DataFrame
+
+
 def init_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import the history into a new warehouse, create that again, and count what it holds."""
     data = Dataset(spark, sf_dir)
@@ -230,16 +241,18 @@ def strict_page_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load strictly all pages, the good ones, and those after the last bad one; log each run."""
     data = Dataset(spark, sf_dir)
     warehouse, pages, logs = data.warehouse(), data.pages(), []
+    facts, tracks = warehouse.history(), warehouse.tracks.read()
 
     def run(covered: DataFrame) -> DataFrame:
+        tables = warehouse.facts, warehouse.tracks
+        before = [(table, table.last_commit().number) for table in tables]
         try:
             ingest.ingest(warehouse, covered, data.responses(), strict=True)
             succeeded, rejected = True, covered.limit(0)
         except ingest.RejectedPagesError as error:
             succeeded, rejected = False, error.pages
-        outcome = F.lit(len(logs) + 1).alias("run_no"), F.lit(succeeded).alias("succeeded")
-        counts = _pages_and_plays(warehouse, pages, covered, rejected)
-        logs.append(counts.select(outcome[0], "listener_id", outcome[1], *counts.columns[1:]))
+        added = [table.appended_between(last, table.last_commit().number) for table, last in before]
+        logs.append(_Run(succeeded, covered, rejected, *added))
         return rejected
 
     rejected = run(pages)
@@ -247,7 +260,7 @@ def strict_page_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     (micros,) = rejected.agg(F.unix_micros(F.max("fetched_at"))).first()
     epoch = datetime.fromtimestamp(0, UTC)
     run(fetched_since(pages, None if micros is None else epoch + timedelta(microseconds=micros)))
-    return reduce(DataFrame.union, logs)
+    return _pages_and_plays(facts, tracks, pages, logs)
 
 
 def weekly_rotation_run(
@@ -276,24 +289,59 @@ def weekly_rotation_run(
 
 
 def _pages_and_plays(
-    warehouse: Warehouse, pages: DataFrame, covered: DataFrame, rejected: DataFrame
+    facts: DataFrame, tracks: DataFrame, pages: DataFrame, runs: list[_Run]
 ) -> DataFrame:
-    """For each listener of ``pages``, a run's pages and what the warehouse holds after it."""
-    cached = warehouse.tracks.read().select("track_id", F.lit(True).alias("cached"))
-    stored = join_balanced(warehouse.history(), cached, "track_id", "left").groupBy("listener_id")
-    figures = [
-        _per_listener(covered.select("listener_id", "page_id").distinct(), "pages"),
-        _per_listener(rejected, "rejected_pages"),
-        stored.agg(
-            F.count("*").alias("plays_stored"), F.count("cached").alias("plays_with_metadata")
-        ),
-    ]
-    return _with_figures(pages.select("listener_id").distinct(), figures).fillna(0)
+    """For each run and listener of ``pages``, its pages and what the warehouse holds after it.
+
+    ``facts`` and ``tracks`` are what the warehouse held before the first run.
+    """
+    outcomes = F.posexplode(F.lit([run.succeeded for run in runs])).alias("position", "succeeded")
+    listeners = (
+        pages.select("listener_id")
+        .distinct()
+        .select("listener_id", outcomes)
+        .selectExpr("position + 1 AS run_no", "listener_id", "succeeded")
+    )
+    covered = _numbered([run.covered for run in runs], "run_no", start=1)
+    rejected = _numbered([run.rejected.select("listener_id") for run in runs], "run_no", start=1)
+    distinct_pages = covered.select("run_no", "listener_id", "page_id").distinct()
+    parts = (
+        _per_listener(distinct_pages, "pages", "run_no")
+        .unionByName(_per_listener(rejected, "rejected_pages", "run_no"), allowMissingColumns=True)
+        .unionByName(_stored_plays(facts, tracks, runs), allowMissingColumns=True)
+    )
+    names = ["pages", "rejected_pages", "plays_stored", "plays_with_metadata"]
+    totals = parts.groupBy("run_no", "listener_id").agg(*(F.sum(n).alias(n) for n in names))
+    return _with_figures(listeners, [totals], "run_no").fillna(0)
+
+
+def _stored_plays(facts: DataFrame, tracks: DataFrame, runs: list[_Run]) -> DataFrame:
+    """Counts that add up to each listener's plays after each run, and to those with metadata.
+
+    Loads only add rows. So one join serves all runs, with each row marked by the run that added it.
+    """
+    stored = _numbered([facts, *(run.facts for run in runs)], "stored_in", start=0)
+    cached = _numbered([tracks, *(run.tracks for run in runs)], "cached_in", start=0)
+    plays = stored.select("listener_id", "track_id", "stored_in")
+    runs_since = F.sequence(F.greatest("stored_in", F.lit(1)), F.lit(len(runs)))
+    return (
+        join_balanced(plays, cached.select("track_id", "cached_in"), "track_id", "left")
+        .groupBy("listener_id", "stored_in", "cached_in")
+        .agg(F.count("*").alias("plays_stored"))
+        .withColumn("run_no", F.explode(runs_since))
+        .withColumn("plays_with_metadata", F.expr("if(cached_in <= run_no, plays_stored, 0)"))
+    )
+
+
+def _numbered(parts: list[DataFrame], name: str, start: int) -> DataFrame:
+    marked = (part.withColumn(name, F.lit(number)) for number, part in enumerate(parts, start))
+    return reduce(DataFrame.unionByName, marked)
 
 
-def _per_listener(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("listener_id").agg(F.count("*").alias(name))
+def _per_listener(rows: DataFrame, name: str, *within: str) -> DataFrame:
+    return rows.groupBy(*within, "listener_id").agg(F.count("*").alias(name))
 
 
-def _with_figures(listeners: DataFrame, figures: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.join(more, "listener_id", "left"), figures, listeners)
+def _with_figures(listeners: DataFrame, figures: list[DataFrame], *within: str) -> DataFrame:
+    key = [*within, "listener_id"]
+    return reduce(lambda rows, more: rows.join(more, key, "left"), figures, listeners)

@@ -37,8 +37,8 @@ def stop_after_commit():
 
 
 @contextmanager
-def shuffles(spark, in_bytes=False):
-    """Gives a list that at the end holds, stage by stage, the shuffled rows each task read."""
+def task_metrics(spark):
+    """Gives a list that at the end holds, stage by stage, the metrics of each task."""
     context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -50,7 +50,16 @@ def shuffles(spark, in_bytes=False):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1_000)
-        metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+        stages.append([tasks.apply(n).taskMetrics().get() for n in range(tasks.size())])
+
+
+@contextmanager
+def shuffles(spark, in_bytes=False):
+    """Gives a list that at the end holds, stage by stage, the shuffled rows each task read."""
+    stages = []
+    with task_metrics(spark) as measured:
+        yield stages
+    for metrics in measured:
         reads = (task.shuffleReadMetrics() for task in metrics)
         if in_bytes:
             stages.append([read.localBytesRead() + read.remoteBytesRead() for read in reads])

@@ -10,9 +10,19 @@ from playledger.operators.cursor import high_watermark
 from playledger.plans.history import archive_closed_weeks
 from playledger.plans.ingest import Mode, RejectedPagesError, backfill_late_plays, ingest
 from playledger.plans.metadata import lookup_work_list
-from playledger.plans.queries import incremental_load
+from playledger.plans.queries import incremental_load, strict_page_load
 from playledger.sources.dataset import Dataset
-from tests.support import facts_of, item, page, pages_of, response, responses_of, rows, utc
+from tests.support import (
+    facts_of,
+    item,
+    page,
+    pages_of,
+    response,
+    responses_of,
+    rows,
+    utc,
+    write_dataset,
+)
 
 CURSOR = "2025-01-03T10:00:00.500Z"
 LATE, SAME_MILLISECOND, NEW = (
@@ -169,3 +179,38 @@ def test_a_strict_load_names_the_refused_pages_and_writes_nothing(warehouse, pol
         ingest(warehouse, polls, answers, strict=True)
     assert rows(failure.value.pages, "page_id", "invalid_plays") == [(3, 1)]
     assert not Path(warehouse.path).exists()
+
+
+def test_the_log_of_strict_runs_with_null_keys_and_repeated_rows(spark, tmp_path):
+    good = page(1, item(NEW, "fresh"))
+    folder = write_dataset(
+        tmp_path,
+        fact_listening_history=[
+            *2 * [(1, LATE, "fresh", 1)],
+            (1, CURSOR, "twice", 1),
+            (1, None, None, None),
+            (None, LATE, "twice", 1),
+            (9, LATE, "twice", 1),
+        ],
+        dim_tracks=[(key, None, None, None, None, None) for key in ("twice", "twice", None)],
+        play_pages=[
+            good,
+            good,
+            page(2, item(NEW, duration_ms=0), listener_id=2),
+            page(3, listener_id=None),
+            page(None, fetched_at="2025-01-04T18:00:00"),
+        ],
+        track_responses=[response(1, "fresh")],
+    )
+    # A missing listener is listed as 0, without any figures.
+    assert rows(strict_page_load(spark, folder)) == [
+        (1, 0, False, 0, 0, 0, 0),
+        (1, 1, False, 2, 0, 5, 2),
+        (1, 2, False, 1, 1, 0, 0),
+        (2, 0, True, 0, 0, 0, 0),
+        (2, 1, True, 2, 0, 6, 5),
+        (2, 2, True, 0, 0, 0, 0),
+        (3, 0, True, 0, 0, 0, 0),
+        (3, 1, True, 1, 0, 6, 5),
+        (3, 2, True, 0, 0, 0, 0),
+    ]

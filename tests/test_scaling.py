@@ -15,7 +15,7 @@ from playledger.operators.queries import lookup_track_metadata, top_artists_week
 from playledger.operators.sequences import Sequences, with_rows_before
 from playledger.registry import dataset_queries
 from playledger.sources.dataset import DEFAULT_AS_OF, Dataset
-from tests.support import assert_matches_sql, rows, shuffles, write_random_sessions
+from tests.support import assert_matches_sql, rows, shuffles, task_metrics, write_random_sessions
 
 # Makes the tests' tables behave like large ones: nothing is broadcast, and small keys count as hot.
 AS_ON_A_CLUSTER = {
@@ -69,6 +69,17 @@ def test_charts_take_as_many_tasks_as_their_rows_need(spark, monkeypatch, tmp_pa
     assert max(sum(task > 0 for task in stage) for stage in stages) >= 20
 
 
+def test_strict_runs_share_one_count_of_the_history(spark, configure, tmp_path):
+    configure(AS_ON_A_CLUSTER)
+    folder = write_random_sessions(tmp_path, id_length=22)
+    with task_metrics(spark) as stages:
+        log = dataset_queries()["strict_page_load"](spark, folder)
+        assert_matches_sql(log, folder, "strict_page_load")
+    read = sum(task.inputMetrics().recordsRead() for stage in stages for task in stage)
+    # Once each for the cursors, the hot tracks and the counts.
+    assert read < 4 * Dataset(spark, folder).facts().count()
+
+
 def test_a_hot_listener_is_sequenced_by_many_tasks(spark, configure):
     configure(AS_ON_A_CLUSTER | {MIN_ROWS_SETTING: "1000"})
     plays = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS listener_id", "id")

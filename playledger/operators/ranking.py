@@ -33,7 +33,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def smallest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key: the smallest, comparing its columns in order, with nulls last."""
     others = [column for column in rows.columns if column not in key]
-    return _one_per_key(rows, key, [F.struct(F.isnull(name), name) for name in others], F.min_by)
+    order = [part for name in others for part in (F.isnull(name), name)]
+    # The order holds the whole row, so no second copy of it needs to be shuffled.
+    return _one_per_key(rows, key, order, lambda _, ordered: F.min(ordered)).select(*key, *others)
 
 
 def _one_per_key(

@@ -13,18 +13,22 @@ from playledger.operators.ranking import smallest_per_key
 from playledger.sources.warehouse import FACT_TABLE, TRACK_TABLE, Warehouse
 
 
-def import_history(warehouse: Warehouse, history: DataFrame, tracks: DataFrame) -> None:
+def import_history(warehouse: Warehouse, history: DataFrame, tracks: DataFrame) -> DataFrame:
     """Copy exported plays and tracks into the warehouse, one row per key.
 
     Stored rows win. Of exported rows with one key the smallest does, comparing whole rows with
     nulls last, so their order never matters. Rows without a key cannot be stored.
+
+    Returns the added facts as read back.
     """
     warehouse.create()
     tracks = tracks.select(*schemas.TRACK.names).dropna(subset="track_id")
     warehouse.tracks.insert_new(smallest_per_key(tracks, ["track_id"]))
-    facts = project_facts(history).dropna(subset=schemas.FACT_KEY)
-    warehouse.add_facts(smallest_per_key(facts, warehouse.facts.full_key))
+    plays = history.select(*schemas.HISTORY.names).dropna(subset=schemas.FACT_KEY)
+    # The typed times follow from the key, so they are added only to the rows that win.
+    added = warehouse.add_facts(project_facts(smallest_per_key(plays, schemas.FACT_KEY)))
     warehouse.update_cursors()
+    return added
 
 
 def census(warehouse: Warehouse) -> DataFrame:

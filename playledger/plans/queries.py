@@ -208,12 +208,12 @@ def import_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, sf_dir), Warehouse(spark, Scratch(spark).path)
     plays, tracks = schemas.HISTORY.names, schemas.TRACK.names
     looked_up = decode_responses(data.responses()).where("usable")
-    history.import_history(
+    stored = history.import_history(
         warehouse,
         data.facts().select(*plays).union(data.staged().select(*plays)),
         data.tracks().union(looked_up.select(*tracks)),
     )
-    return enrich_plays(warehouse.facts.read(), warehouse.tracks.read(), "left")
+    return enrich_plays(stored, warehouse.tracks.read(), "left")
 
 
 def queue_track_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
